@@ -173,3 +173,125 @@ def negative_balances(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK)
 def stock_summary(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
     t = Ledger(spark, base_dir)
     return stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
+
+
+# Promotions -----------------------------------------------------------------
+
+def _typed(t: Ledger):
+    from .operators import promotions as promo
+
+    return promo.typed_promotions(t.promotions, catalog.code_map(t.model_codes))
+
+
+def all_promos(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators.promotions import ALL_PROMOS_COLUMNS
+
+    return _typed(Ledger(spark, base_dir)).select(*ALL_PROMOS_COLUMNS)
+
+
+def best_promo(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    return promo.best_promo(_typed(Ledger(spark, base_dir)), as_of).drop("chosen_row")
+
+
+def promo_totals(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    typed = _typed(Ledger(spark, base_dir))
+    return promo.promo_totals(typed, promo.best_promo(typed, as_of))
+
+
+def price_protection(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import promotions as promo
+
+    return promo.price_protection(_typed(Ledger(spark, base_dir)))
+
+
+def promo_detail(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    return promo.promo_detail(_typed(Ledger(spark, base_dir)), as_of)
+
+
+def promo_list(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    return promo.promo_list(_typed(Ledger(spark, base_dir)), as_of)
+
+
+def filter_report(spark: SparkSession, base_dir: str, pattern: str = "rf0.0*1$", as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    return promo.filter_report(promo_list(spark, base_dir, as_of), pattern)
+
+
+def promo_signals(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    t = Ledger(spark, base_dir)
+    typed = _typed(t)
+    return promo.promo_signals(t.model_codes, typed, promo.best_promo(typed, as_of), t.bundles, as_of)
+
+
+def recent_promo(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    t = Ledger(spark, base_dir)
+    return promo.recent_promo(t.model_codes, _typed(t), w, as_of)
+
+
+def combo_match(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
+    from .operators import promotions as promo
+
+    t = Ledger(spark, base_dir)
+    cmap = catalog.code_map(t.model_codes)
+    week = stock.units_sold_by_model(t.unit_sales.where(f"week_no = '{w}'"), cmap, ["serial"], [], "actual_sale")
+    return promo.combo_match(t.model_codes, t.bundles, week)
+
+
+def report_kpis(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+
+    t = Ledger(spark, base_dir)
+    cmap = catalog.code_map(t.model_codes)
+    plist = promo.promo_list(promo.typed_promotions(t.promotions, cmap), as_of)
+    return promo.report_kpis(t.model_codes, stock.lifetime_serials(t.receipts, cmap), plist)
+
+
+# Weekly report --------------------------------------------------------------
+
+def weekly_summary(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
+    from .plans.summary import build_summary
+
+    return build_summary(Ledger(spark, base_dir), w, as_of)
+
+
+def market_views(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
+    """Both views in one frame: the regular view's columns plus a ``view`` tag; SM rows carry SM values."""
+    from pyspark.sql import functions as F
+
+    from .plans.summary import build_summary
+    from .plans.summary import market_views as split
+
+    rm, sm = split(build_summary(Ledger(spark, base_dir), w, as_of))
+    return rm.withColumn("view", F.lit("RM")).unionByName(sm.withColumn("view", F.lit("SM")), allowMissingColumns=True)
+
+
+def alert_flags(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
+    from .plans.summary import alert_flags as op
+    from .plans.summary import build_summary
+
+    return op(build_summary(Ledger(spark, base_dir), w, as_of, apply_reviews=False))
+
+
+def apply_overrides(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
+    from .plans.summary import build_summary
+
+    return build_summary(Ledger(spark, base_dir), w, as_of, apply_reviews=True)
+
+
+def latest_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .plans.summary import latest_overrides as op
+
+    return op(Ledger(spark, base_dir).cell_overrides)
