@@ -295,3 +295,231 @@ def latest_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
     from .plans.summary import latest_overrides as op
 
     return op(Ledger(spark, base_dir).cell_overrides)
+
+
+# Cleansing and profiling ----------------------------------------------------
+
+def normalize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    t = Ledger(spark, base_dir)
+    return cleanse.normalize_dates(t.receipts, t.promotions)
+
+
+def normalize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    return cleanse.normalize_amounts(Ledger(spark, base_dir).promotions)
+
+
+def coerce_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    return cleanse.coerce_numbers(Ledger(spark, base_dir).promotions)
+
+
+def normalize_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    return cleanse.normalize_cells(Ledger(spark, base_dir).cell_overrides)
+
+
+def flatten_opening(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    return cleanse.flatten_opening(Ledger(spark, base_dir).opening_stock)
+
+
+def label_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    return cleanse.label_weeks(Ledger(spark, base_dir).unit_sales)
+
+
+def week_ranges(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
+    from .operators import cleanse
+
+    return cleanse.week_ranges(Ledger(spark, base_dir).receipts, n)
+
+
+def report_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    t = Ledger(spark, base_dir)
+    return cleanse.report_weeks(t.receipts, t.unit_sales)
+
+
+def date_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import cleanse
+
+    t = Ledger(spark, base_dir)
+    return cleanse.date_quality_profile(t.receipts, t.unit_sales)
+
+
+def daily_movement_report(
+    spark: SparkSession, base_dir: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = dt.date(2026, 5, 31)
+) -> DataFrame:
+    from .operators import cleanse
+
+    t = Ledger(spark, base_dir)
+    return cleanse.daily_movement_report(t.receipts, t.unit_sales, t.model_codes, start, end)
+
+
+def format_fields(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
+    from .operators import promotions as promo
+    from .plans.summary import format_fields as op
+
+    t = Ledger(spark, base_dir)
+    summary = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
+    best = promo.best_promo(_typed(t), as_of)
+    return op(summary, best)
+
+
+# Bulletins ------------------------------------------------------------------
+
+def bulletin_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    return b.bulletin_headers(Ledger(spark, base_dir).bulletins)
+
+
+def bulletin_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    return b.bulletin_rows(Ledger(spark, base_dir).bulletins)
+
+
+def bulletin_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    return b.bulletin_deltas(Ledger(spark, base_dir).bulletins)
+
+
+def bulletin_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    return b.bulletin_rejects(Ledger(spark, base_dir).bulletins)
+
+
+def resolve_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    t = Ledger(spark, base_dir)
+    return b.resolve_deltas(t.bulletins, t.promotions)
+
+
+def classify_promo_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    t = Ledger(spark, base_dir)
+    out = b.classify_promo_rows(b.incoming_rows(t.bulletins), t.promotions)
+    return out.select("doc_id", "pos", "code", "qty", "class", "prior_qty")
+
+
+def latest_prior_promo(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    t = Ledger(spark, base_dir)
+    return b.latest_prior_promo(b.incoming_rows(t.bulletins), t.promotions)
+
+
+def promo_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    t = Ledger(spark, base_dir)
+    inc = b.incoming_rows(t.bulletins)
+    return b.promo_changes(inc, b.latest_prior_promo(inc, t.promotions))
+
+
+def coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+
+    t = Ledger(spark, base_dir)
+    return b.coverage_gaps(b.bulletin_rows(t.bulletins), catalog.family_siblings(t.model_codes))
+
+
+def allocate_family_qty(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import promo_feed
+
+    t = Ledger(spark, base_dir)
+    return promo_feed.allocate_family_qty(t.promotions, t.model_codes)
+
+
+def recent_logs(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
+    from .operators import promo_feed
+
+    return promo_feed.recent_logs(Ledger(spark, base_dir).promo_log, n)
+
+
+def upload_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import promo_feed
+
+    return promo_feed.upload_history(Ledger(spark, base_dir).promo_log)
+
+
+# Workbooks ------------------------------------------------------------------
+
+def resolve_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .sources.workbooks import resolve_columns as op
+
+    return op(Ledger(spark, base_dir).workbook_rows)
+
+
+def po_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import ingest
+
+    return ingest.po_enrich(Ledger(spark, base_dir).workbook_rows)
+
+
+def batch_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import ingest
+
+    return ingest.batch_header(Ledger(spark, base_dir).workbook_rows)
+
+
+def sheet_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import ingest
+
+    return ingest.sheet_dates(Ledger(spark, base_dir).workbook_rows)
+
+
+def conform_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import ingest
+
+    return ingest.conform_invoice(Ledger(spark, base_dir).workbook_rows)
+
+
+def ingest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import ingest
+
+    return ingest.ingest_metrics(ingest.conform_invoice(Ledger(spark, base_dir).workbook_rows))
+
+
+def duplicate_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import ingest
+
+    t = Ledger(spark, base_dir)
+    out = ingest.duplicate_check(ingest.conform_invoice(t.workbook_rows), t.registry, t.receipts)
+    return out.select("batch_id", "row_no", "serial", "known_rows", "status")
+
+
+def insert_new_receipts(spark: SparkSession, base_dir: str, force: bool = False) -> DataFrame:
+    from .operators import ingest
+
+    t = Ledger(spark, base_dir)
+    checked = ingest.duplicate_check(ingest.conform_invoice(t.workbook_rows), t.registry, t.receipts)
+    return ingest.insert_new_receipts(checked, force)
+
+
+def ingest_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import ingest
+
+    return ingest.ingest_grid(Ledger(spark, base_dir).workbook_rows)
+
+
+def promo_sheet_sync_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import promo_feed
+    from .sources.workbooks import grid_rows
+
+    t = Ledger(spark, base_dir)
+    return promo_feed.promo_sheet_sync(grid_rows(t.workbook_rows), t.promotions, t.model_codes)

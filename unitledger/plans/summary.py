@@ -308,3 +308,15 @@ def as_text(c: str, dtype: str) -> Column:
 def publish_frame(report: DataFrame, w: str) -> DataFrame:
     types = dict(report.dtypes)
     return report.select(F.lit(w).alias("week_no"), *[as_text(c, types[c]).alias(c) for c in report.columns])
+
+
+def format_fields(summary: DataFrame, best: DataFrame) -> DataFrame:
+    """Display strings: the five-part stock string, '$1,250.00' unit values and 'MM-DD-YY' end dates."""
+    rm = best.where(F.col("market") == "RM").select("model", "per_unit", "end_date")
+    j = summary.join(rm, "model", "left")
+    return j.select(
+        "model",
+        stock_text().alias("stock_text"),
+        F.when(F.col("per_unit").isNotNull(), F.concat(F.lit("$"), F.format_number(F.col("per_unit").cast("double"), 2))).alias("unit_text"),
+        F.date_format("end_date", "MM-dd-yy").alias("end_text"),
+    )
