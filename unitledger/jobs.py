@@ -523,3 +523,153 @@ def promo_sheet_sync_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = Ledger(spark, base_dir)
     return promo_feed.promo_sheet_sync(grid_rows(t.workbook_rows), t.promotions, t.model_codes)
+
+
+# Jobs that write ------------------------------------------------------------
+
+def _store(spark: SparkSession):
+    from .sources.store import RunStore
+
+    return RunStore(spark)
+
+
+def append_promo_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .plans import intake
+
+    t = Ledger(spark, base_dir)
+    appended, _ = intake.append_versions(t.bulletins, t.promotions, _store(spark))
+    return appended.select(*intake.APPEND_COLUMNS)
+
+
+def promo_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .plans import intake
+
+    t = Ledger(spark, base_dir)
+    _, log = intake.append_versions(t.bulletins, t.promotions, _store(spark))
+    return log.select(*intake.AUDIT_COLUMNS)
+
+
+def annotate_promo_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import bulletins as b
+    from .operators import promo_feed
+    from .plans import intake
+
+    t = Ledger(spark, base_dir)
+    _, appended = intake.promotion_versions(t.bulletins, t.promotions, with_deltas=False)
+    incoming = b.incoming_rows(t.bulletins)
+    changes = b.promo_changes(incoming, b.latest_prior_promo(incoming, t.promotions))
+    members = promo_feed.family_members_of(appended.select("code"), t.model_codes)
+    return promo_feed.annotate(appended, changes, members)
+
+
+def bulletin_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .plans import intake
+
+    t = Ledger(spark, base_dir)
+    return intake.bulletin_intake(t.bulletins, t.promotions, t.model_codes, _store(spark))
+
+
+def revert_upload(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .operators import promo_feed
+
+    t = Ledger(spark, base_dir)
+    store = _store(spark)
+    kept, log = promo_feed.revert_uploads(t.promotions, t.promo_log)
+    kept = store.write(kept, "promotions")
+    store.write(log, "promo_log")
+    return kept.select("row_no", "upload_id")
+
+
+def promo_sheet_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark)
+    return store.write(promo_sheet_sync_rows(spark, base_dir), "promotion_feed_appended")
+
+
+def promo_backfill(spark: SparkSession, base_dir: str, dry_run: bool = False, upload_id: str | None = None) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from .operators import promo_feed
+    from .sources.workbooks import grid_rows
+
+    t = Ledger(spark, base_dir)
+    rows = promo_feed.promo_backfill(grid_rows(t.workbook_rows), t.promotions)
+    if dry_run:
+        return rows
+    store = _store(spark)
+    uid = upload_id or f"backfill-{store.run_id}"
+    return store.write(rows.withColumn("upload_id", F.lit(uid)), "promotions_backfilled").drop("upload_id")
+
+
+def receipt_ingest(spark: SparkSession, base_dir: str, force: bool = False) -> DataFrame:
+    from .plans import intake
+
+    t = Ledger(spark, base_dir)
+    return intake.receipt_ingest(t.workbook_rows, t.registry, t.receipts, _store(spark), force)
+
+
+def export_orphans_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Ledger(spark, base_dir)
+    store = _store(spark)
+    orphans = reconcile.orphan_serials(t.receipts, t.registry, t.unit_sales)
+    store.write_csv(orphans, "orphan_serials_csv")
+    store.write_csv(reconcile.po_traceability(t.receipts, t.unit_sales), "po_traceability_csv")
+    return orphans
+
+
+def publish_report(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
+    from .plans.summary import publish_frame
+
+    t = Ledger(spark, base_dir)
+    summary = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
+    cols = ["model", "type", "inhand", "purchase", "actual_sale", "balance", "reported_on_hand", "adjusted_check", "weeks_of_supply"]
+    store = _store(spark)
+    return store.write(publish_frame(summary.select(*cols), w), f"reports/weekly_stock_summary_{w}", mode="overwrite")
+
+
+def upsert_inventory_override(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .plans.review import compact_inventory_overrides
+
+    return _store(spark).write(compact_inventory_overrides(Ledger(spark, base_dir).inventory_overrides), "inventory_overrides")
+
+
+def upsert_cell_override(spark: SparkSession, base_dir: str) -> DataFrame:
+    from .plans.review import compact_cell_overrides
+
+    return _store(spark).write(compact_cell_overrides(Ledger(spark, base_dir).cell_overrides), "cell_overrides")
+
+
+# Review loop ----------------------------------------------------------------
+
+def _review_diffs(t: Ledger, w: str) -> DataFrame:
+    from .plans import review
+
+    summary = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
+    return review.cell_diff(review.edited_sheet(t.cell_overrides, w), review.report_cells(summary))
+
+
+def cell_diff(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
+    return _review_diffs(Ledger(spark, base_dir), w).select("model", "column_name", "sheet_value", "computed_value")
+
+
+def queue_edits(
+    spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, detected_at: dt.datetime = dt.datetime(2026, 6, 12, 9, 0)
+) -> DataFrame:
+    from .plans import review
+    from .plans.summary import RM_TAB
+
+    t = Ledger(spark, base_dir)
+    empty = spark.createDataFrame([], review.PENDING_SCHEMA)
+    return review.queue_edits(_review_diffs(t, w), empty, w, RM_TAB, detected_at)
+
+
+def pending_edits(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
+    from .plans import review
+
+    return review.pending_edits(queue_edits(spark, base_dir, w), w)
+
+
+def run_select(spark: SparkSession, base_dir: str, sql: str | None = None, max_rows: int = 200_000) -> DataFrame:
+    """An analyst's read-only SQL over the ledger tables, registered as temporary views."""
+    from .plans.adhoc import run_select as op
+
+    return op(spark, Ledger(spark, base_dir), sql, max_rows)
