@@ -673,3 +673,43 @@ def run_select(spark: SparkSession, base_dir: str, sql: str | None = None, max_r
     from .plans.adhoc import run_select as op
 
     return op(spark, Ledger(spark, base_dir), sql, max_rows)
+
+
+# Streaming ------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from .sources.store import checkpoint_dir
+
+    store = _store(spark)
+    ck_root = checkpoint_dir(spark) or store.path
+    return store.table(name), f"{ck_root.rstrip('/')}/{name}-{store.run_id}"
+
+
+def receipt_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the continuous invoice ingest over the workbook rows until caught up; the appended rows."""
+    from .sources.tables import table_path
+    from .streaming.receipts import appended_lines, start_receipt_stream
+
+    t = Ledger(spark, base_dir)
+    sink, ck = _stream_paths(spark, "receipt_stream")
+    q = start_receipt_stream(spark, table_path(base_dir, "workbook_rows"), t.registry, t.receipts, sink, ck)
+    q.awaitTermination()
+    return appended_lines(spark, sink)
+
+
+def sales_stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the streaming survivor table over both sales feeds until caught up; the current sold units."""
+    from .sources.tables import table_path
+    from .streaming.sales import current_sold_units, start_sales_stream
+
+    sink, ck = _stream_paths(spark, "sold_units_stream")
+    q = start_sales_stream(spark, table_path(base_dir, "unit_sales"), sink, ck)
+    q.awaitTermination()
+    return current_sold_units(spark, sink)
+
+
+def stock_summary_history(spark: SparkSession, base_dir: str, year: int = 2026) -> DataFrame:
+    from .functions.weeks import py_year_weeks
+
+    t = Ledger(spark, base_dir)
+    return stock.stock_history(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, py_year_weeks(year))

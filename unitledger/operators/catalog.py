@@ -100,3 +100,27 @@ def family_members(promotions: DataFrame, models: DataFrame) -> DataFrame:
 
     w = Window.partitionBy("family_code").orderBy("first_row", "member_sku")
     return hits.select("family_code", "member_sku", F.row_number().over(w).cast("int").alias("member_rank"))
+
+
+# Reference SQL (DuckDB). TRIM_WS trims all white space like ``strip_ws``.
+
+def trim_ws_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+CODE_MAP_CTE = f"""codes AS (
+  SELECT upper({trim_ws_sql('vendor_sku')}) AS code, model, row_no FROM model_codes
+  UNION ALL
+  SELECT upper({trim_ws_sql('erp_sku')}) AS code, model, row_no FROM model_codes),
+cmap AS (SELECT code, arg_max(model, row_no) AS model FROM codes WHERE code IS NOT NULL AND code <> '' GROUP BY code)"""
+
+MODEL_LOOKUP_SQL = f"""WITH {CODE_MAP_CTE},
+types AS (SELECT model, arg_max(type, row_no) AS model_type FROM model_codes WHERE type IS NOT NULL GROUP BY model)
+SELECT c.code, c.model, t.model_type FROM cmap c LEFT JOIN types t USING (model)"""
+
+FAMILY_SIBLINGS_SQL = f"""WITH rows_ AS (
+  SELECT upper({trim_ws_sql('vendor_sku')}) AS sku, upper(model) AS um FROM model_codes
+  WHERE model IS NOT NULL AND vendor_sku IS NOT NULL AND {trim_ws_sql('vendor_sku')} <> ''),
+tok AS (SELECT sku, regexp_extract(um, '^([A-Z0-9]+)', 1) AS token FROM rows_)
+SELECT DISTINCT t.sku, r.sku AS sibling_sku FROM tok t JOIN rows_ r ON starts_with(r.um, t.token)
+WHERE t.token <> ''"""

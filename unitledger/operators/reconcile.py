@@ -198,3 +198,99 @@ def feed_overlap(unit_sales: DataFrame) -> DataFrame:
 
 def sale_rows(unit_sales: DataFrame) -> DataFrame:
     return unit_sales.where(is_sale())
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the same results.
+
+SOLD_SERIALS_CTE = """sold AS (SELECT DISTINCT serial FROM unit_sales WHERE sku IS NOT NULL AND sku <> 'N/A')"""
+
+SURVIVING_SALE_CTE = """survivor AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY serial
+      ORDER BY CASE feed WHEN 'sales' THEN 0 WHEN 'actual_sales' THEN 1 ELSE 2 END, feed,
+               sale_date NULLS LAST, invoice_no NULLS LAST, sku NULLS LAST, customer NULLS LAST,
+               cust_no NULLS LAST, cargo_release NULLS LAST, week_no NULLS LAST) AS rn
+    FROM unit_sales WHERE sku IS NOT NULL AND sku <> 'N/A')
+  WHERE rn = 1)"""
+
+SOLD_UNITS_SQL = f"""WITH {SURVIVING_SALE_CTE}
+SELECT serial, feed, sku, invoice_no, customer, cust_no, cargo_release, week_no, sale_date FROM survivor"""
+
+CLOSING_OVERVIEW_SQL = f"""WITH {SOLD_SERIALS_CTE},
+counts AS (
+  SELECT
+    (SELECT count(*) FROM receipts) AS received,
+    (SELECT count(*) FROM receipts WHERE po_no IS NULL OR regexp_full_match(po_no, '\\s*')) AS blank_po,
+    (SELECT count(*) FROM receipts r WHERE EXISTS (SELECT 1 FROM sold s WHERE s.serial = r.serial)) AS sold,
+    (SELECT count(*) FROM sold s
+      WHERE NOT EXISTS (SELECT 1 FROM receipts r WHERE r.serial = s.serial)
+        AND NOT EXISTS (SELECT 1 FROM registry g WHERE g.serial = s.serial)) AS orphans,
+    (SELECT count(*) FROM (SELECT serial FROM receipts GROUP BY serial HAVING count(*) >= 2)) AS duplicated_serials)
+SELECT received, blank_po, sold, received - sold AS in_hand, orphans, duplicated_serials FROM counts"""
+
+DUPLICATE_SERIALS_SQL = """SELECT serial, count(*) AS receipt_rows, count(DISTINCT po_no) AS distinct_po,
+       min(week_no) AS first_week, max(week_no) AS last_week
+FROM receipts GROUP BY serial HAVING count(*) >= 2"""
+
+ORPHAN_SERIALS_SQL = f"""WITH {SURVIVING_SALE_CTE}
+SELECT serial, feed, sku, week_no FROM survivor s
+WHERE NOT EXISTS (SELECT 1 FROM receipts r WHERE r.serial = s.serial)
+  AND NOT EXISTS (SELECT 1 FROM registry g WHERE g.serial = s.serial)"""
+
+ORPHANS_BY_SKU_SQL = f"""WITH orphans AS ({ORPHAN_SERIALS_SQL}),
+counts AS (SELECT sku, count(*) AS orphans FROM orphans GROUP BY sku)
+SELECT sku, orphans, CAST(row_number() OVER (ORDER BY orphans DESC, sku ASC) AS INTEGER) AS rank FROM counts"""
+
+PO_TRACEABILITY_SQL = f"""WITH {SOLD_SERIALS_CTE}
+SELECT CASE WHEN po_no IS NULL OR regexp_full_match(po_no, '\\s*') THEN '(blank)' ELSE po_no END AS po_no,
+       count(*) AS received, count(s.serial) AS sold, count(*) - count(s.serial) AS in_hand,
+       min(r.sku) AS sample_sku, min(r.week_no) AS sample_week
+FROM receipts r LEFT JOIN sold s ON r.serial = s.serial
+GROUP BY 1"""
+
+PO_DETAIL_SQL = f"""WITH {SURVIVING_SALE_CTE}
+SELECT CASE WHEN r.po_no IS NULL OR regexp_full_match(r.po_no, '\\s*') THEN '(blank)' ELSE r.po_no END AS po_no,
+       r.serial, r.sku, r.week_no,
+       CASE WHEN s.serial IS NOT NULL THEN 'SOLD' ELSE 'IN_HAND' END AS status,
+       s.week_no AS sale_week, s.customer
+FROM receipts r LEFT JOIN survivor s ON r.serial = s.serial"""
+
+SERIAL_TRACE_SQL = """WITH ids AS (
+  SELECT serial FROM receipts UNION SELECT serial FROM registry UNION SELECT serial FROM unit_sales),
+rec AS (SELECT serial, count(*) AS n FROM receipts GROUP BY serial),
+reg AS (SELECT DISTINCT serial FROM registry),
+sal AS (SELECT serial, bool_or(sku IS NOT NULL AND sku <> 'N/A') AS sold FROM unit_sales GROUP BY serial),
+j AS (
+  SELECT i.serial, coalesce(rec.n, 0) AS receipt_rows, reg.serial IS NOT NULL AS in_registry,
+         coalesce(sal.sold, false) AS sold
+  FROM ids i LEFT JOIN rec USING (serial) LEFT JOIN reg USING (serial) LEFT JOIN sal USING (serial)
+  WHERE i.serial IS NOT NULL)
+SELECT serial, receipt_rows, in_registry, sold,
+  CASE WHEN sold AND receipt_rows = 0 AND NOT in_registry THEN 'ORPHAN'
+       WHEN in_registry AND receipt_rows = 0 AND sold THEN 'REGISTRY_ONLY_SOLD'
+       WHEN in_registry AND receipt_rows = 0 THEN 'REGISTRY_ONLY_IN_HAND'
+       WHEN sold THEN 'SOLD'
+       WHEN receipt_rows > 0 THEN 'IN_HAND'
+       ELSE 'NOT_SOLD_NO_RECEIPT' END AS status
+FROM j"""
+
+SKU_SEARCH_SQL = """SELECT 'receipts' AS source, serial, sku, week_no, purchase_date AS date FROM receipts
+WHERE contains(lower(sku), 'vx-bw1')
+UNION ALL
+SELECT feed AS source, serial, sku, week_no, sale_date AS date FROM unit_sales
+WHERE contains(lower(sku), 'vx-bw1')"""
+
+FEED_OVERLAP_SQL = """WITH per AS (
+  SELECT week_no, serial, bool_or(feed = 'sales') AS in_s, bool_or(feed = 'actual_sales') AS in_a
+  FROM unit_sales GROUP BY week_no, serial),
+agg AS (
+  SELECT week_no,
+    count(*) FILTER (WHERE serial IS NOT NULL AND in_s) AS sales_serials,
+    count(*) FILTER (WHERE serial IS NOT NULL AND in_a) AS actual_serials,
+    count(*) FILTER (WHERE serial IS NOT NULL AND in_s AND in_a) AS both_,
+    count(*) FILTER (WHERE serial IS NOT NULL AND (in_s OR in_a)) AS either
+  FROM per GROUP BY week_no)
+SELECT week_no, sales_serials, actual_serials, both_ AS "both",
+       CASE WHEN either > 0 THEN 100.0 * both_ / either END AS overlap_pct
+FROM agg"""

@@ -221,3 +221,191 @@ def baseline_asof(receipts: DataFrame, unit_sales: DataFrame, opening: DataFrame
     carried = both.withColumn("baseline_week", F.last("snap", ignorenulls=True).over(w)).where(F.col("side") == 1)
     since = (F.datediff(week_monday("week_no"), week_monday("baseline_week")) / 7).cast("int")
     return carried.select("week_no", "baseline_week", F.when(F.col("baseline_week").isNotNull(), since).alias("weeks_since"))
+
+
+def week_segments(opening: DataFrame, labels: DataFrame) -> DataFrame:
+    """(week_no, k, seg): each label's baseline snapshot week, the greatest snapshot key not above it.
+
+    An as-of join over distinct labels (unioned with snapshot weeks and carried forward).
+    """
+    snaps = opening.select("week_no").distinct().withColumn("k", week_key("week_no")).select(
+        "week_no", "k", F.lit(0).alias("side")
+    )
+    rows = labels.select("week_no").distinct().withColumn("k", week_key("week_no")).select("week_no", "k", F.lit(1).alias("side"))
+    both = rows.unionByName(snaps).withColumn("snap", F.when(F.col("side") == 0, F.col("week_no")))
+    w = Window.orderBy("k", "side", "week_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("seg", F.last("snap", ignorenulls=True).over(w)).where(F.col("side") == 1).select("week_no", "k", "seg")
+
+
+def stock_history(receipts, unit_sales, models, opening, weeks: list[str]) -> DataFrame:
+    """The roll-forward of :func:`stock_rollforward` for many report weeks in one plan.
+
+    Each fact week belongs to one baseline segment. Within a segment a serial
+    adds to every later week from its first receipt week (per SKU); a sold
+    serial adds from its first sale week under its survivor's model, and moves
+    when a later, better-ordered row changes the survivor. These changes are
+    events summed per (segment, week, model) and expanded to the report weeks
+    that follow them, so the work is one pass over the facts, not one per week.
+    """
+    spark = receipts.sparkSession
+    cmap = code_map(models)
+    report = spark.createDataFrame([(w,) for w in weeks], "week_no string")
+    real = lambda df: df.where(is_real_week_col("week_no"))
+    fact_weeks = real(receipts.select("week_no")).unionByName(real(unit_sales.select("week_no"))).distinct()
+    segs = week_segments(opening, fact_weeks.unionByName(report)).where(F.col("seg").isNotNull())
+    rep = F.broadcast(segs.join(report, "week_no").select(F.col("week_no").alias("w"), F.col("k").alias("wk"), F.col("seg")))
+    fact_seg = segs.select(F.col("week_no").alias("x"), F.col("k").alias("xk"), "seg")
+
+    rec = real(receipts).select("sku", "serial", F.col("week_no").alias("x")).join(fact_seg, "x")
+    first_rec = rec.where(F.col("sku").isNotNull()).groupBy("seg", "sku", "serial").agg(F.min("xk").alias("xk"))
+    rec_ev = first_rec.groupBy("seg", "xk", "sku").agg(F.count(F.lit(1)).alias("delta"))
+    rec_ev = map_codes(rec_ev, "sku", cmap).where(F.col("model").isNotNull()).groupBy("seg", "xk", "model").agg(
+        F.sum("delta").alias("rec_delta")
+    )
+
+    sales = real(unit_sales).withColumnRenamed("week_no", "x").join(fact_seg, "x")
+    per_week = sales.groupBy("seg", "serial", "xk").agg(F.min_by("sku", survivor_order_short()).alias("sku"),
+                                                       F.min(survivor_order_short()).alias("o"))
+    run = Window.partitionBy("seg", "serial").orderBy("xk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_week = per_week.withColumn("best_sku", F.min_by("sku", "o").over(run))
+    per_week = map_codes(per_week, "best_sku", cmap)
+    prev = F.lag("model").over(Window.partitionBy("seg", "serial").orderBy("xk"))
+    first = F.row_number().over(Window.partitionBy("seg", "serial").orderBy("xk")) == 1
+    per_week = per_week.withColumn("prev_model", prev).withColumn("is_first", first)
+    changed = per_week.where(F.col("is_first") | ~F.col("model").eqNullSafe(F.col("prev_model")))
+    plus = changed.where(F.col("model").isNotNull()).select("seg", "xk", "model", F.lit(1).alias("d"))
+    minus = changed.where(~F.col("is_first") & F.col("prev_model").isNotNull()).select(
+        "seg", "xk", F.col("prev_model").alias("model"), F.lit(-1).alias("d")
+    )
+    sale_ev = plus.unionByName(minus).groupBy("seg", "xk", "model").agg(F.sum("d").alias("sale_delta"))
+
+    ev = rec_ev.join(sale_ev, ["seg", "xk", "model"], "full")
+    spread = ev.join(rep, "seg").where(F.col("xk") < F.col("wk"))
+    moved = spread.groupBy("w", "model").agg(
+        F.coalesce(F.sum("rec_delta"), F.lit(0)).alias("rec_r"), F.coalesce(F.sum("sale_delta"), F.lit(0)).alias("sold_r")
+    ).withColumnRenamed("w", "week_no")
+
+    openings = opening_by_segment(opening, cmap)
+    base = report.join(segs.select("week_no", F.col("seg").alias("baseline_week")), "week_no", "left")
+    spine = model_spine(models).select("model", F.explode(F.array(*[F.lit(w) for w in weeks])).alias("week_no"))
+    j = spine.join(F.broadcast(base), "week_no", "left").join(openings, ["baseline_week", "model"], "left")
+    j = j.join(moved, ["week_no", "model"], "left")
+    purchase = weekly_purchases(receipts.where(F.col("week_no").isin(weeks)), cmap)
+    actual = weekly_sales(unit_sales.where(F.col("week_no").isin(weeks)), cmap)
+    j = j.join(purchase, ["week_no", "model"], "left").join(actual, ["week_no", "model"], "left")
+    opening_v = F.coalesce("opening", F.lit(0))
+    inhand = (
+        F.when(F.col("baseline_week").isNull(), F.lit(0))
+        .when(F.col("baseline_week") == F.col("week_no"), opening_v)
+        .otherwise(opening_v + F.coalesce("rec_r", F.lit(0)) - F.coalesce("sold_r", F.lit(0)))
+        .cast("bigint")
+    )
+    out = j.select("week_no", "model", inhand.alias("inhand"), _zero("purchase"), _zero("actual_sale"))
+    return out.withColumn("balance", F.col("inhand") + F.col("purchase") - F.col("actual_sale"))
+
+
+def opening_by_segment(opening: DataFrame, cmap: DataFrame) -> DataFrame:
+    """(baseline_week, model, opening) for every snapshot week."""
+    rows = map_codes(opening.select("week_no", "vendor_sku", "erp_sku", "qty"), "vendor_sku", cmap, "m1")
+    rows = map_codes(rows, "erp_sku", cmap, "m2").withColumn("model", F.coalesce("m1", "m2")).where(F.col("model").isNotNull())
+    return rows.groupBy(F.col("week_no").alias("baseline_week"), "model").agg(
+        F.coalesce(F.sum(opening_qty("qty")), F.lit(0)).cast("bigint").alias("opening")
+    )
+
+
+def survivor_order_short() -> Column:
+    from .sales import survivor_order
+
+    return survivor_order(SHORT_ORDER)
+
+
+def is_real_week_col(c: str) -> Column:
+    from ..functions.weeks import is_real_week
+
+    return is_real_week(c)
+
+
+# Reference SQL (DuckDB) for the per-model stock measures.
+
+def _stock_sql():
+    from .catalog import CODE_MAP_CTE, trim_ws_sql
+
+    code = lambda c: f"upper({trim_ws_sql(c)})"
+    survivor = lambda keys: (
+        f"row_number() OVER (PARTITION BY {keys} ORDER BY CASE feed WHEN 'sales' THEN 0 WHEN 'actual_sales' THEN 1 "
+        "ELSE 2 END, feed, sale_date NULLS LAST, invoice_no NULLS LAST, sku NULLS LAST)"
+    )
+    weekly_purchases = f"""WITH {CODE_MAP_CTE}
+SELECT r.week_no, c.model, count(*) AS purchase
+FROM receipts r JOIN cmap c ON {code('r.sku')} = c.code
+WHERE r.week_no IS NOT NULL GROUP BY r.week_no, c.model"""
+    lifetime = f"""WITH {CODE_MAP_CTE},
+per_sku AS (SELECT sku, count(DISTINCT serial) AS n FROM receipts WHERE sku IS NOT NULL GROUP BY sku)
+SELECT c.model, sum(n) AS imei_count FROM per_sku p JOIN cmap c ON {code('p.sku')} = c.code GROUP BY c.model"""
+    weekly_sales = f"""WITH {CODE_MAP_CTE},
+kept AS (SELECT * FROM (SELECT *, {survivor('week_no, serial')} AS rn FROM unit_sales) WHERE rn = 1)
+SELECT k.week_no, c.model, count(*) AS actual_sale
+FROM kept k JOIN cmap c ON {code('k.sku')} = c.code GROUP BY k.week_no, c.model"""
+    mismatch = f"""WITH {CODE_MAP_CTE},
+raw AS (SELECT u.week_no, c.model, count(*) AS raw_rows FROM unit_sales u JOIN cmap c ON {code('u.sku')} = c.code
+        GROUP BY u.week_no, c.model),
+kept AS (SELECT * FROM (SELECT *, {survivor('week_no, serial')} AS rn FROM unit_sales) WHERE rn = 1),
+dedup AS (SELECT k.week_no, c.model, count(*) AS dedup_rows FROM kept k JOIN cmap c ON {code('k.sku')} = c.code
+          GROUP BY k.week_no, c.model)
+SELECT r.week_no, r.model, r.raw_rows, coalesce(d.dedup_rows, 0) AS dedup_rows,
+       CASE WHEN r.raw_rows <> coalesce(d.dedup_rows, 0) THEN 'CHECK' ELSE '' END AS flag
+FROM raw r LEFT JOIN dedup d USING (week_no, model)"""
+    w, wkey = "Y2026W24", 202624
+    label_key = (
+        "CASE WHEN regexp_full_match(week_no, 'Y\\d{4}W\\d+') "
+        "THEN CAST(regexp_extract(week_no, '^Y(\\d{4})W(\\d+)$', 1) AS INTEGER) * 100 "
+        "+ CAST(regexp_extract(week_no, '^Y(\\d{4})W(\\d+)$', 2) AS INTEGER) ELSE 0 END"
+    )
+    monday = (
+        "CAST(date_trunc('week', make_date(CAST(regexp_extract({c}, '^Y(\\d{{4}})W(\\d+)$', 1) AS INTEGER), 1, 4)) "
+        "+ INTERVAL 7 DAY * (CAST(regexp_extract({c}, '^Y(\\d{{4}})W(\\d+)$', 2) AS INTEGER) - 1) AS DATE)"
+    )
+    opening_qty = (
+        "CASE WHEN starts_with(q, '{') THEN TRY_CAST(CASE WHEN regexp_full_match(trim(json_extract_string(q, '$.opening_balance')), "
+        "'[+-]?\\d+(\\.0*)?') THEN trim(json_extract_string(q, '$.opening_balance')) END AS DECIMAL(38,10)) "
+        "WHEN regexp_full_match(q, '[+-]?\\d+(\\.0*)?') THEN TRY_CAST(q AS DECIMAL(38,10)) END"
+    )
+    rollforward = f"""WITH {CODE_MAP_CTE},
+ok AS (SELECT DISTINCT week_no, {label_key} AS k FROM opening_stock),
+b AS (SELECT week_no AS b FROM ok WHERE k <= {wkey} ORDER BY k DESC, week_no DESC LIMIT 1),
+bm AS (SELECT b, {monday.format(c='b')} AS bmon, {monday.format(c="'" + w + "'")} AS wmon FROM b),
+r AS (SELECT strftime(d, 'Y%GW%V') AS week_no FROM bm, generate_series(bmon, wmon - INTERVAL 7 DAY, INTERVAL 7 DAY) t(d)
+      WHERE bmon < wmon),
+op_rows AS (
+  SELECT coalesce(c1.model, c2.model) AS model, {trim_ws_sql('o.qty')} AS q
+  FROM opening_stock o JOIN b ON o.week_no = b.b
+  LEFT JOIN cmap c1 ON {code('o.vendor_sku')} = c1.code LEFT JOIN cmap c2 ON {code('o.erp_sku')} = c2.code),
+op AS (SELECT model, coalesce(sum(CAST({opening_qty} AS BIGINT)), 0) AS opening FROM op_rows WHERE model IS NOT NULL GROUP BY model),
+rec_sku AS (SELECT sku, count(DISTINCT serial) AS n FROM receipts WHERE week_no IN (SELECT week_no FROM r) AND sku IS NOT NULL GROUP BY sku),
+rec AS (SELECT c.model, sum(n) AS rec_r FROM rec_sku s JOIN cmap c ON {code('s.sku')} = c.code GROUP BY c.model),
+sold_kept AS (SELECT * FROM (SELECT *, {survivor('serial')} AS rn FROM unit_sales WHERE week_no IN (SELECT week_no FROM r)) WHERE rn = 1),
+sold AS (SELECT c.model, count(*) AS sold_r FROM sold_kept k JOIN cmap c ON {code('k.sku')} = c.code GROUP BY c.model),
+pur AS (SELECT c.model, count(*) AS purchase FROM receipts x JOIN cmap c ON {code('x.sku')} = c.code WHERE x.week_no = '{w}' GROUP BY c.model),
+wk_kept AS (SELECT * FROM (SELECT *, {survivor('serial')} AS rn FROM unit_sales WHERE week_no = '{w}') WHERE rn = 1),
+act AS (SELECT c.model, count(*) AS actual_sale FROM wk_kept k JOIN cmap c ON {code('k.sku')} = c.code GROUP BY c.model),
+spine AS (SELECT DISTINCT model FROM model_codes),
+j AS (
+  SELECT s.model, (SELECT b FROM b) AS baseline_week,
+    CASE WHEN (SELECT b FROM b) IS NULL THEN 0
+         WHEN (SELECT b FROM b) = '{w}' THEN coalesce(op.opening, 0)
+         ELSE coalesce(op.opening, 0) + coalesce(rec.rec_r, 0) - coalesce(sold.sold_r, 0) END AS inhand,
+    coalesce(pur.purchase, 0) AS purchase, coalesce(act.actual_sale, 0) AS actual_sale
+  FROM spine s LEFT JOIN op USING (model) LEFT JOIN rec USING (model) LEFT JOIN sold USING (model)
+  LEFT JOIN pur USING (model) LEFT JOIN act USING (model))
+SELECT model, baseline_week, inhand, purchase, actual_sale, inhand + purchase AS available,
+       inhand + purchase - actual_sale AS balance FROM j"""
+    return {
+        "weekly_purchases": weekly_purchases,
+        "lifetime_serials": lifetime,
+        "weekly_sales": weekly_sales,
+        "sale_mismatch": mismatch,
+        "stock_rollforward": rollforward,
+    }
+
+
+STOCK_SQL = _stock_sql()

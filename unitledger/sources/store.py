@@ -62,3 +62,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists, on whatever filesystem the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) for a file stream: a single file streams from its folder, filtered by name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), p.getName()
+    return path, None
