@@ -42,3 +42,35 @@ class Ledger:
         if name not in self._frames:
             self._frames[name] = self.spark.read.parquet(table_path(self.base_dir, name))
         return self._frames[name]
+
+
+# Column layout of every table as loaded: raw text, as the sources deliver it.
+SCHEMAS = {
+    "receipts": "so_no string, billing_no string, sku string, serial string, serial2 string, po_no string, "
+    "week_no string, purchase_date string",
+    "registry": "serial string, po_no string, sku string, week_no string, purchase_date string",
+    "unit_sales": "feed string, serial string, sku string, invoice_no string, customer string, cust_no string, "
+    "cargo_release string, week_no string, sale_date string",
+    "model_codes": "model string, type string, erp_sku string, vendor_sku string, row_no bigint",
+    "opening_stock": "week_no string, erp_sku string, vendor_sku string, qty string",
+    "bundles": "master_model string, child_model string, qty_sale bigint, sale_to_show bigint, market string, row_no bigint",
+    "promotions": "market string, title string, product string, promo_no string, vendor_sku string, erp_sku string, "
+    "start_date string, start_week string, end_date string, end_week string, qty string, per_unit string, "
+    "total_value string, claimed_qty string, claimed_value string, remaining_qty string, remaining_value string, "
+    "sent_date string, promo_type string, upload_id string, row_no bigint",
+    "promo_log": "log_id string, upload_id string, logged_at timestamp, target_table string, promo_no string, "
+    "title string, vendor_sku string, action string, old_qty string, new_qty string, old_total string, "
+    "new_total string, reverted boolean, reverted_at timestamp",
+    "bulletins": "doc_id string, text string, table_rows array<array<string>>",
+    "workbook_rows": "batch_id string, sheet string, row_no bigint, cells array<string>",
+    "inventory_overrides": "week_no string, model string, reported_on_hand bigint, updated_by string, updated_at timestamp",
+    "cell_overrides": "week_no string, model string, tab_name string, column_name string, override_value string, "
+    "updated_by string, updated_at timestamp",
+}
+
+
+def write_ledger(spark: SparkSession, base_dir: str, tables: dict[str, list]) -> str:
+    """Write rows (tuples in schema order) as a ledger folder; tables not given are written empty."""
+    for name in TABLES:
+        spark.createDataFrame(tables.get(name, []), SCHEMAS[name]).coalesce(1).write.parquet(table_path(base_dir, name))
+    return base_dir
