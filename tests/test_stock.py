@@ -74,3 +74,26 @@ def test_history_matches_single_weeks(spark, tmp_path):
         one = jobs.stock_rollforward(spark, base, w).select("model", "inhand", "purchase", "actual_sale", "balance")
         h = hist.where(F.col("week_no") == w).drop("week_no")
         assert sorted(one.collect()) == sorted(h.collect()), w
+
+
+def test_fused_summary_agrees_with_single_measures(spark, data_root):
+    import os
+
+    base = os.path.join(data_root, "sf0.01")
+    w = "Y2026W24"
+    summary = {r.model: r for r in jobs.stock_summary(spark, base, w).collect()}
+    roll = {r.model: r for r in jobs.stock_rollforward(spark, base, w).collect()}
+    vel = {r.model: r for r in jobs.sales_velocity(spark, base, w).collect()}
+    adj = {r.model: r for r in jobs.inventory_adjustment(spark, base, w).collect()}
+    imei = {r.model: r.imei_count for r in jobs.lifetime_serials(spark, base).collect()}
+    flags = {r.model: r.flag for r in jobs.sale_mismatch(spark, base).where(F.col("week_no") == w).collect()}
+    assert set(summary) == set(roll)
+    for m, s in summary.items():
+        assert (s.inhand, s.purchase, s.actual_sale, s.available, s.balance) == (
+            roll[m].inhand, roll[m].purchase, roll[m].actual_sale, roll[m].available, roll[m].balance)
+        assert (s.last_week_sale, s.four_week_sale, s.weeks_of_supply) == (
+            vel[m].last_week_sale, vel[m].four_week_sale, vel[m].weeks_of_supply)
+        assert (s.reported_on_hand, s.adjusted, s.adjusted_check) == (
+            adj[m].reported_on_hand, adj[m].adjusted, adj[m].adjusted_check)
+        assert s.imei_count == imei.get(m, 0)
+        assert s.sale_check == flags.get(m, "")

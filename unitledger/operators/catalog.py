@@ -124,3 +124,18 @@ FAMILY_SIBLINGS_SQL = f"""WITH rows_ AS (
 tok AS (SELECT sku, regexp_extract(um, '^([A-Z0-9]+)', 1) AS token FROM rows_)
 SELECT DISTINCT t.sku, r.sku AS sibling_sku FROM tok t JOIN rows_ r ON starts_with(r.um, t.token)
 WHERE t.token <> ''"""
+
+
+# Per-model results have at most one row per catalogue model, so they may be
+# broadcast when the catalogue is small; beyond this size they are shuffled.
+MAX_BROADCAST_CATALOGUE_ROWS = 200_000
+
+
+def catalogue_is_small(models: DataFrame, limit: int = MAX_BROADCAST_CATALOGUE_ROWS) -> bool:
+    """Size check behind every broadcast of catalogue-bounded data (one small count)."""
+    return models.limit(limit + 1).count() <= limit
+
+
+def bounded(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast a catalogue-bounded frame when the catalogue passed the size check."""
+    return F.broadcast(df) if small else df

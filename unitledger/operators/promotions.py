@@ -197,24 +197,35 @@ def bundle_matches(models: DataFrame, bundles: DataFrame) -> DataFrame:
     return roles[0].unionByName(roles[1])
 
 
-def combo_match(models: DataFrame, bundles: DataFrame, week_sales: DataFrame) -> DataFrame:
-    """First bundle (lowest row) matching a model as master, else as child, with the display check."""
+def combo_pick(models: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Per model: the lowest-row bundle matching as master, else as child."""
     m = bundle_matches(models, bundles)
     role_rank = F.when(F.col("role") == "MASTER", 0).otherwise(1)
     picked = m.groupBy("model").agg(
         F.min_by(F.struct("role", "master_model", "child_model", "qty_sale", "sale_to_show"),
                  F.struct(role_rank, F.col("row_no"))).alias("b")
     )
-    j = picked.join(week_sales, "model", "left")
-    sale = F.coalesce(F.col("actual_sale"), F.lit(0))
-    check = F.when(
-        F.col("b.role") == "MASTER",
-        F.when(F.col("b.sale_to_show").isNotNull() & (sale >= F.col("b.sale_to_show")), "OK").otherwise("CHECK"),
-    )
-    return j.select(
+    return picked.select(
         "model", F.col("b.role").alias("role"), F.col("b.master_model").alias("master_combo_model"),
         F.col("b.child_model").alias("child_combo_model"), F.col("b.qty_sale").alias("combo_qty"),
-        check.alias("combo_check"),
+        F.col("b.sale_to_show").alias("sale_to_show"),
+    )
+
+
+def combo_check(sale: Column) -> Column:
+    """Masters show 'OK' when the week's sales reach the display threshold, else 'CHECK'; children NULL."""
+    return F.when(
+        F.col("role") == "MASTER",
+        F.when(F.col("sale_to_show").isNotNull() & (F.coalesce(sale, F.lit(0)) >= F.col("sale_to_show")), "OK").otherwise("CHECK"),
+    )
+
+
+def combo_match(models: DataFrame, bundles: DataFrame, week_sales: DataFrame) -> DataFrame:
+    """First bundle (lowest row) matching a model as master, else as child, with the display check."""
+    j = combo_pick(models, bundles).join(week_sales, "model", "left")
+    return j.select(
+        "model", "role", "master_combo_model", "child_combo_model", "combo_qty",
+        combo_check(F.col("actual_sale")).alias("combo_check"),
     )
 
 

@@ -31,7 +31,7 @@ def survivor_order(columns=SHORT_ORDER) -> Column:
 
 def survivors(df: DataFrame, keys: list[str], columns: list[str], order=SHORT_ORDER) -> DataFrame:
     """One row per key: the first row by the feed/date/invoice order."""
-    values = [c for c in columns if c not in keys]
+    values = [c for c in dict.fromkeys(columns) if c not in keys]
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*values), survivor_order(order)).alias("_s"))
     return picked.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
 

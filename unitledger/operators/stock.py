@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import opening_qty
 from ..functions.weeks import py_shift, py_trailing, py_week_key, week_key, week_label, week_monday
-from .catalog import code_map, map_codes, model_spine, model_types
+from ..sources.store import shared
+from .catalog import bounded, code_map, map_codes, model_spine, model_types
 from .sales import SHORT_ORDER, survivors
 
 
@@ -180,27 +181,88 @@ def inventory_adjustment(roll: DataFrame, overrides: DataFrame, w: str) -> DataF
     return j.withColumn("adjusted_check", check)
 
 
-def stock_summary(receipts, unit_sales, models, opening, overrides, w: str) -> DataFrame:
-    """The stock half of the weekly report, one row per catalogue model."""
-    cmap = code_map(models)
-    roll = stock_rollforward(receipts, unit_sales, models, opening, w, cmap)
-    adj = inventory_adjustment(roll, overrides, w)
-    imei = lifetime_serials(receipts, cmap)
-    mism = sale_mismatch(unit_sales.where(F.col("week_no") == w), cmap).select("model", F.col("flag").alias("sale_check"))
-    vel = sales_velocity(receipts, unit_sales, models, opening, w, cmap, roll)
+def stock_measures(receipts, unit_sales, models, opening, overrides, w: str, cmap: DataFrame, small: bool) -> DataFrame:
+    """Every per-model stock measure of report week w in a few passes over the facts.
+
+    Receipts are aggregated once per (sku, serial) for purchases, roll-range
+    serials and lifetime serials; sales of the trailing four weeks are
+    deduplicated once per (serial, week) for this week's, last week's and the
+    four-week sales; the roll range is deduplicated per serial. Per-model
+    results join the model spine as broadcasts when the catalogue is small.
+    """
+    b = shared(baseline(opening, w))
+    r = shared(roll_weeks(b, w).withColumn("in_r", F.lit(True)))
+    weeks4 = py_trailing(w, 4)
+    last_w = weeks4[-2]
+
+    rec = receipts.select("sku", "serial", "week_no").join(F.broadcast(r), "week_no", "left")
+    per_serial = rec.where(F.col("sku").isNotNull()).groupBy("sku", "serial").agg(
+        F.count_if(F.col("week_no") == w).alias("n_w"), F.bool_or(F.coalesce("in_r", F.lit(False))).alias("in_r")
+    )
+    per_sku = per_serial.groupBy("sku").agg(
+        F.sum("n_w").alias("purchase"),
+        F.count_if(F.col("in_r") & F.col("serial").isNotNull()).alias("rec_r"),
+        F.count("serial").alias("imei_count"),
+    )
+    rec_m = map_codes(per_sku, "sku", bounded(cmap, small)).where(F.col("model").isNotNull()).groupBy("model").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("purchase", "rec_r", "imei_count")]
+    )
+
+    s4 = survivors(unit_sales.where(F.col("week_no").isin(weeks4)), ["serial", "week_no"], ["serial", "week_no", "feed", "sku", *SHORT_ORDER])
+    s4 = map_codes(s4.select("week_no", "sku"), "sku", bounded(cmap, small)).where(F.col("model").isNotNull())
+    sales_m = s4.groupBy("model").agg(
+        F.count_if(F.col("week_no") == w).alias("actual_sale"),
+        F.count_if(F.col("week_no") == last_w).alias("last_week_sale"),
+        F.count(F.lit(1)).alias("four_week_sale"),
+    )
+    raw_m = count_rows_by_model(unit_sales.where(F.col("week_no") == w), bounded(cmap, small), [], "raw_rows")
+    sold_r = units_sold_by_model(unit_sales.join(F.broadcast(r.select("week_no")), "week_no", "left_semi"),
+                                 bounded(cmap, small), ["serial"], [], "sold_r")
+    open_m = opening_by_model(opening, bounded(cmap, small), b).drop("baseline_week")
+    ov = latest_inventory_override(overrides, w)
     types = model_types(models)
-    j = adj.join(types, "model", "left").join(imei, "model", "left").join(mism, "model", "left").join(vel, "model", "left")
+
+    j = attach_scalar(model_spine(models), b)
+    for part in (open_m, rec_m, sold_r, sales_m, raw_m, ov, types):
+        j = j.join(bounded(part, small), "model", "left")
+    opening_v = F.coalesce("opening", F.lit(0))
+    inhand = (
+        F.when(F.col("baseline_week").isNull(), F.lit(0))
+        .when(F.col("baseline_week") == w, opening_v)
+        .otherwise(opening_v + F.coalesce("rec_r", F.lit(0)) - F.coalesce("sold_r", F.lit(0)))
+        .cast("bigint")
+    )
+    j = j.select(
+        "model", "baseline_week", F.coalesce("model_type", F.lit("")).alias("type"), inhand.alias("inhand"),
+        _zero("purchase"), _zero("actual_sale"), _zero("imei_count"), _zero("raw_rows"), _zero("last_week_sale"),
+        _zero("four_week_sale"), "override",
+    )
+    j = j.withColumn("available", F.col("inhand") + F.col("purchase"))
+    j = j.withColumn("balance", F.col("available") - F.col("actual_sale"))
+    j = j.withColumn("reported_on_hand", F.coalesce("override", "inhand").cast("bigint"))
+    j = j.withColumn("adjusted", F.col("available") - F.col("reported_on_hand"))
+    check = (
+        F.when(F.col("reported_on_hand") == F.col("inhand"), "")
+        .when(F.col("adjusted") >= 0, "CHK MODEL SALES")
+        .otherwise("CHK SKU SALE")
+    )
+    sale_check = F.when(F.col("raw_rows") == 0, "").when(F.col("raw_rows") != F.col("actual_sale"), "CHECK").otherwise("")
     return j.select(
-        "model",
-        F.coalesce("model_type", F.lit("")).alias("type"),
-        "inhand", "purchase", "actual_sale",
-        _zero("imei_count"),
-        "available", "balance", "reported_on_hand", "adjusted", "adjusted_check",
-        F.coalesce("sale_check", F.lit("")).alias("sale_check"),
-        _zero("last_week_sale"), _zero("four_week_sale"), "weeks_of_supply",
+        "model", "type", "inhand", "purchase", "actual_sale", "imei_count", "available", "balance",
+        "reported_on_hand", "adjusted", check.alias("adjusted_check"), sale_check.alias("sale_check"),
+        "last_week_sale", "four_week_sale",
+        weeks_of_supply(F.col("balance"), F.col("four_week_sale")).alias("weeks_of_supply"),
     )
 
 
+def stock_summary(receipts, unit_sales, models, opening, overrides, w: str) -> DataFrame:
+    """The stock half of the weekly report, one row per catalogue model."""
+    from .catalog import catalogue_is_small
+
+    cmap = shared(code_map(models))
+    return stock_measures(receipts, unit_sales, models, opening, overrides, w, cmap, catalogue_is_small(models))
+
+
 def baseline_asof(receipts: DataFrame, unit_sales: DataFrame, opening: DataFrame) -> DataFrame:
     """As-of join: every report week to the latest snapshot week at or before it.
 

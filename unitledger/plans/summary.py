@@ -18,6 +18,7 @@ from ..functions.text import strip_ws
 from ..operators import promotions as promo
 from ..operators import stock
 from ..operators.catalog import code_map
+from ..sources.store import shared
 
 # Report columns in sheet order with the headers the reviewed sheet uses.
 REPORT_HEADERS = {
@@ -99,16 +100,18 @@ def stock_text() -> Column:
 
 def build_summary(t, w: str, as_of: dt.date, apply_reviews: bool = True) -> DataFrame:
     """The 51-column report for week w; ``t`` is a :class:`~unitledger.sources.tables.Ledger`."""
-    base = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
-    cmap = code_map(t.model_codes)
-    typed = promo.typed_promotions(t.promotions, cmap)
-    best = promo.best_promo(typed, as_of)
+    from ..operators.catalog import bounded, catalogue_is_small
+
+    small = catalogue_is_small(t.model_codes)
+    cmap = shared(code_map(t.model_codes))
+    base = stock.stock_measures(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w, cmap, small)
+    typed = shared(promo.typed_promotions(t.promotions, bounded(cmap, small)))
+    best = shared(promo.best_promo(typed, as_of))
     totals = promo.promo_totals(typed, best)
     signals = promo.promo_signals(t.model_codes, typed, best, t.bundles, as_of)
     recent = promo.recent_promo(t.model_codes, typed, w, as_of)
     pp = promo.price_protection(typed).drop("promo_no")
-    week_sales = base.select("model", "actual_sale")
-    combo = promo.combo_match(t.model_codes, t.bundles, week_sales).drop("role")
+    combo = promo.combo_pick(t.model_codes, t.bundles)
 
     def market(m: str, prefix: str) -> DataFrame:
         b = best.where(F.col("market") == m).select(
@@ -124,8 +127,9 @@ def build_summary(t, w: str, as_of: dt.date, apply_reviews: bool = True) -> Data
         )
         return b.join(s, "model", "left")
 
-    j = base.join(market("RM", "rm_"), "model", "left").join(market("SM", "sm_"), "model", "left")
-    j = j.join(signals, "model", "left").join(recent, "model", "left").join(combo, "model", "left").join(pp, "model", "left")
+    j = base
+    for part in (market("RM", "rm_"), market("SM", "sm_"), signals, recent, combo, pp):
+        j = j.join(bounded(part, small), "model", "left")
     below = F.col("rm_remaining_qty") - F.col("reported_on_hand")
     out = j.select(
         "model", "type", "inhand", "purchase", "available", "actual_sale", "balance",
@@ -154,7 +158,8 @@ def build_summary(t, w: str, as_of: dt.date, apply_reviews: bool = True) -> Data
         F.col("sm_status").alias("sm_promo_status"),
         F.col("sm_end").alias("sm_promo_end"),
         "sm_qty_on_promotion", "sm_remaining_qty", "sm_claimed_qty", "sm_claimed_value",
-        "master_combo_model", "child_combo_model", "combo_qty", "combo_check",
+        "master_combo_model", "child_combo_model", "combo_qty",
+        promo.combo_check(F.col("actual_sale")).alias("combo_check"),
         "pp_start", "pp_end", "pp_claimable_qty", "pp_total_value", "pp_claimed_qty", "pp_claimed_value",
     )
     if apply_reviews:

@@ -79,3 +79,25 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return p.getParent().toString(), p.getName()
     return path, None
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate result that several branches of one plan read.
+
+    Only for results bounded by a dimension (catalogue, snapshot weeks,
+    promotions per model): Spark computes them once and every branch reads the
+    cached copy.
+    """
+    return df.cache()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a shared intermediate result in the cluster's checkpoint folder.
+
+    Later steps then read a leaf instead of re-planning (and re-running) the
+    subtree that produced it. Without ``spark.checkpoint.dir`` the frame is
+    returned as it is.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
