@@ -48,19 +48,42 @@ def as_stored_promotions(appended: DataFrame, promotions: DataFrame) -> DataFram
     return rows.select(*promotions.columns)
 
 
-def promotion_versions(bulletins: DataFrame, promotions: DataFrame, with_deltas: bool) -> tuple[DataFrame, DataFrame]:
+class Extraction:
+    """Headers, rows, quantity updates and their completion, extracted once per run and stored."""
+
+    def __init__(self, bulletins: DataFrame, promotions: DataFrame, store: RunStore | None = None):
+        def keep(df: DataFrame, name: str) -> DataFrame:
+            return store.write(df, name) if store is not None else df
+
+        self.bulletins = bulletins
+        self.heads = keep(b.bulletin_headers(bulletins), "bulletin_headers")
+        self.rows = keep(b.bulletin_rows(bulletins), "bulletin_rows")
+        self.deltas = keep(b.bulletin_deltas(bulletins, self.rows), "bulletin_deltas")
+        self.resolved = keep(b.resolve_deltas(bulletins, promotions, self.heads, self.deltas), "resolved_deltas")
+
+    def incoming(self, promotions: DataFrame, with_deltas: bool) -> DataFrame:
+        return b.incoming_rows(self.bulletins, promotions, with_deltas, self.heads, self.rows, self.resolved)
+
+    def rejects(self) -> DataFrame:
+        return b.bulletin_rejects(self.bulletins, self.heads, self.rows, self.deltas)
+
+
+def promotion_versions(bulletins: DataFrame, promotions: DataFrame, with_deltas: bool,
+                       extraction: Extraction | None = None) -> tuple[DataFrame, DataFrame]:
     """(classified incoming rows, appended versions)."""
-    incoming = b.incoming_rows(bulletins, promotions, with_deltas=with_deltas)
-    classified = b.classify_promo_rows(incoming, promotions)
+    ex = extraction or Extraction(bulletins, promotions)
+    classified = b.classify_promo_rows(ex.incoming(promotions, with_deltas), promotions)
     return classified, promo_feed.appended_versions(classified)
 
 
-def append_versions(bulletins, promotions, store: RunStore, with_deltas: bool = False) -> tuple[DataFrame, DataFrame]:
+def append_versions(bulletins, promotions, store: RunStore, with_deltas: bool = False,
+                    extraction: Extraction | None = None) -> tuple[DataFrame, DataFrame]:
     """Append new and changed bulletin rows to promotions and write one audit row each.
 
     Returns (appended rows, audit rows), both read back from the store.
     """
-    _, appended = promotion_versions(bulletins, promotions, with_deltas)
+    ex = extraction or Extraction(bulletins, promotions, store)
+    _, appended = promotion_versions(bulletins, promotions, with_deltas, ex)
     appended = store.write(appended, "promotion_versions")
     store.write(as_stored_promotions(appended, promotions), "promotions_appended")
     audit = promo_feed.audit_rows(appended, promotions)
@@ -75,8 +98,9 @@ def append_versions(bulletins, promotions, store: RunStore, with_deltas: bool =
     return appended, log
 
 
-def annotate_feed(bulletins, promotions, models, appended: DataFrame) -> DataFrame:
-    incoming = b.incoming_rows(bulletins, promotions, with_deltas=True)
+def annotate_feed(bulletins, promotions, models, appended: DataFrame, extraction: Extraction | None = None) -> DataFrame:
+    ex = extraction or Extraction(bulletins, promotions)
+    incoming = ex.incoming(promotions, with_deltas=True)
     changes = b.promo_changes(incoming, b.latest_prior_promo(incoming, promotions))
     members = promo_feed.family_members_of(appended.select("code"), models)
     return promo_feed.annotate(appended, changes, members)
@@ -85,10 +109,11 @@ def annotate_feed(bulletins, promotions, models, appended: DataFrame) -> DataFra
 def bulletin_intake(bulletins, promotions, models, store: RunStore) -> DataFrame:
     """Whole bulletin job: quarantine rejects, report unmatched update codes, append versions
     with their audit log and label extensions and price changes."""
-    store.write(b.bulletin_rejects(bulletins), "bulletin_rejects")
-    store.write(b.resolve_deltas(bulletins, promotions).where(~F.col("matched")), "unmatched_delta_codes")
-    appended, _ = append_versions(bulletins, promotions, store, with_deltas=True)
-    store.write(annotate_feed(bulletins, promotions, models, appended), "promo_feed_labels")
+    ex = Extraction(bulletins, promotions, store)
+    store.write(ex.rejects(), "bulletin_rejects")
+    store.write(ex.resolved.where(~F.col("matched")), "unmatched_delta_codes")
+    appended, _ = append_versions(bulletins, promotions, store, with_deltas=True, extraction=ex)
+    store.write(annotate_feed(bulletins, promotions, models, appended, ex), "promo_feed_labels")
     return appended.select(*INTAKE_COLUMNS)
 
 
