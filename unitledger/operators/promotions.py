@@ -162,11 +162,29 @@ def promo_list(typed: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def filter_rows(df: DataFrame, pattern: str, columns: list[str]) -> DataFrame:
+    """Rows where any of the columns matches a regular expression anywhere, ignoring case; NULL never matches."""
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | F.coalesce(F.col(c).rlike("(?i)" + pattern), F.lit(False))
+    return df.where(cond)
+
+
 def filter_report(promo_list_df: DataFrame, pattern: str) -> DataFrame:
-    """Rows whose promotion number matches a regular expression anywhere, ignoring case."""
-    return promo_list_df.where(F.coalesce(F.col("promo_no").rlike("(?i)" + pattern), F.lit(False))).select(
-        "promo_no", "market", "status", "end_date"
-    )
+    """Promotion list rows whose number matches the pattern."""
+    return filter_rows(promo_list_df, pattern, ["promo_no"]).select("promo_no", "market", "status", "end_date")
+
+
+def split_promo_types(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(price protection rows, sell-through rows): RM type 'P' is price protection; anything else,
+    NULL type included, is sell-through."""
+    return typed.where(F.col("is_pp")), typed.where(~F.col("is_pp"))
+
+
+def promo_order(df: DataFrame) -> DataFrame:
+    """ACTIVE first, then UNKNOWN, then EXPIRED; later end dates first within each."""
+    rank = F.when(F.col("status") == "ACTIVE", 0).when(F.col("status") == "UNKNOWN", 1).otherwise(2)
+    return df.orderBy(rank, F.col("end_date").desc_nulls_last(), F.col("promo_no"))
 
 
 def model_prefix_col(col: str = "model") -> Column:

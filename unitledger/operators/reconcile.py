@@ -294,3 +294,10 @@ agg AS (
 SELECT week_no, sales_serials, actual_serials, both_ AS "both",
        CASE WHEN either > 0 THEN 100.0 * both_ / either END AS overlap_pct
 FROM agg"""
+
+
+def capped_results(df: DataFrame, order: list, n: int | None = None) -> DataFrame:
+    """A result in a total order, optionally capped for display (the cap is a viewing choice,
+    never applied inside a computation). Spark plans order-plus-limit as a top-k."""
+    ordered = df.orderBy(*order)
+    return ordered.limit(n) if n else ordered

@@ -101,3 +101,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
+
+
+def append_conformed(df: DataFrame, target_columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
+    """Rows shaped to a target table: its column order, NULL for columns the rows lack.
+
+    Columns the target does not have are dropped; ``types`` casts by column name.
+    """
+    from pyspark.sql import functions as F
+
+    types = types or {}
+    present = set(df.columns)
+    cols = []
+    for c in target_columns:
+        v = F.col(c) if c in present else F.lit(None)
+        cols.append(v.cast(types.get(c, "string")).alias(c) if (c in types or c not in present) else v.alias(c))
+    return df.select(*cols)

@@ -74,3 +74,19 @@ def write_ledger(spark: SparkSession, base_dir: str, tables: dict[str, list]) ->
     for name in TABLES:
         spark.createDataFrame(tables.get(name, []), SCHEMAS[name]).coalesce(1).write.parquet(table_path(base_dir, name))
     return base_dir
+
+
+def scan_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
+               weeks: list[str] | None = None, week_column: str = "week_no") -> DataFrame:
+    """Chosen columns of a table, optionally for a list of weeks.
+
+    The projection and the ``IN`` filter reach the Parquet scan (column pruning
+    and pushed filters), and prune partitions when the table is written
+    ``partitionBy(week_no)``.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(table_path(base_dir, name))
+    if weeks is not None:
+        df = df.where(F.col(week_column).isin(list(weeks)))
+    return df.select(*columns) if columns else df
