@@ -69,3 +69,10 @@ def test_grid_rows_blank_and_short(spark, tmp_path):
     assert sorted(got) == [2, 4]
     assert got[2].erp_sku is None and got[2].total is None
     assert Ledger(spark, base).workbook_rows.count() == 5
+
+
+def test_sheets_without_rows_still_report(spark, tmp_path):
+    rows = [("B9", "IMEI", 0, IMEI_HEADER), ("B9", "DATA", 0, ["ODO#", "PO", "WEEK", "DATE"])]
+    base, _ = ledger(spark, tmp_path, workbook_rows=rows)
+    assert [(r.batch_id, r.week_no, r.purchase_date) for r in jobs.batch_header(spark, base).collect()] == [("B9", None, None)]
+    assert [(r.batch_id, r.lines, r.with_po, r.without_po) for r in jobs.ingest_metrics(spark, base).collect()] == [("B9", 0, 0, 0)]

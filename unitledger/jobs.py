@@ -492,7 +492,8 @@ def conform_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     from .operators import ingest
 
-    return ingest.ingest_metrics(ingest.conform_invoice(Ledger(spark, base_dir).workbook_rows))
+    rows = Ledger(spark, base_dir).workbook_rows
+    return ingest.ingest_metrics(ingest.conform_invoice(rows), rows)
 
 
 def duplicate_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,10 +33,12 @@ def batch_header(rows: DataFrame) -> DataFrame:
     valid = wk.rlike(WEEK_LABEL)
     dt = strip_ws("date_cell")
     has_date = dt.isNotNull() & (dt != "")
-    return d.groupBy("batch_id").agg(
+    found = d.groupBy("batch_id").agg(
         F.max_by(F.when(valid, wk), F.when(valid, F.struct(week_key(wk), -F.col("row_no")))).alias("week_no"),
         F.min_by(F.when(has_date, sheet_date_text(dt)), F.when(has_date, F.col("row_no"))).alias("purchase_date"),
     )
+    sheets = rows.where(F.col("sheet") == "DATA").select("batch_id").distinct()
+    return sheets.join(found, "batch_id", "left")
 
 
 def sheet_dates(rows: DataFrame) -> DataFrame:
@@ -56,12 +58,18 @@ def conform_invoice(rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_metrics(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("batch_id").agg(
+def ingest_metrics(staged: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Lines, lines with a PO and lines without, per invoice batch (batches without lines give zeros)."""
+    counts = staged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("po_no").alias("with_po"),
         F.count_if(F.col("po_no").isNull()).alias("without_po"),
     )
+    if rows is None:
+        return counts
+    sheets = rows.where(F.col("sheet") == "IMEI").select("batch_id").distinct()
+    j = sheets.join(counts, "batch_id", "left")
+    return j.select("batch_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "with_po", "without_po")])
 
 
 def duplicate_check(staged: DataFrame, registry: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def lifetime_serials(receipts: DataFrame, cmap: DataFrame) -> DataFrame:
     return distinct_serials_by_model(receipts, cmap, [], "imei_count")
 
 
-def lifetime_serials_approx(receipts: DataFrame, cmap: DataFrame, rsd: float = 0.02) -> DataFrame:
+def lifetime_serials_approx(receipts: DataFrame, cmap: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct serials per model (all SKUs of a model together)."""
     mapped = map_codes(receipts.select("sku", "serial"), "sku", cmap).where(F.col("model").isNotNull())
     return mapped.groupBy("model").agg(F.approx_count_distinct("serial", rsd).cast("double").alias("serials_est"))

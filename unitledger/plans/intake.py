@@ -127,7 +127,7 @@ def receipt_ingest(rows: DataFrame, registry: DataFrame, receipts: DataFrame, st
     A batch with any known serial is held whole and listed with its duplicate lines.
     """
     staged = store.write(ingest.conform_invoice(rows), "staging")
-    store.write(ingest.ingest_metrics(staged), "ingest_metrics")
+    store.write(ingest.ingest_metrics(staged, rows), "ingest_metrics")
     checked = ingest.duplicate_check(staged, registry, receipts)
     checked = store.write(checked, "duplicate_check")
     store.write(checked.where(F.col("status") == "DUPLICATE"), "held_batches")
