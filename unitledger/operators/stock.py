@@ -310,11 +310,11 @@ def stock_history(receipts, unit_sales, models, opening, weeks: list[str]) -> Da
     that follow them, so the work is one pass over the facts, not one per week.
     """
     spark = receipts.sparkSession
-    cmap = code_map(models)
+    cmap = shared(code_map(models))
     report = spark.createDataFrame([(w,) for w in weeks], "week_no string")
     real = lambda df: df.where(is_real_week_col("week_no"))
     fact_weeks = real(receipts.select("week_no")).unionByName(real(unit_sales.select("week_no"))).distinct()
-    segs = week_segments(opening, fact_weeks.unionByName(report)).where(F.col("seg").isNotNull())
+    segs = shared(week_segments(opening, fact_weeks.unionByName(report)).where(F.col("seg").isNotNull()))
     rep = F.broadcast(segs.join(report, "week_no").select(F.col("week_no").alias("w"), F.col("k").alias("wk"), F.col("seg")))
     fact_seg = segs.select(F.col("week_no").alias("x"), F.col("k").alias("xk"), "seg")
 

@@ -40,7 +40,7 @@ class Ledger:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(table_path(self.base_dir, name))
+            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.base_dir, name))
         return self._frames[name]
 
 
