@@ -45,7 +45,9 @@ def test_cell_norm(spark):
 
 
 def test_amounts_and_numbers(spark):
-    key = lambda c: numbers.amount_key(c)[0]
+    def key(c):
+        return numbers.amount_key(c)[0]
+
     assert one(spark, ["20", "20.00", "$1,250.50", "", "TBD", "-0"], key) == ["20.0", "20.0", "1250.5", "", "TBD", "0.0"]
     assert one(spark, ["1e3", "nan", "-Infinity", "$5", "1d", " 7 "], numbers.number) == [1000.0, None, float("-inf"), None, None, 7.0]
     assert one(spark, ["100.0", "1,200", "12.5", "TBD"], numbers.whole) == [100, 1200, None, None]

@@ -102,7 +102,7 @@ def family_members(promotions: DataFrame, models: DataFrame) -> DataFrame:
     return hits.select("family_code", "member_sku", F.row_number().over(w).cast("int").alias("member_rank"))
 
 
-# Reference SQL (DuckDB). TRIM_WS trims all white space like ``strip_ws``.
+# Equivalent DuckDB SQL; trim_ws_sql trims all white space like ``strip_ws``.
 
 def trim_ws_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"

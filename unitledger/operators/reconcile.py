@@ -200,7 +200,7 @@ def sale_rows(unit_sales: DataFrame) -> DataFrame:
     return unit_sales.where(is_sale())
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating the same results.
+# Equivalent DuckDB SQL (tables as views under their names) stating the same results, used by the tests.
 
 SOLD_SERIALS_CTE = """sold AS (SELECT DISTINCT serial FROM unit_sales WHERE sku IS NOT NULL AND sku <> 'N/A')"""
 

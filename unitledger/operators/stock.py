@@ -312,7 +312,10 @@ def stock_history(receipts, unit_sales, models, opening, weeks: list[str]) -> Da
     spark = receipts.sparkSession
     cmap = shared(code_map(models))
     report = spark.createDataFrame([(w,) for w in weeks], "week_no string")
-    real = lambda df: df.where(is_real_week_col("week_no"))
+
+    def real(df: DataFrame) -> DataFrame:
+        return df.where(is_real_week_col("week_no"))
+
     fact_weeks = real(receipts.select("week_no")).unionByName(real(unit_sales.select("week_no"))).distinct()
     segs = shared(week_segments(opening, fact_weeks.unionByName(report)).where(F.col("seg").isNotNull()))
     rep = F.broadcast(segs.join(report, "week_no").select(F.col("week_no").alias("w"), F.col("k").alias("wk"), F.col("seg")))
@@ -387,16 +390,20 @@ def is_real_week_col(c: str) -> Column:
     return is_real_week(c)
 
 
-# Reference SQL (DuckDB) for the per-model stock measures.
+# Equivalent DuckDB SQL for the per-model stock measures, used by the tests.
 
 def _stock_sql():
     from .catalog import CODE_MAP_CTE, trim_ws_sql
 
-    code = lambda c: f"upper({trim_ws_sql(c)})"
-    survivor = lambda keys: (
-        f"row_number() OVER (PARTITION BY {keys} ORDER BY CASE feed WHEN 'sales' THEN 0 WHEN 'actual_sales' THEN 1 "
-        "ELSE 2 END, feed, sale_date NULLS LAST, invoice_no NULLS LAST, sku NULLS LAST)"
-    )
+    def code(c: str) -> str:
+        return f"upper({trim_ws_sql(c)})"
+
+    def survivor(keys: str) -> str:
+        return (
+            f"row_number() OVER (PARTITION BY {keys} ORDER BY CASE feed WHEN 'sales' THEN 0 WHEN 'actual_sales' THEN 1 "
+            "ELSE 2 END, feed, sale_date NULLS LAST, invoice_no NULLS LAST, sku NULLS LAST)"
+        )
+
     weekly_purchases = f"""WITH {CODE_MAP_CTE}
 SELECT r.week_no, c.model, count(*) AS purchase
 FROM receipts r JOIN cmap c ON {code('r.sku')} = c.code
