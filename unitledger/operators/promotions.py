@@ -310,3 +310,96 @@ def report_kpis(models: DataFrame, imei: DataFrame, plist: DataFrame) -> DataFra
 
 def window_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+# Equivalent DuckDB SQL for the promotion views, used by the tests (as_of 2026-06-12).
+
+def _promotions_sql() -> dict[str, str]:
+    from .catalog import CODE_MAP_CTE, trim_ws_sql
+
+    def pdate(c: str) -> str:
+        t = trim_ws_sql(c)
+        return (
+            f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE) "
+            f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END"
+        )
+
+    def amt(c: str, typ: str = "DECIMAL(18,4)") -> str:
+        t = f"regexp_replace({trim_ws_sql(c)}, '[$,]', '', 'g')"
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS {typ}) END"
+
+    def whole(c: str) -> str:
+        d = amt(c, "DECIMAL(38,10)")
+        return f"CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END"
+
+    typed = f"""{CODE_MAP_CTE},
+typed AS (
+  SELECT p.row_no, p.market, p.promo_no, p.title, upper({trim_ws_sql('p.vendor_sku')}) AS code, c.model,
+    {pdate('p.start_date')} AS start_date, {pdate('p.end_date')} AS end_date, {pdate('p.sent_date')} AS sent_date,
+    {whole('p.qty')} AS qty, {whole('p.claimed_qty')} AS claimed_qty, {whole('p.remaining_qty')} AS remaining_qty,
+    {amt('p.per_unit')} AS per_unit, {amt('p.total_value')} AS total_value, {amt('p.claimed_value')} AS claimed_value,
+    {amt('p.remaining_value')} AS remaining_value,
+    CASE WHEN p.market = 'RM' THEN p.promo_type END AS promo_type,
+    coalesce(p.market = 'RM' AND p.promo_type = 'P', false) AS is_pp
+  FROM promotions p LEFT JOIN cmap c ON c.code = upper({trim_ws_sql('p.vendor_sku')})),
+cand AS (SELECT * FROM typed WHERE model IS NOT NULL AND code IS NOT NULL AND NOT is_pp),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model, market
+    ORDER BY end_date DESC NULLS LAST, start_date DESC NULLS LAST, promo_no ASC NULLS LAST, row_no ASC) AS rn,
+    max(end_date) OVER (PARTITION BY model, market) AS last_end
+  FROM cand)"""
+    all_promos = f"""WITH {typed}
+SELECT row_no, market, promo_no, code, model, start_date, end_date, sent_date, qty, claimed_qty, remaining_qty,
+       per_unit, total_value, claimed_value, remaining_value, promo_type, is_pp FROM typed"""
+    best = f"""WITH {typed}
+SELECT model, market, promo_no, start_date, end_date, per_unit,
+       CASE WHEN last_end >= DATE '2026-06-12' THEN 'ACTIVE' ELSE 'EXPIRED' END AS status
+FROM ranked WHERE rn = 1"""
+    totals = f"""WITH {typed},
+chosen AS (SELECT model, market, promo_no, end_date FROM ranked WHERE rn = 1)
+SELECT ch.model, ch.market,
+  CAST(coalesce(sum(c.qty), 0) AS BIGINT) AS qty_on_promotion, CAST(coalesce(sum(c.remaining_qty), 0) AS BIGINT) AS remaining_qty,
+  CAST(coalesce(sum(c.claimed_qty), 0) AS BIGINT) AS claimed_qty, CAST(coalesce(sum(c.claimed_value), 0) AS DECIMAL(28,4)) AS claimed_value
+FROM chosen ch LEFT JOIN cand c ON c.model = ch.model AND c.market = ch.market
+  AND c.promo_no IS NOT DISTINCT FROM ch.promo_no AND c.end_date = ch.end_date
+GROUP BY ch.model, ch.market"""
+    pp = f"""WITH {typed},
+r AS (SELECT *, row_number() OVER (PARTITION BY model
+        ORDER BY end_date DESC NULLS LAST, start_date DESC NULLS LAST, promo_no ASC NULLS LAST, row_no ASC) AS rn
+      FROM typed WHERE is_pp AND model IS NOT NULL)
+SELECT model, promo_no, start_date AS pp_start, end_date AS pp_end, qty AS pp_claimable_qty, total_value AS pp_total_value,
+       claimed_qty AS pp_claimed_qty, claimed_value AS pp_claimed_value FROM r WHERE rn = 1"""
+    status = "CASE WHEN end_date IS NULL THEN 'UNKNOWN' WHEN end_date >= DATE '2026-06-12' THEN 'ACTIVE' ELSE 'EXPIRED' END"
+    detail = f"""WITH {typed}
+SELECT row_no, market, promo_no, coalesce(model, title) AS name, start_date, end_date, {status} AS status,
+       CAST(end_date - DATE '2026-06-12' AS INTEGER) AS days_left, qty, per_unit, total_value, remaining_qty
+FROM typed WHERE promo_no IS NOT NULL"""
+    plist = f"""WITH {typed},
+s AS (SELECT *, {status} AS status, CAST(end_date - DATE '2026-06-12' AS INTEGER) AS days_left FROM typed WHERE promo_no IS NOT NULL),
+first_row AS (
+  SELECT promo_no, market, status, days_left FROM (
+    SELECT *, row_number() OVER (PARTITION BY promo_no, market ORDER BY
+      CASE status WHEN 'ACTIVE' THEN 0 WHEN 'UNKNOWN' THEN 1 ELSE 2 END, end_date DESC NULLS LAST, row_no) AS rn FROM s)
+  WHERE rn = 1),
+agg AS (
+  SELECT promo_no, market, min(start_date) AS start_date, max(end_date) AS end_date, count(DISTINCT code) AS skus,
+    CAST(coalesce(sum(qty), 0) AS BIGINT) AS qty, CAST(coalesce(sum(total_value), 0) AS DECIMAL(28,4)) AS total_value,
+    CAST(coalesce(sum(claimed_value), 0) AS DECIMAL(28,4)) AS claimed_value,
+    CAST(coalesce(sum(remaining_value), 0) AS DECIMAL(28,4)) AS remaining_value
+  FROM s GROUP BY promo_no, market)
+SELECT a.promo_no, a.market, a.start_date, a.end_date, f.status, f.days_left, a.skus, a.qty, a.total_value,
+       a.claimed_value, a.remaining_value
+FROM agg a JOIN first_row f USING (promo_no, market)"""
+    return {
+        "all_promos": all_promos,
+        "best_promo": best,
+        "promo_totals": totals,
+        "price_protection": pp,
+        "promo_detail": detail,
+        "promo_list": plist,
+    }
+
+
+PROMOTIONS_SQL = _promotions_sql()

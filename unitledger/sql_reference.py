@@ -5,7 +5,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from .operators import catalog, reconcile, stock
+    from .operators import catalog, promotions, reconcile, stock
 
     sql = {
         "sold_units": reconcile.SOLD_UNITS_SQL,
@@ -22,4 +22,5 @@ def reference_sql() -> dict[str, str]:
         "family_siblings": catalog.FAMILY_SIBLINGS_SQL,
     }
     sql.update(stock.STOCK_SQL)
+    sql.update(promotions.PROMOTIONS_SQL)
     return sql
