@@ -133,3 +133,36 @@ def daily_movement_report(receipts, unit_sales, models, start, end) -> DataFrame
     )
     return out.where((F.col("purchased") > 0) | (F.col("sold") > 0))
 
+
+
+# Equivalent DuckDB SQL for week labels, used by the tests.
+
+_KEY_SQL = (
+    "CASE WHEN regexp_full_match(week_no, 'Y\\d{4}W\\d+') THEN "
+    "CAST(regexp_extract(week_no, '^Y(\\d{4})W(\\d+)$', 1) AS INTEGER) * 100 + "
+    "CAST(regexp_extract(week_no, '^Y(\\d{4})W(\\d+)$', 2) AS INTEGER) ELSE 0 END"
+)
+
+REPORT_WEEKS_SQL = f"""WITH w AS (
+  SELECT week_no FROM receipts WHERE week_no IS NOT NULL
+  UNION SELECT week_no FROM unit_sales WHERE feed = 'sales' AND week_no IS NOT NULL)
+SELECT week_no, {_KEY_SQL} AS week_key,
+       CAST(row_number() OVER (ORDER BY {_KEY_SQL} DESC, week_no DESC) AS INTEGER) AS rank
+FROM w"""
+
+LABEL_WEEKS_SQL = """WITH d AS (
+  SELECT DISTINCT sale_date, regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g') AS t FROM unit_sales WHERE sale_date IS NOT NULL),
+p AS (SELECT sale_date, CAST(try_strptime(t, '%Y-%m-%d') AS DATE) AS date FROM d WHERE regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}'))
+SELECT sale_date, date, strftime(date, 'Y%GW%V') AS week_no,
+       CAST(strftime(date, '%G') AS INTEGER) * 100 + CAST(strftime(date, '%V') AS INTEGER) AS week_key
+FROM p WHERE date IS NOT NULL"""
+
+WEEK_RANGES_SQL = """WITH w AS (
+  SELECT DISTINCT week_no FROM receipts WHERE regexp_full_match(week_no, 'Y\\d{4}W\\d{2}')),
+m AS (
+  SELECT week_no, CAST(date_trunc('week', make_date(CAST(substr(week_no, 2, 4) AS INTEGER), 1, 4))
+           + INTERVAL 7 DAY * (CAST(substr(week_no, 7, 2) AS INTEGER) - 1) AS DATE) AS monday
+  FROM w WHERE CAST(substr(week_no, 7, 2) AS INTEGER) BETWEEN 1 AND 53),
+real AS (SELECT * FROM m WHERE strftime(monday, 'Y%GW%V') = week_no)
+SELECT week_no, CAST(o AS INTEGER) AS "offset", strftime(monday - INTERVAL 7 DAY * o, 'Y%GW%V') AS prior_week
+FROM real, range(0, 4) t(o)"""

@@ -116,3 +116,14 @@ def compact_inventory_overrides(overrides: DataFrame) -> DataFrame:
         F.max_by(F.struct("reported_on_hand", "updated_by", "updated_at"), order).alias("o")
     )
     return picked.select("week_no", "model", "o.reported_on_hand", "o.updated_by", "o.updated_at")
+
+
+# Equivalent DuckDB SQL for the override compaction, used by the tests.
+
+UPSERT_INVENTORY_OVERRIDE_SQL = """SELECT week_no, model, reported_on_hand, updated_by, timezone('UTC', updated_at) AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_no, model
+    ORDER BY updated_at DESC, reported_on_hand DESC NULLS LAST) AS rn FROM inventory_overrides) WHERE rn = 1"""
+
+UPSERT_CELL_OVERRIDE_SQL = """SELECT week_no, model, tab_name, column_name, override_value, updated_by, timezone('UTC', updated_at) AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_no, model, tab_name, column_name
+    ORDER BY updated_at DESC, override_value DESC NULLS LAST) AS rn FROM cell_overrides) WHERE rn = 1"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from .operators import catalog, promotions, reconcile, stock
+    from .operators import catalog, cleanse, promo_feed, promotions, reconcile, stock
+    from .plans import review
 
     sql = {
         "sold_units": reconcile.SOLD_UNITS_SQL,
@@ -23,4 +24,13 @@ def reference_sql() -> dict[str, str]:
     }
     sql.update(stock.STOCK_SQL)
     sql.update(promotions.PROMOTIONS_SQL)
+    sql.update({
+        "report_weeks": cleanse.REPORT_WEEKS_SQL,
+        "label_weeks": cleanse.LABEL_WEEKS_SQL,
+        "week_ranges": cleanse.WEEK_RANGES_SQL,
+        "recent_logs": promo_feed.RECENT_LOGS_SQL,
+        "upload_history": promo_feed.UPLOAD_HISTORY_SQL,
+        "upsert_inventory_override": review.UPSERT_INVENTORY_OVERRIDE_SQL,
+        "upsert_cell_override": review.UPSERT_CELL_OVERRIDE_SQL,
+    })
     return sql
