@@ -60,3 +60,26 @@ def test_sales_stream_order_and_restart(spark, tmp_path):
         assert got == expected
     assert {r.serial for r in expected} == {"A", None, "D"}
     assert [r.sku for r in expected if r.serial == "A"] == ["E1"]
+
+
+def test_gate_in_order_matches_one_by_one(spark):
+    from unitledger.streaming.receipts import gate_in_order
+
+    cols = ["so_no", "billing_no", "sku", "serial2", "po_no", "week_no", "purchase_date"]
+    # batches share serials in a chain: B1 appends X, so B2 (X, Y) is held, so B3 may append Y, so B4 (Y) is held
+    plan = {"B0": ["K"], "B1": ["X"], "B2": ["X", "Y"], "B3": ["Y", "Z"], "B4": ["Y"], "B5": ["Z", "W"], "B6": ["W"]}
+    rows = [(b, i + 1, s) for b, serials in plan.items() for i, s in enumerate(serials)]
+    lines = spark.createDataFrame(rows, "batch_id string, row_no long, serial string")
+    for c in cols:
+        lines = lines.withColumn(c, F.lit(None).cast("string"))
+    known = spark.createDataFrame([("K",)], "serial string")
+    appended, held = gate_in_order(lines, known)
+    expected_held, seen = set(), {"K"}
+    for b, serials in plan.items():
+        if any(s in seen for s in serials):
+            expected_held.add(b)
+        else:
+            seen.update(serials)
+    assert {r.batch_id for r in held.collect()} == expected_held
+    assert sorted((r.batch_id, r.serial) for r in appended.collect()) == sorted(
+        (b, s) for b, serials in plan.items() if b not in expected_held for s in serials)

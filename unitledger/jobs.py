@@ -669,7 +669,7 @@ def pending_edits(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> D
     return review.pending_edits(queue_edits(spark, base_dir, w), w)
 
 
-def run_select(spark: SparkSession, base_dir: str, sql: str | None = None, max_rows: int = 200_000) -> DataFrame:
+def run_select(spark: SparkSession, base_dir: str, sql: str | None = None, max_rows: int | None = None) -> DataFrame:
     """An analyst's read-only SQL over the ledger tables, registered as temporary views."""
     from .plans.adhoc import run_select as op
 

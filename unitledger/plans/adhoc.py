@@ -2,7 +2,8 @@
 
 Tables are registered as temporary views and the text runs in Spark's own SQL
 dialect; only a single SELECT (or WITH ... SELECT) is accepted. Parameters go
-through ``args`` markers, never string pasting.
+through ``args`` markers, never string pasting. All rows are returned unless the
+caller asks for a display cap.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ class NotReadOnly(ValueError):
     """The statement is not a single read-only query."""
 
 
-def run_select(spark: SparkSession, ledger, sql: str | None = None, max_rows: int = 200_000, args: dict | None = None) -> DataFrame:
+def run_select(spark: SparkSession, ledger, sql: str | None = None, max_rows: int | None = None, args: dict | None = None) -> DataFrame:
     text = (sql or DEFAULT_QUERY).strip().rstrip(";")
     if not READ_ONLY.match(text) or ";" in text:
         raise NotReadOnly("only a single SELECT statement may run here")

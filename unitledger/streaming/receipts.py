@@ -1,9 +1,9 @@
 """Continuous invoice ingest.
 
 Workbook rows arrive as a file stream. Each micro-batch is handled in
-``foreachBatch``: its invoice batches are gated in batch-id order against the
-registry, the ledger and every line appended by earlier batches, so a serial
-appended by one batch counts as known for the next.
+``foreachBatch``: its invoice batches are gated, as if in batch-id order,
+against the registry, the ledger and every line appended by earlier batches,
+so a serial appended by one batch counts as known for the next.
 
 Exactly once across restarts: a micro-batch writes its output (appended lines
 plus one marker per processed batch) under ``epoch=<id>/attempt=<uuid>``;
@@ -45,36 +45,60 @@ def appended_lines(spark: SparkSession, sink: str) -> DataFrame:
     return out.select("batch_id", "row_no", *ingest.LEDGER_COLUMNS)
 
 
+def gate_in_order(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Gate invoice batches as if processed one after another in batch-id order.
+
+    A batch is held when a line repeats a known serial, or a serial that an
+    earlier batch, itself not held, appends. That rule refers only to earlier
+    batches, so it has one solution; it is reached by recomputing the held set
+    from the previous one until it stops changing (each round fixes at least
+    the next batch in order, and rounds are set-based joins, not per batch).
+    Returns (appended lines, held batch ids).
+    """
+    checked = ingest.duplicate_check(lines, known, known.limit(0))
+    static_held = checked.where(F.col("status") == "DUPLICATE").select("batch_id").distinct()
+    candidates = checked.where(F.col("status") == "NEW").select("batch_id", "serial").where(F.col("serial") != "")
+    held = static_held
+    held_n = held.count()
+    rounds = checked.select("batch_id").distinct().count() + 1
+    for _ in range(rounds):
+        first = (
+            candidates.join(held, "batch_id", "left_anti").groupBy("serial").agg(F.min("batch_id").alias("first_batch"))
+        )
+        later = candidates.join(first, "serial").where(F.col("batch_id") > F.col("first_batch")).select("batch_id")
+        nxt = static_held.unionByName(later).distinct().cache()
+        nxt_n = nxt.count()
+        same = nxt_n == held_n and nxt.join(held, "batch_id", "left_anti").limit(1).count() == 0
+        if held is not static_held:
+            held.unpersist()
+        held, held_n = nxt, nxt_n
+        if same:
+            break
+    appended = checked.where(F.col("status") == "NEW").join(held, "batch_id", "left_anti")
+    return appended.select("batch_id", "row_no", *ingest.LEDGER_COLUMNS), held
+
+
 def _process(spark: SparkSession, rows: DataFrame, epoch_id: int, sink: str, registry: DataFrame, receipts: DataFrame) -> None:
     done = committed_output(spark, sink, before_epoch=epoch_id)
     done_batches = done.where(F.col("kind") == "batch").select("batch_id")
     rows = rows.join(done_batches, "batch_id", "left_anti")
-    staged = ingest.conform_invoice(rows)
-    batch_ids = [r["batch_id"] for r in staged.select("batch_id").distinct().orderBy("batch_id").collect()]
-    known_static = registry.select("serial").unionByName(receipts.select("serial"))
-    prior = done.where(F.col("kind") == "line").select("serial")
-    outputs = []
-    appended_now: DataFrame | None = None
-    for bid in batch_ids:
-        known = known_static.unionByName(prior)
-        if appended_now is not None:
-            known = known.unionByName(appended_now.select("serial"))
-        lines = staged.where(F.col("batch_id") == bid)
-        checked = ingest.duplicate_check(lines, known, known.limit(0))
-        held = checked.where(F.col("status") == "DUPLICATE").limit(1).count() > 0
-        new = checked.where(F.col("status") == "NEW").select("batch_id", "row_no", *ingest.LEDGER_COLUMNS)
-        if not held:
-            new = new.cache()
-            appended_now = new if appended_now is None else appended_now.unionByName(new)
-            outputs.append(new.withColumn("kind", F.lit("line")).withColumn("batch_status", F.lit(None).cast("string")))
-        marker = spark.createDataFrame([("batch", bid, "HELD" if held else "APPENDED")], "kind string, batch_id string, batch_status string")
-        outputs.append(marker)
-    result = spark.createDataFrame([], OUTPUT_SCHEMA)
-    for o in outputs:
-        result = result.unionByName(o, allowMissingColumns=True)
+    staged = ingest.conform_invoice(rows).cache()
+    known = registry.select("serial").unionByName(receipts.select("serial")).unionByName(
+        done.where(F.col("kind") == "line").select("serial")
+    )
+    appended, held = gate_in_order(staged, known)
+    lines = appended.withColumn("kind", F.lit("line")).withColumn("batch_status", F.lit(None).cast("string"))
+    status = F.when(F.col("h").isNotNull(), "HELD").otherwise("APPENDED")
+    markers = (
+        staged.select("batch_id").distinct()
+        .join(held.withColumn("h", F.lit(True)), "batch_id", "left")
+        .select(F.lit("batch").alias("kind"), "batch_id", status.alias("batch_status"))
+    )
+    result = spark.createDataFrame([], OUTPUT_SCHEMA).unionByName(lines, allowMissingColumns=True)
+    result = result.unionByName(markers, allowMissingColumns=True)
     cols = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
-    result = result.select(*[F.col(c) for c in cols])
-    result.write.parquet(f"{sink}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
+    result.select(*cols).write.parquet(f"{sink}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
+    staged.unpersist()
 
 
 def start_receipt_stream(spark: SparkSession, source: str, registry: DataFrame, receipts: DataFrame, sink: str,
