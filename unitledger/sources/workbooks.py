@@ -122,3 +122,65 @@ def grid_header_widths(rows: DataFrame) -> DataFrame:
         .groupBy("batch_id")
         .agg(F.min(F.size("cells")).alias("header_cells"))
     )
+
+
+# Equivalent DuckDB SQL over workbook_rows, used by the tests.
+
+_TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+
+REQUESTS_CTE = f"""hdr AS (
+  SELECT DISTINCT batch_id, list_position(list_transform(cells, lambda x: {_TRIM.format('x')}), 'EIN') AS p
+  FROM workbook_rows WHERE sheet = 'IMEI' AND row_no = 0),
+lines AS (SELECT DISTINCT batch_id, row_no, cells FROM workbook_rows WHERE sheet = 'IMEI' AND row_no >= 1),
+req AS (
+  SELECT l.batch_id, l.row_no, {_TRIM.format('l.cells[h.p]')} AS serial
+  FROM lines l JOIN hdr h USING (batch_id) WHERE h.p > 0 AND h.p <= len(l.cells)),
+requests AS (SELECT * FROM req WHERE serial IS NOT NULL AND serial <> '')"""
+
+MISSING_SERIALS_SQL = f"""WITH {REQUESTS_CTE}
+SELECT batch_id, row_no, serial FROM requests r
+WHERE NOT EXISTS (SELECT 1 FROM receipts x WHERE x.serial = r.serial)
+  AND NOT EXISTS (SELECT 1 FROM unit_sales s WHERE s.serial = r.serial)"""
+
+SEARCH_COVERAGE_SQL = f"""WITH {REQUESTS_CTE},
+d AS (SELECT DISTINCT serial FROM requests),
+f AS (SELECT serial,
+        EXISTS (SELECT 1 FROM receipts x WHERE x.serial = d.serial) AS r,
+        EXISTS (SELECT 1 FROM unit_sales s WHERE s.serial = d.serial) AS s
+      FROM d)
+SELECT count(*) AS searched, count(*) FILTER (WHERE r) AS in_receipts, count(*) FILTER (WHERE s) AS in_sales,
+       count(*) FILTER (WHERE NOT r AND NOT s) AS not_found FROM f"""
+
+SERIAL_SEARCH_SQL = f"""WITH {REQUESTS_CTE},
+d AS (SELECT DISTINCT serial FROM requests)
+SELECT x.serial, 'receipts' AS source, x.sku, x.week_no, x.purchase_date AS date FROM receipts x JOIN d USING (serial)
+UNION ALL
+SELECT s.serial, s.feed AS source, s.sku, s.week_no, s.sale_date AS date FROM unit_sales s JOIN d USING (serial)"""
+
+_ALIASES = ", ".join(
+    f"('{role}', {prio}, '{alias}')" for role, aliases in DATA_ALIASES.items() for prio, alias in enumerate(aliases)
+)
+
+RESOLVE_COLUMNS_CTE = f"""dh AS (SELECT DISTINCT batch_id, cells FROM workbook_rows WHERE sheet = 'DATA' AND row_no = 0),
+hc AS (SELECT batch_id, generate_subscripts(cells, 1) - 1 AS position, coalesce(unnest(cells), '') AS header FROM dh),
+aliases(role, priority, alias) AS (VALUES {_ALIASES}),
+hits AS (
+  SELECT hc.batch_id, a.role, hc.position, hc.header,
+         row_number() OVER (PARTITION BY hc.batch_id, a.role ORDER BY a.priority, hc.position) AS rn
+  FROM hc JOIN aliases a ON contains(upper(hc.header), upper(a.alias))),
+resolved AS (SELECT batch_id, role, CAST(position AS INTEGER) AS position, header FROM hits WHERE rn = 1)"""
+
+RESOLVE_COLUMNS_SQL = f"""WITH {RESOLVE_COLUMNS_CTE}
+SELECT batch_id, role, position, header FROM resolved"""
+
+PO_ENRICH_SQL = f"""WITH {RESOLVE_COLUMNS_CTE},
+d AS (SELECT DISTINCT batch_id, row_no, cells FROM workbook_rows WHERE sheet = 'DATA' AND row_no >= 1),
+pos AS (
+  SELECT batch_id, max(position) FILTER (WHERE role = 'delivery') AS dp, max(position) FILTER (WHERE role = 'po') AS pp
+  FROM resolved GROUP BY batch_id),
+pairs AS (
+  SELECT d.batch_id, d.row_no, {_TRIM.format('d.cells[pos.dp + 1]')} AS delivery_no, {_TRIM.format('d.cells[pos.pp + 1]')} AS po_no
+  FROM d JOIN pos USING (batch_id) WHERE pos.dp IS NOT NULL AND pos.pp IS NOT NULL)
+SELECT batch_id, delivery_no, arg_max(po_no, row_no) AS po_no FROM pairs
+WHERE delivery_no IS NOT NULL AND delivery_no <> '' AND po_no IS NOT NULL AND po_no <> ''
+GROUP BY batch_id, delivery_no"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 def reference_sql() -> dict[str, str]:
     from .operators import catalog, cleanse, promo_feed, promotions, reconcile, stock
     from .plans import review
+    from .sources import workbooks
 
     sql = {
         "sold_units": reconcile.SOLD_UNITS_SQL,
@@ -32,5 +33,10 @@ def reference_sql() -> dict[str, str]:
         "upload_history": promo_feed.UPLOAD_HISTORY_SQL,
         "upsert_inventory_override": review.UPSERT_INVENTORY_OVERRIDE_SQL,
         "upsert_cell_override": review.UPSERT_CELL_OVERRIDE_SQL,
+        "missing_serials": workbooks.MISSING_SERIALS_SQL,
+        "search_coverage": workbooks.SEARCH_COVERAGE_SQL,
+        "serial_search": workbooks.SERIAL_SEARCH_SQL,
+        "resolve_columns": workbooks.RESOLVE_COLUMNS_SQL,
+        "po_enrich": workbooks.PO_ENRICH_SQL,
     })
     return sql
