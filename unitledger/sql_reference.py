@@ -5,7 +5,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from .operators import catalog, cleanse, promo_feed, promotions, reconcile, stock
+    from .operators import bulletins, catalog, cleanse, promo_feed, promotions, reconcile, stock
     from .plans import review
     from .sources import workbooks
 
@@ -25,6 +25,7 @@ def reference_sql() -> dict[str, str]:
     }
     sql.update(stock.STOCK_SQL)
     sql.update(promotions.PROMOTIONS_SQL)
+    sql.update(bulletins.BULLETIN_SQL)
     sql.update({
         "report_weeks": cleanse.REPORT_WEEKS_SQL,
         "label_weeks": cleanse.LABEL_WEEKS_SQL,
