@@ -714,3 +714,14 @@ def stock_summary_history(spark: SparkSession, base_dir: str, year: int = 2026)
 
     t = Ledger(spark, base_dir)
     return stock.stock_history(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, py_year_weeks(year))
+
+
+# Domain reports -------------------------------------------------------------
+
+def customer_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconcile.customer_sales(Ledger(spark, base_dir).unit_sales)
+
+
+def stock_aging(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
+    t = Ledger(spark, base_dir)
+    return stock.stock_aging(t.receipts, t.unit_sales, t.model_codes, w)

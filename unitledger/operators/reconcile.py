@@ -301,3 +301,39 @@ def capped_results(df: DataFrame, order: list, n: int | None = None) -> DataFram
     never applied inside a computation). Spark plans order-plus-limit as a top-k."""
     ordered = df.orderBy(*order)
     return ordered.limit(n) if n else ordered
+
+
+def customer_key(c: str = "customer"):
+    """Customer name for grouping: trimmed, inner white space collapsed, upper-cased."""
+    return F.upper(F.regexp_replace(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), r"\s+", " "))
+
+
+def customer_sales(unit_sales: DataFrame) -> DataFrame:
+    """Units (distinct serials) and invoices per normalised customer and week, with the customer's
+    share of the week's units.
+
+    A customer holding a tenth of all rows is a hot group key; the distinct counts
+    are planned over (customer, serial) and (customer, invoice), so the hot
+    customer's rows still spread over many tasks before the final count.
+    """
+    sales = unit_sales.where(is_sale() & F.col("serial").isNotNull()).withColumn("customer_key", customer_key())
+    per = sales.groupBy("week_no", "customer_key").agg(
+        F.count_distinct("serial").alias("units"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.min("customer").alias("sample_name"),
+    )
+    week_units = sales.groupBy("week_no").agg(F.count_distinct("serial").alias("week_units"))
+    j = per.join(week_units, "week_no")
+    return j.select("week_no", "customer_key", "sample_name", "units", "invoices",
+                    (F.col("units") / F.col("week_units")).alias("unit_share"))
+
+
+CUSTOMER_SALES_SQL = """WITH s AS (
+  SELECT week_no, serial, invoice_no, customer,
+         upper(regexp_replace(regexp_replace(customer, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS customer_key
+  FROM unit_sales WHERE sku IS NOT NULL AND sku <> 'N/A' AND serial IS NOT NULL),
+per AS (SELECT week_no, customer_key, min(customer) AS sample_name, count(DISTINCT serial) AS units,
+               count(DISTINCT invoice_no) AS invoices FROM s GROUP BY week_no, customer_key),
+wk AS (SELECT week_no, count(DISTINCT serial) AS week_units FROM s GROUP BY week_no)
+SELECT p.week_no, p.customer_key, p.sample_name, p.units, p.invoices, p.units / w.week_units AS unit_share
+FROM per p JOIN wk w USING (week_no)"""

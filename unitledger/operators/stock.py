@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import opening_qty
-from ..functions.weeks import py_shift, py_trailing, py_week_key, week_key, week_label, week_monday
+from ..functions.weeks import py_monday, py_shift, py_trailing, py_week_key, week_key, week_label, week_monday
 from ..sources.store import shared
 from .catalog import bounded, code_map, map_codes, model_spine, model_types
 from .sales import SHORT_ORDER, survivors
@@ -478,3 +478,59 @@ SELECT model, baseline_week, inhand, purchase, actual_sale, inhand + purchase AS
 
 
 STOCK_SQL = _stock_sql()
+
+
+# Age buckets of unsold stock, in whole ISO weeks since the receipt week.
+AGE_BUCKETS = [(0, 4, "0-4"), (5, 8, "5-8"), (9, 12, "9-12"), (13, 26, "13-26"), (27, None, "27+")]
+
+
+def stock_aging(receipts: DataFrame, unit_sales: DataFrame, models: DataFrame, w: str) -> DataFrame:
+    """Unsold received units per model and age bucket at report week w.
+
+    A receipt row counts when its serial was never sold (either feed, valid SKU)
+    and its week is a real ISO week label at or before w; age is whole ISO weeks
+    from that week to w.
+    """
+    from ..functions.weeks import is_real_week
+    from .sales import sold_serials
+
+    rec = receipts.where(is_real_week("week_no") & (week_key("week_no") <= py_week_key(w)))
+    unsold = rec.join(sold_serials(unit_sales), "serial", "left_anti")
+    age = (F.datediff(F.lit(py_monday(w)), week_monday("week_no")) / 7).cast("int")
+    bucket = None
+    for lo, hi, label in AGE_BUCKETS:
+        cond = (age >= lo) if hi is None else age.between(lo, hi)
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    per_sku = unsold.groupBy("sku", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(age).alias("_oldest")
+    )
+    mapped = map_codes(per_sku, "sku", code_map(models)).where(F.col("model").isNotNull())
+    return mapped.groupBy("model", "age_bucket").agg(
+        F.sum("_n").cast("bigint").alias("units"), F.max("_oldest").alias("oldest_weeks")
+    )
+
+
+def _aging_sql(w: str = "Y2026W24") -> str:
+    from .catalog import CODE_MAP_CTE, trim_ws_sql
+
+    monday = py_monday(w).isoformat()
+    buckets = " ".join(
+        f"WHEN age >= {lo} THEN '{label}'" if hi is None else f"WHEN age BETWEEN {lo} AND {hi} THEN '{label}'"
+        for lo, hi, label in AGE_BUCKETS
+    )
+    return f"""WITH {CODE_MAP_CTE},
+sold AS (SELECT DISTINCT serial FROM unit_sales WHERE sku IS NOT NULL AND sku <> 'N/A'),
+r AS (
+  SELECT sku, week_no, CAST(date_trunc('week', make_date(CAST(substr(week_no, 2, 4) AS INTEGER), 1, 4))
+           + INTERVAL 7 DAY * (CAST(substr(week_no, 7, 2) AS INTEGER) - 1) AS DATE) AS monday
+  FROM receipts x
+  WHERE regexp_full_match(week_no, 'Y\\d{{4}}W\\d{{2}}') AND CAST(substr(week_no, 7, 2) AS INTEGER) BETWEEN 1 AND 53
+    AND NOT EXISTS (SELECT 1 FROM sold s WHERE s.serial = x.serial)),
+real AS (SELECT sku, CAST((DATE '{monday}' - monday) / 7 AS INTEGER) AS age FROM r
+         WHERE strftime(monday, 'Y%GW%V') = week_no AND monday <= DATE '{monday}')
+SELECT c.model, CASE {buckets} END AS age_bucket, count(*) AS units, max(age) AS oldest_weeks
+FROM real JOIN cmap c ON upper({trim_ws_sql('real.sku')}) = c.code
+GROUP BY c.model, 2"""
+
+
+STOCK_AGING_SQL = _aging_sql()

@@ -20,10 +20,12 @@ def reference_sql() -> dict[str, str]:
         "serial_trace": reconcile.SERIAL_TRACE_SQL,
         "sku_search": reconcile.SKU_SEARCH_SQL,
         "feed_overlap": reconcile.FEED_OVERLAP_SQL,
+        "customer_sales": reconcile.CUSTOMER_SALES_SQL,
         "model_lookup": catalog.MODEL_LOOKUP_SQL,
         "family_siblings": catalog.FAMILY_SIBLINGS_SQL,
     }
     sql.update(stock.STOCK_SQL)
+    sql["stock_aging"] = stock.STOCK_AGING_SQL
     sql.update(promotions.PROMOTIONS_SQL)
     sql.update(bulletins.BULLETIN_SQL)
     sql.update({
