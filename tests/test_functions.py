@@ -75,3 +75,15 @@ def test_weeks_of_supply(spark, balance, n, expected):
 
     df = spark.createDataFrame([(balance, n)], "b long, n long")
     assert df.select(weeks_of_supply(F.col("b"), F.col("n"))).first()[0] == expected
+
+
+def test_command_line_runner(spark, data_root, tmp_path):
+    import os
+
+    from unitledger.__main__ import job_names, main, parse_value
+
+    assert "weekly_summary" in job_names() and "closing_overview" in job_names()
+    assert parse_value("2026-06-12") == dt.date(2026, 6, 12) and parse_value("4") == 4 and parse_value("Y2026W24") == "Y2026W24"
+    out = str(tmp_path / "closing")
+    main(["closing_overview", os.path.join(data_root, "sf0.001"), out])
+    assert spark.read.parquet(out).count() == 1
