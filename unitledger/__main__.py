@@ -1,6 +1,6 @@
 """Run one job over a folder of ledger tables and write its result as Parquet.
 
-    spark-submit -m unitledger weekly_summary /data/ledger /reports/weekly --param w=Y2026W24
+    python -m unitledger weekly_summary /data/ledger /reports/weekly --param w=Y2026W24
     python -m unitledger closing_overview /data/ledger /reports/closing
 
 Parameters are passed as ``--param name=value``; dates use YYYY-MM-DD.
