@@ -46,3 +46,31 @@ def test_compaction_is_idempotent(spark):
     assert sorted((r.model, r.reported_on_hand) for r in once.collect()) == [("M", 7), ("N", 1)]
     twice = review.compact_inventory_overrides(df.unionByName(once))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_apply_overrides_rules(spark):
+    from unitledger.plans.summary import apply_overrides
+
+    report = spark.createDataFrame(
+        [("M1", 10, 1.5, "", None, 5), ("M2", 20, 2.5, "CHECK", "P1", 6)],
+        "model string, inhand long, weeks_of_supply double, sale_check string, sm_promo_no string, purchase long",
+    )
+    t0 = dt.datetime(2026, 6, 10, 8, 0)
+    # saved review values, made up for the test
+    saves = [
+        ("W", "M1", "FINAL SUMMARY", "INHAND", "1,200", "a", t0),
+        ("W", "M1", "FINAL SUMMARY", "WOS", "abc", "a", t0),
+        ("W", "M1", "FINAL SUMMARY", "SALE/IMEI CHECK", "looked", "a", t0),
+        ("W", "M2", "FINAL SUMMARY", "INHAND", "", "a", t0),
+        ("W", "M2", "SM SUMMARY", "PROMO NUMBER", "SM-9", "a", t0),
+        ("W", "M2", "FINAL SUMMARY", "PURCHASE", "7", "a", t0),
+        ("W", "M2", "SM SUMMARY", "PURCHASE", "8", "b", t0.replace(hour=9)),
+        ("W", "M2", "FINAL SUMMARY", "NO SUCH COLUMN", "1", "a", t0),
+        ("X", "M1", "FINAL SUMMARY", "INHAND", "99", "a", t0),
+    ]
+    ov = spark.createDataFrame(saves, "week_no string, model string, tab_name string, column_name string, "
+                                      "override_value string, updated_by string, updated_at timestamp")
+    got = {r.model: r for r in apply_overrides(report, ov, "W").collect()}
+    assert (got["M1"].inhand, got["M1"].weeks_of_supply, got["M1"].sale_check) == (1200, 1.5, "looked")
+    assert got["M2"].inhand is None and got["M2"].sm_promo_no == "SM-9"
+    assert got["M2"].purchase == 7

@@ -196,26 +196,29 @@ def override_targets(cell_overrides: DataFrame, w: str) -> DataFrame:
 
 def apply_overrides(report: DataFrame, cell_overrides: DataFrame, w: str) -> DataFrame:
     """Patch report cells with reviewed values: text columns take the text, numeric columns take
-    the value cast to their type (uncastable text is rejected), blank clears the cell."""
+    the value cast to their type (uncastable text is rejected), blank clears the cell.
+
+    The patch is one projection of SQL expressions, built in a single call.
+    """
     targets = override_targets(cell_overrides, w)
     per_model = targets.groupBy("model").agg(F.map_from_entries(F.collect_list(F.struct("target", "value"))).alias("_ov"))
     j = report.join(per_model, "model", "left")
-    types = dict(report.dtypes)
-    cols = []
-    for c in report.columns:
+    exprs = []
+    for c, typ in report.dtypes:
         if c == "model":
-            cols.append(F.col(c))
+            exprs.append("model")
             continue
-        has = F.coalesce(F.map_contains_key("_ov", F.lit(c)), F.lit(False))
-        v = F.col("_ov").getItem(c)
-        if types[c] == "string":
-            new = v
-            patched = F.when(has, new).otherwise(F.col(c))
+        has = f"coalesce(map_contains_key(_ov, '{c}'), false)"
+        v = f"_ov['{c}']"
+        if typ == "string":
+            exprs.append(f"CASE WHEN {has} THEN {v} ELSE `{c}` END AS `{c}`")
         else:
-            cast = F.regexp_replace(v, ",", "").try_cast(types[c])
-            patched = F.when(has & v.isNull(), F.lit(None).cast(types[c])).when(has & cast.isNotNull(), cast).otherwise(F.col(c))
-        cols.append(patched.alias(c))
-    return j.select(*cols)
+            cast = f"try_cast(replace({v}, ',', '') AS {typ})"
+            exprs.append(
+                f"CASE WHEN {has} AND {v} IS NULL THEN CAST(NULL AS {typ}) "
+                f"WHEN {has} AND {cast} IS NOT NULL THEN {cast} ELSE `{c}` END AS `{c}`"
+            )
+    return j.selectExpr(*exprs)
 
 
 def market_views(report: DataFrame) -> tuple[DataFrame, DataFrame]:
