@@ -274,7 +274,9 @@ def market_views(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of
     from .plans.summary import build_summary
     from .plans.summary import market_views as split
 
-    rm, sm = split(build_summary(Ledger(spark, base_dir), w, as_of))
+    from .sources.store import shared
+
+    rm, sm = split(shared(build_summary(Ledger(spark, base_dir), w, as_of)))
     return rm.withColumn("view", F.lit("RM")).unionByName(sm.withColumn("view", F.lit("SM")), allowMissingColumns=True)
 
 
