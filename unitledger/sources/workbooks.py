@@ -184,3 +184,80 @@ pairs AS (
 SELECT batch_id, delivery_no, arg_max(po_no, row_no) AS po_no FROM pairs
 WHERE delivery_no IS NOT NULL AND delivery_no <> '' AND po_no IS NOT NULL AND po_no <> ''
 GROUP BY batch_id, delivery_no"""
+
+
+def _sheet_date_sql(t: str) -> str:
+    """DuckDB form of a data-sheet date cell as 'YYYY-MM-DD' (dates and day numbers), else the text."""
+    d = (
+        f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE) "
+        f"WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) "
+        f"WHEN regexp_full_match({t}, '\\d{{1,7}}') AND TRY_CAST({t} AS INTEGER) >= 61 THEN DATE '1899-12-30' + TRY_CAST({t} AS INTEGER) END"
+    )
+    return f"coalesce(strftime({d}, '%Y-%m-%d'), {t})"
+
+
+_ENRICH_CTE = """enrich_pos AS (
+  SELECT batch_id, max(position) FILTER (WHERE role = 'delivery') AS dp, max(position) FILTER (WHERE role = 'po') AS pp
+  FROM resolved GROUP BY batch_id),
+enrich_pairs AS (
+  SELECT d.batch_id, d.row_no, {dl} AS delivery_no, {pl} AS po_no
+  FROM drows d JOIN enrich_pos p USING (batch_id) WHERE p.dp IS NOT NULL AND p.pp IS NOT NULL),
+enrich AS (
+  SELECT batch_id, delivery_no, arg_max(po_no, row_no) AS po_no FROM enrich_pairs
+  WHERE delivery_no IS NOT NULL AND delivery_no <> '' AND po_no IS NOT NULL AND po_no <> ''
+  GROUP BY batch_id, delivery_no),""".format(dl=_TRIM.format("d.cells[p.dp + 1]"), pl=_TRIM.format("d.cells[p.pp + 1]"))
+
+INTAKE_CTE = f"""{RESOLVE_COLUMNS_CTE},
+dpos AS (
+  SELECT batch_id, max(position) FILTER (WHERE role = 'week') AS wp, max(position) FILTER (WHERE role = 'date') AS tp
+  FROM resolved GROUP BY batch_id),
+drows AS (SELECT DISTINCT batch_id, row_no, cells FROM workbook_rows WHERE sheet = 'DATA' AND row_no >= 1),
+dcells AS (
+  SELECT d.batch_id, d.row_no, {_TRIM.format('d.cells[p.wp + 1]')} AS wk, {_TRIM.format('d.cells[p.tp + 1]')} AS dt
+  FROM drows d JOIN dpos p USING (batch_id)),
+hdr AS (
+  SELECT s.batch_id,
+    arg_max(c.wk, (TRY_CAST(substr(c.wk, 2, 4) AS BIGINT) * 100 + TRY_CAST(substr(c.wk, 7) AS BIGINT), -c.row_no))
+      FILTER (WHERE regexp_full_match(c.wk, 'Y\\d{{4}}W\\d+')) AS week_no,
+    arg_min({_sheet_date_sql('c.dt')}, c.row_no) FILTER (WHERE c.dt IS NOT NULL AND c.dt <> '') AS purchase_date
+  FROM (SELECT DISTINCT batch_id FROM workbook_rows WHERE sheet = 'DATA') s LEFT JOIN dcells c USING (batch_id)
+  GROUP BY s.batch_id),
+ih AS (SELECT DISTINCT batch_id, list_transform(cells, lambda x: {_TRIM.format('x')}) AS h
+       FROM workbook_rows WHERE sheet = 'IMEI' AND row_no = 0),
+il AS (SELECT DISTINCT batch_id, row_no, cells FROM workbook_rows WHERE sheet = 'IMEI' AND row_no >= 1),
+lines AS (
+  SELECT l.batch_id, l.row_no,
+    l.cells[list_position(h, 'SO_NO')] AS so_no, l.cells[list_position(h, 'BILLING_NO')] AS billing_no,
+    l.cells[list_position(h, 'MATL')] AS sku, {_TRIM.format("l.cells[list_position(h, 'EIN')]")} AS serial,
+    l.cells[list_position(h, 'DUAL_IMEI_NO')] AS serial2, {_TRIM.format("l.cells[list_position(h, 'SELA_DO')]")} AS delivery
+  FROM il l JOIN ih USING (batch_id)),
+{_ENRICH_CTE}
+staged AS (
+  SELECT l.batch_id, l.row_no, l.so_no, l.billing_no, l.sku, l.serial, l.serial2, e.po_no,
+         coalesce(h.week_no, '') AS week_no, coalesce(h.purchase_date, '') AS purchase_date
+  FROM lines l LEFT JOIN enrich e ON e.batch_id = l.batch_id AND e.delivery_no = l.delivery
+  LEFT JOIN hdr h ON h.batch_id = l.batch_id),
+known AS (SELECT serial, count(*) AS n FROM (SELECT serial FROM registry UNION ALL SELECT serial FROM receipts) GROUP BY serial),
+checked AS (
+  SELECT s.*, CASE WHEN s.serial IS NULL OR s.serial = '' THEN 0 ELSE coalesce(k.n, 0) END AS known_rows,
+    row_number() OVER (PARTITION BY s.batch_id, s.serial ORDER BY s.row_no) AS occurrence
+  FROM staged s LEFT JOIN known k ON k.serial = s.serial),
+status AS (
+  SELECT *, CASE WHEN known_rows > 0 THEN 'DUPLICATE'
+                 WHEN serial IS NOT NULL AND serial <> '' AND occurrence > 1 THEN 'REPEAT' ELSE 'NEW' END AS status
+  FROM checked)"""
+
+
+BATCH_HEADER_SQL = f"WITH {INTAKE_CTE}\nSELECT batch_id, week_no, purchase_date FROM hdr"
+CONFORM_INVOICE_SQL = (
+    f"WITH {INTAKE_CTE}\nSELECT batch_id, row_no, so_no, billing_no, sku, serial, serial2, po_no, week_no, purchase_date FROM staged"
+)
+DUPLICATE_CHECK_SQL = f"WITH {INTAKE_CTE}\nSELECT batch_id, row_no, serial, known_rows, status FROM status"
+INSERT_NEW_RECEIPTS_SQL = f"""WITH {INTAKE_CTE}
+SELECT batch_id, row_no, so_no, billing_no, sku, serial, serial2, po_no, week_no, purchase_date FROM status
+WHERE status = 'NEW' AND batch_id NOT IN (SELECT batch_id FROM status WHERE status = 'DUPLICATE')"""
+INGEST_METRICS_SQL = f"""WITH {INTAKE_CTE}
+SELECT b.batch_id, count(s.row_no) AS lines, count(s.po_no) AS with_po, count(s.row_no) - count(s.po_no) AS without_po
+FROM (SELECT DISTINCT batch_id FROM workbook_rows WHERE sheet = 'IMEI') b LEFT JOIN staged s USING (batch_id)
+GROUP BY b.batch_id"""

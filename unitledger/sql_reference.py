@@ -41,5 +41,10 @@ def reference_sql() -> dict[str, str]:
         "serial_search": workbooks.SERIAL_SEARCH_SQL,
         "resolve_columns": workbooks.RESOLVE_COLUMNS_SQL,
         "po_enrich": workbooks.PO_ENRICH_SQL,
+        "batch_header": workbooks.BATCH_HEADER_SQL,
+        "conform_invoice": workbooks.CONFORM_INVOICE_SQL,
+        "duplicate_check": workbooks.DUPLICATE_CHECK_SQL,
+        "insert_new_receipts": workbooks.INSERT_NEW_RECEIPTS_SQL,
+        "ingest_metrics": workbooks.INGEST_METRICS_SQL,
     })
     return sql
