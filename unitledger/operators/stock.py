@@ -439,8 +439,7 @@ FROM raw r LEFT JOIN dedup d USING (week_no, model)"""
         "'[+-]?\\d+(\\.0*)?') THEN trim(json_extract_string(q, '$.opening_balance')) END AS DECIMAL(38,10)) "
         "WHEN regexp_full_match(q, '[+-]?\\d+(\\.0*)?') THEN TRY_CAST(q AS DECIMAL(38,10)) END"
     )
-    rollforward = f"""WITH {CODE_MAP_CTE},
-ok AS (SELECT DISTINCT week_no, {label_key} AS k FROM opening_stock),
+    roll_ctes = f"""ok AS (SELECT DISTINCT week_no, {label_key} AS k FROM opening_stock),
 b AS (SELECT week_no AS b FROM ok WHERE k <= {wkey} ORDER BY k DESC, week_no DESC LIMIT 1),
 bm AS (SELECT b, {monday.format(c='b')} AS bmon, {monday.format(c="'" + w + "'")} AS wmon FROM b),
 r AS (SELECT strftime(d, 'Y%GW%V') AS week_no FROM bm, generate_series(bmon, wmon - INTERVAL 7 DAY, INTERVAL 7 DAY) t(d)
@@ -465,12 +464,51 @@ j AS (
          ELSE coalesce(op.opening, 0) + coalesce(rec.rec_r, 0) - coalesce(sold.sold_r, 0) END AS inhand,
     coalesce(pur.purchase, 0) AS purchase, coalesce(act.actual_sale, 0) AS actual_sale
   FROM spine s LEFT JOIN op USING (model) LEFT JOIN rec USING (model) LEFT JOIN sold USING (model)
-  LEFT JOIN pur USING (model) LEFT JOIN act USING (model))
-SELECT model, baseline_week, inhand, purchase, actual_sale, inhand + purchase AS available,
-       inhand + purchase - actual_sale AS balance FROM j"""
+  LEFT JOIN pur USING (model) LEFT JOIN act USING (model)),
+roll AS (
+  SELECT model, baseline_week, inhand, purchase, actual_sale, inhand + purchase AS available,
+         inhand + purchase - actual_sale AS balance FROM j)"""
+    rollforward = f"""WITH {CODE_MAP_CTE},
+{roll_ctes}
+SELECT model, baseline_week, inhand, purchase, actual_sale, available, balance FROM roll"""
+    four = ", ".join(f"'{x}'" for x in py_trailing(w, 4))
+    velocity = f"""WITH {CODE_MAP_CTE},
+{roll_ctes},
+lw_kept AS (SELECT * FROM (SELECT *, {survivor('serial')} AS rn FROM unit_sales WHERE week_no = '{py_shift(w, -1)}') WHERE rn = 1),
+lw AS (SELECT c.model, count(*) AS n FROM lw_kept k JOIN cmap c ON {code('k.sku')} = c.code GROUP BY c.model),
+f_kept AS (SELECT * FROM (SELECT *, {survivor('serial, week_no')} AS rn FROM unit_sales WHERE week_no IN ({four})) WHERE rn = 1),
+f4 AS (SELECT c.model, count(*) AS n FROM f_kept k JOIN cmap c ON {code('k.sku')} = c.code GROUP BY c.model),
+v AS (SELECT r.model, r.balance, coalesce(lw.n, 0) AS last_week_sale, coalesce(f4.n, 0) AS four_week_sale
+      FROM roll r LEFT JOIN lw USING (model) LEFT JOIN f4 USING (model))
+SELECT model, last_week_sale, four_week_sale,
+  CASE WHEN four_week_sale = 0 THEN (CASE WHEN balance = 0 THEN NULL ELSE CAST('inf' AS DOUBLE) END)
+       ELSE floor((80 * balance + four_week_sale) / (2 * four_week_sale)) / 10.0 END AS weeks_of_supply
+FROM v"""
+    opening_model = f"""WITH {CODE_MAP_CTE},
+ok AS (SELECT DISTINCT week_no, {label_key} AS k FROM opening_stock),
+b AS (SELECT week_no AS b FROM ok WHERE k <= {wkey} ORDER BY k DESC, week_no DESC LIMIT 1),
+op_rows AS (
+  SELECT coalesce(c1.model, c2.model) AS model, {trim_ws_sql('o.qty')} AS q
+  FROM opening_stock o JOIN b ON o.week_no = b.b
+  LEFT JOIN cmap c1 ON {code('o.vendor_sku')} = c1.code LEFT JOIN cmap c2 ON {code('o.erp_sku')} = c2.code)
+SELECT model, (SELECT b FROM b) AS baseline_week, coalesce(sum(CAST({opening_qty} AS BIGINT)), 0) AS opening
+FROM op_rows WHERE model IS NOT NULL GROUP BY model"""
+    asof = f"""WITH r AS (
+  SELECT DISTINCT week_no FROM (SELECT week_no FROM receipts UNION ALL SELECT week_no FROM unit_sales)),
+rk AS (SELECT week_no, {label_key} AS k FROM r WHERE {label_key} <> 0),
+ok AS (SELECT DISTINCT week_no, {label_key} AS k FROM opening_stock),
+pick AS (
+  SELECT rk.week_no, arg_max(ok.week_no, (ok.k, ok.week_no)) AS baseline_week
+  FROM rk LEFT JOIN ok ON ok.k <= rk.k GROUP BY rk.week_no)
+SELECT week_no, baseline_week,
+  CASE WHEN baseline_week IS NOT NULL THEN CAST(({monday.format(c='week_no')} - {monday.format(c='baseline_week')}) / 7 AS INTEGER) END AS weeks_since
+FROM pick"""
     return {
         "weekly_purchases": weekly_purchases,
         "lifetime_serials": lifetime,
+        "sales_velocity": velocity,
+        "opening_by_model": opening_model,
+        "baseline_asof": asof,
         "weekly_sales": weekly_sales,
         "sale_mismatch": mismatch,
         "stock_rollforward": rollforward,
