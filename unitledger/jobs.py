@@ -10,10 +10,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from .operators import catalog, reconcile, stock
-from .sources.tables import Ledger
+from pyspark.sql import functions as F
+
+from .functions.weeks import py_year_weeks
+from .operators import bulletins as b
+from .operators import catalog, cleanse, ingest, promo_feed, reconcile, sales, stock
+from .operators import promotions as promo
+from .plans import adhoc, intake, review, summary
+from .sources import workbooks
+from .sources.store import RunStore, checkpoint_dir, shared
+from .sources.tables import Ledger, table_path
 from .sources.workbooks import serial_requests
+from .streaming import receipts as receipt_stream
+from .streaming import sales as sales_stream
 
 REPORT_WEEK = "Y2026W24"
 AS_OF = dt.date(2026, 6, 12)
@@ -22,9 +31,7 @@ AS_OF = dt.date(2026, 6, 12)
 # Reconciliation -------------------------------------------------------------
 
 def sold_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators.sales import sold_units as op
-
-    return op(Ledger(spark, base_dir).unit_sales)
+    return sales.sold_units(Ledger(spark, base_dir).unit_sales)
 
 
 def closing_overview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,9 +143,7 @@ def sale_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators.sales import dedupe_sales as op
-
-    return op(Ledger(spark, base_dir).unit_sales)
+    return sales.dedupe_sales(Ledger(spark, base_dir).unit_sales)
 
 
 def stock_rollforward(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
@@ -178,72 +183,50 @@ def stock_summary(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> D
 # Promotions -----------------------------------------------------------------
 
 def _typed(t: Ledger):
-    from .operators import promotions as promo
-
     return promo.typed_promotions(t.promotions, catalog.code_map(t.model_codes))
 
 
 def all_promos(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators.promotions import ALL_PROMOS_COLUMNS
-
-    return _typed(Ledger(spark, base_dir)).select(*ALL_PROMOS_COLUMNS)
+    return _typed(Ledger(spark, base_dir)).select(*promo.ALL_PROMOS_COLUMNS)
 
 
 def best_promo(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     return promo.best_promo(_typed(Ledger(spark, base_dir)), as_of).drop("chosen_row")
 
 
 def promo_totals(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     typed = _typed(Ledger(spark, base_dir))
     return promo.promo_totals(typed, promo.best_promo(typed, as_of))
 
 
 def price_protection(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import promotions as promo
-
     return promo.price_protection(_typed(Ledger(spark, base_dir)))
 
 
 def promo_detail(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     return promo.promo_detail(_typed(Ledger(spark, base_dir)), as_of)
 
 
 def promo_list(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     return promo.promo_list(_typed(Ledger(spark, base_dir)), as_of)
 
 
 def filter_report(spark: SparkSession, base_dir: str, pattern: str = "rf0.0*1$", as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     return promo.filter_report(promo_list(spark, base_dir, as_of), pattern)
 
 
 def promo_signals(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     t = Ledger(spark, base_dir)
     typed = _typed(t)
     return promo.promo_signals(t.model_codes, typed, promo.best_promo(typed, as_of), t.bundles, as_of)
 
 
 def recent_promo(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     t = Ledger(spark, base_dir)
     return promo.recent_promo(t.model_codes, _typed(t), w, as_of)
 
 
 def combo_match(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
-    from .operators import promotions as promo
-
     t = Ledger(spark, base_dir)
     cmap = catalog.code_map(t.model_codes)
     week = stock.units_sold_by_model(t.unit_sales.where(f"week_no = '{w}'"), cmap, ["serial"], [], "actual_sale")
@@ -251,8 +234,6 @@ def combo_match(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> Dat
 
 
 def report_kpis(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-
     t = Ledger(spark, base_dir)
     cmap = catalog.code_map(t.model_codes)
     plist = promo.promo_list(promo.typed_promotions(t.promotions, cmap), as_of)
@@ -262,98 +243,64 @@ def report_kpis(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> D
 # Weekly report --------------------------------------------------------------
 
 def weekly_summary(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
-    from .plans.summary import build_summary
-
-    return build_summary(Ledger(spark, base_dir), w, as_of)
+    return summary.build_summary(Ledger(spark, base_dir), w, as_of)
 
 
 def market_views(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
     """Both views in one frame: the regular view's columns plus a ``view`` tag; SM rows carry SM values."""
-    from pyspark.sql import functions as F
-
-    from .plans.summary import build_summary
-    from .plans.summary import market_views as split
-
-    from .sources.store import shared
-
-    rm, sm = split(shared(build_summary(Ledger(spark, base_dir), w, as_of)))
+    rm, sm = summary.market_views(shared(summary.build_summary(Ledger(spark, base_dir), w, as_of)))
     return rm.withColumn("view", F.lit("RM")).unionByName(sm.withColumn("view", F.lit("SM")), allowMissingColumns=True)
 
 
 def alert_flags(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
-    from .plans.summary import alert_flags as op
-    from .plans.summary import build_summary
-
-    return op(build_summary(Ledger(spark, base_dir), w, as_of, apply_reviews=False))
+    return summary.alert_flags(summary.build_summary(Ledger(spark, base_dir), w, as_of, apply_reviews=False))
 
 
 def apply_overrides(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
-    from .plans.summary import build_summary
-
-    return build_summary(Ledger(spark, base_dir), w, as_of, apply_reviews=True)
+    return summary.build_summary(Ledger(spark, base_dir), w, as_of, apply_reviews=True)
 
 
 def latest_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .plans.summary import latest_overrides as op
-
-    return op(Ledger(spark, base_dir).cell_overrides)
+    return summary.latest_overrides(Ledger(spark, base_dir).cell_overrides)
 
 
 # Cleansing and profiling ----------------------------------------------------
 
 def normalize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     t = Ledger(spark, base_dir)
     return cleanse.normalize_dates(t.receipts, t.promotions)
 
 
 def normalize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     return cleanse.normalize_amounts(Ledger(spark, base_dir).promotions)
 
 
 def coerce_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     return cleanse.coerce_numbers(Ledger(spark, base_dir).promotions)
 
 
 def normalize_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     return cleanse.normalize_cells(Ledger(spark, base_dir).cell_overrides)
 
 
 def flatten_opening(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     return cleanse.flatten_opening(Ledger(spark, base_dir).opening_stock)
 
 
 def label_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     return cleanse.label_weeks(Ledger(spark, base_dir).unit_sales)
 
 
 def week_ranges(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
-    from .operators import cleanse
-
     return cleanse.week_ranges(Ledger(spark, base_dir).receipts, n)
 
 
 def report_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     t = Ledger(spark, base_dir)
     return cleanse.report_weeks(t.receipts, t.unit_sales)
 
 
 def date_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import cleanse
-
     t = Ledger(spark, base_dir)
     return cleanse.date_quality_profile(t.receipts, t.unit_sales)
 
@@ -361,202 +308,143 @@ def date_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_movement_report(
     spark: SparkSession, base_dir: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = dt.date(2026, 5, 31)
 ) -> DataFrame:
-    from .operators import cleanse
 
     t = Ledger(spark, base_dir)
     return cleanse.daily_movement_report(t.receipts, t.unit_sales, t.model_codes, start, end)
 
 
 def format_fields(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
-    from .operators import promotions as promo
-    from .plans.summary import format_fields as op
-
     t = Ledger(spark, base_dir)
-    summary = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
+    stock_part = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
     best = promo.best_promo(_typed(t), as_of)
-    return op(summary, best)
+    return summary.format_fields(stock_part, best)
 
 
 # Bulletins ------------------------------------------------------------------
 
 def bulletin_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     return b.bulletin_headers(Ledger(spark, base_dir).bulletins)
 
 
 def bulletin_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     return b.bulletin_rows(Ledger(spark, base_dir).bulletins)
 
 
 def bulletin_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     return b.bulletin_deltas(Ledger(spark, base_dir).bulletins)
 
 
 def bulletin_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     return b.bulletin_rejects(Ledger(spark, base_dir).bulletins)
 
 
 def resolve_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     t = Ledger(spark, base_dir)
     return b.resolve_deltas(t.bulletins, t.promotions)
 
 
 def classify_promo_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     t = Ledger(spark, base_dir)
     out = b.classify_promo_rows(b.incoming_rows(t.bulletins), t.promotions)
     return out.select("doc_id", "pos", "code", "qty", "class", "prior_qty")
 
 
 def latest_prior_promo(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     t = Ledger(spark, base_dir)
     return b.latest_prior_promo(b.incoming_rows(t.bulletins), t.promotions)
 
 
 def promo_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     t = Ledger(spark, base_dir)
     inc = b.incoming_rows(t.bulletins)
     return b.promo_changes(inc, b.latest_prior_promo(inc, t.promotions))
 
 
 def coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-
     t = Ledger(spark, base_dir)
     return b.coverage_gaps(b.bulletin_rows(t.bulletins), catalog.family_siblings(t.model_codes))
 
 
 def allocate_family_qty(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import promo_feed
-
     t = Ledger(spark, base_dir)
     return promo_feed.allocate_family_qty(t.promotions, t.model_codes)
 
 
 def recent_logs(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
-    from .operators import promo_feed
-
     return promo_feed.recent_logs(Ledger(spark, base_dir).promo_log, n)
 
 
 def upload_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import promo_feed
-
     return promo_feed.upload_history(Ledger(spark, base_dir).promo_log)
 
 
 # Workbooks ------------------------------------------------------------------
 
 def resolve_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .sources.workbooks import resolve_columns as op
-
-    return op(Ledger(spark, base_dir).workbook_rows)
+    return workbooks.resolve_columns(Ledger(spark, base_dir).workbook_rows)
 
 
 def po_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import ingest
-
     return ingest.po_enrich(Ledger(spark, base_dir).workbook_rows)
 
 
 def batch_header(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import ingest
-
     return ingest.batch_header(Ledger(spark, base_dir).workbook_rows)
 
 
 def sheet_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import ingest
-
     return ingest.sheet_dates(Ledger(spark, base_dir).workbook_rows)
 
 
 def conform_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import ingest
-
     return ingest.conform_invoice(Ledger(spark, base_dir).workbook_rows)
 
 
 def ingest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import ingest
-
     rows = Ledger(spark, base_dir).workbook_rows
     return ingest.ingest_metrics(ingest.conform_invoice(rows), rows)
 
 
 def duplicate_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import ingest
-
     t = Ledger(spark, base_dir)
     out = ingest.duplicate_check(ingest.conform_invoice(t.workbook_rows), t.registry, t.receipts)
     return out.select("batch_id", "row_no", "serial", "known_rows", "status")
 
 
 def insert_new_receipts(spark: SparkSession, base_dir: str, force: bool = False) -> DataFrame:
-    from .operators import ingest
-
     t = Ledger(spark, base_dir)
     checked = ingest.duplicate_check(ingest.conform_invoice(t.workbook_rows), t.registry, t.receipts)
     return ingest.insert_new_receipts(checked, force)
 
 
 def ingest_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import ingest
-
     return ingest.ingest_grid(Ledger(spark, base_dir).workbook_rows)
 
 
 def promo_sheet_sync_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import promo_feed
-    from .sources.workbooks import grid_rows
-
     t = Ledger(spark, base_dir)
-    return promo_feed.promo_sheet_sync(grid_rows(t.workbook_rows), t.promotions, t.model_codes)
+    return promo_feed.promo_sheet_sync(workbooks.grid_rows(t.workbook_rows), t.promotions, t.model_codes)
 
 
 # Jobs that write ------------------------------------------------------------
 
 def _store(spark: SparkSession):
-    from .sources.store import RunStore
-
     return RunStore(spark)
 
 
 def append_promo_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .plans import intake
-
     t = Ledger(spark, base_dir)
     appended, _ = intake.append_versions(t.bulletins, t.promotions, _store(spark))
     return appended.select(*intake.APPEND_COLUMNS)
 
 
 def promo_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .plans import intake
-
     t = Ledger(spark, base_dir)
     _, log = intake.append_versions(t.bulletins, t.promotions, _store(spark))
     return log.select(*intake.AUDIT_COLUMNS)
 
 
 def annotate_promo_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import bulletins as b
-    from .operators import promo_feed
-    from .plans import intake
-
     t = Ledger(spark, base_dir)
     _, appended = intake.promotion_versions(t.bulletins, t.promotions, with_deltas=False)
     incoming = b.incoming_rows(t.bulletins)
@@ -566,15 +454,11 @@ def annotate_promo_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bulletin_intake(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .plans import intake
-
     t = Ledger(spark, base_dir)
     return intake.bulletin_intake(t.bulletins, t.promotions, t.model_codes, _store(spark))
 
 
 def revert_upload(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .operators import promo_feed
-
     t = Ledger(spark, base_dir)
     store = _store(spark)
     kept, log = promo_feed.revert_uploads(t.promotions, t.promo_log)
@@ -589,13 +473,8 @@ def promo_sheet_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def promo_backfill(spark: SparkSession, base_dir: str, dry_run: bool = False, upload_id: str | None = None) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from .operators import promo_feed
-    from .sources.workbooks import grid_rows
-
     t = Ledger(spark, base_dir)
-    rows = promo_feed.promo_backfill(grid_rows(t.workbook_rows), t.promotions)
+    rows = promo_feed.promo_backfill(workbooks.grid_rows(t.workbook_rows), t.promotions)
     if dry_run:
         return rows
     store = _store(spark)
@@ -604,8 +483,6 @@ def promo_backfill(spark: SparkSession, base_dir: str, dry_run: bool = False, up
 
 
 def receipt_ingest(spark: SparkSession, base_dir: str, force: bool = False) -> DataFrame:
-    from .plans import intake
-
     t = Ledger(spark, base_dir)
     return intake.receipt_ingest(t.workbook_rows, t.registry, t.receipts, _store(spark), force)
 
@@ -620,34 +497,26 @@ def export_orphans_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_report(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
-    from .plans.summary import publish_frame
-
     t = Ledger(spark, base_dir)
-    summary = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
+    stock_part = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
     cols = ["model", "type", "inhand", "purchase", "actual_sale", "balance", "reported_on_hand", "adjusted_check", "weeks_of_supply"]
     store = _store(spark)
-    return store.write(publish_frame(summary.select(*cols), w), f"reports/weekly_stock_summary_{w}", mode="overwrite")
+    return store.write(summary.publish_frame(stock_part.select(*cols), w), f"reports/weekly_stock_summary_{w}", mode="overwrite")
 
 
 def upsert_inventory_override(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .plans.review import compact_inventory_overrides
-
-    return _store(spark).write(compact_inventory_overrides(Ledger(spark, base_dir).inventory_overrides), "inventory_overrides")
+    return _store(spark).write(review.compact_inventory_overrides(Ledger(spark, base_dir).inventory_overrides), "inventory_overrides")
 
 
 def upsert_cell_override(spark: SparkSession, base_dir: str) -> DataFrame:
-    from .plans.review import compact_cell_overrides
-
-    return _store(spark).write(compact_cell_overrides(Ledger(spark, base_dir).cell_overrides), "cell_overrides")
+    return _store(spark).write(review.compact_cell_overrides(Ledger(spark, base_dir).cell_overrides), "cell_overrides")
 
 
 # Review loop ----------------------------------------------------------------
 
 def _review_diffs(t: Ledger, w: str) -> DataFrame:
-    from .plans import review
-
-    summary = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
-    return review.cell_diff(review.edited_sheet(t.cell_overrides, w), review.report_cells(summary))
+    stock_part = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
+    return review.cell_diff(review.edited_sheet(t.cell_overrides, w), review.report_cells(stock_part))
 
 
 def cell_diff(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
@@ -657,32 +526,24 @@ def cell_diff(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataF
 def queue_edits(
     spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, detected_at: dt.datetime = dt.datetime(2026, 6, 12, 9, 0)
 ) -> DataFrame:
-    from .plans import review
-    from .plans.summary import RM_TAB
 
     t = Ledger(spark, base_dir)
     empty = spark.createDataFrame([], review.PENDING_SCHEMA)
-    return review.queue_edits(_review_diffs(t, w), empty, w, RM_TAB, detected_at)
+    return review.queue_edits(_review_diffs(t, w), empty, w, summary.RM_TAB, detected_at)
 
 
 def pending_edits(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
-    from .plans import review
-
     return review.pending_edits(queue_edits(spark, base_dir, w), w)
 
 
 def run_select(spark: SparkSession, base_dir: str, sql: str | None = None, max_rows: int | None = None) -> DataFrame:
     """An analyst's read-only SQL over the ledger tables, registered as temporary views."""
-    from .plans.adhoc import run_select as op
-
-    return op(spark, Ledger(spark, base_dir), sql, max_rows)
+    return adhoc.run_select(spark, Ledger(spark, base_dir), sql, max_rows)
 
 
 # Streaming ------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from .sources.store import checkpoint_dir
-
     store = _store(spark)
     ck_root = checkpoint_dir(spark) or store.path
     return store.table(name), f"{ck_root.rstrip('/')}/{name}-{store.run_id}"
@@ -690,30 +551,22 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def receipt_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous invoice ingest over the workbook rows until caught up; the appended rows."""
-    from .sources.tables import table_path
-    from .streaming.receipts import appended_lines, start_receipt_stream
-
     t = Ledger(spark, base_dir)
     sink, ck = _stream_paths(spark, "receipt_stream")
-    q = start_receipt_stream(spark, table_path(base_dir, "workbook_rows"), t.registry, t.receipts, sink, ck)
+    q = receipt_stream.start_receipt_stream(spark, table_path(base_dir, "workbook_rows"), t.registry, t.receipts, sink, ck)
     q.awaitTermination()
-    return appended_lines(spark, sink)
+    return receipt_stream.appended_lines(spark, sink)
 
 
 def sales_stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the streaming survivor table over both sales feeds until caught up; the current sold units."""
-    from .sources.tables import table_path
-    from .streaming.sales import current_sold_units, start_sales_stream
-
     sink, ck = _stream_paths(spark, "sold_units_stream")
-    q = start_sales_stream(spark, table_path(base_dir, "unit_sales"), sink, ck)
+    q = sales_stream.start_sales_stream(spark, table_path(base_dir, "unit_sales"), sink, ck)
     q.awaitTermination()
-    return current_sold_units(spark, sink)
+    return sales_stream.current_sold_units(spark, sink)
 
 
 def stock_summary_history(spark: SparkSession, base_dir: str, year: int = 2026) -> DataFrame:
-    from .functions.weeks import py_year_weeks
-
     t = Ledger(spark, base_dir)
     return stock.stock_history(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, py_year_weeks(year))
 
