@@ -392,7 +392,10 @@ agg AS (
 SELECT a.promo_no, a.market, a.start_date, a.end_date, f.status, f.days_left, a.skus, a.qty, a.total_value,
        a.claimed_value, a.remaining_value
 FROM agg a JOIN first_row f USING (promo_no, market)"""
+    filtered = f"""WITH p AS ({plist})
+SELECT promo_no, market, status, end_date FROM p WHERE regexp_matches(promo_no, '(?i)rf0.0*1$')"""
     return {
+        "filter_report": filtered,
         "all_promos": all_promos,
         "best_promo": best,
         "promo_totals": totals,

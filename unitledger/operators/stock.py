@@ -503,7 +503,30 @@ pick AS (
 SELECT week_no, baseline_week,
   CASE WHEN baseline_week IS NOT NULL THEN CAST(({monday.format(c='week_no')} - {monday.format(c='baseline_week')}) / 7 AS INTEGER) END AS weeks_since
 FROM pick"""
+    adjust_ctes = f"""ov AS (
+  SELECT model, arg_max(reported_on_hand, (updated_at, reported_on_hand)) AS override FROM inventory_overrides
+  WHERE week_no = '{w}' AND reported_on_hand IS NOT NULL GROUP BY model),
+adj AS (
+  SELECT r.*, coalesce(ov.override, r.inhand) AS reported_on_hand, r.available - coalesce(ov.override, r.inhand) AS adjusted
+  FROM roll r LEFT JOIN ov USING (model)),
+flagged AS (
+  SELECT *, CASE WHEN reported_on_hand = inhand THEN '' WHEN adjusted >= 0 THEN 'CHK MODEL SALES' ELSE 'CHK SKU SALE' END
+    AS adjusted_check FROM adj)"""
+    adjustment = f"""WITH {CODE_MAP_CTE},
+{roll_ctes},
+{adjust_ctes}
+SELECT model, inhand, available, reported_on_hand, adjusted, adjusted_check FROM flagged"""
+    needs_check = f"""WITH {CODE_MAP_CTE},
+{roll_ctes},
+{adjust_ctes}
+SELECT model, inhand, purchase, available, reported_on_hand, adjusted, adjusted_check FROM flagged WHERE adjusted_check <> ''"""
+    negative = f"""WITH {CODE_MAP_CTE},
+{roll_ctes}
+SELECT model, baseline_week, inhand, purchase, actual_sale, balance FROM roll WHERE balance < 0"""
     return {
+        "inventory_adjustment": adjustment,
+        "needs_check": needs_check,
+        "negative_balances": negative,
         "weekly_purchases": weekly_purchases,
         "lifetime_serials": lifetime,
         "sales_velocity": velocity,
