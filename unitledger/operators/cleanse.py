@@ -166,3 +166,17 @@ m AS (
 real AS (SELECT * FROM m WHERE strftime(monday, 'Y%GW%V') = week_no)
 SELECT week_no, CAST(o AS INTEGER) AS "offset", strftime(monday - INTERVAL 7 DAY * o, 'Y%GW%V') AS prior_week
 FROM real, range(0, 4) t(o)"""
+
+_FORMAT_SQL = """CASE WHEN v IS NULL OR t = '' THEN 'BLANK'
+  WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(t, '%Y-%m-%d') IS NOT NULL THEN 'ISO'
+  WHEN regexp_full_match(t, '\\d{1,2}/\\d{1,2}/\\d{4}') AND try_strptime(t, '%m/%d/%Y') IS NOT NULL THEN 'MDY'
+  WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'ISO_TIME'
+  WHEN regexp_full_match(t, '\\d{1,6}') THEN 'EXCEL' ELSE 'OTHER' END"""
+
+DATE_QUALITY_PROFILE_SQL = f"""WITH v AS (
+  SELECT 'receipts' AS source, purchase_date AS v FROM receipts
+  UNION ALL SELECT feed AS source, sale_date AS v FROM unit_sales),
+t AS (SELECT source, v, regexp_replace(v, '^\\s+|\\s+$', '', 'g') AS t FROM v),
+c AS (SELECT source, {_FORMAT_SQL} AS format FROM t),
+n AS (SELECT source, format, count(*) AS rows FROM c GROUP BY source, format)
+SELECT source, format, rows, rows / sum(rows) OVER (PARTITION BY source) AS share FROM n"""

@@ -32,6 +32,7 @@ def reference_sql() -> dict[str, str]:
         "report_weeks": cleanse.REPORT_WEEKS_SQL,
         "label_weeks": cleanse.LABEL_WEEKS_SQL,
         "week_ranges": cleanse.WEEK_RANGES_SQL,
+        "date_quality_profile": cleanse.DATE_QUALITY_PROFILE_SQL,
         "recent_logs": promo_feed.RECENT_LOGS_SQL,
         "upload_history": promo_feed.UPLOAD_HISTORY_SQL,
         "upsert_inventory_override": review.UPSERT_INVENTORY_OVERRIDE_SQL,
