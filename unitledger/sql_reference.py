@@ -28,6 +28,7 @@ def reference_sql() -> dict[str, str]:
     sql["stock_aging"] = stock.STOCK_AGING_SQL
     sql.update(promotions.PROMOTIONS_SQL)
     sql.update(bulletins.BULLETIN_SQL)
+    sql.update(promo_feed.FAMILY_SQL)
     sql.update({
         "report_weeks": cleanse.REPORT_WEEKS_SQL,
         "label_weeks": cleanse.LABEL_WEEKS_SQL,
