@@ -114,6 +114,8 @@ CODE_MAP_CTE = f"""codes AS (
   SELECT upper({trim_ws_sql('erp_sku')}) AS code, model, row_no FROM model_codes),
 cmap AS (SELECT code, arg_max(model, row_no) AS model FROM codes WHERE code IS NOT NULL AND code <> '' GROUP BY code)"""
 
+CODE_MAP_SELECT = f"""WITH {CODE_MAP_CTE} SELECT code, model FROM cmap"""
+
 MODEL_LOOKUP_SQL = f"""WITH {CODE_MAP_CTE},
 types AS (SELECT model, arg_max(type, row_no) AS model_type FROM model_codes WHERE type IS NOT NULL GROUP BY model)
 SELECT c.code, c.model, t.model_type FROM cmap c LEFT JOIN types t USING (model)"""

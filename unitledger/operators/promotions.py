@@ -315,7 +315,7 @@ def window_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 # Equivalent DuckDB SQL for the promotion views, used by the tests (as_of 2026-06-12).
 
 def _promotions_sql() -> dict[str, str]:
-    from .catalog import CODE_MAP_CTE, trim_ws_sql
+    from .catalog import CODE_MAP_CTE, CODE_MAP_SELECT, trim_ws_sql
 
     def pdate(c: str) -> str:
         t = trim_ws_sql(c)
@@ -341,7 +341,7 @@ typed AS (
     {whole('p.qty')} AS qty, {whole('p.claimed_qty')} AS claimed_qty, {whole('p.remaining_qty')} AS remaining_qty,
     {amt('p.per_unit')} AS per_unit, {amt('p.total_value')} AS total_value, {amt('p.claimed_value')} AS claimed_value,
     {amt('p.remaining_value')} AS remaining_value,
-    CASE WHEN p.market = 'RM' THEN p.promo_type END AS promo_type,
+    CASE WHEN p.market = 'RM' THEN p.promo_type END AS promo_type, p.start_week, p.end_week,
     coalesce(p.market = 'RM' AND p.promo_type = 'P', false) AS is_pp
   FROM promotions p LEFT JOIN cmap c ON c.code = upper({trim_ws_sql('p.vendor_sku')})),
 cand AS (SELECT * FROM typed WHERE model IS NOT NULL AND code IS NOT NULL AND NOT is_pp),
@@ -394,7 +394,28 @@ SELECT a.promo_no, a.market, a.start_date, a.end_date, f.status, f.days_left, a.
 FROM agg a JOIN first_row f USING (promo_no, market)"""
     filtered = f"""WITH p AS ({plist})
 SELECT promo_no, market, status, end_date FROM p WHERE regexp_matches(promo_no, '(?i)rf0.0*1$')"""
+    weeks8 = ", ".join(f"'{x}'" for x in py_trailing("Y2026W24", 8))
+    recent = f"""WITH {typed},
+flags AS (
+  SELECT model, bool_or(market = 'RM' AND NOT is_pp AND end_date >= DATE '2026-06-12') AS active,
+         bool_or(start_week IN ({weeks8}) OR end_week IN ({weeks8})) AS recent
+  FROM typed WHERE model IS NOT NULL GROUP BY model),
+spine AS (SELECT DISTINCT model FROM model_codes)
+SELECT s.model, CASE WHEN NOT coalesce(f.active, false) AND coalesce(f.recent, false) THEN 'YES' ELSE 'NO' END AS recent
+FROM spine s LEFT JOIN flags f USING (model)"""
+    kpis = f"""WITH p AS ({plist}),
+serials AS (
+  SELECT sum(n) AS total FROM (
+    SELECT sku, count(DISTINCT serial) AS n FROM receipts WHERE sku IS NOT NULL GROUP BY sku) per_sku
+  JOIN ({CODE_MAP_SELECT}) cm ON upper({trim_ws_sql('per_sku.sku')}) = cm.code)
+SELECT (SELECT count(DISTINCT model) FROM model_codes) AS models,
+       CAST(coalesce((SELECT total FROM serials), 0) AS BIGINT) AS total_serials,
+       (SELECT count(*) FROM p) AS promotions,
+       (SELECT count(*) FROM p WHERE status = 'ACTIVE') AS active,
+       (SELECT count(*) FROM p WHERE status = 'EXPIRED') AS expired"""
     return {
+        "recent_promo": recent,
+        "report_kpis": kpis,
         "filter_report": filtered,
         "all_promos": all_promos,
         "best_promo": best,

@@ -261,3 +261,10 @@ INGEST_METRICS_SQL = f"""WITH {INTAKE_CTE}
 SELECT b.batch_id, count(s.row_no) AS lines, count(s.po_no) AS with_po, count(s.row_no) - count(s.po_no) AS without_po
 FROM (SELECT DISTINCT batch_id FROM workbook_rows WHERE sheet = 'IMEI') b LEFT JOIN staged s USING (batch_id)
 GROUP BY b.batch_id"""
+
+SHEET_DATES_SQL = f"""WITH {RESOLVE_COLUMNS_CTE},
+dp AS (SELECT batch_id, max(position) FILTER (WHERE role = 'date') AS tp FROM resolved GROUP BY batch_id),
+d AS (SELECT DISTINCT batch_id, row_no, cells FROM workbook_rows WHERE sheet = 'DATA' AND row_no >= 1),
+c AS (SELECT d.batch_id, d.row_no, d.cells[dp.tp + 1] AS raw FROM d JOIN dp USING (batch_id) WHERE dp.tp IS NOT NULL)
+SELECT batch_id, row_no, raw, {_sheet_date_sql(_TRIM.format('raw'))} AS value FROM c
+WHERE raw IS NOT NULL AND {_TRIM.format('raw')} <> ''"""

@@ -48,5 +48,6 @@ def reference_sql() -> dict[str, str]:
         "duplicate_check": workbooks.DUPLICATE_CHECK_SQL,
         "insert_new_receipts": workbooks.INSERT_NEW_RECEIPTS_SQL,
         "ingest_metrics": workbooks.INGEST_METRICS_SQL,
+        "sheet_dates": workbooks.SHEET_DATES_SQL,
     })
     return sql
