@@ -180,3 +180,15 @@ t AS (SELECT source, v, regexp_replace(v, '^\\s+|\\s+$', '', 'g') AS t FROM v),
 c AS (SELECT source, {_FORMAT_SQL} AS format FROM t),
 n AS (SELECT source, format, count(*) AS rows FROM c GROUP BY source, format)
 SELECT source, format, rows, rows / sum(rows) OVER (PARTITION BY source) AS share FROM n"""
+
+COERCE_NUMBERS_SQL = """WITH v AS (
+  SELECT DISTINCT raw FROM (
+    SELECT qty AS raw FROM promotions UNION ALL SELECT per_unit FROM promotions
+    UNION ALL SELECT claimed_qty FROM promotions UNION ALL SELECT remaining_qty FROM promotions)
+  WHERE raw IS NOT NULL),
+t AS (SELECT raw, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS t FROM v)
+SELECT raw,
+  CASE WHEN lower(t) IN ('inf', '+inf', 'infinity', '+infinity') THEN CAST('inf' AS DOUBLE)
+       WHEN lower(t) IN ('-inf', '-infinity') THEN CAST('-inf' AS DOUBLE)
+       WHEN regexp_full_match(t, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST(t AS DOUBLE) END AS value
+FROM t"""

@@ -127,3 +127,19 @@ UPSERT_INVENTORY_OVERRIDE_SQL = """SELECT week_no, model, reported_on_hand, upda
 UPSERT_CELL_OVERRIDE_SQL = """SELECT week_no, model, tab_name, column_name, override_value, updated_by, timezone('UTC', updated_at) AS updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY week_no, model, tab_name, column_name
     ORDER BY updated_at DESC, override_value DESC NULLS LAST) AS rn FROM cell_overrides) WHERE rn = 1"""
+
+LATEST_OVERRIDES_SQL = """WITH p AS (
+  SELECT *, row_number() OVER (PARTITION BY week_no, model, tab_name, column_name
+    ORDER BY updated_at DESC, (override_value IS NOT NULL) DESC, override_value DESC) AS rn
+  FROM cell_overrides),
+v AS (
+  SELECT week_no, model, tab_name, column_name, updated_by, updated_at,
+    CASE WHEN regexp_replace(override_value, '^\\s+|\\s+$', '', 'g') <> ''
+         THEN regexp_replace(override_value, '^\\s+|\\s+$', '', 'g') END AS value
+  FROM p WHERE rn = 1),
+n AS (
+  SELECT *, CASE WHEN regexp_full_match(replace(value, ',', ''), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                 THEN TRY_CAST(replace(value, ',', '') AS DOUBLE) END AS num FROM v)
+SELECT week_no, model, tab_name, column_name, value, CASE WHEN isfinite(num) THEN num END AS value_num,
+       coalesce(isfinite(num), false) AS is_number, updated_by, timezone('UTC', updated_at) AS updated_at
+FROM n"""
