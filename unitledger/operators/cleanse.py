@@ -192,3 +192,20 @@ SELECT raw,
        WHEN lower(t) IN ('-inf', '-infinity') THEN CAST('-inf' AS DOUBLE)
        WHEN regexp_full_match(t, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST(t AS DOUBLE) END AS value
 FROM t"""
+
+NORMALIZE_AMOUNTS_SQL = """WITH v AS (
+  SELECT DISTINCT raw FROM (
+    SELECT per_unit AS raw FROM promotions UNION ALL SELECT total_value FROM promotions
+    UNION ALL SELECT claimed_value FROM promotions UNION ALL SELECT remaining_value FROM promotions)
+  WHERE raw IS NOT NULL),
+t AS (SELECT raw, regexp_replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), '[$,]', '', 'g') AS s FROM v),
+d AS (SELECT raw, s, CASE WHEN regexp_full_match(s, '[+-]?(\\d+\\.?\\d*|\\.\\d+)') THEN TRY_CAST(s AS DECIMAL(38,10)) END AS d FROM t),
+c AS (SELECT raw, s, d, CAST(d AS VARCHAR) AS plain FROM d)
+SELECT raw,
+  CASE WHEN s = '' THEN ''
+       WHEN d IS NOT NULL THEN CASE WHEN NOT contains(plain, '.') THEN plain || '.0'
+                                    WHEN ends_with(rtrim(plain, '0'), '.') THEN rtrim(plain, '0') || '0'
+                                    ELSE rtrim(plain, '0') END
+       ELSE s END AS key,
+  CAST(d AS DECIMAL(18,4)) AS amount
+FROM c"""

@@ -35,6 +35,7 @@ def reference_sql() -> dict[str, str]:
         "week_ranges": cleanse.WEEK_RANGES_SQL,
         "date_quality_profile": cleanse.DATE_QUALITY_PROFILE_SQL,
         "coerce_numbers": cleanse.COERCE_NUMBERS_SQL,
+        "normalize_amounts": cleanse.NORMALIZE_AMOUNTS_SQL,
         "latest_overrides": review.LATEST_OVERRIDES_SQL,
         "recent_logs": promo_feed.RECENT_LOGS_SQL,
         "upload_history": promo_feed.UPLOAD_HISTORY_SQL,
