@@ -390,6 +390,20 @@ def is_real_week_col(c: str) -> Column:
     return is_real_week(c)
 
 
+def opening_qty_sql(q: str) -> str:
+    """DuckDB form of the opening quantity reader over a trimmed text column ``q``."""
+    return (
+        f"CASE WHEN starts_with({q}, '{{') THEN TRY_CAST(CASE WHEN regexp_full_match(trim(json_extract_string({q}, '$.opening_balance')), "
+        f"'[+-]?\\d+(\\.0*)?') THEN trim(json_extract_string({q}, '$.opening_balance')) END AS DECIMAL(38,10)) "
+        f"WHEN regexp_full_match({q}, '[+-]?\\d+(\\.0*)?') THEN TRY_CAST({q} AS DECIMAL(38,10)) END"
+    )
+
+
+FLATTEN_OPENING_SQL = f"""WITH v AS (SELECT DISTINCT qty AS raw FROM opening_stock WHERE qty IS NOT NULL),
+t AS (SELECT raw, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS q FROM v)
+SELECT raw, CAST({opening_qty_sql('q')} AS BIGINT) AS qty FROM t"""
+
+
 # Equivalent DuckDB SQL for the per-model stock measures, used by the tests.
 
 def _stock_sql():
@@ -434,11 +448,7 @@ FROM raw r LEFT JOIN dedup d USING (week_no, model)"""
         "CAST(date_trunc('week', make_date(CAST(regexp_extract({c}, '^Y(\\d{{4}})W(\\d+)$', 1) AS INTEGER), 1, 4)) "
         "+ INTERVAL 7 DAY * (CAST(regexp_extract({c}, '^Y(\\d{{4}})W(\\d+)$', 2) AS INTEGER) - 1) AS DATE)"
     )
-    opening_qty = (
-        "CASE WHEN starts_with(q, '{') THEN TRY_CAST(CASE WHEN regexp_full_match(trim(json_extract_string(q, '$.opening_balance')), "
-        "'[+-]?\\d+(\\.0*)?') THEN trim(json_extract_string(q, '$.opening_balance')) END AS DECIMAL(38,10)) "
-        "WHEN regexp_full_match(q, '[+-]?\\d+(\\.0*)?') THEN TRY_CAST(q AS DECIMAL(38,10)) END"
-    )
+    opening_qty = opening_qty_sql("q")
     roll_ctes = f"""ok AS (SELECT DISTINCT week_no, {label_key} AS k FROM opening_stock),
 b AS (SELECT week_no AS b FROM ok WHERE k <= {wkey} ORDER BY k DESC, week_no DESC LIMIT 1),
 bm AS (SELECT b, {monday.format(c='b')} AS bmon, {monday.format(c="'" + w + "'")} AS wmon FROM b),

@@ -26,6 +26,7 @@ def reference_sql() -> dict[str, str]:
     }
     sql.update(stock.STOCK_SQL)
     sql["stock_aging"] = stock.STOCK_AGING_SQL
+    sql["flatten_opening"] = stock.FLATTEN_OPENING_SQL
     sql.update(promotions.PROMOTIONS_SQL)
     sql.update(bulletins.BULLETIN_SQL)
     sql.update(promo_feed.FAMILY_SQL)
