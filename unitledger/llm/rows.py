@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -17,16 +17,28 @@ def word_count(text: Column) -> Column:
     return F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
 
 
+def url_host(url: Column) -> Column:
+    """What follows the first ``://``, up to the path, query or fragment, in lower case; '' without one."""
+    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
+    return F.translate(F.coalesce(host, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def url_path(url: Column) -> Column:
+    """What follows the host, up to the query or fragment; '' without a host part."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder of its own for this call, in the shared checkpoint folder, else in the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def settled(df: DataFrame) -> DataFrame:
-    """Store an intermediate result in the shared checkpoint folder and cut its lineage.
+    """Store an intermediate result as a table in the shared folder and read it back.
 
-    The folder is the session's ``spark.checkpoint.dir``. Only a session without
-    that setting (a single machine) gets a temporary folder.
+    That cuts its lineage, survives lost executors, and tells Spark its true size.
     """
-    context = df.sparkSession.sparkContext
-    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        context.setCheckpointDir(folder)
-    elif not context.getCheckpointDir():
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    path = new_folder(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
