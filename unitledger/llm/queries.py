@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.llm import decontaminate, mixing, pseudonyms, quality, simhash
+from unitledger.llm import chat, decontaminate, mixing, pseudonyms, quality, reputation, simhash, wrappers
 
 #: Session setting with the secret that pseudonyms depend on. Without it they are stable, but anyone can compute them.
 KEY_SETTING = "unitledger.pseudonym.key"
+#: Sites that are allowed or blocked whatever their reputation; the longest that covers a page decides.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def pseudonym_key(spark: SparkSession) -> str:
@@ -47,3 +49,37 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality.judge(documents(spark, base_dir))
     measures = [F.col(f"measures.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("row.doc_id", *measures, "base_failed", "kept", "p_good")
+
+
+def chat_digests(log: DataFrame) -> DataFrame:
+    """Per conversation of an event log: size and checksums of what can be read back from its formatted text."""
+    done = chat.formatted(chat.final_messages(log)).withColumn("turns", chat.read_turns(F.col("text")))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    learned = F.array_join(F.transform(F.filter("segments", lambda s: s.loss), lambda s: chat.unescaped(s.text)), "")
+    return done.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(told, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = wrappers.main_text(spark.read.parquet(f"{base_dir}/pages.parquet"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to take each web page, by site rules and host reputation.
+
+    A page's outcome is the label of its document, whose id is the number in the page's path.
+    """
+    pages, labels = (spark.read.parquet(f"{base_dir}/{name}.parquet") for name in ("pages", "labels"))
+    bad = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    number = F.regexp_extract("url", r"/(\d{1,18})(?!\d)", 1).try_cast("long")
+    known = pages.select("page_id", "url", number.alias("number")).join(bad, F.col("number") == F.col("labelled"), "left")
+    judged = reputation.judge(known, F.col("bad"), SITE_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "bad_at_least")
