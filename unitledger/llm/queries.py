@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.llm import chat, decontaminate, mixing, pseudonyms, quality, reputation, simhash, wrappers
+from unitledger.llm import chat, decontaminate, mixing, pseudonyms, quality, repeats, reputation, simhash, wrappers
 
 #: Session setting with the secret that pseudonyms depend on. Without it they are stable, but anyone can compute them.
 KEY_SETTING = "unitledger.pseudonym.key"
@@ -83,3 +83,8 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     known = pages.select("page_id", "url", number.alias("number")).join(bad, F.col("number") == F.col("labelled"), "left")
     judged = reputation.judge(known, F.col("bad"), SITE_RULES)
     return judged.select("row.page_id", "host", "path", "rule", "verdict", "bad_at_least")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is left once all 400-byte strings that occur again are removed."""
+    return repeats.repeated_strings(documents(spark, base_dir))
