@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.llm import chat, decontaminate, mixing, pseudonyms, quality, repeats, reputation, simhash, wrappers
+from unitledger.llm import chat, decontaminate, language_model, mixing, pseudonyms, quality, repeats, reputation, simhash, wrappers
 
 #: Session setting with the secret that pseudonyms depend on. Without it they are stable, but anyone can compute them.
 KEY_SETTING = "unitledger.pseudonym.key"
@@ -88,3 +88,10 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is left once all 400-byte strings that occur again are removed."""
     return repeats.repeated_strings(documents(spark, base_dir))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language model's score of every document, learnt from four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    found = language_model.scores(documents(spark, base_dir), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
