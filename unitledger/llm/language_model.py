@@ -37,7 +37,7 @@ from unitledger.llm.rows import settled
 
 END = b""
 #: Words of text in one block; a longer text has a block of its own.
-BLOCK = 5_000_000
+BLOCK = 8_000_000
 DISCOUNT, STRENGTH = 0.8, 1.0
 
 
@@ -180,7 +180,7 @@ def sampled(batch: pa.RecordBatch, totals: Totals, sweeps: int) -> Iterator[tupl
 
 
 def trained(counts: DataFrame, rounds: int, sweeps: int) -> tuple[DataFrame, Totals]:
-    """(word, n, anywhere, contexts, here): each word's probability anywhere and in the contexts it was seen in."""
+    """(word, facts) of each word learnt, and the totals."""
     vocabulary = counts.count()
     seen = counts.select(F.explode("contexts").alias("c")).groupBy("c.context").agg(F.sum("c.n").alias("n"), F.count("*").alias("tables")).collect()  # one row for each character that ends words
     customers, tables, top_tables = {r.context: r.n for r in seen}, {r.context: r.tables for r in seen}, vocabulary
@@ -206,12 +206,59 @@ def trained(counts: DataFrame, rounds: int, sweeps: int) -> tuple[DataFrame, Tot
             if len(batch):
                 kept = list(sampled(batch, totals, sweeps))[sweeps // 2 :]
                 row, context, customers = kept[0][:3]
-                offsets = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=len(batch)))), pa.int32())
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(a)) for a in (totals.contexts[context].astype(np.int32), np.mean([k[6] for k in kept], axis=0).astype(np.float32))]
-                n = np.bincount(row, customers, len(batch)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n), pa.array(np.mean([k[5] for k in kept], axis=0)), *lists], names=["word", "n", "anywhere", "contexts", "here"])
+                anywhere, here = (np.mean([k[i] for k in kept], axis=0) for i in (5, 6))
+                facts, lengths = facts_of(row, totals.contexts[context], customers, anywhere, here)
+                ends = pa.py_buffer(np.append(0, 4 * np.cumsum(lengths)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([batch["word"], pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, pa.py_buffer(facts)])], names=["word", "facts"])
 
-    return settled(counts.mapInArrow(predict, "word long, n long, anywhere double, contexts array<int>, here array<float>")), totals
+    return counts.mapInArrow(predict, "word long, facts binary"), totals
+
+
+def rounded(probabilities: np.ndarray) -> np.ndarray:
+    """The bits of 32-bit floats, rounded to 11 binary digits so that they pack well."""
+    return (probabilities.astype("<f4").view("<u4") + 0x800) & 0xFFFFF000
+
+
+def facts_of(row: np.ndarray, context: np.ndarray, customers: np.ndarray, anywhere: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a text needs to know of each word, as 32-bit numbers, and their count per word.
+
+    These are the word's customers (two numbers), its probability anywhere, and each
+    context it was seen in with its probability there.
+    """
+    seen = np.bincount(row, minlength=len(anywhere))
+    lengths = 3 + 2 * seen
+    start = np.cumsum(lengths) - lengths
+    n = np.bincount(row, customers, len(anywhere)).astype(np.int64)
+    facts = np.empty(lengths.sum(), "<u4")
+    facts[start], facts[start + 1], facts[start + 2] = n & 0xFFFFFFFF, n >> 32, rounded(anywhere)
+    place = start[row] + 3 + 2 * (np.arange(len(row)) - (np.cumsum(seen) - seen)[row])
+    facts[place], facts[place + 1] = context, rounded(here)
+    return facts, lengths
+
+
+def answers(found: DataFrame) -> DataFrame:
+    """Rows (of_block, number, facts) packed by block, many to a row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            table = table.sort_by("of_block").combine_chunks()
+            block, number = table["of_block"].to_numpy(), table["number"].to_numpy()
+            cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                facts = table["facts"].slice(a, b - a).to_pylist()
+                columns = (number[a:b], np.fromiter(map(len, facts), np.int64) // 4, np.frombuffer(b"".join(facts), "<u4"))
+                yield pa.RecordBatch.from_pydict({"of_block": block[a : a + 1], "size": [b - a], "n_facts": [len(columns[2])]} | {name: [packed(c)] for name, c in zip(("numbers", "lengths", "facts"), columns, strict=True)})
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= 500_000:
+                yield from rows(pa.Table.from_batches(held))
+                held = []
+        if sum(map(len, held)):
+            yield from rows(pa.Table.from_batches(held))
+
+    return found.mapInArrow(pack, "of_block long, size long, n_facts long, numbers binary, lengths binary, facts binary")
 
 
 def scores(docs: DataFrame, learn: Column, rounds: int = 3, sweeps: int = 6) -> DataFrame:
@@ -223,33 +270,44 @@ def scores(docs: DataFrame, learn: Column, rounds: int = 3, sweeps: int = 6) ->
     blocks = blocks_of(docs, learn)
     model, totals = trained(learnt_counts(blocks), rounds, sweeps)
     n_learnt, vocabulary = int(totals.customers.sum()), round(1 / totals.guess) - 1
-    wanted = blocks.select("block", F.posexplode("words").alias("number", "word")).join(model, "word").select(F.col("block").alias("of_block"), "number", "n", "anywhere", "contexts", "here")
+    wanted = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("number", "word")).join(model, "word")
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], *[StructField(n, DoubleType()) for n in ("base_score", "score")]])
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        block, known = block.combine_chunks(), known.combine_chunks()
+        block = block.combine_chunks()
         sizes, last = (block[name].combine_chunks().flatten().to_numpy() for name in ("sizes", "last"))
         tokens = unpacked(block["tokens"][0].as_py(), sizes.sum())
-        context = contexts(tokens, sizes, last)
         n, anywhere = np.zeros(len(last), np.int64), np.full(len(last), float(totals.anywhere(0, 0)))
-        number = known["number"].to_numpy()
-        n[number], anywhere[number] = known["n"].to_numpy(), known["anywhere"].to_numpy()
-        place = np.minimum(np.searchsorted(totals.contexts, context), max(len(totals.contexts) - 1, 0))
-        above = np.where(totals.contexts[place] == context, totals.share_above()[place], 1.0) if len(totals.contexts) else 1.0
-        likely = above * anywhere[tokens]
-        if len(number):
-            lists = known["contexts"].combine_chunks()
-            seen = np.repeat(number.astype(np.int64), lists.value_lengths().to_numpy()) << 32 | lists.flatten().to_numpy()
-            order = np.argsort(seen)
-            seen, here = seen[order], known["here"].combine_chunks().flatten().to_numpy()[order]
+        pairs, probabilities = [np.array([-1])], [np.array([0.0], "<f4")]
+        for row in known.to_pylist():
+            number, lengths, facts = unpacked(row["numbers"], row["size"]), unpacked(row["lengths"], row["size"]), unpacked(row["facts"], row["n_facts"])
+            start = np.cumsum(lengths) - lengths
+            n[number], anywhere[number] = facts[start] | facts[start + 1] << 32, facts[start + 2].astype("<u4").view("<f4")
+            in_context = np.ones(len(facts), bool)
+            in_context[start] = in_context[start + 1] = in_context[start + 2] = False
+            context, here = facts[in_context].reshape(-1, 2).T
+            pairs.append(np.repeat(number, (lengths - 3) // 2) << 32 | context)
+            probabilities.append(here.astype("<u4").view("<f4"))
+        pairs, probabilities = np.concatenate(pairs), np.concatenate(probabilities)
+        order = np.argsort(pairs)
+        pairs, probabilities = pairs[order], probabilities[order]
+        base = np.log10((n + 0.5) / (n_learnt + 0.5 * (vocabulary + 1)))
+        share_above = dict(zip(totals.contexts.tolist(), totals.share_above().tolist(), strict=True))
+
+        def likely(tokens: np.ndarray, context: np.ndarray) -> np.ndarray:
             pair = tokens << 32 | context
-            at = np.minimum(np.searchsorted(seen, pair), len(seen) - 1)
-            likely = np.where(seen[at] == pair, here[at], likely)
+            at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+            kinds, kind = np.unique(context, return_inverse=True)
+            above = np.array([share_above.get(c, 1.0) for c in kinds.tolist()])[kind]
+            return np.where(pairs[at] == pair, probabilities[at], above * anywhere[tokens])
+
+        context = contexts(tokens, sizes, last)
+        pieces = range(0, len(tokens), 1_000_000)
+        score = np.concatenate([np.log10(likely(tokens[i : i + 1_000_000], context[i : i + 1_000_000])) for i in pieces])
         starts = np.cumsum(sizes) - sizes
-        base = np.log10((n + 0.5) / (n_learnt + 0.5 * (vocabulary + 1)))
-        sums = [np.add.reduceat(x, starts) for x in ((n[tokens] > 0).astype(np.int64), base[tokens], np.log10(likely))]
-        columns = [block["doc_ids"].combine_chunks().flatten(), sizes.astype(np.int64), sums[0], np.full(len(sizes), n_learnt), *sums[1:]]
-        return pa.Table.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=schema.names)
+        sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64)[tokens], base[tokens], score)]
+        columns = [sizes.astype(np.int64), sums[0], np.full(len(sizes), n_learnt), *sums[1:]]
+        return pa.Table.from_arrays([block["doc_ids"].combine_chunks().flatten(), *map(pa.array, columns)], names=schema.names)
 
     texts = blocks.select("block", "doc_ids", "sizes", "tokens", "last")
-    return texts.groupBy("block").cogroup(wanted.groupBy("of_block")).applyInArrow(score, schema)
+    return texts.groupBy("block").cogroup(answers(wanted).groupBy("of_block")).applyInArrow(score, schema)
