@@ -42,7 +42,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
     left = F.col("wanted") - F.coalesce(F.sum(F.when(F.col("full"), F.col("limit"))).over(everything), F.lit(0.0))
     open_weight = F.sum(F.when(~F.col("full"), F.col("weight"))).over(everything)
-    return weighed.withColumn("target", F.when(F.col("full"), F.col("limit")).otherwise(left / open_weight)).select("source", "source_size", "target")
+    return weighed.withColumn("target", F.when(F.col("full"), F.col("limit")).otherwise(left * F.col("weight") / open_weight)).select("source", "source_size", "target")
 
 
 def copies(rate: Column, *identity: Column, seed: int) -> Column:
