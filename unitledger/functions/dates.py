@@ -68,6 +68,10 @@ def mdy2_date(s, sep: str = "/") -> Column:
     )
 
 
+#: 9999-12-31 as a spreadsheet day number.
+EXCEL_LAST_DAY = 2_958_465
+
+
 def mdy4_dash_date(s) -> Column:
     s = col_(s)
     return F.when(s.rlike(MDY4_DASH), F.try_to_date(s, "M-d-yyyy"))
@@ -76,8 +80,8 @@ def mdy4_dash_date(s) -> Column:
 def excel_day_date(s) -> Column:
     """Spreadsheet day number (61 or more) to a date."""
     s = col_(s)
-    n = F.when(s.rlike(EXCEL_DAY) & (F.length(s) <= 7), s.try_cast("int"))
-    return F.when(n >= EXCEL_MIN_SERIAL, F.date_add(F.lit(EXCEL_EPOCH).cast("date"), n))
+    n = F.when(s.rlike(EXCEL_DAY), s.try_cast("int"))
+    return F.when(n.between(EXCEL_MIN_SERIAL, EXCEL_LAST_DAY), F.date_add(F.lit(EXCEL_EPOCH).cast("date"), n))
 
 
 def promo_date(c) -> Column:

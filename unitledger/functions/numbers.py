@@ -17,6 +17,7 @@ WHOLE_OR_ZERO_FRACTION = r"^[+-]?\d+(\.0*)?$"
 
 MONEY = "decimal(18,4)"
 WIDE = "decimal(38,10)"
+FINE = "decimal(38,18)"
 
 
 def amount(c) -> Column:
@@ -46,14 +47,13 @@ def number(c) -> Column:
 def amount_key(c) -> tuple[Column, Column]:
     """(comparison key, amount): equal amounts get equal keys, e.g. '20' and '$20.00' give '20.0'."""
     s = F.regexp_replace(strip_ws(c), r"[$,]", "")
-    d = F.when(s.rlike(PLAIN_NUMBER), s.try_cast(WIDE))
-    plain = d.cast("string")
-    trimmed = F.regexp_replace(plain, r"0+$", "")
-    canon = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    canon = F.when(~plain.contains("."), F.concat(plain, F.lit(".0"))).otherwise(canon)
-    key = F.when(s == "", F.lit("")).when(d.isNotNull(), canon).otherwise(s)
-    amt = F.when(d.isNotNull(), d.cast(MONEY))
-    return key, amt
+    is_number = s.rlike(PLAIN_NUMBER)
+    digits = F.regexp_replace(s, "^[+-]", "")
+    before = F.regexp_replace(F.substring_index(digits, ".", 1), "^0+", "")
+    after = F.when(digits.contains("."), F.regexp_replace(F.substring_index(digits, ".", -1), "0+$", "")).otherwise("")
+    sign = F.when(s.startswith("-") & (F.concat(before, after) != ""), "-").otherwise("")
+    canon = F.concat(sign, F.when(before == "", "0").otherwise(before), F.lit("."), F.when(after == "", "0").otherwise(after))
+    return F.when(is_number, canon).otherwise(s), F.when(is_number, s.try_cast(MONEY))
 
 
 def opening_qty(c) -> Column:
@@ -73,14 +73,17 @@ def cell_norm(c) -> Column:
     s = strip_ws(raw)
     t = F.regexp_replace(s, ",", "")
     low = F.lower(t)
-    d = F.when(t.rlike(SCI_NUMBER), t.try_cast(WIDE))
+    d = F.when(t.rlike(SCI_NUMBER), t.try_cast(FINE))
     whole_text = d.cast("decimal(38,0)").cast("string")
+    # Numbers too large for that many places: their digits, from 38 on those of the double.
+    large = F.coalesce(t.try_cast("decimal(38,0)").cast("string"), F.regexp_replace(F.format_number(t.try_cast("double"), 0), ",", ""))
     frac_text = F.bround(d, 2).cast("decimal(38,2)").cast("string")
     return (
         F.when(raw.isNull() | (s == "") | (F.lower(s) == "nan"), F.lit(""))
         .when(low.isin("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "nan"), F.lit(""))
         .when(d.isNotNull() & (d == F.floor(d)), whole_text)
         .when(d.isNotNull(), frac_text)
+        .when(t.rlike(SCI_NUMBER) & (F.abs(t.try_cast("double")) < float("inf")), large)
         .when(t.rlike(SCI_NUMBER), F.lit(""))
         .otherwise(s)
     )

@@ -21,9 +21,9 @@ def apply_change(table: DataFrame, changes: DataFrame, keys: list[str], log_id:
     """(next table state, one-row change log).
 
     INSERT adds rows whose key is absent; UPDATE replaces rows whose key exists;
-    DELETE removes rows by key; MERGE inserts or updates. A change set mixing
-    actions or naming unknown columns is rejected with status ERROR and leaves
-    the table unchanged.
+    DELETE removes rows by key; MERGE inserts or updates. Rows that no change names
+    stay as they are. A change set that mixes actions, names a key twice or names
+    unknown columns is rejected with status ERROR and leaves the table unchanged.
     """
     spark = table.sparkSession
     cols = [c for c in table.columns]
@@ -32,6 +32,12 @@ def apply_change(table: DataFrame, changes: DataFrame, keys: list[str], log_id:
     error = None
     if unknown or missing_keys:
         error = f"unknown columns {unknown}" if unknown else f"missing key columns {missing_keys}"
+    else:
+        actions, n, n_keys = changes.agg(F.collect_set(F.upper("action")), F.count("*"), F.count_distinct(F.struct(*keys))).first()
+        if len(actions) > 1 or not set(actions) <= set(ACTIONS):
+            error = f"one action of {', '.join(ACTIONS)} is wanted, found {sorted(actions)}"
+        elif n > n_keys:
+            error = f"{n - n_keys} changes repeat a key"
     if error:
         log = spark.createDataFrame(
             [(log_id, at, description, 0, "ERROR", error)],
@@ -42,7 +48,7 @@ def apply_change(table: DataFrame, changes: DataFrame, keys: list[str], log_id:
     ch = ch.withColumn("_hit", F.lit(True))
     t = table.withColumn("_old", F.lit(True))
     j = t.join(ch, keys, "full")
-    act = F.upper(F.col("action"))
+    act = F.coalesce(F.upper("action"), F.lit(""))
     exists = F.coalesce(F.col("_old"), F.lit(False))
     delete = exists & (act == "DELETE")
     insert = ~exists & act.isin("INSERT", "MERGE")

@@ -8,8 +8,7 @@ caller asks for a display cap.
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import TABLES
@@ -22,8 +21,6 @@ WHERE r.week_no IS NOT NULL
 GROUP BY r.week_no
 """
 
-READ_ONLY = re.compile(r"^\s*(select|with)\b", re.IGNORECASE)
-
 
 class NotReadOnly(ValueError):
     """The statement is not a single read-only query."""
@@ -31,9 +28,10 @@ class NotReadOnly(ValueError):
 
 def run_select(spark: SparkSession, ledger, sql: str | None = None, max_rows: int | None = None, args: dict | None = None) -> DataFrame:
     text = (sql or DEFAULT_QUERY).strip().rstrip(";")
-    if not READ_ONLY.match(text) or ";" in text:
-        raise NotReadOnly("only a single SELECT statement may run here")
     for name in TABLES:
         getattr(ledger, name).createOrReplaceTempView(name)
-    df = spark.sql(text, args=args) if args else spark.sql(text)
+    try:  # in brackets, Spark's grammar takes a query and no command
+        df = spark.sql(f"SELECT * FROM (\n{text}\n)", args=args or None)
+    except ParseException as error:
+        raise NotReadOnly("only a single SELECT statement may run here") from error
     return df.limit(max_rows) if max_rows else df

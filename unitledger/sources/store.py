@@ -52,7 +52,7 @@ class RunStore:
     def write_csv(self, df: DataFrame, name: str) -> str:
         """Headed CSV folder; NULL is an empty field."""
         path = self.table(name)
-        df.write.option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+        df.write.option("header", True).option("nullValue", "").option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
         return path
 
 
