@@ -51,10 +51,10 @@ def map_codes(df: DataFrame, code_col: str, cmap: DataFrame, out: str = "model")
     return df.withColumn("_code", code_key(code_col)).join(m, "_code", "left").drop("_code")
 
 
-def _prefixes(col: str, max_len: int = 64):
+def _prefixes(col: str):
     """All leading substrings of an upper-cased text, for prefix equi-joins."""
     up = F.upper(F.col(col))
-    return F.transform(F.sequence(F.lit(1), F.least(F.length(up), F.lit(max_len))), lambda n: F.substring(up, 1, n))
+    return F.transform(F.sequence(F.lit(1), F.length(up)), lambda n: F.substring(up, 1, n))
 
 
 def family_siblings(models: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def family_members(promotions: DataFrame, models: DataFrame) -> DataFrame:
         & F.col("umodel").isNotNull()
         & ~F.coalesce(F.col("member_sku") == F.col("erp"), F.lit(False))
     )
-    prefixes = members.select("member_sku", "row_no", F.explode(_prefixes("umodel", 256)).alias("prefix"))
+    prefixes = members.select("member_sku", "row_no", F.explode(_prefixes("umodel")).alias("prefix"))
     hits = wanted.join(prefixes, "prefix").groupBy("family_code", "member_sku").agg(F.min("row_no").alias("first_row"))
     from pyspark.sql import Window
 
