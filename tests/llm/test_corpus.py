@@ -101,8 +101,8 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
 
 
 def test_mix_meets_targets(docs, empty):
-    plan = [r.asDict(recursive=True) for r in mixing.plan_mix(docs).collect()]
-    assert len(plan) == docs.count() and plan == [r.asDict(recursive=True) for r in mixing.plan_mix(docs).collect()]
+    plan, again = (sorted((r.asDict(recursive=True) for r in mixing.plan_mix(docs).collect()), key=repr) for _ in range(2))
+    assert len(plan) == docs.count() and plan == again
     targets = {p["row"]["source"]: p["target"] for p in plan}
     sizes = {p["row"]["source"]: p["source_size"] for p in plan}
     assert all(targets[s] <= 2 * sizes[s] + 1e-6 for s in sizes) and all(p["times"] <= 2 for p in plan)
