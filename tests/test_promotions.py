@@ -119,8 +119,21 @@ def test_revert_restores_table(spark, tmp_path):
               promo(3, "P2", "VX-A2", "2026-06-01", "2026-06-30", "7", upload_id="U2")]
     log = [("L1", "U2", dtm.datetime(2026, 6, 1), "promotion_data", "P2", "T", "VX-A2", "INSERT", None, "7", None, "70", True, None)]
     base, t = ledger(spark, tmp_path, promotions=stored, promo_log=log)
-    kept, marked = promo_feed.revert_uploads(t.promotions, t.promo_log)
+    at = dtm.datetime(2026, 7, 1, 9)
+    kept, marked = promo_feed.revert_uploads(t.promotions, t.promo_log, at)
     assert sorted(r.row_no for r in kept.collect()) == [1, 2]
-    again, _ = promo_feed.revert_uploads(kept, marked)
+    again, remarked = promo_feed.revert_uploads(kept, marked)
+    assert [r.reverted_at for r in remarked.collect()] == [at]
     assert sorted(r.row_no for r in again.collect()) == [1, 2]
     assert all(r.reverted and r.reverted_at is not None for r in marked.collect())
+
+
+def test_prior_promotion_needs_two_numbers_per_code(spark, tmp_path):
+    stored = [promo(1, "REF1", "VX-A1", "2026-06-01", "2026-09-30", "1"), promo(2, "P2", "VX-A1", "2026-06-01", "2026-07-31", "1"),
+              promo(3, "P2", "VX-A1", "2026-06-01", "2026-08-31", "1"), promo(4, "P3", "VX-A1", "2026-06-01", None, "1"),
+              promo(5, None, "VX-A1", "2026-06-01", "2026-12-31", "1")]
+    base, t = ledger(spark, tmp_path, promotions=stored)
+    incoming = spark.createDataFrame([("D1", 1, "REF1", "vx-a1"), ("D2", 1, "REF2", "VX-A1"), ("D3", 1, "REF2", "VX-B1")],
+                                     "doc_id string, pos int, reference_no string, code string")
+    got = {r.doc_id: (r.prior_promo_no, str(r.prior_end)) for r in b.latest_prior_promo(incoming, t.promotions).collect()}
+    assert got == {"D1": ("P2", "2026-08-31"), "D2": ("REF1", "2026-09-30")}

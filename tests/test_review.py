@@ -74,3 +74,18 @@ def test_apply_overrides_rules(spark):
     assert (got["M1"].inhand, got["M1"].weeks_of_supply, got["M1"].sale_check) == (1200, 1.5, "looked")
     assert got["M2"].inhand is None and got["M2"].sm_promo_no == "SM-9"
     assert got["M2"].purchase == 7
+
+
+def test_reviewed_on_hand_and_whole_numbers(spark):
+    from unitledger.plans.summary import apply_overrides, unapplied_overrides
+
+    report = spark.createDataFrame([("M1", 10, 5, 1.5)], "model string, reported_on_hand long, purchase long, weeks_of_supply double")
+    # saved review values, made up for the test
+    saves = [("W", "M1", "FINAL SUMMARY", "REPORTED ON HAND", "1,200.0", "a", AT), ("W", "M1", "FINAL SUMMARY", "PURCHASE", "12.5", "a", AT),
+             ("W", "M1", "FINAL SUMMARY", "WOS", "", "a", AT), ("W", "M1", "FINAL SUMMARY", "COLOUR", "red", "a", AT),
+             ("W", "M7", "FINAL SUMMARY", "PURCHASE", "3", "a", AT)]
+    ov = spark.createDataFrame(saves, "week_no string, model string, tab_name string, column_name string, "
+                                      "override_value string, updated_by string, updated_at timestamp")
+    assert tuple(apply_overrides(report, ov, "W").first()) == ("M1", 1200, 5, None)
+    left = {(r.model, r.column_name): r.reason for r in unapplied_overrides(report, ov, "W").collect()}
+    assert left == {("M1", "PURCHASE"): "WRONG_TYPE", ("M1", "COLOUR"): "UNKNOWN_COLUMN", ("M7", "PURCHASE"): "UNKNOWN_MODEL"}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import ledger, sale
 from tests.test_ingest import workbook
+from unitledger import jobs
 from unitledger.operators.sales import sold_units
 from unitledger.sources.store import RunStore
 from unitledger.sources.tables import SCHEMAS
@@ -31,13 +32,28 @@ def test_receipt_stream_restarts_and_sequential_batches(spark, tmp_path):
     _files(spark, src, [b1, b2], SCHEMAS["workbook_rows"])
     store = RunStore(spark)
     sink, ck = store.table("sink"), store.table("ck")
-    start_receipt_stream(spark, src + "/*", t.registry, t.receipts, sink, ck, max_files_per_trigger=1).awaitTermination()
+    start_receipt_stream(spark, src + "/*", sink, ck, max_files_per_trigger=1).awaitTermination()
     _files(spark, src, [b3, b4], SCHEMAS["workbook_rows"], first=2)
-    start_receipt_stream(spark, src + "/*", t.registry, t.receipts, sink, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted((r.batch_id, r.serial) for r in appended_lines(spark, sink).collect())
+    start_receipt_stream(spark, src + "/*", sink, ck, max_files_per_trigger=1).awaitTermination()
+    got = sorted((r.batch_id, r.serial) for r in appended_lines(spark, sink, t.registry, t.receipts).collect())
     assert got == [("B1", "S1"), ("B1", "S2"), ("B3", "S4")]
-    start_receipt_stream(spark, src + "/*", t.registry, t.receipts, sink, ck).awaitTermination()
-    assert sorted((r.batch_id, r.serial) for r in appended_lines(spark, sink).collect()) == got
+    start_receipt_stream(spark, src + "/*", sink, ck).awaitTermination()
+    assert sorted((r.batch_id, r.serial) for r in appended_lines(spark, sink, t.registry, t.receipts).collect()) == got
+
+
+def test_batch_split_over_files_is_judged_whole(spark, tmp_path):
+    data = [("D1", "X", "P", "Y2026W24", "")]
+    whole = workbook("B1", [("S1", "D1"), ("S2", "D1")], data) + workbook("B2", [("S3", "D1"), ("S9", "D1")], data)
+    base, t = ledger(spark, tmp_path, workbook_rows=whole, registry=[("S9", "P", "VX-A1", "Y2026W01", "2026-01-01")])
+    expected = sorted(jobs.insert_new_receipts(spark, base).collect())
+    assert [r.serial for r in expected] == ["S1", "S2"]
+    src = str(tmp_path / "incoming")
+    store = RunStore(spark)
+    sink, ck = store.table("sink"), store.table("ck")
+    for i, rows in enumerate([whole[::2], whole[1::2]]):  # stopped between the files
+        _files(spark, src, [rows], SCHEMAS["workbook_rows"], first=i)
+        start_receipt_stream(spark, src + "/*", sink, ck).awaitTermination()
+    assert sorted(appended_lines(spark, sink, t.registry, t.receipts).collect()) == expected
 
 
 def test_sales_stream_order_and_restart(spark, tmp_path):

@@ -335,7 +335,8 @@ def bulletin_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bulletin_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return b.bulletin_rejects(Ledger(spark, base_dir).bulletins)
+    """Bulletins that cannot be processed, set aside with the reason."""
+    return _store(spark).write(b.bulletin_rejects(Ledger(spark, base_dir).bulletins), "bulletin_rejects")
 
 
 def resolve_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -413,19 +414,13 @@ def duplicate_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def insert_new_receipts(spark: SparkSession, base_dir: str, force: bool = False) -> DataFrame:
     t = Ledger(spark, base_dir)
-    checked = ingest.duplicate_check(ingest.conform_invoice(t.workbook_rows), t.registry, t.receipts)
-    return ingest.insert_new_receipts(checked, force)
+    return intake.append_receipts(ingest.conform_invoice(t.workbook_rows), t.registry, t.receipts, _store(spark), force)
 
 
 def ingest_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_grid(Ledger(spark, base_dir).workbook_rows)
 
 
-def promo_sheet_sync_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Ledger(spark, base_dir)
-    return promo_feed.promo_sheet_sync(workbooks.grid_rows(t.workbook_rows), t.promotions, t.model_codes)
-
-
 # Jobs that write ------------------------------------------------------------
 
 def _store(spark: SparkSession):
@@ -468,18 +463,25 @@ def revert_upload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def promo_sheet_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append promotion grid rows that the stored promotions lack, family codes split; the keys of the new rows."""
+    t = Ledger(spark, base_dir)
     store = _store(spark)
-    return store.write(promo_sheet_sync_rows(spark, base_dir), "promotion_feed_appended")
+    new = promo_feed.promo_sheet_sync(workbooks.grid_rows(t.workbook_rows), t.promotions, t.model_codes)
+    new = store.write(new, "promotion_feed_new")
+    rows = promo_feed.grid_promotions(new, t.promotions, f"grid-{store.run_id}")
+    store.extend(store.write(rows, "promotion_feed_appended"), "promotions")
+    return new.drop(*promo_feed.GRID_DETAILS)
 
 
 def promo_backfill(spark: SparkSession, base_dir: str, dry_run: bool = False, upload_id: str | None = None) -> DataFrame:
     t = Ledger(spark, base_dir)
-    rows = promo_feed.promo_backfill(workbooks.grid_rows(t.workbook_rows), t.promotions)
-    if dry_run:
-        return rows
-    store = _store(spark)
-    uid = upload_id or f"backfill-{store.run_id}"
-    return store.write(rows.withColumn("upload_id", F.lit(uid)), "promotions_backfilled").drop("upload_id")
+    new = promo_feed.promo_backfill(workbooks.grid_rows(t.workbook_rows), t.promotions)
+    if not dry_run:
+        store = _store(spark)
+        new = store.write(new, "promotions_missing")
+        rows = promo_feed.grid_promotions(new, t.promotions, upload_id or f"backfill-{store.run_id}")
+        store.extend(store.write(rows, "promotions_backfilled"), "promotions")
+    return new.drop(*promo_feed.GRID_DETAILS)
 
 
 def receipt_ingest(spark: SparkSession, base_dir: str, force: bool = False) -> DataFrame:
@@ -500,8 +502,7 @@ def publish_report(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) ->
     t = Ledger(spark, base_dir)
     stock_part = stock.stock_summary(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, t.inventory_overrides, w)
     cols = ["model", "type", "inhand", "purchase", "actual_sale", "balance", "reported_on_hand", "adjusted_check", "weeks_of_supply"]
-    store = _store(spark)
-    return store.write(summary.publish_frame(stock_part.select(*cols), w), f"reports/weekly_stock_summary_{w}", mode="overwrite")
+    return _store(spark).publish(summary.publish_frame(stock_part.select(*cols), w), f"reports/weekly_stock_summary_{w}")
 
 
 def upsert_inventory_override(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -527,9 +528,20 @@ def queue_edits(
     spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, detected_at: dt.datetime = dt.datetime(2026, 6, 12, 9, 0)
 ) -> DataFrame:
 
+    """Edits of both report tabs, compared column by column with the report before reviews, queued for approval."""
     t = Ledger(spark, base_dir)
-    empty = spark.createDataFrame([], review.PENDING_SCHEMA)
-    return review.queue_edits(_review_diffs(t, w), empty, w, summary.RM_TAB, detected_at)
+    report = _store(spark).write(summary.build_summary(t, w, AS_OF, apply_reviews=False), "report_before_reviews")
+    queue = spark.createDataFrame([], review.PENDING_SCHEMA)
+    for tab, columns in summary.TAB_COLUMNS.items():
+        diffs = review.cell_diff(review.edited_sheet(t.cell_overrides, w, tab), review.report_cells(report, columns))
+        queue = queue.unionByName(review.queue_edits(diffs, queue, w, tab, detected_at))
+    return queue
+
+
+def unapplied_overrides(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
+    """Reviewed cells that the weekly report cannot take, with the reason, for the reviewer to mend."""
+    t = Ledger(spark, base_dir)
+    return summary.unapplied_overrides(summary.build_summary(t, w, AS_OF, apply_reviews=False), t.cell_overrides, w)
 
 
 def pending_edits(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
@@ -553,9 +565,11 @@ def receipt_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous invoice ingest over the workbook rows until caught up; the appended rows."""
     t = Ledger(spark, base_dir)
     sink, ck = _stream_paths(spark, "receipt_stream")
-    q = receipt_stream.start_receipt_stream(spark, table_path(base_dir, "workbook_rows"), t.registry, t.receipts, sink, ck)
-    q.awaitTermination()
-    return receipt_stream.appended_lines(spark, sink)
+    receipt_stream.start_receipt_stream(spark, table_path(base_dir, "workbook_rows"), sink, ck).awaitTermination()
+    store = _store(spark)
+    appended = store.write(receipt_stream.appended_lines(spark, sink, t.registry, t.receipts), "receipts_appended")
+    store.extend(appended, "receipts")
+    return appended
 
 
 def sales_stream_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:

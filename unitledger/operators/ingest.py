@@ -74,8 +74,10 @@ def ingest_metrics(staged: DataFrame, rows: DataFrame | None = None) -> DataFram
 
 def duplicate_check(staged: DataFrame, registry: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each line's known_rows (registry plus ledger rows with its serial) and status DUPLICATE, REPEAT or NEW."""
+    uploaded = staged.select("serial").where("serial != ''").distinct()
     known = (
         registry.select("serial").unionByName(receipts.select("serial"))
+        .join(uploaded, "serial", "left_semi")
         .groupBy("serial").agg(F.count(F.lit(1)).alias("known_rows"))
     )
     blank = F.col("serial").isNull() | (F.col("serial") == "")

@@ -2,18 +2,18 @@
 
 Parquet has no row-level DML, so each job writes its changes as new datasets in
 a :class:`~unitledger.sources.store.RunStore` folder: appended rows, audit rows,
-rejects and held batches. Results are read back from storage, which also cuts
-the lineage before the next step.
+rejects and held batches. New promotions, log rows and receipts also join their
+ledger tables. Results are read back from storage, which also cuts the lineage
+before the next step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import bulletins as b
 from ..operators import ingest, promo_feed
-from ..operators.catalog import family_siblings
 from ..sources.store import RunStore
 
 INTAKE_COLUMNS = ["doc_id", "pos", "market", "promo_no", "code", "start_date", "end_date", "qty", "per_unit", "total_value"]
@@ -28,22 +28,20 @@ TARGET_TABLE = {"RM": "promotion_data", "SM": "promotion_sm"}
 
 def as_stored_promotions(appended: DataFrame, promotions: DataFrame) -> DataFrame:
     """Appended versions in the stored promotions layout (text columns), numbered after the table's last row."""
-    last = promotions.agg(F.coalesce(F.max("row_no"), F.lit(0)).alias("_last"))
-    order = Window.orderBy("sent_date", "doc_id", "pos")
     ts = "yyyy-MM-dd HH:mm:ss"
-    rows = appended.join(F.broadcast(last), F.lit(True)).select(
+    rows = promo_feed.numbered_after(appended, promotions, "sent_date", "doc_id", "pos").select(
         "market", "title", "product", "promo_no",
         F.col("code").alias("vendor_sku"), F.lit(None).cast("string").alias("erp_sku"),
         F.date_format("start_date", ts).alias("start_date"), "start_week",
         F.date_format("end_date", ts).alias("end_date"), "end_week",
-        F.col("qty").cast("string").alias("qty"), F.col("per_unit").cast("double").cast("string").alias("per_unit"),
-        F.col("total_value").cast("double").cast("string").alias("total_value"),
+        F.col("qty").cast("string").alias("qty"), F.col("per_unit").cast("string").alias("per_unit"),
+        F.col("total_value").cast("string").alias("total_value"),
         F.col("claimed_qty").cast("string").alias("claimed_qty"),
-        F.col("claimed_value").cast("double").cast("string").alias("claimed_value"),
+        F.col("claimed_value").cast("string").alias("claimed_value"),
         F.col("remaining_qty").cast("string").alias("remaining_qty"),
-        F.col("remaining_value").cast("double").cast("string").alias("remaining_value"),
+        F.col("remaining_value").cast("string").alias("remaining_value"),
         F.date_format("sent_date", ts).alias("sent_date"), F.lit(None).cast("string").alias("promo_type"),
-        "upload_id", (F.col("_last") + F.row_number().over(order)).cast("bigint").alias("row_no"),
+        "upload_id", "row_no",
     )
     return rows.select(*promotions.columns)
 
@@ -85,7 +83,7 @@ def append_versions(bulletins, promotions, store: RunStore, with_deltas: bool =
     ex = extraction or Extraction(bulletins, promotions, store)
     _, appended = promotion_versions(bulletins, promotions, with_deltas, ex)
     appended = store.write(appended, "promotion_versions")
-    store.write(as_stored_promotions(appended, promotions), "promotions_appended")
+    stored = store.write(as_stored_promotions(appended, promotions), "promotions_appended")
     audit = promo_feed.audit_rows(appended, promotions)
     log = audit.select(
         "log_id", "upload_id", F.current_timestamp().alias("logged_at"),
@@ -95,6 +93,8 @@ def append_versions(bulletins, promotions, store: RunStore, with_deltas: bool =
         "doc_id", "pos",
     ).withColumn("target_table", F.when(F.col("market") == "SM", TARGET_TABLE["SM"]).otherwise(TARGET_TABLE["RM"]))
     log = store.write(log, "promo_log_appended")
+    store.extend(stored, "promotions")
+    store.extend(log, "promo_log")
     return appended, log
 
 
@@ -117,8 +117,13 @@ def bulletin_intake(bulletins, promotions, models, store: RunStore) -> DataFrame
     return appended.select(*INTAKE_COLUMNS)
 
 
-def coverage_report(bulletins, models) -> DataFrame:
-    return b.coverage_gaps(b.bulletin_rows(bulletins), family_siblings(models))
+def append_receipts(staged: DataFrame, registry: DataFrame, receipts: DataFrame, store: RunStore, force: bool = False) -> DataFrame:
+    """Append the new lines of batches without known serials to the ledger, and list the held batches' duplicate lines."""
+    checked = store.write(ingest.duplicate_check(staged, registry, receipts), "duplicate_check")
+    store.write(checked.where(F.col("status") == "DUPLICATE"), "held_batches")
+    appended = store.write(ingest.insert_new_receipts(checked, force), "receipts_appended")
+    store.extend(appended, "receipts")
+    return appended
 
 
 def receipt_ingest(rows: DataFrame, registry: DataFrame, receipts: DataFrame, store: RunStore, force: bool = False) -> DataFrame:
@@ -128,10 +133,6 @@ def receipt_ingest(rows: DataFrame, registry: DataFrame, receipts: DataFrame, st
     """
     staged = store.write(ingest.conform_invoice(rows), "staging")
     store.write(ingest.ingest_metrics(staged, rows), "ingest_metrics")
-    checked = ingest.duplicate_check(staged, registry, receipts)
-    checked = store.write(checked, "duplicate_check")
-    store.write(checked.where(F.col("status") == "DUPLICATE"), "held_batches")
-    appended = ingest.insert_new_receipts(checked, force)
-    appended = store.write(appended, "receipts_appended")
+    appended = append_receipts(staged, registry, receipts, store, force)
     store.write(staged.limit(0), "staging", mode="overwrite")
     return appended

@@ -59,10 +59,6 @@ def cell_diff(sheet: DataFrame, computed: DataFrame) -> DataFrame:
     return s.join(c, ["model", "column_name"]).where(F.col("sheet_value") != F.col("computed_value"))
 
 
-def edit_id(w: str) -> F.Column:
-    return F.md5(F.concat_ws("|", F.lit(w), "tab_name", "model", "column_name", "sheet_value"))
-
-
 def queue_edits(diffs: DataFrame, pending: DataFrame, w: str, tab: str, detected_at: dt.datetime) -> DataFrame:
     """New queue rows for diffs not already pending with the same value; rejected edits may return."""
     d = diffs.select(

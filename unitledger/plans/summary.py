@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import number
@@ -75,7 +75,6 @@ REPORT_HEADERS = {
     "pp_claimed_value": "PP CLAIMED VALUE",
 }
 REPORT_COLUMNS = list(REPORT_HEADERS)
-HEADER_TO_COLUMN = {v: k for k, v in REPORT_HEADERS.items()}
 
 # The special-market tab shows these SM columns under the regular-market headers.
 SM_TAB_COLUMNS = {
@@ -91,6 +90,14 @@ SM_TAB_COLUMNS = {
 SM_BASE_COLUMNS = ["model", "type", "inhand", "available", "actual_sale", "balance", "reported_on_hand", "weeks_of_supply"]
 RM_TAB = "FINAL SUMMARY"
 SM_TAB = "SM SUMMARY"
+#: Another header under which sheets show the reported on-hand quantity.
+ON_HAND = {"REPORTED ON HAND": "reported_on_hand"}
+#: Per tab, the report column behind each header that can be reviewed.
+TAB_COLUMNS = {
+    RM_TAB: {header: c for c, header in REPORT_HEADERS.items() if c != "model"} | ON_HAND,
+    SM_TAB: {REPORT_HEADERS[c]: c for c in SM_BASE_COLUMNS if c != "model"} | ON_HAND
+    | {REPORT_HEADERS[shown]: c for c, shown in SM_TAB_COLUMNS.items()},
+}
 
 
 def stock_text() -> Column:
@@ -183,20 +190,33 @@ def latest_overrides(cell_overrides: DataFrame) -> DataFrame:
     )
 
 
+def _targets(spark: SparkSession) -> DataFrame:
+    """(tab_name, column_name, target): the report column behind every header."""
+    rows = [(tab, header, c) for tab, headers in TAB_COLUMNS.items() for header, c in headers.items()]
+    return spark.createDataFrame(rows, "tab_name string, column_name string, target string")
+
+
+def cell_value(kind: str, text: str) -> str:
+    """SQL for a reviewed text as a value of a column's type, NULL if it is none: 1,200 and 1200.0 are whole numbers."""
+    plain = f"replace({text}, ',', '')"
+    if kind == "string":
+        return text
+    if kind in ("int", "bigint"):
+        n = f"try_cast({plain} AS DECIMAL(38,10))"
+        return f"CASE WHEN {n} = floor({n}) THEN try_cast({n} AS {kind}) END"
+    return f"try_cast({plain} AS {kind})"
+
+
 def override_targets(cell_overrides: DataFrame, w: str) -> DataFrame:
     """(model, column, value): reviewed cells of week w mapped to report columns; newest save wins across tabs."""
     rows = latest_overrides(cell_overrides.where(F.col("week_no") == w))
-    mapping = [(RM_TAB, h, c) for c, h in REPORT_HEADERS.items() if c != "model"]
-    mapping += [(SM_TAB, REPORT_HEADERS[rm_col], sm_col) for sm_col, rm_col in SM_TAB_COLUMNS.items()]
-    mapping += [(SM_TAB, REPORT_HEADERS[c], c) for c in SM_BASE_COLUMNS if c != "model"]
-    m = rows.sparkSession.createDataFrame(mapping, "tab_name string, column_name string, target string")
-    j = rows.join(F.broadcast(m), ["tab_name", "column_name"])
+    j = rows.join(F.broadcast(_targets(rows.sparkSession)), ["tab_name", "column_name"])
     return j.groupBy("model", "target").agg(F.max_by("value", "updated_at").alias("value"))
 
 
 def apply_overrides(report: DataFrame, cell_overrides: DataFrame, w: str) -> DataFrame:
     """Patch report cells with reviewed values: text columns take the text, numeric columns take
-    the value cast to their type (uncastable text is rejected), blank clears the cell.
+    the value as their type, blank clears the cell. :func:`unapplied_overrides` lists what does not fit.
 
     The patch is one projection of SQL expressions, built in a single call.
     """
@@ -213,7 +233,7 @@ def apply_overrides(report: DataFrame, cell_overrides: DataFrame, w: str) -> Dat
         if typ == "string":
             exprs.append(f"CASE WHEN {has} THEN {v} ELSE `{c}` END AS `{c}`")
         else:
-            cast = f"try_cast(replace({v}, ',', '') AS {typ})"
+            cast = cell_value(typ, v)
             exprs.append(
                 f"CASE WHEN {has} AND {v} IS NULL THEN CAST(NULL AS {typ}) "
                 f"WHEN {has} AND {cast} IS NOT NULL THEN {cast} ELSE `{c}` END AS `{c}`"
@@ -221,6 +241,22 @@ def apply_overrides(report: DataFrame, cell_overrides: DataFrame, w: str) -> Dat
     return j.selectExpr(*exprs)
 
 
+def unapplied_overrides(report: DataFrame, cell_overrides: DataFrame, w: str) -> DataFrame:
+    """Reviewed cells of week w that the report cannot take: unknown model, unknown column, or a text that does not fit."""
+    cells = latest_overrides(cell_overrides.where(F.col("week_no") == w))
+    cells = cells.join(F.broadcast(_targets(cells.sparkSession)), ["tab_name", "column_name"], "left")
+    cells = cells.join(report.select("model", F.lit(True).alias("listed")).distinct(), "model", "left")
+    columns: dict[str, list[str]] = {}
+    for c, kind in report.dtypes:
+        columns.setdefault(kind, []).append(c)
+    fits = F.col("value").isNull()
+    for kind, names in columns.items():
+        fits = fits | (F.col("target").isin(names) & F.expr(cell_value(kind, "value")).isNotNull())
+    reason = F.when(F.col("listed").isNull(), "UNKNOWN_MODEL").when(F.col("target").isNull(), "UNKNOWN_COLUMN").when(~fits, "WRONG_TYPE")
+    found = cells.select("model", "tab_name", "column_name", "value", reason.alias("reason"), "updated_by", "updated_at")
+    return found.where("reason is not null")
+
+
 def market_views(report: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(regular-market view without SM columns, special-market view under regular headers)."""
     rm = report.select(*[c for c in report.columns if not c.startswith("sm_")])
@@ -296,12 +332,6 @@ def alert_flags(report: DataFrame) -> DataFrame:
     return report.select("model", F.explode(fired).alias("a")).select("model", "a.rule", "a.column", "a.alert")
 
 
-def needs_check_view(report: DataFrame) -> DataFrame:
-    return report.where(F.col("adjusted_check") != "").select(
-        "model", "inhand", "purchase", "available", "reported_on_hand", "adjusted", "adjusted_check"
-    )
-
-
 def as_text(c: str, dtype: str) -> Column:
     """Publishable text: integers in plain digits, one-decimal ratios, blanks for NULL/NaN/infinity."""
     col = F.col(c)

@@ -1,17 +1,25 @@
 """Where jobs write their results.
 
-Parquet has no row-level DML, so a job never rewrites a table it reads: each
-run writes its outputs as new datasets under its own folder inside the store
-root, and callers read them back. The root comes from the session setting
-``unitledger.store.dir``, else ``<spark.sql.warehouse.dir>/unitledger`` (shared
-storage on a cluster).
+Parquet has no row-level DML, so a job never rewrites a table it reads. Each run
+writes its outputs under a folder of its own inside the store root, which is the
+session setting ``unitledger.store.dir``, else a folder in ``spark.checkpoint.dir``
+or ``spark.sql.warehouse.dir`` (shared storage on a cluster).
+
+Rows that a job adds to a ledger table go to the ledger folder, the session setting
+``unitledger.ledger.dir``, and every later job reads them together with the table.
+Without that setting they stay in the run's folder, and the next run starts from
+the tables as they are.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .tables import SCHEMAS, ledger_dir, path_exists
 
 STORE_SETTING = "unitledger.store.dir"
 
@@ -19,7 +27,8 @@ STORE_SETTING = "unitledger.store.dir"
 def store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_SETTING, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/unitledger"
+        shared_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+        root = shared_dir.rstrip("/") + "/unitledger"
     return root.rstrip("/")
 
 
@@ -31,6 +40,7 @@ class RunStore:
         self.root = (root or store_root(spark)).rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex
         self.path = f"{self.root}/run-{self.run_id}"
+        self.ledger = ledger_dir(spark) or f"{self.path}/ledger"
 
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -40,14 +50,15 @@ class RunStore:
         df.write.mode(mode).parquet(self.table(name))
         return self.spark.read.parquet(self.table(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.table(name))
+    def extend(self, df: DataFrame, table: str) -> None:
+        """Add rows to a ledger table, in its layout."""
+        append_conformed(df, SCHEMAS[table]).write.mode("append").parquet(f"{self.ledger}/{table}")
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.table(name))
+    def publish(self, df: DataFrame, name: str) -> DataFrame:
+        """Make a dataset the current content of a named report; earlier versions stay beside it."""
+        path = f"{self.root}/{name}/version={time.time_ns():020d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def write_csv(self, df: DataFrame, name: str) -> str:
         """Headed CSV folder; NULL is an empty field."""
@@ -64,11 +75,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on whatever filesystem the path names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a pattern whose write was committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The current content of a named report."""
+    return spark.read.parquet(finished(spark, f"{store_root(spark)}/{name}/version=*")[-1])
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -91,29 +107,7 @@ def shared(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a shared intermediate result in the cluster's checkpoint folder.
-
-    Later steps then read a leaf instead of re-planning (and re-running) the
-    subtree that produced it. Without ``spark.checkpoint.dir`` the frame is
-    returned as it is.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
-
-
-def append_conformed(df: DataFrame, target_columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
-    """Rows shaped to a target table: its column order, NULL for columns the rows lack.
-
-    Columns the target does not have are dropped; ``types`` casts by column name.
-    """
-    from pyspark.sql import functions as F
-
-    types = types or {}
-    present = set(df.columns)
-    cols = []
-    for c in target_columns:
-        v = F.col(c) if c in present else F.lit(None)
-        cols.append(v.cast(types.get(c, "string")).alias(c) if (c in types or c not in present) else v.alias(c))
-    return df.select(*cols)
+def append_conformed(df: DataFrame, layout: str) -> DataFrame:
+    """Rows in the layout of a target table: its columns, order and types, NULL for what the rows lack."""
+    columns = [column.split() for column in layout.split(", ")]
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns])

@@ -1,7 +1,8 @@
 """Lazy access to the ledger's Parquet tables.
 
-Each table is one Parquet dataset ``<base_dir>/<name>.parquet``. Reads are
-lazy, so column pruning and filter pushdown reach the scan.
+Each table is one Parquet dataset ``<base_dir>/<name>.parquet``, joined by the rows
+that earlier jobs added to it in the ledger folder (``unitledger.ledger.dir``), if
+one is set. Reads are lazy, so column pruning and filter pushdown reach the scan.
 """
 
 from __future__ import annotations
@@ -24,6 +25,20 @@ TABLES = (
 )
 
 
+LEDGER_SETTING = "unitledger.ledger.dir"
+
+
+def ledger_dir(spark: SparkSession) -> str | None:
+    """The folder where jobs add rows to ledger tables, if the session names one."""
+    return (spark.conf.get(LEDGER_SETTING, None) or "").rstrip("/") or None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists, on whatever filesystem the path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -40,7 +55,10 @@ class Ledger:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.base_dir, name))
+            added = f"{ledger_dir(self.spark)}/{name}" if ledger_dir(self.spark) else None
+            reader = self.spark.read.schema(SCHEMAS[name])
+            table = reader.parquet(table_path(self.base_dir, name))
+            self._frames[name] = table.unionByName(reader.parquet(added)) if added and path_exists(self.spark, added) else table
         return self._frames[name]
 
 
@@ -74,19 +92,3 @@ def write_ledger(spark: SparkSession, base_dir: str, tables: dict[str, list]) ->
     for name in TABLES:
         spark.createDataFrame(tables.get(name, []), SCHEMAS[name]).coalesce(1).write.parquet(table_path(base_dir, name))
     return base_dir
-
-
-def scan_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
-               weeks: list[str] | None = None, week_column: str = "week_no") -> DataFrame:
-    """Chosen columns of a table, optionally for a list of weeks.
-
-    The projection and the ``IN`` filter reach the Parquet scan (column pruning
-    and pushed filters), and prune partitions when the table is written
-    ``partitionBy(week_no)``.
-    """
-    from pyspark.sql import functions as F
-
-    df = spark.read.parquet(table_path(base_dir, name))
-    if weeks is not None:
-        df = df.where(F.col(week_column).isin(list(weeks)))
-    return df.select(*columns) if columns else df

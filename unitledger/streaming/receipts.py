@@ -1,48 +1,20 @@
 """Continuous invoice ingest.
 
-Workbook rows arrive as a file stream. Each micro-batch is handled in
-``foreachBatch``: its invoice batches are gated, as if in batch-id order,
-against the registry, the ledger and every line appended by earlier batches,
-so a serial appended by one batch counts as known for the next.
-
-Exactly once across restarts: a micro-batch writes its output (appended lines
-plus one marker per processed batch) under ``epoch=<id>/attempt=<uuid>``;
-a replayed epoch writes another attempt and readers keep one attempt per epoch,
-so nothing is appended twice and nothing is deleted. Progress is checkpointed
-by Structured Streaming.
+Workbook rows arrive as a file stream, a batch's rows in any order and over any
+number of files. The stream collects them with Spark's own file sink, which keeps
+each row once across restarts. Which lines are appended is then judged on all rows
+that have arrived: a batch that was only half there is judged again when the rest
+comes, so the result does not depend on how the stream was cut.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest
-from ..sources.store import path_exists, stream_location
-
-WORKBOOK_SCHEMA = "batch_id string, sheet string, row_no bigint, cells array<string>"
-OUTPUT_SCHEMA = (
-    "kind string, batch_id string, row_no bigint, so_no string, billing_no string, sku string, serial string, "
-    "serial2 string, po_no string, week_no string, purchase_date string, batch_status string"
-)
-
-
-def committed_output(spark: SparkSession, sink: str, before_epoch: int | None = None) -> DataFrame:
-    """The sink's rows, one attempt per epoch (the smallest committed attempt id)."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], OUTPUT_SCHEMA + ", epoch bigint, attempt string")
-    df = spark.read.schema(OUTPUT_SCHEMA + ", epoch bigint, attempt string").option("basePath", sink).parquet(sink)
-    if before_epoch is not None:
-        df = df.where(F.col("epoch") < before_epoch)
-    first = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(first, ["epoch", "attempt"])
-
-
-def appended_lines(spark: SparkSession, sink: str) -> DataFrame:
-    out = committed_output(spark, sink).where(F.col("kind") == "line")
-    return out.select("batch_id", "row_no", *ingest.LEDGER_COLUMNS)
+from ..sources.store import RunStore, stream_location
+from ..sources.tables import SCHEMAS, path_exists
 
 
 def gate_in_order(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +27,7 @@ def gate_in_order(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFr
     the next batch in order, and rounds are set-based joins, not per batch).
     Returns (appended lines, held batch ids).
     """
-    checked = ingest.duplicate_check(lines, known, known.limit(0))
+    checked = RunStore(lines.sparkSession).write(ingest.duplicate_check(lines, known, known.limit(0)), "checked_lines")
     static_held = checked.where(F.col("status") == "DUPLICATE").select("batch_id").distinct()
     candidates = checked.where(F.col("status") == "NEW").select("batch_id", "serial").where(F.col("serial") != "")
     held = static_held
@@ -78,41 +50,23 @@ def gate_in_order(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFr
     return appended.select("batch_id", "row_no", *ingest.LEDGER_COLUMNS), held
 
 
-def _process(spark: SparkSession, rows: DataFrame, epoch_id: int, sink: str, registry: DataFrame, receipts: DataFrame) -> None:
-    done = committed_output(spark, sink, before_epoch=epoch_id)
-    done_batches = done.where(F.col("kind") == "batch").select("batch_id")
-    rows = rows.join(done_batches, "batch_id", "left_anti")
-    staged = ingest.conform_invoice(rows).cache()
-    known = registry.select("serial").unionByName(receipts.select("serial")).unionByName(
-        done.where(F.col("kind") == "line").select("serial")
-    )
-    appended, held = gate_in_order(staged, known)
-    lines = appended.withColumn("kind", F.lit("line")).withColumn("batch_status", F.lit(None).cast("string"))
-    status = F.when(F.col("h").isNotNull(), "HELD").otherwise("APPENDED")
-    markers = (
-        staged.select("batch_id").distinct()
-        .join(held.withColumn("h", F.lit(True)), "batch_id", "left")
-        .select(F.lit("batch").alias("kind"), "batch_id", status.alias("batch_status"))
-    )
-    result = spark.createDataFrame([], OUTPUT_SCHEMA).unionByName(lines, allowMissingColumns=True)
-    result = result.unionByName(markers, allowMissingColumns=True)
-    cols = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
-    result.select(*cols).write.parquet(f"{sink}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
-    staged.unpersist()
+def appended_lines(spark: SparkSession, sink: str, registry: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The lines to append from all batches that have arrived."""
+    schema = SCHEMAS["workbook_rows"]
+    rows = spark.read.schema(schema).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], schema)
+    known = registry.select("serial").unionByName(receipts.select("serial"))
+    return gate_in_order(ingest.conform_invoice(rows), known)[0]
 
 
-def start_receipt_stream(spark: SparkSession, source: str, registry: DataFrame, receipts: DataFrame, sink: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest stream over Parquet files of workbook rows; returns the StreamingQuery."""
-    reader = spark.readStream.schema(WORKBOOK_SCHEMA)
+def start_receipt_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start collecting Parquet files of workbook rows in ``sink``; returns the StreamingQuery."""
+    reader = spark.readStream.schema(SCHEMAS["workbook_rows"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, name = stream_location(spark, source)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(folder)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch_id: _process(spark, df, epoch_id, sink, registry, receipts)
-    )
+    writer = reader.parquet(folder).writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.store import path_exists, stream_location
+from ..sources.store import finished, stream_location
 from ..operators.sales import FULL_ORDER, SALE_COLUMNS, is_sale, survivor_order
 
 SALES_SCHEMA = (
@@ -48,10 +48,11 @@ def start_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def current_sold_units(spark: SparkSession, sink: str) -> DataFrame:
-    """Per serial, the survivor written by the latest epoch (one attempt per epoch)."""
-    if not path_exists(spark, sink):
+    """Per serial, the survivor written by the latest epoch (one committed attempt per epoch)."""
+    attempts = finished(spark, f"{sink}/epoch=*/attempt=*")
+    if not attempts:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in SALE_COLUMNS))
-    df = spark.read.option("basePath", sink).parquet(sink)
+    df = spark.read.option("basePath", sink).parquet(*attempts)
     first = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     df = df.join(first, ["epoch", "attempt"])
     latest = df.groupBy("serial").agg(F.max_by(F.struct(*[c for c in SALE_COLUMNS if c != "serial"]), "epoch").alias("s"))
