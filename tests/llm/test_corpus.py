@@ -174,6 +174,14 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert language_model.scores(df.limit(5), F.lit(False)).count() == 5
 
 
+def test_language_model_learns_whole_words_as_contexts(spark):
+    rows = [(i, t) for i in range(50) for t in ("red apple", "bad onion")] + [(100, "red onion"), (101, "bad apple")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.scores(df, F.col("doc_id") < 50).where("doc_id in (1, 100, 101)").collect()}
+    assert got[1].score > got[100].score + 0.5 and got[1].score > got[101].score + 0.5
+    assert got[1].train_tokens == 300 and got[100].n_known == 3
+
+
 def test_quality_rules_find_junk(spark, docs, empty):
     junk = [(100 + i, " ".join(w + "$#*" for w in text(i, 80).upper().split())) for i in range(8)]
     rows = [(i, text(i, 80) + ".\n" + text(i + 50, 30)) for i in range(60)] + junk + [(200, "the same five words here " * 9), (201, None)]

@@ -1,29 +1,31 @@
 """Score texts with a hierarchical Pitman-Yor language model trained on the corpus.
 
-The next word depends on the last character of the word before. Each such context is
-a Chinese restaurant: the words seen in it are customers, who join a table that serves
-their word or open a new one. Each new table sends a customer to the restaurant above,
-which all contexts share and which knows how often a word appears anywhere; that one
-rests on a uniform guess. So a word that is rare in its context leans on all others.
+The next word depends on the word before. Each such context is a Chinese restaurant:
+the words seen in it are customers, who join a table that serves their word or open a
+new one. Each new table sends a customer to the restaurant above, which all contexts
+share and which knows how often a word appears anywhere; that one rests on a uniform
+guess. So a word that is rare in its context leans on all others.
 
 Who sits where is sampled by Gibbs: sweep by sweep, the customers of a word leave a
 restaurant and are seated again, given everybody else. Words touch each other only
 through the number of tables per restaurant. Each task therefore seats its own words,
-and those few totals are all that is exchanged between rounds. Predictions are averaged
-over the sweeps after the first half.
+and those totals are exchanged between rounds, as a table with a row per restaurant.
+Predictions are averaged over the sweeps after the first half.
 
 Texts are kept as blocks of word numbers. What a block needs to know is looked up once
-per distinct word in it, so no word, however frequent, makes a large group.
+per distinct word and word pair in it.
 
 Words are runs without white space, lower-cased in A-Z; each text ends with an end
-token, and NULL is an empty text. Words that were never learnt share one small
-probability. Repeated rows get equal scores, and an empty table gives an empty result.
+token, which is also the context of a first word, and NULL is an empty text. Words that
+were never learnt share one small probability. Repeated rows get equal scores, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,21 +40,24 @@ from unitledger.llm.rows import settled
 END = b""
 #: Words of text in one block; a longer text has a block of its own.
 BLOCK = 8_000_000
+#: Word pairs that are worked on, or sent on, at once.
+PIECE = 500_000
 DISCOUNT, STRENGTH = 0.8, 1.0
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Small numbers, compressed: their bytes of equal rank lie together."""
-    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+    """Numbers, compressed: their bytes of equal rank lie together."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes(), "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+def unpacked(data: bytes, size: int, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, width * size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def blocks_of(docs: DataFrame, learn: Column) -> DataFrame:
-    """The texts as blocks of word numbers; ``words`` and ``last`` tell each number's word and last character."""
+    """The texts as blocks of word numbers; ``words`` tells each number's word."""
     ids = docs.schema["doc_id"].dataType
     schema = StructType(
         [
@@ -62,7 +67,6 @@ def blocks_of(docs: DataFrame, learn: Column) -> DataFrame:
             StructField("sizes", ArrayType(IntegerType())),
             StructField("tokens", BinaryType()),
             StructField("words", ArrayType(LongType())),
-            StructField("last", ArrayType(IntegerType())),
         ]
     )
 
@@ -71,9 +75,8 @@ def blocks_of(docs: DataFrame, learn: Column) -> DataFrame:
             nonlocal made
             made += 1
             keys = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
-            last = np.array([ord(w.decode()[-1]) if w else 0 for w in words], np.int32)
             own = pa.concat_arrays(doc_ids)
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (own, pa.array(learnt, pa.bool_()), pa.array(map(len, texts), pa.int32()), pa.array(keys), pa.array(last))]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (own, pa.array(learnt, pa.bool_()), pa.array(map(len, texts), pa.int32()), pa.array(keys))]
             tokens = pa.array([packed(np.concatenate(texts))], pa.binary())
             return pa.RecordBatch.from_arrays([pa.array([(TaskContext.get().partitionId() << 32) + made]), *lists[:3], tokens, *lists[3:]], names=schema.names)
 
@@ -102,26 +105,31 @@ def blocks_of(docs: DataFrame, learn: Column) -> DataFrame:
     return settled(docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text")).mapInArrow(number, schema))
 
 
-def contexts(tokens: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The context of each token: the last character of the word before, 0 at the start of a text."""
-    found = np.append(0, last[tokens[:-1]]) if len(tokens) else tokens
-    found[np.cumsum(sizes)[:-1]] = 0
-    return found
+def contexts(tokens: np.ndarray) -> np.ndarray:
+    """The context of each token: the word before, and the end token at the start of a text."""
+    return np.roll(tokens, 1)  # every text, so also the last one, ends with the end token
 
 
-def learnt_counts(blocks: DataFrame) -> DataFrame:
-    """(word, contexts: array of (context, n)) over the texts to learn from."""
+def word_pairs(blocks: DataFrame) -> DataFrame:
+    """(of_block, pair, word, context, n) of the distinct word pairs of each block; ``n`` counts them in the texts to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-            sizes, words, last = (row[name].flatten().to_numpy() for name in ("sizes", "words", "last"))
-            tokens = unpacked(row["tokens"][0].as_py(), sizes.sum())
-            learn = np.repeat(row["learn"].flatten().to_numpy(zero_copy_only=False), sizes)
-            pairs, n = np.unique((tokens << 32 | contexts(tokens, sizes, last))[learn], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words[pairs >> 32]), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(n)], names=["word", "context", "n"])
-
-    pairs = blocks.select("learn", "sizes", "tokens", "words", "last").mapInArrow(count, "word long, context int, n long")
-    return settled(pairs.groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("contexts")))
+            sizes, words = (row[name].flatten().to_numpy() for name in ("sizes", "words"))
+            tokens = unpacked(row["tokens"][0].as_py(), sizes.sum(), "<u4").astype(np.int64)
+            found = tokens << 32 | contexts(tokens) << 1
+            found |= np.repeat(row["learn"].flatten().to_numpy(zero_copy_only=False), sizes)
+            del tokens
+            found.sort()
+            start = np.flatnonzero(np.append(True, found[1:] >> 1 != found[:-1] >> 1))
+            n = np.add.reduceat(found & 1, start)
+            found = found[start]
+            for i in range(0, len(found), PIECE):
+                word, context = found[i : i + PIECE] >> 32, (found[i : i + PIECE] & 0xFFFFFFFF) >> 1
+                columns = (np.full(len(word), row["block"][0].as_py()), word << 32 | context, words[word], words[context], n[i : i + PIECE])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["of_block", "pair", "word", "context", "n"])
+
+    return blocks.select("block", "learn", "sizes", "tokens", "words").mapInArrow(count, "of_block long, pair long, word long, context long, n long")
 
 
 def seated(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -143,122 +151,124 @@ def seated(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: n
     return tables
 
 
-class Totals:
-    """What all words share: customers and tables of every context's restaurant, and of the one above."""
+@dataclass
+class Shared:
+    """What all words share: customers and tables of all contexts together, tables of the restaurant above, and the guess."""
 
-    def __init__(self, customers: dict[int, int], tables: dict[int, int], top_tables: int, vocabulary: int):
-        self.contexts = np.array(sorted(customers), np.int64)
-        self.customers = np.array([customers[c] for c in self.contexts.tolist()], float)
-        self.tables = np.array([tables[c] for c in self.contexts.tolist()], float)
-        self.top_tables, self.guess = top_tables, 1 / (vocabulary + 1)
+    customers: int
+    tables: int
+    top_tables: int
+    vocabulary: int
 
-    def share_above(self) -> np.ndarray:
-        """Per context, the probability that is left to the restaurant above."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
+    @property
+    def guess(self) -> float:
+        return 1 / (self.vocabulary + 1)
 
     def anywhere(self, customers: np.ndarray | int, tables: np.ndarray | int) -> np.ndarray:
         """Probability of words with so many customers and tables in the restaurant above."""
-        return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * self.top_tables) * self.guess) / (STRENGTH + self.tables.sum())
+        return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * self.top_tables) * self.guess) / (STRENGTH + self.tables)
+
+
+def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by word, many at a time, with all rows of a word together."""
+    held, size, enough = [], 0, PIECE
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= enough:
+            table = pa.Table.from_batches(held)
+            word = table["word"].to_numpy()
+            cut = int(np.searchsorted(word, word[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held, size = table.slice(cut).to_batches(), size - cut
+            enough = max(PIECE, 2 * size)
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def sampled(pairs: pa.Table, shared: Shared, sweeps: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Seat the words of some pairs again and again: tables of each pair, tables above of each word, and both probabilities."""
+    word, customers, all_customers, all_tables = (pairs[name].to_numpy() for name in ("word", "n", "customers", "tables"))
+    row = np.cumsum(np.append(False, word[1:] != word[:-1]))
+    size = int(row[-1]) + 1
+    rng = np.random.default_rng(int(word[0]) & 0xFFFFFFFF)
+    tables, top_tables = np.ones_like(customers), np.ones(size, np.int64)
+    to_above = STRENGTH + DISCOUNT * all_tables
+    for _ in range(sweeps):
+        anywhere = shared.anywhere(np.bincount(row, tables, size), top_tables)
+        tables = seated(customers, to_above * anywhere[row], DISCOUNT, rng)
+        above = np.bincount(row, tables, size).astype(np.int64)
+        top_tables = seated(above, np.full(size, (STRENGTH + DISCOUNT * shared.top_tables) * shared.guess), DISCOUNT, rng)
+        anywhere = shared.anywhere(above, top_tables)
+        here = (customers - DISCOUNT * tables + to_above * anywhere[row]) / (STRENGTH + all_customers)
+        yield tables, top_tables, anywhere, here
 
 
-def sampled(batch: pa.RecordBatch, totals: Totals, sweeps: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Seat the words of a batch again and again: word row, context, customers, tables, tables above, and both probabilities."""
-    pairs = batch["contexts"].flatten()
-    row = np.repeat(np.arange(len(batch)), batch["contexts"].value_lengths().to_numpy())
-    context = np.searchsorted(totals.contexts, pairs.field("context").to_numpy())
-    customers = pairs.field("n").to_numpy()
-    rng = np.random.default_rng(batch["word"][0].as_py() & 0xFFFFFFFF)
-    tables, top_tables = np.ones_like(customers), np.ones(len(batch), np.int64)
-    for _ in range(sweeps):
-        anywhere = totals.anywhere(np.bincount(row, tables, len(batch)), top_tables)
-        tables = seated(customers, (STRENGTH + DISCOUNT * totals.tables[context]) * anywhere[row], DISCOUNT, rng)
-        above = np.bincount(row, tables, len(batch)).astype(np.int64)
-        top_tables = seated(above, np.full(len(batch), (STRENGTH + DISCOUNT * totals.top_tables) * totals.guess), DISCOUNT, rng)
-        anywhere = totals.anywhere(above, top_tables)
-        here = (customers - DISCOUNT * tables) / (STRENGTH + totals.customers[context]) + totals.share_above()[context] * anywhere[row]
-        yield row, context, customers, tables, top_tables, anywhere, here
+def trained(counts: DataFrame, rounds: int, sweeps: int) -> tuple[DataFrame, DataFrame, Shared]:
+    """Probabilities (word, context, value), without a context for the word anywhere; (context, customers, tables, top_tables); and what all share."""
+    vocabulary = counts.select("word").distinct().count()
 
+    def totals(seats: DataFrame) -> tuple[DataFrame, Shared]:
+        names = ("customers", "tables", "top_tables")
+        restaurants = settled(seats.groupBy("context").agg(*(F.sum(name).alias(name) for name in names)))
+        return restaurants, Shared(*(n or 0 for n in restaurants.agg(*map(F.sum, names)).first()), vocabulary)
 
-def trained(counts: DataFrame, rounds: int, sweeps: int) -> tuple[DataFrame, Totals]:
-    """(word, facts) of each word learnt, and the totals."""
-    vocabulary = counts.count()
-    seen = counts.select(F.explode("contexts").alias("c")).groupBy("c.context").agg(F.sum("c.n").alias("n"), F.count("*").alias("tables")).collect()  # one row for each character that ends words
-    customers, tables, top_tables = {r.context: r.n for r in seen}, {r.context: r.tables for r in seen}, vocabulary
+    def by_word(restaurants: DataFrame) -> DataFrame:
+        return counts.join(restaurants.drop("top_tables"), "context").select("word", "context", "n", "customers", "tables").repartition("word").sortWithinPartitions("word", "context")
 
+    restaurants, shared = totals(counts.select("context", F.col("n").alias("customers"), F.lit(1).alias("tables"), F.lit(0).alias("top_tables")))
+    shared.top_tables = vocabulary
     for _ in range(rounds):
-        totals = Totals(customers, tables, top_tables, vocabulary)
 
-        def count_tables(batches: Iterator[pa.RecordBatch], totals: Totals = totals) -> Iterator[pa.RecordBatch]:
-            per_context, above = np.zeros(len(totals.contexts), np.int64), 0
-            for batch in batches:
-                if len(batch):
-                    *_, (_, context, _, tables, top_tables, _, _) = sampled(batch, totals, sweeps)
-                    per_context += np.bincount(context, tables, len(per_context)).astype(np.int64)
-                    above += int(top_tables.sum())
-            yield pa.RecordBatch.from_pydict({"context": np.append(totals.contexts, -1), "tables": np.append(per_context, above)})
+        def seat(batches: Iterator[pa.RecordBatch], shared: Shared = shared) -> Iterator[pa.RecordBatch]:
+            for pairs in whole_words(batches):
+                *_, (tables, top_tables, _, _) = sampled(pairs, shared, sweeps)
+                above = np.zeros_like(tables)
+                above[0] = top_tables.sum()  # only their total is needed
+                yield from pa.table({"context": pairs["context"], "customers": pairs["n"], "tables": tables, "top_tables": above}).combine_chunks().to_batches()
 
-        tables = {r.context: r.tables for r in counts.mapInArrow(count_tables, "context long, tables long").groupBy("context").agg(F.sum("tables").alias("tables")).collect()}
-        top_tables = tables.pop(-1, 0)
-    totals = Totals(customers, tables, top_tables, vocabulary)
+        restaurants, shared = totals(by_word(restaurants).mapInArrow(seat, "context long, customers long, tables long, top_tables long"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                kept = list(sampled(batch, totals, sweeps))[sweeps // 2 :]
-                row, context, customers = kept[0][:3]
-                anywhere, here = (np.mean([k[i] for k in kept], axis=0) for i in (5, 6))
-                facts, lengths = facts_of(row, totals.contexts[context], customers, anywhere, here)
-                ends = pa.py_buffer(np.append(0, 4 * np.cumsum(lengths)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch["word"], pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, pa.py_buffer(facts)])], names=["word", "facts"])
+        for pairs in whole_words(batches):
+            anywhere, here = 0, 0
+            for turn, (_, _, a, h) in enumerate(sampled(pairs, shared, sweeps)):
+                if turn >= sweeps // 2:
+                    anywhere, here = anywhere + a, here + h
+            word, kept = pairs["word"].to_numpy(), sweeps - sweeps // 2
+            yield from pa.table({"word": word, "context": pairs["context"], "value": rounded(here / kept)}).combine_chunks().to_batches()
+            first = word[np.append(True, word[1:] != word[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(first), pa.nulls(len(first), pa.int64()), pa.array(rounded(anywhere / kept))], names=["word", "context", "value"])
 
-    return counts.mapInArrow(predict, "word long, facts binary"), totals
+    return settled(by_word(restaurants).mapInArrow(predict, "word long, context long, value double")), restaurants, shared
 
 
 def rounded(probabilities: np.ndarray) -> np.ndarray:
-    """The bits of 32-bit floats, rounded to 11 binary digits so that they pack well."""
-    return (probabilities.astype("<f4").view("<u4") + 0x800) & 0xFFFFF000
-
-
-def facts_of(row: np.ndarray, context: np.ndarray, customers: np.ndarray, anywhere: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What a text needs to know of each word, as 32-bit numbers, and their count per word.
-
-    These are the word's customers (two numbers), its probability anywhere, and each
-    context it was seen in with its probability there.
-    """
-    seen = np.bincount(row, minlength=len(anywhere))
-    lengths = 3 + 2 * seen
-    start = np.cumsum(lengths) - lengths
-    n = np.bincount(row, customers, len(anywhere)).astype(np.int64)
-    facts = np.empty(lengths.sum(), "<u4")
-    facts[start], facts[start + 1], facts[start + 2] = n & 0xFFFFFFFF, n >> 32, rounded(anywhere)
-    place = start[row] + 3 + 2 * (np.arange(len(row)) - (np.cumsum(seen) - seen)[row])
-    facts[place], facts[place + 1] = context, rounded(here)
-    return facts, lengths
+    """Probabilities rounded to 11 binary digits so that they pack well."""
+    return ((probabilities.astype("<f4").view("<u4") + 0x800) & 0xFFFFF000).astype("<u4").view("<f4").astype(float)
 
 
 def answers(found: DataFrame) -> DataFrame:
-    """Rows (of_block, number, facts) packed by block, many to a row."""
+    """Rows (of_block, key, value) packed by block, many to a row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            table = table.sort_by("of_block").combine_chunks()
-            block, number = table["of_block"].to_numpy(), table["number"].to_numpy()
+            block, key, value = (table.sort_by([("of_block", "ascending"), ("key", "ascending")])[name].to_numpy() for name in ("of_block", "key", "value"))
             cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
             for a, b in zip(cuts, cuts[1:], strict=False):
-                facts = table["facts"].slice(a, b - a).to_pylist()
-                columns = (number[a:b], np.fromiter(map(len, facts), np.int64) // 4, np.frombuffer(b"".join(facts), "<u4"))
-                yield pa.RecordBatch.from_pydict({"of_block": block[a : a + 1], "size": [b - a], "n_facts": [len(columns[2])]} | {name: [packed(c)] for name, c in zip(("numbers", "lengths", "facts"), columns, strict=True)})
+                yield pa.RecordBatch.from_pydict({"of_block": block[a : a + 1], "size": [b - a], "keys": [packed(key[a:b])], "values": [packed(value[a:b])]})
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= 500_000:
+            if sum(map(len, held)) >= PIECE:
                 yield from rows(pa.Table.from_batches(held))
                 held = []
         if sum(map(len, held)):
             yield from rows(pa.Table.from_batches(held))
 
-    return found.mapInArrow(pack, "of_block long, size long, n_facts long, numbers binary, lengths binary, facts binary")
+    return found.mapInArrow(pack, "of_block long, size long, keys binary, values binary")
 
 
 def scores(docs: DataFrame, learn: Column, rounds: int = 3, sweeps: int = 6) -> DataFrame:
@@ -268,46 +278,49 @@ def scores(docs: DataFrame, learn: Column, rounds: int = 3, sweeps: int = 6) ->
     probability of the text, ``base_score`` that of smoothed word frequencies.
     """
     blocks = blocks_of(docs, learn)
-    model, totals = trained(learnt_counts(blocks), rounds, sweeps)
-    n_learnt, vocabulary = int(totals.customers.sum()), round(1 / totals.guess) - 1
-    wanted = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("number", "word")).join(model, "word")
+    pairs = word_pairs(blocks)
+    counts = settled(pairs.where("n > 0").groupBy("word", "context").agg(F.sum("n").alias("n")))
+    model, restaurants, shared = trained(counts, rounds, sweeps)
+
+    # Every word is followed by another or the end, so it has as many customers as a context as it has occurrences.
+    to_above = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers"))
+    words = model.where("context is null").select("word", F.col("value").alias("anywhere")).join(restaurants.select(F.col("context").alias("word"), F.col("customers").cast("double").alias("n"), to_above.alias("to_above")), "word")
+    asked = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("number", "word"))
+    of_words = asked.join(words, "word").select("of_block", "number", F.posexplode(F.array("n", "anywhere", "to_above")).alias("kind", "value"))
+    of_pairs = pairs.drop("n").join(model.where("context is not null"), ["word", "context"]).select("of_block", F.col("pair").alias("key"), "value")
+    known = answers(of_pairs.unionByName(of_words.select("of_block", (-1 - 3 * F.col("number").cast("long") - F.col("kind")).alias("key"), "value")))
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], *[StructField(n, DoubleType()) for n in ("base_score", "score")]])
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        sizes, last = (block[name].combine_chunks().flatten().to_numpy() for name in ("sizes", "last"))
-        tokens = unpacked(block["tokens"][0].as_py(), sizes.sum())
-        n, anywhere = np.zeros(len(last), np.int64), np.full(len(last), float(totals.anywhere(0, 0)))
-        pairs, probabilities = [np.array([-1])], [np.array([0.0], "<f4")]
+        sizes = block["sizes"].combine_chunks().flatten().to_numpy()
+        tokens = unpacked(block["tokens"][0].as_py(), sizes.sum(), "<u4").astype(np.int64)
+        of_words = np.tile([0.0, float(shared.anywhere(0, 0)), 1.0], int(tokens.max()) + 1)
+        pairs, probabilities = [np.array([-1])], [np.array([0.0])]
         for row in known.to_pylist():
-            number, lengths, facts = unpacked(row["numbers"], row["size"]), unpacked(row["lengths"], row["size"]), unpacked(row["facts"], row["n_facts"])
-            start = np.cumsum(lengths) - lengths
-            n[number], anywhere[number] = facts[start] | facts[start + 1] << 32, facts[start + 2].astype("<u4").view("<f4")
-            in_context = np.ones(len(facts), bool)
-            in_context[start] = in_context[start + 1] = in_context[start + 2] = False
-            context, here = facts[in_context].reshape(-1, 2).T
-            pairs.append(np.repeat(number, (lengths - 3) // 2) << 32 | context)
-            probabilities.append(here.astype("<u4").view("<f4"))
+            key, value = unpacked(row["keys"], row["size"], "<i8"), unpacked(row["values"], row["size"], "<f8")
+            of_pairs = int(np.searchsorted(key, 0))
+            of_words[-1 - key[:of_pairs]] = value[:of_pairs]
+            pairs.append(key[of_pairs:])
+            probabilities.append(value[of_pairs:])
+        n, anywhere, to_above = of_words.reshape(-1, 3).T
         pairs, probabilities = np.concatenate(pairs), np.concatenate(probabilities)
         order = np.argsort(pairs)
         pairs, probabilities = pairs[order], probabilities[order]
-        base = np.log10((n + 0.5) / (n_learnt + 0.5 * (vocabulary + 1)))
-        share_above = dict(zip(totals.contexts.tolist(), totals.share_above().tolist(), strict=True))
+        base = np.log10((n + 0.5) / (shared.customers + 0.5 * (shared.vocabulary + 1)))
 
         def likely(tokens: np.ndarray, context: np.ndarray) -> np.ndarray:
             pair = tokens << 32 | context
             at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-            kinds, kind = np.unique(context, return_inverse=True)
-            above = np.array([share_above.get(c, 1.0) for c in kinds.tolist()])[kind]
-            return np.where(pairs[at] == pair, probabilities[at], above * anywhere[tokens])
+            return np.where(pairs[at] == pair, probabilities[at], to_above[context] * anywhere[tokens])
 
-        context = contexts(tokens, sizes, last)
+        context = contexts(tokens)
         pieces = range(0, len(tokens), 1_000_000)
         score = np.concatenate([np.log10(likely(tokens[i : i + 1_000_000], context[i : i + 1_000_000])) for i in pieces])
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64)[tokens], base[tokens], score)]
-        columns = [sizes.astype(np.int64), sums[0], np.full(len(sizes), n_learnt), *sums[1:]]
+        columns = [sizes.astype(np.int64), sums[0], np.full(len(sizes), shared.customers), *sums[1:]]
         return pa.Table.from_arrays([block["doc_ids"].combine_chunks().flatten(), *map(pa.array, columns)], names=schema.names)
 
-    texts = blocks.select("block", "doc_ids", "sizes", "tokens", "last")
-    return texts.groupBy("block").cogroup(answers(wanted).groupBy("of_block")).applyInArrow(score, schema)
+    texts = blocks.select("block", "doc_ids", "sizes", "tokens")
+    return texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, schema)
