@@ -123,6 +123,15 @@ def test_wrappers_leave_out_the_frame(spark):
     assert wrappers.main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "post tag-advertising", "post category-social", "has-ads", "no-sidebar", "sidebar-layout", "social"])
+@pytest.mark.parametrize("inner", ["<h1>T{0}</h1><p>text {0}</p>", "<article><h1>T{0}</h1><p>text {0}</p></article>"])
+def test_names_do_not_leave_out_the_main_region(name, inner):
+    pages = [f'<body><div class="top">Site</div><div class="{name}">{inner.format(i)}<div class="ads">buy {i}</div></div><div class="ad">x{i}</div>' for i in range(2)]
+    host = wrappers.page_wrapper(pages[0])
+    host.align(wrappers.page_wrapper(pages[1]))
+    assert [wrappers.region_text(p, wrappers.main_region(host)) for p in pages] == ["T0\ntext 0", "T1\ntext 1"]
+
+
 def test_bad_hosts_are_blocked_only_when_sure(spark):
     rows = [(f"http://bad.x.com/{i}", True) for i in range(60)] + [(f"http://ok{i % 9}.y.org/{i}", False) for i in range(90)]
     rows += [("https://few.y.org/1", True), ("HTTP://WWW.Bad.x.com?q", None), (None, None), ("nonsense", None), ("http://sub.bad.x.com/free/1", None)]

@@ -12,7 +12,9 @@ Each task aligns the pages it reads, and only those small partial wrappers are s
 on, so a host may hold any share of all pages.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
-styles are left out by the names of their elements, ids and classes. Blocks keep
+styles are left out by the names of their elements, ids and classes. Classes and ids
+are only a hint: an element that holds the article or the host's main region stays,
+whatever its name. Blocks keep
 their order, one per line, with white space inside them reduced to single blanks.
 NULL html has no text, pages without a url share the empty host, repeated pages give
 equal results, and an empty table gives an empty result.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import groupby
@@ -45,25 +48,38 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 #: Elements inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
-LEFT_OUT = frozenset("head nav footer aside form button select dialog menu svg canvas object audio video".split())
+LEFT_OUT = frozenset("head nav footer aside button select dialog menu svg canvas object audio video".split())
+#: Classes such as with-sidebar or tag-advertising tell the layout or topic of what may well be content.
 NOT_CONTENT = re.compile(
-    r"(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|disqus|search|complementary|contentinfo)(?:[-_].*)?"
+    r"(?!(?:with|without|has|no|tag|category|topic)[-_])(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|disqus|search|complementary|contentinfo)(?:[-_].*)?"
 )
 MAIN = ("article", "main")
 #: Elements nested deeper than this count as part of the one at this depth.
 DEEPEST = 100
+#: Starts the label of an element that is left out unless it holds the main region.
+DOUBTFUL = "~"
 
 
-def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
+class Element:
+    """An open element: its label, whether it is left out, and whether its name speaks against content."""
+
+    __slots__ = ("doubtful", "holds_main", "label", "out", "tag")
+
+    def __init__(self, tag: str, label: str, out: bool, doubtful: bool):
+        self.tag, self.label, self.out, self.doubtful, self.holds_main = tag, label, out, doubtful, False
+
+
+def blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     """(elements around it, text) of every block of text that may be content, in page order."""
-    around: list[tuple[str, str, bool]] = []  # tag, label, left out
-    hidden, pieces = 0, []
+    around: list[Element] = []
+    found: list[tuple[list[Element], str]] = []
+    hidden, pieces, clear_main = 0, [], False
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield tuple(label for _, label, _ in around[:DEEPEST]), text
+            found.append((around.copy(), text))
 
     for token in TOKEN.finditer(html or ""):
         tag = (token["tag"] or "").lower()
@@ -75,39 +91,49 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         elif not tag or tag in INLINE:
             continue
         else:
-            yield from block()
+            block()
             if tag in VOID:
                 continue
-            depth = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] == tag), None)
+            depth = next((i for i in range(len(around) - 1, -1, -1) if around[i].tag == tag), None)
             if token["close"]:
                 closed = len(around) if depth is None else depth
             else:
-                again = around and (around[-1][0] == "p" or around[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th"))
+                again = around and (around[-1].tag == "p" or around[-1].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th"))
                 closed = len(around) - bool(again)
-            hidden -= sum(out for _, _, out in around[closed:])
+            hidden -= sum(e.out for e in around[closed:])
             del around[closed:]
             if not token["close"]:
                 names = " ".join(filter(None, (x for found in NAMES.findall(token["attributes"]) for x in found))).lower()
-                in_main = any(t in MAIN for t, _, _ in around)
+                in_main = any(e.tag in MAIN for e in around)
                 out = tag in LEFT_OUT or tag == "header" and not in_main
-                if names and tag not in ("html", "body", *MAIN):
-                    out = out or any(map(NOT_CONTENT.fullmatch, names.split()))
-                around.append((tag, f"{tag}.{names}" if names and not re.search(r"\d", names) else tag, out))
+                doubtful = tag == "form" or any(map(NOT_CONTENT.fullmatch, names.split()))
+                if tag in MAIN and not doubtful and not hidden:
+                    clear_main |= not any(e.doubtful for e in around)
+                    for e in around:
+                        e.holds_main = True
+                around.append(Element(tag, f"{tag}.{names}" if names and not re.search(r"\d", names) else tag, out, doubtful and tag not in ("html", "body", *MAIN)))
                 hidden += out
-    yield from block()
+    block()
+
+    def labels(path: list[Element]) -> tuple[str, ...]:
+        doubts = [e.doubtful and (clear_main or not e.holds_main) for e in path]
+        own = [DOUBTFUL * doubt + e.label for e, doubt in zip(path[:DEEPEST], doubts, strict=False)]
+        return (*own, *[DOUBTFUL] * any(doubts[DEEPEST:]))
+
+    return [(labels(path), text) for path, text in found]
 
 
 class Group:
-    """An element of a wrapper with what it holds, or a text: fixed (its checksum) or a slot (0)."""
+    """An element of a wrapper with what it holds, or a text: fixed (its checksum) or a slot (0), and its characters on all pages."""
 
-    __slots__ = ("fixed", "label", "optional", "parts", "repeated")
+    __slots__ = ("fixed", "label", "optional", "parts", "repeated", "size")
 
-    def __init__(self, label: str, optional: bool = False, repeated: bool = False, fixed: int = 0, parts: Iterable = ()):
-        self.label, self.optional, self.repeated, self.fixed = label, optional, repeated, fixed
+    def __init__(self, label: str, optional: bool = False, repeated: bool = False, fixed: int = 0, size: int = 0, parts: Iterable = ()):
+        self.label, self.optional, self.repeated, self.fixed, self.size = label, optional, repeated, fixed, size
         self.parts = [Group(*p) for p in parts]
 
     def plain(self) -> list:
-        return [self.label, self.optional, self.repeated, self.fixed, [p.plain() for p in self.parts]]
+        return [self.label, self.optional, self.repeated, self.fixed, self.size, [p.plain() for p in self.parts]]
 
     def part(self, label: str, at: int) -> tuple["Group", int]:
         """The part with this label, added at a place if there is none, and the place after it."""
@@ -124,6 +150,7 @@ class Group:
         """Take in another wrapper of the same element: differences become options, repeats and slots."""
         self.optional |= other.optional
         self.repeated |= other.repeated
+        self.size += other.size
         if self.fixed != other.fixed:
             self.fixed = 0
         at, missing = 0, {p.label for p in self.parts}
@@ -163,21 +190,35 @@ def page_wrapper(html: str | None) -> Group:
             places[-1] = group, after
             places.append((found, 0))
         text_group = places.pop()[0]
+        text_group.size += len(text)
         mark = crc32(text.encode()) or 1
         text_group.fixed = mark if text_group.fixed in (-1, mark) else 0
         last = path
     return page
 
 
+def doubtful(path: tuple[str, ...]) -> bool:
+    return any(label.startswith(DOUBTFUL) for label in path)
+
+
 def main_region(wrapper: Group) -> str:
     """Labels from the page down to its main region, separated by line breaks."""
 
-    def slots(group: Group, fixed_too: bool) -> list[tuple[str, ...]]:
+    def texts(group: Group) -> list[tuple[tuple[str, ...], Group]]:
         if group.label == "#":
-            return [()] if fixed_too or not group.fixed else []
-        return [(part.label, *rest) for part in group.parts for rest in slots(part, fixed_too)]
-
-    found = slots(wrapper, False) or slots(wrapper, True)
+            return [((), group)]
+        return [((part.label, *rest), text) for part in group.parts for rest, text in texts(part)]
+
+    every = texts(wrapper)
+    sure = [(path, text) for path, text in every if not doubtful(path)]
+    found = [path for path, text in sure if not text.fixed]
+    if not found:  # what changes lies in an element with a doubtful name, unless that is only a small part of the pages
+        inside: defaultdict[tuple[str, ...], list[tuple[tuple[str, ...], Group]]] = defaultdict(list)
+        for path, text in every:
+            if doubtful(path) and (not text.fixed or not sure):
+                inside[path[: next(i for i, label in enumerate(path) if label.startswith(DOUBTFUL)) + 1]].append((path, text))
+        largest = max(inside.values(), key=lambda held: sum(text.size for _, text in held), default=[])
+        found = [path for path, _ in max(sure, largest, key=lambda held: sum(text.size for _, text in held))]
     shared: list[str] = []
     for labels in zip(*(path[:-2] for path in found), strict=False):  # not the slot and not the line of text around it
         if len(set(labels)) > 1:
@@ -189,10 +230,10 @@ def main_region(wrapper: Group) -> str:
 
 def region_text(html: str | None, region: str) -> str:
     """The blocks inside the region; a page that lacks it is read by its own wrapper."""
-    found = list(blocks(html))
+    found = blocks(html)
     for labels in (region, None):
         path = tuple(filter(None, (main_region(page_wrapper(html)) if labels is None else labels).split("\n")))
-        inside = [text for around, text in found if around[: len(path)] == path]
+        inside = [text for around, text in found if around[: len(path)] == path and not doubtful(around[len(path) :])]
         if inside:
             return "\n".join(inside)
     return ""
