@@ -132,6 +132,14 @@ def test_names_do_not_leave_out_the_main_region(name, inner):
     assert [wrappers.region_text(p, wrappers.main_region(host)) for p in pages] == ["T0\ntext 0", "T1\ntext 1"]
 
 
+def test_a_host_with_one_page_keeps_title_and_intro(spark):
+    page = "<div class=content><h1>T</h1><p>intro</p><div class=text><ul><li>a<li>b</ul></div></div>"
+    rows = [(1, "http://one.a/", page), (2, "http://copies.a/1", page), (3, "http://copies.a/2", page)]
+    got = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["T\nintro\na\nb"] * 3
+    assert wrappers.region_text(page, "page\nbody\narticle") == "T\nintro\na\nb"
+
+
 def test_bad_hosts_are_blocked_only_when_sure(spark):
     rows = [(f"http://bad.x.com/{i}", True) for i in range(60)] + [(f"http://ok{i % 9}.y.org/{i}", False) for i in range(90)]
     rows += [("https://few.y.org/1", True), ("HTTP://WWW.Bad.x.com?q", None), (None, None), ("nonsense", None), ("http://sub.bad.x.com/free/1", None)]

@@ -6,7 +6,8 @@ page and is aligned with one page after the other: where they differ, an element
 that one side lacks becomes optional, one that comes again becomes repeated, and a
 text that changes becomes a slot. The main region is the innermost element that
 holds all slots, or the ``article`` or ``main`` around it; what is the same on all
-pages of a host is its frame, not its content.
+pages of a host is its frame, not its content. A host with a single page, or only equal
+copies of it, has no slots: there the ``article`` or ``main`` counts, else the whole page.
 
 Each task aligns the pages it reads, and only those small partial wrappers are sent
 on, so a host may hold any share of all pages.
@@ -191,8 +192,7 @@ def page_wrapper(html: str | None) -> Group:
             places.append((found, 0))
         text_group = places.pop()[0]
         text_group.size += len(text)
-        mark = crc32(text.encode()) or 1
-        text_group.fixed = mark if text_group.fixed in (-1, mark) else 0
+        text_group.fixed = crc32(text.encode(), max(text_group.fixed, 0)) or 1  # of all texts in its place, in order
         last = path
     return page
 
@@ -219,6 +219,8 @@ def main_region(wrapper: Group) -> str:
                 inside[path[: next(i for i, label in enumerate(path) if label.startswith(DOUBTFUL)) + 1]].append((path, text))
         largest = max(inside.values(), key=lambda held: sum(text.size for _, text in held), default=[])
         found = [path for path, _ in max(sure, largest, key=lambda held: sum(text.size for _, text in held))]
+        if all(text.fixed for _, text in every):  # a single page, or equal copies: nothing tells its frame apart
+            found = [path for path in found if any(label.split(".")[0] in MAIN for label in path)] or found
     shared: list[str] = []
     for labels in zip(*(path[:-2] for path in found), strict=False):  # not the slot and not the line of text around it
         if len(set(labels)) > 1:
