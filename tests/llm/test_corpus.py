@@ -46,6 +46,16 @@ def test_pseudonyms_are_valid_linked_and_distinct():
     assert n == 3 and "1999-02-28" not in said and "10.1.2.3" not in said and "ann@" not in said and said.endswith(".com")
 
 
+@pytest.mark.parametrize("value", ["4539148803436467", "4539 1488 0343 6467", "ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "555-123-4567"])
+@pytest.mark.parametrize("after", ["", " 123", " 12/27", " 1234", " BIC", " BANK", " 4539148803436467", " ES91 2100 0418 4502 0005 1332"])
+@pytest.mark.parametrize("before", ["", "12 ", "NO 2024 "])
+def test_pseudonyms_replace_numbers_next_to_others(before, value, after):
+    alone, n = pseudonyms.pseudonymised(value, KEY)
+    assert n == 1 and alone != value
+    said = pseudonyms.pseudonymised(before + value + after, KEY)[0]
+    assert said.startswith(before + alone) and (len(after) > 6 or said.endswith(alone + after))
+
+
 def test_pseudonyms_keep_columns_and_nulls(docs, empty):
     done = pseudonyms.with_pseudonyms(docs, "k")
     assert done.columns == docs.columns and done.exceptAll(docs).count() == 0

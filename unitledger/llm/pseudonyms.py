@@ -7,6 +7,9 @@ Feistel network over the numbers below the format's size, so different values st
 different, and equal values get equal pseudonyms in all documents, whatever
 separators they are written with.
 
+What follows a number may look like a part of it, such as a security code after a card
+number, so shorter readings are tried as well.
+
 Numbers that fail validation are not personal data and stay, as does all other
 text. NULL text stays NULL, and whole texts are read, whatever their length.
 """
@@ -16,8 +19,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Iterable
 from datetime import date
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,16 +34,21 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 EMAIL = re.compile(r"(?<![\w.%+-])[A-Za-z0-9_.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+PHONE = r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\w|-\d)"
 NUMBER = re.compile(
     r"""(?<![\w.,/-])(?:
     (?P<date>\d{4}([-/.])\d{1,2}\2\d{1,2} | \d{1,2}([-/.])\d{1,2}\3\d{4})(?![\w/-]|\.\d)
   | (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
   | (?P<insurance>\d{3}-\d{2}-\d{4})(?![\w-])
   | (?P<card>\d(?:[ -]?\d){12,18})(?!\w|-\d)
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4} | \+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\w|-\d)
-    )""",
+  | (?P<phone>"""
+    + PHONE.replace(" ", r"\ ")
+    + "))",
     re.VERBOSE,
 )
+PHONE_ONLY = re.compile(PHONE)
+#: How card numbers are usually written; other groupings count only with equal separators and if all digits together are valid.
+CARD_LAYOUT = re.compile(r"\d{13,19}|\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,4}|\d{4}[ -]?\d{6}[ -]?\d{4,5}")
 
 
 def permuted(value: int, size: int, key: bytes, use: str) -> int:
@@ -169,20 +179,59 @@ def email(text: str, key: bytes) -> str:
 KINDS: dict[str, Callable[[str, bytes], str]] = {"date": day, "address": address, "insurance": insurance, "card": card, "phone": phone}
 
 
+def first_valid(readings: Iterable[str], kind: Callable[[str, bytes], str], key: bytes) -> tuple[int, str] | None:
+    """Length and pseudonym of the first reading that is valid."""
+    return next(((len(text), new) for text in readings if (new := kind(text, key)) != text), None)
+
+
+def up_to_separators(text: str) -> list[str]:
+    """The text and its beginnings that end at a separator, longest first."""
+    return [text, *(text[: m.start()] for m in reversed(list(re.finditer("[ -]", text))))]
+
+
+def mail_reading(match: re.Match, key: bytes, again: bool) -> tuple[int, str] | None:
+    return first_valid([match[0]], email, key)
+
+
+def account_reading(match: re.Match, key: bytes, again: bool) -> tuple[int, str] | None:
+    return first_valid(up_to_separators(match[0]), account, key)
+
+
+def number_reading(match: re.Match, key: bytes, again: bool) -> tuple[int, str] | None:
+    """``again`` tells that the number begins inside one that was not valid: then only usual layouts are cards."""
+    if match.lastgroup != "card":
+        return first_valid([match[0]], KINDS[match.lastgroup], key)
+    cards = [text for text in up_to_separators(match[0]) if CARD_LAYOUT.fullmatch(text)]
+    if not again and not (" " in match[0] and "-" in match[0]):
+        cards.append(match[0])
+    found = first_valid(cards, card, key)
+    if not found and (number := PHONE_ONLY.match(match.string, match.start())):
+        found = first_valid([number[0]], phone, key)
+    return found
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
+    taken: list[tuple[int, int]] = []  # where mail addresses and accounts were replaced: their pseudonyms are as long, and are not read again
     replaced = 0
-
-    def new(match: re.Match, kind: Callable[[str, bytes], str] | None = None) -> str:
-        nonlocal replaced
-        value = (kind or KINDS[match.lastgroup])(match[0], key)
-        replaced += value != match[0]
-        return value
-
-    if "@" in text:
-        text = EMAIL.sub(lambda m: new(m, email), text)
-    text = IBAN.sub(lambda m: new(m, account), text)
-    return NUMBER.sub(new, text), replaced
+    for sign, pattern, reading in (("@", EMAIL, mail_reading), ("", IBAN, account_reading), ("", NUMBER, number_reading)):
+        if sign not in text:
+            continue
+        out, done, at, failed, new = [], 0, 0, 0, []
+        while match := pattern.search(text, at):
+            start, end = match.span()
+            i = bisect_right(taken, start, key=itemgetter(1))
+            free = i == len(taken) or taken[i][0] >= end
+            if free and (found := reading(match, key, start < failed)):
+                out += text[done:start], found[1]
+                done = at = start + found[0]
+                new.append((start, done))
+            else:  # another value may begin after the first blank
+                at, failed = text.find(" ", start, end) + 1 or end, max(failed, end)
+        text = "".join((*out, text[done:]))
+        taken = sorted(taken + new)
+        replaced += len(new)
+    return text, replaced
 
 
 def pseudonyms(text: Column, key: str) -> Column:
