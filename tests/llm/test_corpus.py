@@ -56,6 +56,13 @@ def test_pseudonyms_replace_numbers_next_to_others(before, value, after):
     assert said.startswith(before + alone) and (len(after) > 6 or said.endswith(alone + after))
 
 
+@pytest.mark.parametrize("spellings", [("+15551234567", "+1 555 123 4567", "+1 (555) 123-4567", "+1-555-123-4567"), ("+493012345678", "+49 30 1234 5678"), ("+351212345678", "+351 21 234 5678")])
+def test_phone_numbers_keep_their_link_in_all_spellings(spellings):
+    new = [pseudonyms.pseudonymised(f"call {s}.", KEY)[0] for s in spellings]
+    assert len({"".join(filter(str.isdigit, n)) for n in new}) == 1
+    assert all(n != f"call {s}." and n.startswith(f"call {spellings[1].split()[0]}") for n, s in zip(new, spellings, strict=True))
+
+
 def test_pseudonyms_keep_columns_and_nulls(docs, empty):
     done = pseudonyms.with_pseudonyms(docs, "k")
     assert done.columns == docs.columns and done.exceptAll(docs).count() == 0

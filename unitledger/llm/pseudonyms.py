@@ -49,6 +49,8 @@ NUMBER = re.compile(
 PHONE_ONLY = re.compile(PHONE)
 #: How card numbers are usually written; other groupings count only with equal separators and if all digits together are valid.
 CARD_LAYOUT = re.compile(r"\d{13,19}|\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,4}|\d{4}[ -]?\d{6}[ -]?\d{4,5}")
+#: Country codes: no code begins with another one, and those not listed have three digits.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
 
 
 def permuted(value: int, size: int, key: bytes, use: str) -> int:
@@ -163,11 +165,12 @@ def insurance(text: str, key: bytes) -> str:
 
 def phone(text: str, key: bytes) -> str:
     """Phone numbers keep their country code; the rest is permuted as one number."""
-    country = (re.match(r"\+\d{1,3}(?=\D)|\+\d{2}", text) or [""])[0]
-    digits = re.sub(r"\D", "", text[len(country) :])
-    if not 7 <= len(digits) <= 14:
+    digits = re.sub(r"\D", "", text)
+    country = CALLING_CODE.match(digits)[0] if text[0] == "+" else ""
+    rest = digits[len(country) :]
+    if not 7 <= len(rest) <= 14:
         return text
-    return country + _refilled(text[len(country) :], permuted_characters(digits, key, "phone" + country))
+    return _refilled(text, country + permuted_characters(rest, key, "phone" + "+" * bool(country) + country))
 
 
 def email(text: str, key: bytes) -> str:
