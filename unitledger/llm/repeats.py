@@ -1,8 +1,8 @@
 """Find every byte that lies in a long string which also starts elsewhere in the corpus.
 
 A suffix array of the whole corpus would answer this, but its order is needed only
-where strings repeat. So suffixes are sorted by bucket-pointer refinement, and only at
-chosen places:
+where strings repeat. So no suffixes are sorted: strings of the wanted length are compared
+by identifiers of their content, and only at chosen places:
 
 1. Strings are known by identifiers. Those of double length are made from pairs of
    identifiers at an offset, again and again.
@@ -10,10 +10,10 @@ chosen places:
    smallest q-gram. That gram is their bucket, wherever the text occurs, so one entry
    stands for a whole stretch of start positions.
 3. A bucket with one entry repeats nothing. Entries whose whole stretch is equal repeat
-   completely. Only buckets with different stretches are refined: one entry of each
+   completely. Only buckets with different stretches are opened: one entry of each
    kind is compared start by start, by the identifiers at those offsets.
 
-Buckets with very many kinds are refined by a distributed count instead of in one
+Buckets with very many kinds are compared by a distributed count instead of in one
 task. Texts are taken as UTF-8 bytes; no string crosses documents, copies and other
 places of the same document count as elsewhere, and overlaps count. NULL is empty,
 repeated rows are documents of their own, and an empty table gives an empty result.
@@ -35,7 +35,7 @@ from unitledger.llm.rows import settled
 GRAM = 64
 #: Bytes of text, and of entries, that are worked on at once.
 PIECE = 1 << 20
-#: Buckets with more kinds of entries than this are refined by a distributed count.
+#: Buckets with more kinds of entries than this are compared by a distributed count.
 LARGE = 5_000
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
