@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.llm import chat, decontaminate, language_model, mixing, pseudonyms, quality, repeats, reputation, simhash, wrappers
+from unitledger.llm import chat, decontaminate, infill, language_model, languages, mixing, pseudonyms, quality, repeats, reputation, resampling, simhash, wrappers
 
 #: Session setting with the secret that pseudonyms depend on. Without it they are stable, but anyone can compute them.
 KEY_SETTING = "unitledger.pseudonym.key"
@@ -95,3 +95,22 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     found = language_model.scores(documents(spark, base_dir), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def text_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labels of four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = languages.identified(documents(spark, base_dir), F.col("lang"), ~held_out)
+    return found.select("row.doc_id", "language", "score", "sure").select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "sure")
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the tenth that is drawn by it."""
+    return resampling.ranked(resampling.scored(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet")))
+
+
+def infill_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in a missing middle, with checksums of the new text and of what is read back from it."""
+    made = infill.fill_in_middle(documents(spark, base_dir))
+    back = infill.original(F.col("output"), F.col("form"))
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
