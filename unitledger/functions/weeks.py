@@ -43,6 +43,14 @@ def week_monday(label) -> Column:
     return F.when(ok, monday)
 
 
+def ledger_monday(label) -> Column:
+    """Monday of the week that a ledger label names, with one or two digits for the week; NULL if there is no such week."""
+    c = col_(label)
+    d = week_monday(c)
+    padded = F.regexp_replace(c, r"W(\d)$", "W0$1")
+    return F.when(week_label(d) == padded, d)
+
+
 def is_real_week(label) -> Column:
     """Label is canonical (two-digit week) and names a week that exists."""
     c = col_(label)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .functions.weeks import py_year_weeks
 from .operators import bulletins as b
-from .operators import catalog, cleanse, ingest, promo_feed, reconcile, sales, stock
+from .operators import catalog, claims, cleanse, cohorts, ingest, promo_feed, reconcile, sales, stock
 from .operators import promotions as promo
 from .plans import adhoc, intake, review, summary
 from .sources import workbooks
@@ -146,6 +146,17 @@ def dedupe_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.dedupe_sales(Ledger(spark, base_dir).unit_sales)
 
 
+def sell_through(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Ledger(spark, base_dir)
+    return cohorts.sell_through(t.receipts, t.unit_sales, catalog.code_map(t.model_codes))
+
+
+def sales_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per sold unit with its day, week and model put right; later jobs read it as the published ``sales_repaired``."""
+    t = Ledger(spark, base_dir)
+    return _store(spark).publish(sales.sales_repair(t.unit_sales, catalog.code_map(t.model_codes)), "sales_repaired")
+
+
 def stock_rollforward(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
     t = Ledger(spark, base_dir)
     return stock.stock_rollforward(t.receipts, t.unit_sales, t.model_codes, t.opening_stock, w)
@@ -203,6 +214,16 @@ def price_protection(spark: SparkSession, base_dir: str) -> DataFrame:
     return promo.price_protection(_typed(Ledger(spark, base_dir)))
 
 
+def promo_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Ledger(spark, base_dir)
+    return claims.promo_claims(t.promotions, t.unit_sales, t.model_codes)
+
+
+def protected_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Ledger(spark, base_dir)
+    return claims.protected_stock(t.promotions, t.receipts, t.unit_sales, t.model_codes)
+
+
 def promo_detail(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return promo.promo_detail(_typed(Ledger(spark, base_dir)), as_of)
 
@@ -450,16 +471,21 @@ def annotate_promo_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bulletin_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Ledger(spark, base_dir)
-    return intake.bulletin_intake(t.bulletins, t.promotions, t.model_codes, _store(spark))
+    return intake.bulletin_intake(t.bulletins, t.promotions, t.model_codes, _store(spark)).select(*intake.INTAKE_COLUMNS)
 
 
 def revert_upload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove the rows of undone uploads from the stored promotions, for this and all later jobs."""
     t = Ledger(spark, base_dir)
     store = _store(spark)
     kept, log = promo_feed.revert_uploads(t.promotions, t.promo_log)
-    kept = store.write(kept, "promotions")
-    store.write(log, "promo_log")
-    return kept.select("row_no", "upload_id")
+    store.replace(log, "promo_log")
+    return store.replace(kept, "promotions").select("row_no", "upload_id")
+
+
+def promotion_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored promotions after undoing reverted uploads and taking in bulletins and grids, kept for later jobs."""
+    return intake.promotion_ledger(Ledger(spark, base_dir), _store(spark))
 
 
 def promo_sheet_sync(spark: SparkSession, base_dir: str) -> DataFrame:

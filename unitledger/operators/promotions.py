@@ -22,10 +22,10 @@ from .catalog import model_spine
 SUM_MONEY = "decimal(28,4)"
 
 
-def typed_promotions(promotions: DataFrame, cmap: DataFrame) -> DataFrame:
-    """Every promotion row with parsed dates and amounts, its code, model and price-protection flag."""
+def parsed_promotions(promotions: DataFrame, *others: str) -> DataFrame:
+    """Every promotion row with parsed dates and amounts, its code and price-protection flag, and other columns as they are."""
     is_rm = F.col("market") == "RM"
-    typed = promotions.select(
+    return promotions.select(
         "row_no",
         "market",
         "promo_no",
@@ -46,8 +46,13 @@ def typed_promotions(promotions: DataFrame, cmap: DataFrame) -> DataFrame:
         F.coalesce(is_rm & (F.col("promo_type") == "P"), F.lit(False)).alias("is_pp"),
         "start_week",
         "end_week",
+        *others,
     )
-    return typed.join(cmap.withColumnRenamed("code", "code"), "code", "left")
+
+
+def typed_promotions(promotions: DataFrame, cmap: DataFrame) -> DataFrame:
+    """Every parsed promotion row with the model of its code."""
+    return parsed_promotions(promotions).join(cmap, "code", "left")
 
 
 ALL_PROMOS_COLUMNS = [

@@ -12,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import iso_date
+from ..functions.text import code_key, strip_ws
+from ..functions.weeks import week_label
+from .catalog import map_codes
+
 SALE_COLUMNS = ["serial", "feed", "sku", "invoice_no", "customer", "cust_no", "cargo_release", "week_no", "sale_date"]
 FULL_ORDER = ["sale_date", "invoice_no", "sku", "customer", "cust_no", "cargo_release", "week_no"]
 SHORT_ORDER = ["sale_date", "invoice_no", "sku"]
+FEEDS = ("sales", "actual_sales")
 
 
 def feed_rank() -> Column:
@@ -58,6 +64,43 @@ def dedupe_sales(unit_sales: DataFrame) -> DataFrame:
     return survivors(unit_sales, ["serial", "week_no"], cols).select(*cols)
 
 
+def sale_day(c="sale_date") -> Column:
+    """The day of a sales row, NULL unless it is a real date written YYYY-MM-DD."""
+    return iso_date(strip_ws(c))
+
+
+def sales_repair(unit_sales: DataFrame, cmap: DataFrame) -> DataFrame:
+    """One row per sold unit with a usable sale day, and whether the two feeds disagree about it.
+
+    The surviving row's day counts; if it is unreadable, the earliest day of the unit's
+    other rows stands in. One pass over the sales: what a unit's rows say is small even if
+    they are repeated often, since only distinct weeks and models are kept.
+    """
+    rows = map_codes(unit_sales.where(is_sale() & F.col("serial").isNotNull()), "sku", cmap)
+    said = F.coalesce("model", code_key("sku"), F.lit(""))
+
+    def of_feed(feed: str, value: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("feed") == feed, value)))
+
+    units = rows.groupBy("serial").agg(
+        F.min_by(F.struct(sale_day().alias("day"), "week_no", "model"), survivor_order(FULL_ORDER)).alias("own"),
+        F.min(sale_day()).alias("first_day"),
+        *[of_feed(feed, value).alias(f"{feed}_{name}") for feed in FEEDS for name, value in (("weeks", F.col("week_no")), ("models", said))],
+    )
+
+    def differ(name: str) -> Column:
+        a, b = (F.col(f"{feed}_{name}") for feed in FEEDS)
+        return (F.size(a) > 0) & (F.size(b) > 0) & (a != b)
+
+    day = F.coalesce("own.day", "first_day")
+    return units.select(
+        "serial", F.col("own.model").alias("model"), day.alias("sale_day"),
+        F.when(F.col("own.day").isNotNull(), "OWN").when(day.isNotNull(), "RECOVERED").otherwise("NONE").alias("day_source"),
+        F.when(day.isNotNull(), week_label(day)).otherwise(F.col("own.week_no")).alias("week_no"),
+        differ("weeks").alias("week_differs"), differ("models").alias("model_differs"),
+    )
+
+
 def all_sales(sales: DataFrame, actual_sales: DataFrame) -> DataFrame:
     """UNION ALL of two separately loaded feeds, tagged by feed."""
     return sales.withColumn("feed", F.lit("sales")).unionByName(

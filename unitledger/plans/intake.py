@@ -12,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import grid_start_date
+from ..functions.numbers import amount
 from ..operators import bulletins as b
 from ..operators import ingest, promo_feed
-from ..sources.store import RunStore
+from ..operators.bulletins import market_of
+from ..operators.promotions import parsed_promotions
+from ..sources.store import RunStore, append_conformed
+from ..sources.tables import Ledger
+from ..sources.workbooks import grid_rows
 
 INTAKE_COLUMNS = ["doc_id", "pos", "market", "promo_no", "code", "start_date", "end_date", "qty", "per_unit", "total_value"]
 APPEND_COLUMNS = [
@@ -23,6 +29,13 @@ APPEND_COLUMNS = [
     "sent_date", "upload_id",
 ]
 AUDIT_COLUMNS = ["doc_id", "pos", "log_id", "action", "old_qty", "new_qty", "old_total", "new_total", "reverted"]
+#: Promotions of any origin, with typed columns.
+PROMOTION_LAYOUT = (
+    "origin string, origin_id string, origin_no bigint, market string, title string, product string, promo_no string, "
+    "code string, erp_sku string, start_date date, start_week string, end_date date, end_week string, qty bigint, "
+    "per_unit decimal(18,4), total_value decimal(18,4), claimed_qty bigint, claimed_value decimal(18,4), "
+    "remaining_qty bigint, remaining_value decimal(18,4), sent_date date, promo_type string, upload_id string"
+)
 TARGET_TABLE = {"RM": "promotion_data", "SM": "promotion_sm"}
 
 
@@ -108,13 +121,40 @@ def annotate_feed(bulletins, promotions, models, appended: DataFrame, extraction
 
 def bulletin_intake(bulletins, promotions, models, store: RunStore) -> DataFrame:
     """Whole bulletin job: quarantine rejects, report unmatched update codes, append versions
-    with their audit log and label extensions and price changes."""
+    with their audit log and label extensions and price changes. Returns the appended rows."""
     ex = Extraction(bulletins, promotions, store)
     store.write(ex.rejects(), "bulletin_rejects")
     store.write(ex.resolved.where(~F.col("matched")), "unmatched_delta_codes")
     appended, _ = append_versions(bulletins, promotions, store, with_deltas=True, extraction=ex)
     store.write(annotate_feed(bulletins, promotions, models, appended, ex), "promo_feed_labels")
-    return appended.select(*INTAKE_COLUMNS)
+    return appended
+
+
+def promotion_ledger(t: Ledger, store: RunStore) -> DataFrame:
+    """Bring the stored promotions up to date: undo reverted uploads, take in bulletins, then promotion grids.
+
+    Every row of the new state, told by where it came from: a row already stored, a
+    bulletin row or a grid row. Bulletins whose upload was undone are not taken in again.
+    """
+    kept, log = promo_feed.revert_uploads(t.promotions, t.promo_log)
+    kept, log = store.replace(kept, "promotions"), store.replace(log, "promo_log")
+    bulletins = t.bulletins.join(promo_feed.reverted_bulletins(t.bulletins, log), "doc_id", "left_anti")
+    told = bulletin_intake(bulletins, kept, t.model_codes, store)
+    now = Ledger(t.spark, t.base_dir, store.ledger).promotions
+    new = store.write(promo_feed.promo_backfill(grid_rows(t.workbook_rows), now), "promotions_missing")
+    grid_upload = f"backfill-{store.run_id}"
+    store.extend(promo_feed.grid_promotions(new, now, grid_upload), "promotions")
+
+    stored = parsed_promotions(kept, "erp_sku", "upload_id").withColumns({"origin": F.lit("STORED"), "origin_id": F.lit(""), "origin_no": F.col("row_no")})
+    told = told.withColumns({"origin": F.lit("BULLETIN"), "origin_id": F.col("doc_id"), "origin_no": F.col("pos")})
+    listed = new.select(
+        F.lit("GRID").alias("origin"), F.col("batch_id").alias("origin_id"), F.col("row_no").alias("origin_no"),
+        market_of(F.col("title")).alias("market"), "title", "promo_no", "code", "erp_sku", "start_date", "start_week",
+        grid_start_date("end").alias("end_date"), "end_week", F.when(F.col("qty") == F.floor("qty"), F.col("qty")).alias("qty"),
+        amount("per_unit").alias("per_unit"), amount("total").alias("total_value"), F.lit(grid_upload).alias("upload_id"),
+    )
+    parts = [append_conformed(part, PROMOTION_LAYOUT) for part in (stored, told, listed)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def append_receipts(staged: DataFrame, registry: DataFrame, receipts: DataFrame, store: RunStore, force: bool = False) -> DataFrame:

@@ -5,10 +5,11 @@ writes its outputs under a folder of its own inside the store root, which is the
 session setting ``unitledger.store.dir``, else a folder in ``spark.checkpoint.dir``
 or ``spark.sql.warehouse.dir`` (shared storage on a cluster).
 
-Rows that a job adds to a ledger table go to the ledger folder, the session setting
-``unitledger.ledger.dir``, and every later job reads them together with the table.
-Without that setting they stay in the run's folder, and the next run starts from
-the tables as they are.
+Changes to a ledger table go to the ledger folder, the session setting
+``unitledger.ledger.dir``, and every later job reads the table with them (see
+:mod:`~unitledger.sources.tables`). Without that setting they stay in the run's folder,
+and the next run starts from the tables as they are. One job at a time may change a
+table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import SCHEMAS, ledger_dir, path_exists
+from .tables import SCHEMAS, added_since, finished, ledger_dir, newest_version
 
 STORE_SETTING = "unitledger.store.dir"
 
@@ -52,7 +53,14 @@ class RunStore:
 
     def extend(self, df: DataFrame, table: str) -> None:
         """Add rows to a ledger table, in its layout."""
-        append_conformed(df, SCHEMAS[table]).write.mode("append").parquet(f"{self.ledger}/{table}")
+        path = added_since(self.ledger, table, newest_version(self.spark, self.ledger, table))
+        append_conformed(df, SCHEMAS[table]).write.mode("append").parquet(path)
+
+    def replace(self, df: DataFrame, table: str) -> DataFrame:
+        """Store a ledger table's new content whole, as its next version, and return it read back."""
+        path = f"{self.ledger}/{table}/version={time.time_ns():020d}"
+        append_conformed(df, SCHEMAS[table]).write.parquet(path)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
 
     def publish(self, df: DataFrame, name: str) -> DataFrame:
         """Make a dataset the current content of a named report; earlier versions stay beside it."""
@@ -75,13 +83,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d
 
 
-def finished(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching a pattern whose write was committed."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(f.getPath().getParent().toString() for f in found or [])
-
-
 def published(spark: SparkSession, name: str) -> DataFrame:
     """The current content of a named report."""
     return spark.read.parquet(finished(spark, f"{store_root(spark)}/{name}/version=*")[-1])

@@ -1,8 +1,11 @@
 """Lazy access to the ledger's Parquet tables.
 
-Each table is one Parquet dataset ``<base_dir>/<name>.parquet``, joined by the rows
-that earlier jobs added to it in the ledger folder (``unitledger.ledger.dir``), if
-one is set. Reads are lazy, so column pruning and filter pushdown reach the scan.
+Each table is one Parquet dataset ``<base_dir>/<name>.parquet``. If a ledger folder
+(``unitledger.ledger.dir``) is set, jobs keep their changes there: a job that removes or
+changes rows stores the whole table as a new version, and a job that only adds rows
+stores those beside the version they belong to. Readers take the newest finished version
+and the rows added since. Reads are lazy, so column pruning and filter pushdown reach the
+scan.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ TABLES = (
     "workbook_rows",
     "inventory_overrides",
     "cell_overrides",
+    "edit_queue",
 )
 
 
@@ -39,26 +43,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a pattern whose write was committed, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def newest_version(spark: SparkSession, ledger: str, name: str) -> str | None:
+    """The folder of a table's newest finished version in a ledger folder; None while it is as loaded."""
+    return (finished(spark, f"{ledger}/{name}/version=*") or [None])[-1]
+
+
+def added_since(ledger: str, name: str, version: str | None) -> str:
+    """Where rows go that are added to a version of a table."""
+    return f"{ledger}/{name}/added-to-{version.rpartition('=')[2] if version else 'loaded'}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 class Ledger:
-    """The ledger's tables under one folder, read on first use."""
+    """The ledger's tables under one folder, with the changes kept in a ledger folder, read on first use."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, ledger: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self._ledger = ledger or ledger_dir(spark)
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            added = f"{ledger_dir(self.spark)}/{name}" if ledger_dir(self.spark) else None
+            ledger = self._ledger
+            version = newest_version(self.spark, ledger, name) if ledger else None
             reader = self.spark.read.schema(SCHEMAS[name])
-            table = reader.parquet(table_path(self.base_dir, name))
-            self._frames[name] = table.unionByName(reader.parquet(added)) if added and path_exists(self.spark, added) else table
+            table = reader.parquet(version or table_path(self.base_dir, name))
+            if ledger and path_exists(self.spark, added := added_since(ledger, name, version)):
+                table = table.unionByName(reader.parquet(added))
+            self._frames[name] = table
         return self._frames[name]
 
 
@@ -84,6 +109,8 @@ SCHEMAS = {
     "inventory_overrides": "week_no string, model string, reported_on_hand bigint, updated_by string, updated_at timestamp",
     "cell_overrides": "week_no string, model string, tab_name string, column_name string, override_value string, "
     "updated_by string, updated_at timestamp",
+    "edit_queue": "edit_id string, week_no string, tab_name string, model string, column_name string, sheet_value string, "
+    "computed_value string, status string, detected_at timestamp, decided_by string, decided_at timestamp",
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from .operators import bulletins, catalog, cleanse, promo_feed, promotions, reconcile, stock
+    from .operators import bulletins, catalog, claims, cleanse, cohorts, promo_feed, promotions, reconcile, stock
     from .plans import review
     from .sources import workbooks
 
@@ -28,6 +28,8 @@ def reference_sql() -> dict[str, str]:
     sql["stock_aging"] = stock.STOCK_AGING_SQL
     sql["flatten_opening"] = stock.FLATTEN_OPENING_SQL
     sql.update(promotions.PROMOTIONS_SQL)
+    sql.update(claims.CLAIMS_SQL)
+    sql["sell_through"] = cohorts.SELL_THROUGH_SQL
     sql.update(bulletins.BULLETIN_SQL)
     sql.update(promo_feed.FAMILY_SQL)
     sql.update({
