@@ -4,7 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.helpers import ledger, receipt
+from unitledger import jobs
 from unitledger.plans import review
+from unitledger.sources.store import kept_changes, published
+from unitledger.sources.tables import SCHEMAS, Ledger
 
 AT = dt.datetime(2026, 6, 12, 9, 0)
 
@@ -25,15 +29,17 @@ def test_report_compared_with_itself_has_no_diffs(spark):
 
 
 def test_queue_skips_pending_and_requeues_rejected(spark):
-    diffs = spark.createDataFrame([("M1", "INHAND", "9", "1")], "model string, column_name string, sheet_value string, computed_value string")
-    empty = spark.createDataFrame([], review.PENDING_SCHEMA)
-    q1 = review.queue_edits(diffs, empty, "W", "FINAL SUMMARY", AT)
+    diffs = spark.createDataFrame(
+        [("FINAL SUMMARY", "M1", "INHAND", "9", "1")], "tab_name string, model string, column_name string, sheet_value string, computed_value string"
+    )
+    empty = spark.createDataFrame([], SCHEMAS["edit_queue"])
+    q1 = review.queue_edits(diffs, empty, "W", AT)
     assert q1.count() == 1
-    assert review.queue_edits(diffs, q1, "W", "FINAL SUMMARY", AT.replace(hour=10)).count() == 0
+    assert review.queue_edits(diffs, q1, "W", AT.replace(hour=10)).count() == 0
     decisions = q1.select("edit_id", F.lit(False).alias("approve"), F.lit("me").alias("decided_by"))
     after, saves = review.resolve_edits(q1, decisions, AT)
     assert after.first().status == "rejected" and saves.count() == 0
-    assert review.queue_edits(diffs, after, "W", "FINAL SUMMARY", AT.replace(hour=11)).count() == 1
+    assert review.queue_edits(diffs, after, "W", AT.replace(hour=11)).count() == 1
     approve = q1.select("edit_id", F.lit(True).alias("approve"), F.lit("me").alias("decided_by"))
     _, saves = review.resolve_edits(q1, approve, AT)
     assert [(r.model, r.column_name, r.override_value) for r in saves.collect()] == [("M1", "INHAND", "9")]
@@ -89,3 +95,43 @@ def test_reviewed_on_hand_and_whole_numbers(spark):
     assert tuple(apply_overrides(report, ov, "W").first()) == ("M1", 1200, 5, None)
     left = {(r.model, r.column_name): r.reason for r in unapplied_overrides(report, ov, "W").collect()}
     assert left == {("M1", "PURCHASE"): "WRONG_TYPE", ("M1", "COLOUR"): "UNKNOWN_COLUMN", ("M7", "PURCHASE"): "UNKNOWN_MODEL"}
+
+
+W = jobs.REPORT_WEEK
+
+
+def edit(edit_id, column, value, status, model="BETA 8+128GB", tab="FINAL SUMMARY", at=AT, by="ann"):
+    return (edit_id, W, tab, model, column, value, "0", status, at, None if status == "pending" else by, None if status == "pending" else at)
+
+
+def test_waiting_edits_are_not_queued_again_and_exempt_columns_are_not_compared(spark, tmp_path):
+    cells = [("INHAND", "7"), ("PURCHASE", "8"), ("TYPE", "WATCH"), ("ADJUSTED CHECK", "x"), ("PROMO ENDING (DAYS)", "3"), ("SM PROMO NUMBER", "P"), ("WOS", " ")]
+    saves = [(W, "BETA 8+128GB", "FINAL SUMMARY", c, v, "ann", AT) for c, v in cells]
+    saves += [("Y2026W20", "BETA 8+128GB", "SM SUMMARY", "PROMO NUMBER", "P9", "ann", AT), (W, "UNKNOWN", "FINAL SUMMARY", "INHAND", "5", "ann", AT)]
+    queue = [edit("e1", "INHAND", "7", "pending"), edit("e2", "PURCHASE", "8", "rejected")]
+    base, _ = ledger(spark, tmp_path, cell_overrides=saves, edit_queue=queue)
+    with kept_changes(spark):
+        assert [(r.column_name, r.sheet_value) for r in jobs.queue_edits(spark, base).collect()] == [("PURCHASE", "8")]
+        assert jobs.queue_edits(spark, base).count() == 0
+        assert [tuple(r) for r in jobs.sheet_review(spark, base).collect()] == [("SM SUMMARY", "BETA 8+128GB", "PROMO NUMBER", "P9", "")]
+        assert jobs.sheet_review(spark, base).count() == 0
+        assert {r.edit_id for r in jobs.pending_edits(spark, base).collect()} >= {"e1"} and jobs.pending_edits(spark, base).count() == 3
+    assert jobs.pending_edits(spark, base).count() == 1  # the tables themselves never change
+
+
+def test_approvals_reach_later_reports(spark, tmp_path):
+    late, early = AT.replace(hour=20), AT.replace(hour=1)
+    saves = [(W, "BETA 8+128GB", "FINAL SUMMARY", "BALANCE", "50", "bob", AT)]
+    queue = [edit("e1", "INHAND", "7", "approved", at=late), edit("e2", "BALANCE", "51", "approved", at=early), edit("e3", "WOS", "3", "rejected"),
+             edit("e4", "PROMO NUMBER", "P9", "approved", tab="SM SUMMARY"), edit("e5", "PURCHASE", "9", "pending")]
+    base, _ = ledger(spark, tmp_path, cell_overrides=saves, edit_queue=queue, receipts=[receipt("S1", "VX-B1", W)])
+    with kept_changes(spark):
+        changed = sorted(tuple(r) for r in jobs.review_close(spark, base).collect())
+        assert changed == [("BETA 8+128GB", "INHAND", "0", "7"), ("BETA 8+128GB", "SM PROMO NUMBER", "", "P9")]
+        assert jobs.review_close(spark, base).count() == 0 and Ledger(spark, base).cell_overrides.count() == 4
+        row = jobs.weekly_summary(spark, base).where("model = 'BETA 8+128GB'").first()
+        assert (row.inhand, row.balance, row.purchase, row.sm_promo_no) == (7, 50, 1, "P9")
+        assert published(spark, f"reports/weekly_summary_{W}").where("inhand = '7'").count() == 1
+        decisions = spark.createDataFrame([("e5", True, "cy")], "edit_id string, approve boolean, decided_by string")
+        assert jobs.decide_edits(spark, base, decisions, late).where("status = 'pending'").count() == 0
+        assert jobs.weekly_summary(spark, base).where("model = 'BETA 8+128GB'").first().purchase == 9

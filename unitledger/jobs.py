@@ -16,16 +16,18 @@ from .functions.weeks import py_year_weeks
 from .operators import bulletins as b
 from .operators import catalog, claims, cleanse, cohorts, ingest, promo_feed, reconcile, sales, stock
 from .operators import promotions as promo
+from .operators.changes import apply_change
 from .plans import adhoc, intake, review, summary
 from .sources import workbooks
-from .sources.store import RunStore, checkpoint_dir, shared
-from .sources.tables import Ledger, table_path
+from .sources.store import RunStore, append_conformed, checkpoint_dir, shared
+from .sources.tables import SCHEMAS, Ledger, table_path
 from .sources.workbooks import serial_requests
 from .streaming import receipts as receipt_stream
 from .streaming import sales as sales_stream
 
 REPORT_WEEK = "Y2026W24"
 AS_OF = dt.date(2026, 6, 12)
+REVIEWED_AT = dt.datetime(2026, 6, 12, 9, 0)
 
 
 # Reconciliation -------------------------------------------------------------
@@ -471,7 +473,7 @@ def annotate_promo_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bulletin_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Ledger(spark, base_dir)
-    return intake.bulletin_intake(t.bulletins, t.promotions, t.model_codes, _store(spark)).select(*intake.INTAKE_COLUMNS)
+    return intake.bulletin_intake(t, t.promotions, _store(spark)).select(*intake.INTAKE_COLUMNS)
 
 
 def revert_upload(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -515,6 +517,20 @@ def receipt_ingest(spark: SparkSession, base_dir: str, force: bool = False) -> D
     return intake.receipt_ingest(t.workbook_rows, t.registry, t.receipts, _store(spark), force)
 
 
+def change_table(
+    spark: SparkSession, base_dir: str, table: str, changes: DataFrame, keys: list[str], log_id: str, at: dt.datetime, description: str
+) -> DataFrame:
+    """Apply a keyed change set to a ledger table, for all later jobs, and log it; the log row."""
+    store = _store(spark)
+    before = getattr(Ledger(spark, base_dir), table)
+    after, log = apply_change(before, changes, keys, log_id, at, description)
+    log = store.write(log, f"change_log_{log_id}")
+    if after is not before:
+        store.replace(after, table)
+    store.extend(log, "change_log")
+    return log
+
+
 def export_orphans_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Ledger(spark, base_dir)
     store = _store(spark)
@@ -550,18 +566,48 @@ def cell_diff(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataF
     return _review_diffs(Ledger(spark, base_dir), w).select("model", "column_name", "sheet_value", "computed_value")
 
 
-def queue_edits(
-    spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, detected_at: dt.datetime = dt.datetime(2026, 6, 12, 9, 0)
-) -> DataFrame:
+def _queue_new_edits(spark: SparkSession, t: Ledger, saved: DataFrame, w: str, at: dt.datetime) -> DataFrame:
+    """Compare saved cells with the report before reviews and queue the edits that do not wait already; the new queue rows."""
+    store = _store(spark)
+    report = store.write(summary.build_summary(t, w, AS_OF, apply_reviews=False), "report_before_reviews")
+    new = store.write(review.queue_edits(review.edited_cells(saved, report), t.edit_queue, w, at), "edits_queued")
+    store.extend(new, "edit_queue")
+    return new
+
+
+def queue_edits(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, detected_at: dt.datetime = REVIEWED_AT) -> DataFrame:
+    """Queue the cells of both report tabs that were edited for a week, unless the same edit already waits."""
+    t = Ledger(spark, base_dir)
+    return _queue_new_edits(spark, t, t.cell_overrides.where(F.col("week_no") == w), w, detected_at)
 
-    """Edits of both report tabs, compared column by column with the report before reviews, queued for approval."""
+
+def sheet_review(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, detected_at: dt.datetime = REVIEWED_AT) -> DataFrame:
+    """Find every cell of both report tabs whose newest text of any week differs from the report, and queue those that do not wait already."""
     t = Ledger(spark, base_dir)
-    report = _store(spark).write(summary.build_summary(t, w, AS_OF, apply_reviews=False), "report_before_reviews")
-    queue = spark.createDataFrame([], review.PENDING_SCHEMA)
-    for tab, columns in summary.TAB_COLUMNS.items():
-        diffs = review.cell_diff(review.edited_sheet(t.cell_overrides, w, tab), review.report_cells(report, columns))
-        queue = queue.unionByName(review.queue_edits(diffs, queue, w, tab, detected_at))
-    return queue
+    new = _queue_new_edits(spark, t, t.cell_overrides, w, detected_at)
+    return new.select("tab_name", "model", "column_name", "sheet_value", "computed_value")
+
+
+def decide_edits(spark: SparkSession, base_dir: str, decisions: DataFrame, decided_at: dt.datetime) -> DataFrame:
+    """Apply (edit_id, approve, decided_by) decisions to the queue; approved values are saved for later reports. The queue afterwards."""
+    t = Ledger(spark, base_dir)
+    store = _store(spark)
+    after, saves = review.resolve_edits(t.edit_queue, decisions, decided_at)
+    store.extend(store.write(saves, "edits_approved"), "cell_overrides")
+    return store.replace(after, "edit_queue")
+
+
+def review_close(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK, as_of: dt.date = AS_OF) -> DataFrame:
+    """Save approved edits as overrides, publish the restated report of a week and list the cells that changed."""
+    t = Ledger(spark, base_dir)
+    store = _store(spark)
+    new = store.write(append_conformed(review.approved_saves(t.edit_queue), SCHEMAS["cell_overrides"]).subtract(t.cell_overrides), "edits_approved")
+    report = store.write(summary.build_summary(t, w, as_of, apply_reviews=False), "report_before_reviews")
+    changed, restated = review.changed_cells(report, t.cell_overrides, t.cell_overrides.unionByName(new), w)
+    changed = store.write(changed, "cells_restated")
+    store.publish(summary.publish_frame(restated, w), f"reports/weekly_summary_{w}")
+    store.extend(new, "cell_overrides")
+    return changed
 
 
 def unapplied_overrides(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
@@ -571,7 +617,7 @@ def unapplied_overrides(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK
 
 
 def pending_edits(spark: SparkSession, base_dir: str, w: str = REPORT_WEEK) -> DataFrame:
-    return review.pending_edits(queue_edits(spark, base_dir, w), w)
+    return review.pending_edits(Ledger(spark, base_dir).edit_queue, w)
 
 
 def run_select(spark: SparkSession, base_dir: str, sql: str | None = None, max_rows: int | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A change set is a DataFrame of ``action`` ('INSERT', 'UPDATE', 'DELETE',
 'MERGE') plus the table's key and value columns. The next state is computed
-with a full outer join on the key, and every applied change set logs the rows
-it affected, a status and an error text.
+with an outer join on the key, and every applied change set logs the rows
+it affected, a status and an error text. Updates and deletions only look up the
+changes, so Spark can broadcast a small change set and leave the table where it is.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def apply_change(table: DataFrame, changes: DataFrame, keys: list[str], log_id:
     cols = [c for c in table.columns]
     unknown = [c for c in changes.columns if c not in cols and c != "action"]
     missing_keys = [k for k in keys if k not in changes.columns]
-    error = None
+    error, actions = None, []
     if unknown or missing_keys:
         error = f"unknown columns {unknown}" if unknown else f"missing key columns {missing_keys}"
     else:
@@ -47,7 +48,7 @@ def apply_change(table: DataFrame, changes: DataFrame, keys: list[str], log_id:
     ch = changes.select("action", *keys, *[F.col(c).alias(f"_n_{c}") for c in changes.columns if c not in keys and c != "action"])
     ch = ch.withColumn("_hit", F.lit(True))
     t = table.withColumn("_old", F.lit(True))
-    j = t.join(ch, keys, "full")
+    j = t.join(ch, keys, "left" if set(actions) <= {"UPDATE", "DELETE"} else "full")
     act = F.coalesce(F.upper("action"), F.lit(""))
     exists = F.coalesce(F.col("_old"), F.lit(False))
     delete = exists & (act == "DELETE")

@@ -119,14 +119,19 @@ def annotate_feed(bulletins, promotions, models, appended: DataFrame, extraction
     return promo_feed.annotate(appended, changes, members)
 
 
-def bulletin_intake(bulletins, promotions, models, store: RunStore) -> DataFrame:
+def bulletin_intake(t: Ledger, promotions: DataFrame, store: RunStore) -> DataFrame:
     """Whole bulletin job: quarantine rejects, report unmatched update codes, append versions
-    with their audit log and label extensions and price changes. Returns the appended rows."""
+    with their audit log and label extensions and price changes. Returns the appended rows.
+
+    A bulletin is taken in once, also if its upload is undone later.
+    """
+    bulletins = t.bulletins.join(t.bulletins_taken, "doc_id", "left_anti")
     ex = Extraction(bulletins, promotions, store)
     store.write(ex.rejects(), "bulletin_rejects")
     store.write(ex.resolved.where(~F.col("matched")), "unmatched_delta_codes")
     appended, _ = append_versions(bulletins, promotions, store, with_deltas=True, extraction=ex)
-    store.write(annotate_feed(bulletins, promotions, models, appended, ex), "promo_feed_labels")
+    store.write(annotate_feed(bulletins, promotions, t.model_codes, appended, ex), "promo_feed_labels")
+    store.extend(ex.heads, "bulletins_taken")
     return appended
 
 
@@ -134,12 +139,12 @@ def promotion_ledger(t: Ledger, store: RunStore) -> DataFrame:
     """Bring the stored promotions up to date: undo reverted uploads, take in bulletins, then promotion grids.
 
     Every row of the new state, told by where it came from: a row already stored, a
-    bulletin row or a grid row. Bulletins whose upload was undone are not taken in again.
+    bulletin row or a grid row.
     """
     kept, log = promo_feed.revert_uploads(t.promotions, t.promo_log)
-    kept, log = store.replace(kept, "promotions"), store.replace(log, "promo_log")
-    bulletins = t.bulletins.join(promo_feed.reverted_bulletins(t.bulletins, log), "doc_id", "left_anti")
-    told = bulletin_intake(bulletins, kept, t.model_codes, store)
+    store.replace(log, "promo_log")
+    kept = store.replace(kept, "promotions")
+    told = bulletin_intake(t, kept, store)
     now = Ledger(t.spark, t.base_dir, store.ledger).promotions
     new = store.write(promo_feed.promo_backfill(grid_rows(t.workbook_rows), now), "promotions_missing")
     grid_upload = f"backfill-{store.run_id}"

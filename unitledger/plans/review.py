@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import cell_norm
-from .summary import RM_TAB
+from .summary import ON_HAND, REPORT_HEADERS, RM_TAB, SM_TAB, TAB_COLUMNS, apply_overrides
 
 # Report columns the review compares, by the header the edited sheet shows.
 REVIEW_COLUMNS = {
@@ -26,16 +26,25 @@ REVIEW_COLUMNS = {
     "LAST WEEK SALE": "last_week_sale",
 }
 
-PENDING_SCHEMA = (
-    "edit_id string, week_no string, tab_name string, model string, column_name string, sheet_value string, "
-    "computed_value string, status string, detected_at timestamp, decided_by string, decided_at timestamp"
-)
+#: Columns that reviewers do not edit: they follow from others, or from the day.
+NOT_REVIEWED = {"TYPE", "ADJUSTED CHECK", "PROMO DATE CHECK", "PROMO ENDING (DAYS)"}
+#: Per tab, the report column behind each header that is compared. Special-market columns are edited on their own tab.
+COMPARED = {
+    RM_TAB: {h: c for h, c in TAB_COLUMNS[RM_TAB].items() if h not in NOT_REVIEWED and not h.startswith("SM ")},
+    SM_TAB: {h: c for h, c in TAB_COLUMNS[SM_TAB].items() if h not in NOT_REVIEWED},
+}
+EDIT_KEYS = ["week_no", "tab_name", "model", "column_name", "sheet_value"]
+#: The columns of the report by the header under which their changes are listed.
+LISTED = {h: c for c, h in REPORT_HEADERS.items() if c not in ("model", *ON_HAND.values())} | ON_HAND
 
 
 def edited_sheet(cell_overrides: DataFrame, w: str, tab: str = RM_TAB) -> DataFrame:
     """(model, column_name, value): newest saved text per cell of one week and tab."""
-    rows = cell_overrides.where((F.col("week_no") == w) & (F.col("tab_name") == tab))
-    return rows.groupBy("model", "column_name").agg(
+    return newest_texts(cell_overrides.where((F.col("week_no") == w) & (F.col("tab_name") == tab)))
+
+
+def newest_texts(saves: DataFrame) -> DataFrame:
+    return saves.groupBy("model", "column_name").agg(
         F.max_by("override_value", F.struct("updated_at", F.col("override_value").isNotNull(), "override_value")).alias("value")
     )
 
@@ -59,13 +68,22 @@ def cell_diff(sheet: DataFrame, computed: DataFrame) -> DataFrame:
     return s.join(c, ["model", "column_name"]).where(F.col("sheet_value") != F.col("computed_value"))
 
 
-def queue_edits(diffs: DataFrame, pending: DataFrame, w: str, tab: str, detected_at: dt.datetime) -> DataFrame:
-    """New queue rows for diffs not already pending with the same value; rejected edits may return."""
-    d = diffs.select(
-        F.lit(w).alias("week_no"), F.lit(tab).alias("tab_name"), "model", "column_name", "sheet_value", "computed_value"
-    )
-    still = pending.where(F.col("status") == "pending").select("week_no", "tab_name", "model", "column_name", "sheet_value")
-    fresh = d.join(still, ["week_no", "tab_name", "model", "column_name", "sheet_value"], "left_anti")
+def edited_cells(saved: DataFrame, report: DataFrame) -> DataFrame:
+    """(tab_name, model, column_name, sheet_value, computed_value): cells of both tabs that saved texts change.
+
+    For each cell, the newest text in ``saved`` is compared with the report before reviews.
+    """
+    found = [
+        cell_diff(newest_texts(saved.where(F.col("tab_name") == tab)), report_cells(report, columns)).withColumn("tab_name", F.lit(tab))
+        for tab, columns in COMPARED.items()
+    ]
+    return found[0].unionByName(found[1]).select("tab_name", "model", "column_name", "sheet_value", "computed_value")
+
+
+def queue_edits(diffs: DataFrame, queue: DataFrame, w: str, detected_at: dt.datetime) -> DataFrame:
+    """New queue rows for edited cells of week w, without those that already wait with the same value; decided edits may return."""
+    still = queue.where(F.col("status") == "pending").select(*EDIT_KEYS)
+    fresh = diffs.withColumn("week_no", F.lit(w)).join(still, EDIT_KEYS, "left_anti")
     return fresh.select(
         F.md5(F.concat_ws("|", "week_no", "tab_name", "model", "column_name", "sheet_value", F.lit(detected_at.isoformat()))).alias("edit_id"),
         "week_no", "tab_name", "model", "column_name", "sheet_value", "computed_value",
@@ -97,6 +115,24 @@ def resolve_edits(queue: DataFrame, decisions: DataFrame, decided_at: dt.datetim
     return after, saves
 
 
+def approved_saves(queue: DataFrame) -> DataFrame:
+    """Approved edits as saved cell values, by whoever decided them."""
+    return queue.where("status = 'approved'").select(
+        "week_no", "model", "tab_name", "column_name", F.col("sheet_value").alias("override_value"),
+        F.col("decided_by").alias("updated_by"), F.coalesce("decided_at", "detected_at").alias("updated_at"),
+    )
+
+
+def changed_cells(report: DataFrame, before: DataFrame, after: DataFrame, w: str) -> tuple[DataFrame, DataFrame]:
+    """(model, column_name, old_value, new_value) of the cells that differ between two states of the overrides, and the report with the later one.
+
+    ``report`` is week w's report before reviews; only its cells are patched twice.
+    """
+    now = apply_overrides(report, after, w)
+    cells = cell_diff(report_cells(apply_overrides(report, before, w), LISTED), report_cells(now, LISTED))
+    return cells.select("model", "column_name", F.col("sheet_value").alias("old_value"), F.col("computed_value").alias("new_value")), now
+
+
 def compact_cell_overrides(cell_overrides: DataFrame) -> DataFrame:
     """One current text per (week, model, tab, column): newest save, ties by larger text, NULL last."""
     keys = ["week_no", "model", "tab_name", "column_name"]

@@ -208,10 +208,10 @@ def cell_value(kind: str, text: str) -> str:
 
 
 def override_targets(cell_overrides: DataFrame, w: str) -> DataFrame:
-    """(model, column, value): reviewed cells of week w mapped to report columns; newest save wins across tabs."""
+    """(model, column, value): reviewed cells of week w mapped to report columns; the newest save wins across tabs, then the larger text."""
     rows = latest_overrides(cell_overrides.where(F.col("week_no") == w))
     j = rows.join(F.broadcast(_targets(rows.sparkSession)), ["tab_name", "column_name"])
-    return j.groupBy("model", "target").agg(F.max_by("value", "updated_at").alias("value"))
+    return j.groupBy("model", "target").agg(F.max_by("value", F.struct("updated_at", F.col("value").isNotNull(), "value")).alias("value"))
 
 
 def apply_overrides(report: DataFrame, cell_overrides: DataFrame, w: str) -> DataFrame:

@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import SCHEMAS, added_since, finished, ledger_dir, newest_version
+from .tables import LEDGER_SETTING, SCHEMAS, added_since, finished, ledger_dir, newest_version
 
 STORE_SETTING = "unitledger.store.dir"
 
@@ -33,6 +35,19 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def kept_changes(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs run inside build on each other's changes to the ledger, also if the session keeps none."""
+    if ledger_dir(spark):
+        yield
+        return
+    spark.conf.set(LEDGER_SETTING, f"{store_root(spark)}/ledger-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        spark.conf.unset(LEDGER_SETTING)
+
+
 class RunStore:
     """A fresh folder for one run's outputs; reruns never see each other's writes."""
 

@@ -10,6 +10,8 @@ scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -74,16 +76,16 @@ class Ledger:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             ledger = self._ledger
             version = newest_version(self.spark, ledger, name) if ledger else None
-            reader = self.spark.read.schema(SCHEMAS[name])
-            table = reader.parquet(version or table_path(self.base_dir, name))
+            parts = [version or table_path(self.base_dir, name)] if version or name in TABLES else []
             if ledger and path_exists(self.spark, added := added_since(ledger, name, version)):
-                table = table.unionByName(reader.parquet(added))
-            self._frames[name] = table
+                parts.append(added)
+            tables = [self.spark.read.schema(SCHEMAS[name]).parquet(part) for part in parts]
+            self._frames[name] = reduce(DataFrame.unionByName, tables) if tables else self.spark.createDataFrame([], SCHEMAS[name])
         return self._frames[name]
 
 
@@ -111,6 +113,9 @@ SCHEMAS = {
     "updated_by string, updated_at timestamp",
     "edit_queue": "edit_id string, week_no string, tab_name string, model string, column_name string, sheet_value string, "
     "computed_value string, status string, detected_at timestamp, decided_by string, decided_at timestamp",
+    # Kept by jobs alone: they begin empty.
+    "bulletins_taken": "doc_id string",
+    "change_log": "log_id string, logged_at timestamp, description string, affected_rows bigint, status string, error string",
 }
 
 
