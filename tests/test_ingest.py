@@ -27,6 +27,12 @@ def test_po_last_listing_wins_and_header(spark, tmp_path):
     assert lines == {"S1": ("POB", "Y2026W24"), "S2": (None, "Y2026W24")}
 
 
+def test_week_cells_may_go_on_after_the_label(spark, tmp_path):
+    data = [("D1", "X", "P", "Y2026W9", ""), ("D1", "X", "P", " Y2026W24 (late)", ""), ("D1", "X", "P", "week Y2026W30", "")]
+    base, _ = ledger(spark, tmp_path, workbook_rows=workbook("B1", [("S1", "D1")], data))
+    assert jobs.batch_header(spark, base).first().week_no == "Y2026W24 (late)"
+
+
 def test_duplicate_gate_holds_whole_batch(spark, tmp_path):
     rows = workbook("B1", [("S1", "D1"), ("S2", "D1"), ("S3", "D1")], [("D1", "X", "P", "Y2026W24", "")])
     rows += workbook("B2", [("S4", "D1"), ("S4", "D1"), ("", "D1")], [("D1", "X", "P", "Y2026W24", "")])

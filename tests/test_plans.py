@@ -27,6 +27,25 @@ def test_week_filters_reach_the_scan(spark, data_root):
     assert "In(week_no, [Y2026W21,Y2026W22,Y2026W23,Y2026W24]" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.stock_rollforward, jobs.sales_velocity])
+def test_stock_reads_only_the_weeks_it_needs(spark, data_root, job):
+    """Every scan of sales and receipts names its weeks, so that partitions of other weeks are left out."""
+    plan = job(spark, os.path.join(data_root, "sf0.01"), "Y2026W24")._jdf.queryExecution().executedPlan().toString()
+    facts = [line for line in plan.splitlines() if "FileScan" in line and ("unit_sales.parquet" in line or "receipts.parquet" in line)]
+    assert facts and all("week_no" in line.partition("PushedFilters:")[2].partition("ReadSchema")[0] for line in facts)
+
+
+@pytest.mark.parametrize("job", [jobs.search_coverage, jobs.missing_serials])
+def test_searches_leave_the_ledger_where_it_is(spark, data_root, job):
+    """The searched serials are looked up before anything is grouped."""
+    plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    above = plan.splitlines()
+    for i, line in enumerate(above):
+        if "Relation" in line and "so_no" in line:
+            nearest = next(x for x in reversed(above[:i]) if "Join" in x or "Aggregate" in x)
+            assert "LeftSemi" in nearest
+
+
 def test_nested_loop_joins_only_attach_single_rows(spark, data_root):
     plan = plan_of(jobs.weekly_summary(spark, os.path.join(data_root, "sf0.01")))
     for line in plan.splitlines():

@@ -91,6 +91,15 @@ def py_trailing(label: str, n: int) -> list[str]:
     return [py_shift(label, -k) for k in range(n - 1, -1, -1)]
 
 
+def py_weeks_until(start: str | None, end: str) -> list[str]:
+    """The weeks from ``start`` up to but excluding ``end``; none if ``start`` names no week."""
+    year, week = divmod(py_week_key(start or ""), 100)
+    if not 1 <= week <= 53:
+        return []
+    first = dt.date.fromisocalendar(year, 1, 1) + dt.timedelta(weeks=week - 1)
+    return [py_label(first + dt.timedelta(weeks=k)) for k in range((py_monday(end) - first).days // 7)]
+
+
 def py_year_weeks(year: int) -> list[str]:
     last = dt.date(year, 12, 28).isocalendar()[1]
     return [f"Y{year}W{w:02d}" for w in range(1, last + 1)]

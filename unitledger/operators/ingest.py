@@ -15,7 +15,7 @@ from ..functions.weeks import week_key
 from ..sources.workbooks import GRID_MIN_HEADER_CELLS, data_sheet_cells, grid_header_widths, grid_rows, invoice_lines
 
 LEDGER_COLUMNS = ["so_no", "billing_no", "sku", "serial", "serial2", "po_no", "week_no", "purchase_date"]
-WEEK_LABEL = r"^Y\d{4}W\d+$"
+WEEK_LABEL = r"^(Y\d{4}W\d+)"
 
 
 def po_enrich(rows: DataFrame) -> DataFrame:
@@ -27,14 +27,17 @@ def po_enrich(rows: DataFrame) -> DataFrame:
 
 
 def batch_header(rows: DataFrame) -> DataFrame:
-    """(batch_id, week_no, purchase_date): latest valid week label and first non-empty date of each data sheet."""
+    """(batch_id, week_no, purchase_date): the cell with the latest week label and the first non-empty date of each data sheet.
+
+    A week cell begins with its label; what follows it is kept.
+    """
     d = data_sheet_cells(rows)
     wk = strip_ws("week_cell")
     valid = wk.rlike(WEEK_LABEL)
     dt = strip_ws("date_cell")
     has_date = dt.isNotNull() & (dt != "")
     found = d.groupBy("batch_id").agg(
-        F.max_by(F.when(valid, wk), F.when(valid, F.struct(week_key(wk), -F.col("row_no")))).alias("week_no"),
+        F.max_by(F.when(valid, wk), F.when(valid, F.struct(week_key(F.regexp_extract(wk, WEEK_LABEL, 1)), -F.col("row_no")))).alias("week_no"),
         F.min_by(F.when(has_date, sheet_date_text(dt)), F.when(has_date, F.col("row_no"))).alias("purchase_date"),
     )
     sheets = rows.where(F.col("sheet") == "DATA").select("batch_id").distinct()

@@ -160,11 +160,16 @@ def serial_search(requests: DataFrame, receipts: DataFrame, unit_sales: DataFram
     return rec.unionByName(sal)
 
 
+def only_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted serials that the rows have. The rows are filtered where they lie as long as few serials are wanted."""
+    return rows.select("serial").join(wanted, "serial", "left_semi").distinct()
+
+
 def search_coverage(requests: DataFrame, receipts: DataFrame, unit_sales: DataFrame) -> DataFrame:
     """searched, in_receipts, in_sales, not_found over distinct requested serials."""
     wanted = requests.select("serial").distinct()
-    in_rec = receipts.select("serial").distinct().withColumn("r", F.lit(True))
-    in_sal = unit_sales.select("serial").distinct().withColumn("s", F.lit(True))
+    in_rec = only_of(receipts, wanted).withColumn("r", F.lit(True))
+    in_sal = only_of(unit_sales, wanted).withColumn("s", F.lit(True))
     j = wanted.join(in_rec, "serial", "left").join(in_sal, "serial", "left")
     return j.agg(
         F.count(F.lit(1)).alias("searched"),
@@ -176,7 +181,8 @@ def search_coverage(requests: DataFrame, receipts: DataFrame, unit_sales: DataFr
 
 def missing_serials(requests: DataFrame, receipts: DataFrame, unit_sales: DataFrame) -> DataFrame:
     """Request occurrences whose serial is in neither the ledger nor any feed; repeats stay repeated."""
-    known = receipts.select("serial").unionByName(unit_sales.select("serial"))
+    wanted = requests.select("serial").distinct()
+    known = only_of(receipts, wanted).unionByName(only_of(unit_sales, wanted))
     return requests.join(known, "serial", "left_anti").select("batch_id", "row_no", "serial")
 
 
@@ -196,10 +202,6 @@ def feed_overlap(unit_sales: DataFrame) -> DataFrame:
     return out.select("week_no", "sales_serials", "actual_serials", "both", pct.alias("overlap_pct"))
 
 
-def sale_rows(unit_sales: DataFrame) -> DataFrame:
-    return unit_sales.where(is_sale())
-
-
 # Equivalent DuckDB SQL (tables as views under their names) stating the same results, used by the tests.
 
 SOLD_SERIALS_CTE = """sold AS (SELECT DISTINCT serial FROM unit_sales WHERE sku IS NOT NULL AND sku <> 'N/A')"""
@@ -296,13 +298,6 @@ SELECT week_no, sales_serials, actual_serials, both_ AS "both",
 FROM agg"""
 
 
-def capped_results(df: DataFrame, order: list, n: int | None = None) -> DataFrame:
-    """A result in a total order, optionally capped for display (the cap is a viewing choice,
-    never applied inside a computation). Spark plans order-plus-limit as a top-k."""
-    ordered = df.orderBy(*order)
-    return ordered.limit(n) if n else ordered
-
-
 def customer_key(c: str = "customer"):
     """Customer name for grouping: trimmed, inner white space collapsed, upper-cased."""
     return F.upper(F.regexp_replace(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), r"\s+", " "))

@@ -4,9 +4,9 @@ Stock at the start of report week ``w`` is the latest opening snapshot ``b``
 at or before ``w``, plus distinct serials received and minus units sold (once
 per serial) over the ISO weeks ``b <= week < w``. Facts are reduced to their
 raw SKU first and mapped to models afterwards, so the catalogue join sees
-aggregates, not rows. Fixed week lists become ``isin`` filters that reach the
-Parquet scan; the data-dependent range ``[b, w)`` is a small derived table
-joined as a semi-join.
+aggregates, not rows. The snapshot week is looked up first, so that the weeks
+``[b, w)`` too become ``isin`` filters, which reach the Parquet scan and leave
+out the partitions of all other weeks.
 """
 
 from __future__ import annotations
@@ -15,30 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import opening_qty
-from ..functions.weeks import py_monday, py_shift, py_trailing, py_week_key, week_key, week_label, week_monday
+from ..functions.weeks import py_monday, py_shift, py_trailing, py_week_key, py_weeks_until, week_key, week_monday
 from ..sources.store import shared
 from .catalog import bounded, code_map, map_codes, model_spine, model_types
 from .sales import SHORT_ORDER, survivors
 
 
-def baseline(opening: DataFrame, w: str) -> DataFrame:
-    """One row (baseline_week): the snapshot week with the greatest key not above w's, NULL if none."""
-    kw = py_week_key(w)
-    weeks = opening.select("week_no").distinct().withColumn("k", week_key("week_no")).where(F.col("k") <= kw)
-    return weeks.agg(F.max_by("week_no", F.struct("k", "week_no")).alias("baseline_week"))
+def baseline(opening: DataFrame, w: str) -> str | None:
+    """The snapshot week with the greatest key not above w's, None if there is none; read at once."""
+    weeks = opening.select("week_no").distinct().withColumn("k", week_key("week_no")).where(F.col("k") <= py_week_key(w))
+    return weeks.agg(F.max_by("week_no", F.struct("k", "week_no"))).first()[0]
 
 
-def roll_weeks(b: DataFrame, w: str) -> DataFrame:
-    """ISO week labels from the baseline up to but excluding w."""
-    start = week_monday("baseline_week")
-    stop = F.date_sub(week_monday(F.lit(w)), 7)
-    days = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 7 DAYS")))
-    return b.select(F.explode(days).alias("d")).select(week_label("d").alias("week_no"))
-
-
-def opening_by_model(opening: DataFrame, cmap: DataFrame, b: DataFrame) -> DataFrame:
+def opening_by_model(opening: DataFrame, cmap: DataFrame, b: str | None) -> DataFrame:
     """(model, baseline_week, opening): snapshot rows of week b mapped by vendor code, else accounting code."""
-    rows = opening.join(b, opening.week_no == b.baseline_week).select("baseline_week", "vendor_sku", "erp_sku", "qty")
+    rows = opening.where(F.col("week_no") == F.lit(b)).select(F.col("week_no").alias("baseline_week"), "vendor_sku", "erp_sku", "qty")
     rows = map_codes(rows, "vendor_sku", cmap, "m1")
     rows = map_codes(rows, "erp_sku", cmap, "m2")
     rows = rows.withColumn("model", F.coalesce("m1", "m2")).where(F.col("model").isNotNull())
@@ -115,13 +106,13 @@ def stock_rollforward(receipts, unit_sales, models, opening, w: str, cmap: DataF
     """(model, baseline_week, inhand, purchase, actual_sale, available, balance) for report week w."""
     cmap = cmap if cmap is not None else code_map(models)
     b = baseline(opening, w)
-    r = roll_weeks(b, w)
+    r = F.col("week_no").isin(py_weeks_until(b, w))
     opening_m = opening_by_model(opening, cmap, b).drop("baseline_week")
-    rec_r = distinct_serials_by_model(receipts.join(r, "week_no", "left_semi"), cmap, [], "rec_r")
-    sold_r = units_sold_by_model(unit_sales.join(r, "week_no", "left_semi"), cmap, ["serial"], [], "sold_r")
+    rec_r = distinct_serials_by_model(receipts.where(r), cmap, [], "rec_r")
+    sold_r = units_sold_by_model(unit_sales.where(r), cmap, ["serial"], [], "sold_r")
     purchase = count_rows_by_model(receipts.where(F.col("week_no") == w), cmap, [], "purchase")
     actual = units_sold_by_model(unit_sales.where(F.col("week_no") == w), cmap, ["serial"], [], "actual_sale")
-    j = attach_scalar(model_spine(models), b)
+    j = model_spine(models).withColumn("baseline_week", F.lit(b).cast("string"))
     j = j.join(opening_m, "model", "left").join(rec_r, "model", "left").join(sold_r, "model", "left")
     j = j.join(purchase, "model", "left").join(actual, "model", "left")
     opening_v = F.coalesce("opening", F.lit(0))
@@ -190,14 +181,13 @@ def stock_measures(receipts, unit_sales, models, opening, overrides, w: str, cma
     four-week sales; the roll range is deduplicated per serial. Per-model
     results join the model spine as broadcasts when the catalogue is small.
     """
-    b = shared(baseline(opening, w))
-    r = shared(roll_weeks(b, w).withColumn("in_r", F.lit(True)))
+    b = baseline(opening, w)
+    r = F.col("week_no").isin(py_weeks_until(b, w))
     weeks4 = py_trailing(w, 4)
     last_w = weeks4[-2]
 
-    rec = receipts.select("sku", "serial", "week_no").join(F.broadcast(r), "week_no", "left")
-    per_serial = rec.where(F.col("sku").isNotNull()).groupBy("sku", "serial").agg(
-        F.count_if(F.col("week_no") == w).alias("n_w"), F.bool_or(F.coalesce("in_r", F.lit(False))).alias("in_r")
+    per_serial = receipts.where(F.col("sku").isNotNull()).groupBy("sku", "serial").agg(
+        F.count_if(F.col("week_no") == w).alias("n_w"), F.bool_or(F.coalesce(r, F.lit(False))).alias("in_r")
     )
     per_sku = per_serial.groupBy("sku").agg(
         F.sum("n_w").alias("purchase"),
@@ -216,13 +206,12 @@ def stock_measures(receipts, unit_sales, models, opening, overrides, w: str, cma
         F.count(F.lit(1)).alias("four_week_sale"),
     )
     raw_m = count_rows_by_model(unit_sales.where(F.col("week_no") == w), bounded(cmap, small), [], "raw_rows")
-    sold_r = units_sold_by_model(unit_sales.join(F.broadcast(r.select("week_no")), "week_no", "left_semi"),
-                                 bounded(cmap, small), ["serial"], [], "sold_r")
+    sold_r = units_sold_by_model(unit_sales.where(r), bounded(cmap, small), ["serial"], [], "sold_r")
     open_m = opening_by_model(opening, bounded(cmap, small), b).drop("baseline_week")
     ov = latest_inventory_override(overrides, w)
     types = model_types(models)
 
-    j = attach_scalar(model_spine(models), b)
+    j = model_spine(models).withColumn("baseline_week", F.lit(b).cast("string"))
     for part in (open_m, rec_m, sold_r, sales_m, raw_m, ov, types):
         j = j.join(bounded(part, small), "model", "left")
     opening_v = F.coalesce("opening", F.lit(0))

@@ -218,8 +218,8 @@ dcells AS (
   FROM drows d JOIN dpos p USING (batch_id)),
 hdr AS (
   SELECT s.batch_id,
-    arg_max(c.wk, (TRY_CAST(substr(c.wk, 2, 4) AS BIGINT) * 100 + TRY_CAST(substr(c.wk, 7) AS BIGINT), -c.row_no))
-      FILTER (WHERE regexp_full_match(c.wk, 'Y\\d{{4}}W\\d+')) AS week_no,
+    arg_max(c.wk, (TRY_CAST(substr(c.wk, 2, 4) AS BIGINT) * 100 + TRY_CAST(regexp_extract(c.wk, '^Y\\d{{4}}W(\\d+)', 1) AS BIGINT), -c.row_no))
+      FILTER (WHERE regexp_matches(c.wk, '^Y\\d{{4}}W\\d+')) AS week_no,
     arg_min({_sheet_date_sql('c.dt')}, c.row_no) FILTER (WHERE c.dt IS NOT NULL AND c.dt <> '') AS purchase_date
   FROM (SELECT DISTINCT batch_id FROM workbook_rows WHERE sheet = 'DATA') s LEFT JOIN dcells c USING (batch_id)
   GROUP BY s.batch_id),
