@@ -21,11 +21,6 @@ def is_blank(c) -> Column:
     return c.isNull() | (strip_ws(c) == "")
 
 
-def null_if_blank(c) -> Column:
-    c = col_(c)
-    return F.when(~is_blank(c), c)
-
-
 def code_key(c) -> Column:
     """Product-code join key: trimmed and upper-cased; blank codes become NULL."""
     k = F.upper(strip_ws(c))

@@ -313,10 +313,6 @@ def report_kpis(models: DataFrame, imei: DataFrame, plist: DataFrame) -> DataFra
     return a.join(F.broadcast(b), one).join(F.broadcast(c), one)
 
 
-def window_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 # Equivalent DuckDB SQL for the promotion views, used by the tests (as_of 2026-06-12).
 
 def _promotions_sql() -> dict[str, str]:
