@@ -117,11 +117,11 @@ def ranked(found: DataFrame, percent: int = 10, fewest: int = 20) -> DataFrame:
 
     ``percent`` of the documents with at least ``fewest`` words are drawn and have a rank from 1.
     Spark sorts all of them at once; a document's rank is its place in its partition after
-    all documents of the partitions before.
+    all documents of the partitions before. Sorting reads its input twice, so it is stored first.
     """
     narrow = found.select("row.doc_id", "n_features", "weight", "score", (F.col("n_words") >= fewest).alias("fit")).withColumn("at", F.monotonically_increasing_id())
     order = (F.desc("fit"), F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("at"))
-    placed = settled(narrow.orderBy(*order).drop("at").withColumn("place", F.monotonically_increasing_id()))
+    placed = settled(settled(narrow).orderBy(*order).drop("at").withColumn("place", F.monotonically_increasing_id()))
     part = F.shiftright("place", PLACES)
     parts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.count_if("fit").alias("n_fit"))
     everything, before = Window.partitionBy(), Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
