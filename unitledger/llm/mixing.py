@@ -16,7 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitledger.llm.rows import word_count
+from unitledger.llm.rows import settled, word_count
+
+#: Up to so many sources, their targets go to all tasks and the documents stay where they are.
+FEW_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -55,9 +58,12 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     """Every document as ``row``, with its size, its source's size and target, and ``times`` to take it."""
     sized = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), word_count(F.col("text")).alias("size"))
     sizes = sized.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("source_size"))
+    targets = settled(source_targets(sizes, weights, share, most))
+    if targets.count() <= FEW_SOURCES:
+        targets = F.broadcast(targets)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     return (
-        sized.join(source_targets(sizes, weights, share, most), F.col("of").eqNullSafe(F.col("source")), "left")
+        sized.join(targets, F.col("of").eqNullSafe(F.col("source")), "left")
         .withColumn("times", copies(rate, F.col("row.doc_id"), F.col("row.text"), seed=seed))
         .select("row", "size", "source_size", "target", "times")
     )
