@@ -4,6 +4,7 @@ and numbers are made up for the tests; some are odd on purpose."""
 import hashlib
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import pytest
 import xxhash
@@ -63,6 +64,25 @@ def test_phone_numbers_keep_their_link_in_all_spellings(spellings):
     assert all(n != f"call {s}." and n.startswith(f"call {spellings[1].split()[0]}") for n, s in zip(new, spellings, strict=True))
 
 
+def test_one_date_gets_one_pseudonym_in_all_layouts():
+    days = [date(1900, 1, 1) + timedelta(days=i) for i in range(0, 73049, 97)] + [date(2099, 12, 31)]
+    new = [pseudonyms.permuted_day(d, KEY) for d in days]
+    assert len(set(new)) == len(days) and all((a.day > 12) == (b.day > 12) for a, b in zip(days, new, strict=True))
+    for a, b in zip(days, new, strict=True):
+        layouts = ["%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y"] + ["%m/%d/%Y"] * (a.day > 12)
+        assert [pseudonyms.day(a.strftime(x), KEY) for x in layouts] == [b.strftime(x) for x in layouts]
+
+
+def test_mixing_moves_no_texts(docs, monkeypatch):
+    def exchanged(df):
+        return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line and "hashpartitioning" in line]
+
+    assert not exchanged(mixing.mix(docs))
+    want = sorted(map(repr, mixing.mix(docs).collect()))
+    monkeypatch.setattr(mixing, "FEW_SOURCES", 0)
+    assert sorted(map(repr, mixing.mix(docs).collect())) == want
+
+
 def test_pseudonyms_keep_columns_and_nulls(docs, empty):
     done = pseudonyms.with_pseudonyms(docs, "k")
     assert done.columns == docs.columns and done.exceptAll(docs).count() == 0

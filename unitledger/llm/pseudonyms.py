@@ -20,8 +20,10 @@ import hashlib
 import math
 import re
 from bisect import bisect_right
+from calendar import monthrange
 from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import accumulate
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,7 +32,9 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+#: Dates of two centuries are replaced. ``LATE_DAYS`` counts the days after the 12th before each month.
+FIRST_YEAR, MONTHS = 1900, 2400
+LATE_DAYS = [0, *accumulate(monthrange(FIRST_YEAR + m // 12, m % 12 + 1)[1] - 12 for m in range(MONTHS))]
 
 EMAIL = re.compile(r"(?<![\w.%+-])[A-Za-z0-9_.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
@@ -120,26 +124,36 @@ def account(text: str, key: bytes) -> str:
     return _refilled(text, f"{plain[:2]}{98 - remainder(plain[:2] + '00' + body):02d}{body}")
 
 
+def permuted_day(day: date, key: bytes) -> date:
+    """Another date; days up to the 12th and later ones each stay among themselves.
+
+    So whether a date can be read in more than one way is the same before and after, and one
+    date gets one pseudonym in all layouts.
+    """
+    month = (day.year - FIRST_YEAR) * 12 + day.month - 1
+    if day.day <= 12:
+        month, in_month = divmod(permuted(month * 12 + day.day - 1, 12 * MONTHS, key, "early day"), 12)
+        return date(FIRST_YEAR + month // 12, month % 12 + 1, in_month + 1)
+    value = permuted(LATE_DAYS[month] + day.day - 13, LATE_DAYS[-1], key, "late day")
+    month = bisect_right(LATE_DAYS, value) - 1
+    return date(FIRST_YEAR + month // 12, month % 12 + 1, value - LATE_DAYS[month] + 13)
+
+
 def day(text: str, key: bytes) -> str:
     """A date becomes another date in the same layout; the month is the second number unless it can only be the first."""
     parts = re.split(r"(\D)", text)
     numbers = [int(x) for x in parts[::2]]
     order = (0, 1, 2) if len(parts[0]) == 4 else (2, 0, 1) if numbers[1] > 12 else (2, 1, 0)
     try:
-        value = date(*(numbers[i] for i in order)).toordinal() - FIRST_DAY
+        found = date(*(numbers[i] for i in order))
     except ValueError:
         return text
-    size = LAST_DAY - FIRST_DAY + 1
-    if not 0 <= value < size:
+    if not FIRST_YEAR <= found.year < FIRST_YEAR + MONTHS // 12:
         return text
+    new = permuted_day(found, key)
+    fields = (new.year, new.month, new.day)
     padded = all(len(p) != 1 for p in parts[::2])
-    while True:
-        value = permuted(value, size, key, "day")
-        new = date.fromordinal(value + FIRST_DAY)
-        fields = (new.year, new.month, new.day)
-        numbers = [fields[order.index(i)] for i in range(3)]
-        if order != (2, 0, 1) or numbers[1] > 12:  # month-first dates stay recognisable as such
-            return parts[1].join(f"{n:02d}" if padded else str(n) for n in numbers)
+    return parts[1].join(f"{n:02d}" if padded else str(n) for n in (fields[order.index(i)] for i in range(3)))
 
 
 def address(text: str, key: bytes) -> str:
