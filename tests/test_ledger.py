@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.helpers import AT, ledger, promo
+from tests.helpers import AT, ledger, promo, receipt, sale
 from tests.test_ingest import workbook
 from unitledger import jobs
+from unitledger.operators import catalog, stock
 from unitledger.sources.store import RunStore, published
-from unitledger.sources.tables import Ledger
+from unitledger.sources.tables import SCHEMAS, Ledger
 
 GRID = ["MODEL", "NO", "ERP", "CODE", "START", "WEEK", "END", "WEEK", "QTY", "PU", "TOTAL"]
 
@@ -92,3 +93,29 @@ def test_promotions_are_brought_up_to_date_once(spark, tmp_path, kept_ledger):
     again = jobs.promotion_ledger(spark, base).collect()
     values = lambda r: tuple(r)[3:]
     assert {r.origin for r in again} == {"STORED"} and sorted(map(values, again), key=repr) == sorted(map(values, got.values()), key=repr)
+
+
+def test_estimates_read_only_weeks_with_new_rows(spark, tmp_path, kept_ledger):
+    got = [receipt(f"S{i % 900}", "VX-A1" if i % 3 else "VX-A2", ["Y2026W01", "Y2026W02", None][i % 7 % 3]) for i in range(2000)]
+    base, _ = ledger(spark, tmp_path, receipts=got)
+    first = jobs.lifetime_serials_approx(spark, base).first().serials_est
+    assert abs(first - 900) < 30
+    before = {(r.sku, r.week_no): bytes(r.sketch) for r in Ledger(spark, base).serial_sketches.collect()}
+    late = spark.createDataFrame([receipt(f"N{i}", "VX-A1", w) for i in range(300) for w in ("Y2026W02", "Y2026W03")], SCHEMAS["receipts"])
+    RunStore(spark).extend(late, "receipts")
+    second = jobs.lifetime_serials_approx(spark, base).first().serials_est
+    kept = Ledger(spark, base)
+    after = {(r.sku, r.week_no): bytes(r.sketch) for r in kept.serial_sketches.collect()}
+    assert {k for k in after if after[k] != before.get(k)} == {("VX-A1", "Y2026W02"), ("VX-A1", "Y2026W03")}
+    anew = stock.serial_sketches(kept.receipts, kept.serial_sketches.limit(0))
+    assert second == stock.lifetime_serials_approx(anew, catalog.code_map(kept.model_codes)).first().serials_est and abs(second - 1200) < 40
+
+
+def test_arranged_facts_hold_the_same_rows(spark, tmp_path, kept_ledger):
+    got = [receipt(f"S{i}", "VX-A1", ["Y2026W01", "Y2026W02", None, ""][i % 4]) for i in range(400)]
+    base, t = ledger(spark, tmp_path, receipts=got, unit_sales=[sale("S1", "VX-A1", "Y2026W02")])
+    loaded = t.receipts
+    found = {(r.table_name, r.week_no): r.n_rows for r in jobs.arrange_facts(spark, base).collect()}
+    assert found == {("receipts", w): 100 for w in ("Y2026W01", "Y2026W02", None, "")} | {("unit_sales", "Y2026W02"): 1}
+    now = Ledger(spark, base).receipts
+    assert now.inputFiles() != loaded.inputFiles() and now.exceptAll(loaded).count() == 0 and loaded.exceptAll(now).count() == 0

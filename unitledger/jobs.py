@@ -135,8 +135,10 @@ def lifetime_serials(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lifetime_serials_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct serials per model from kept sketches; only weeks with new rows are counted again."""
     t = Ledger(spark, base_dir)
-    return stock.lifetime_serials_approx(t.receipts, catalog.code_map(t.model_codes))
+    sketches = _store(spark).replace(stock.serial_sketches(t.receipts, t.serial_sketches), "serial_sketches")
+    return stock.lifetime_serials_approx(sketches, catalog.code_map(t.model_codes))
 
 
 def sale_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -517,6 +519,21 @@ def receipt_ingest(spark: SparkSession, base_dir: str, force: bool = False) -> D
     return intake.receipt_ingest(t.workbook_rows, t.registry, t.receipts, _store(spark), force)
 
 
+def arrange_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store receipts and sales in the order of their weeks; (table_name, week_no, n_rows) of what was stored.
+
+    Reports filter by week. On an arranged table, Parquet's statistics let them skip all
+    other weeks. A week may spread over several files, so a busy one stays no single task.
+    """
+    t = Ledger(spark, base_dir)
+    store = _store(spark)
+    found = []
+    for name in ("receipts", "unit_sales"):
+        stored = store.replace(getattr(t, name).repartitionByRange("week_no", "serial").sortWithinPartitions("week_no", "serial"), name)
+        found.append(stored.groupBy(F.lit(name).alias("table_name"), "week_no").agg(F.count("*").alias("n_rows")))
+    return found[0].unionByName(found[1])
+
+
 def change_table(
     spark: SparkSession, base_dir: str, table: str, changes: DataFrame, keys: list[str], log_id: str, at: dt.datetime, description: str
 ) -> DataFrame:

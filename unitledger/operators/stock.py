@@ -72,10 +72,33 @@ def lifetime_serials(receipts: DataFrame, cmap: DataFrame) -> DataFrame:
     return distinct_serials_by_model(receipts, cmap, [], "imei_count")
 
 
-def lifetime_serials_approx(receipts: DataFrame, cmap: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct serials per model (all SKUs of a model together)."""
-    mapped = map_codes(receipts.select("sku", "serial"), "sku", cmap).where(F.col("model").isNotNull())
-    return mapped.groupBy("model").agg(F.approx_count_distinct("serial", rsd).cast("double").alias("serials_est"))
+#: 2^14 registers: estimates are off by 0.8% on average.
+SKETCH_SIZE = 14
+#: Up to so many weeks are named in a filter that reaches the scan.
+MOST_NAMED_WEEKS = 1000
+
+
+def serial_sketches(receipts: DataFrame, kept: DataFrame) -> DataFrame:
+    """(sku, week_no, n, sketch): a mergeable sketch of the serials received per SKU and week.
+
+    Kept sketches stay as long as their SKU and week still has as many rows; serials are read
+    only for the weeks in which that has changed.
+    """
+    rows = receipts.where("sku is not null").select("sku", F.coalesce("week_no", F.lit("")).alias("week_no"), "serial", F.col("week_no").alias("raw"))
+    counts = rows.groupBy("sku", "week_no").agg(F.count("*").alias("n"))
+    still = kept.join(counts, ["sku", "week_no", "n"], "left_semi")
+    changed = counts.join(kept, ["sku", "week_no", "n"], "left_anti").select("sku", "week_no")
+    weeks = [r.week_no for r in changed.select("week_no").distinct().limit(MOST_NAMED_WEEKS + 1).collect()]
+    if len(weeks) <= MOST_NAMED_WEEKS:
+        rows = rows.where(F.col("raw").isin(weeks) | F.lit("" in weeks) & F.col("raw").isNull())
+    fresh = rows.join(changed, ["sku", "week_no"], "left_semi").groupBy("sku", "week_no").agg(F.count("*").alias("n"), F.hll_sketch_agg("serial", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return still.select("sku", "week_no", "n", "sketch").unionByName(fresh)
+
+
+def lifetime_serials_approx(sketches: DataFrame, cmap: DataFrame) -> DataFrame:
+    """Estimated distinct serials per model, all its SKUs and weeks together."""
+    mapped = map_codes(sketches, "sku", cmap).where(F.col("model").isNotNull())
+    return mapped.groupBy("model").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("serials_est"))
 
 
 def sale_mismatch(unit_sales: DataFrame, cmap: DataFrame) -> DataFrame:

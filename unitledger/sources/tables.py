@@ -115,6 +115,7 @@ SCHEMAS = {
     "computed_value string, status string, detected_at timestamp, decided_by string, decided_at timestamp",
     # Kept by jobs alone: they begin empty.
     "bulletins_taken": "doc_id string",
+    "serial_sketches": "sku string, week_no string, n bigint, sketch binary",
     "change_log": "log_id string, logged_at timestamp, description string, affected_rows bigint, status string, error string",
 }
 
