@@ -12,7 +12,7 @@ from unitledger.operators.sales import sold_units
 from unitledger.sources.store import RunStore
 from unitledger.sources.tables import SCHEMAS
 from unitledger.streaming.receipts import appended_lines, start_receipt_stream
-from unitledger.streaming.sales import current_sold_units, start_sales_stream
+from unitledger.streaming.sales import current_parts, current_sold_units, start_sales_stream
 
 
 def _files(spark, folder, parts, schema, first=0):
@@ -78,6 +78,17 @@ def test_sales_stream_order_and_restart(spark, tmp_path):
     assert [r.sku for r in expected if r.serial == "A"] == ["E1"]
 
 
+def test_folded_batches_are_not_read_again(spark, tmp_path):
+    rows = [sale(f"S{i % 5}", f"V{i}", "Y2026W20", date=f"2026-05-{28 - i}") for i in range(10)]
+    src, store = str(tmp_path / "src"), RunStore(spark)
+    sink, ck = store.table("sink"), store.table("ck")
+    for i, row in enumerate(rows):  # a restart before each file
+        _files(spark, src, [[row]], SCHEMAS["unit_sales"], first=i)
+        start_sales_stream(spark, src + "/*", sink, ck, fold_every=4).awaitTermination()
+    assert [p.rpartition("/attempt=")[0].rpartition("/")[2] for p in current_parts(spark, sink)] == ["whole=000000000007", "epoch=000000000008", "epoch=000000000009"]
+    assert sorted((r.serial, r.sku) for r in current_sold_units(spark, sink).collect()) == [(f"S{i}", f"V{i + 5}") for i in range(5)]
+
+
 def test_gate_in_order_matches_one_by_one(spark):
     from unitledger.streaming.receipts import gate_in_order
 
