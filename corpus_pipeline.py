@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, base_dir), where ``base_dir`` also holds the
 ``benchmark`` table, and returns documents. Its result is written and read back, so
 a stage that is lost with its executors starts from its predecessor's files.
+
+No stage fails on odd rows. Documents without text are rejected by the quality rules, equal
+rows are near-duplicates of which one stays, a NULL id or source is a value like any other,
+further columns are carried along, and without documents the result is empty.
 """
 
 from __future__ import annotations
