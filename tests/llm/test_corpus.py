@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -252,3 +253,21 @@ def test_repeated_windows_equal_brute_force():
         seen = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
         want = {j for i in range(len(words) - 4) if seen[tuple(words[i : i + 5])] > 1 for j in range(i, i + 5)}
         assert quality.repeated_words(words) == len(want)
+
+
+def test_customers_are_seated_by_their_exact_distribution():
+    ways, most = language_model.ways_to_sit(60), 60
+    for customers in (2, 7, language_model.EXACT, most):
+        for to_above, above in ((1.0, 0.001), (50.0, 0.01), (1000.0, 0.01)):
+            t = np.arange(1, customers + 1)
+            weights = np.exp(ways[customers, 1 : customers + 1] + np.cumsum(np.log((to_above + language_model.DISCOUNT * (t - 1)) * above)))
+            luck = (np.arange(4000) * 0.6180339887498949) % 1
+            got = language_model.seated(np.full(4000, customers), np.full(4000, to_above), np.full(4000, above), luck)
+            assert abs(got.mean() - weights @ t / weights.sum()) < 0.03 * weights @ t / weights.sum()
+
+
+def test_equal_texts_get_equal_scores_in_all_blocks(spark):
+    rows = [(i, f"{text(i % 20, 30)} {text(i % 7, 5)}") for i in range(280)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = language_model.scores(df, F.lit(True)).join(df, "doc_id").groupBy("text").agg(F.count_distinct(F.round("score", 6)).alias("n"))
+    assert found.count() == 140 and found.where("n > 1").count() == 0

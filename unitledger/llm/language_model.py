@@ -1,30 +1,32 @@
 """Score texts with a hierarchical Pitman-Yor language model trained on the corpus.
 
 The next word depends on the word before. Each such context is a Chinese restaurant:
-the words seen in it are customers, who join a table that serves their word or open a
-new one. Each new table sends a customer to the restaurant above, which all contexts
-share and which knows how often a word appears anywhere; that one rests on a uniform
-guess. So a word that is rare in its context leans on all others.
-
-Who sits where is sampled by Gibbs: sweep by sweep, the customers of a word leave a
-restaurant and are seated again, given everybody else. Words touch each other only
-through the number of tables per restaurant. Each task therefore seats its own words,
-and those totals are exchanged between rounds, as a table with a row per restaurant.
-Predictions are averaged over the sweeps after the first half.
-
-Texts are kept as blocks of word numbers. What a block needs to know is looked up once
-per distinct word and word pair in it.
+the words seen in it are customers, who sit at tables that serve their word. Each table
+sends a customer to the restaurant above, which all contexts share and which knows how
+often a word appears anywhere; that one rests on a uniform guess. So a word that is rare
+in its context leans on all others.
+
+Who sits where is sampled by Gibbs: turn by turn, the customers of a word leave a
+restaurant and are seated again, given everybody else. Where everybody else sits matters
+only through the number of tables per context and per word. So word pairs stay with the
+texts they come from, and only those numbers are added up between turns. A pair that
+occurs once always has one table and needs no sampling. Predictive probabilities are
+averaged over the last turns.
+
+Texts are kept as blocks of word numbers. A block and the rest of the corpus exchange
+numbers as packed arrays, cut by the hash of the word or pair, so that no frequent word,
+context or pair gathers more than one entry per block.
 
 Words are runs without white space, lower-cased in A-Z; each text ends with an end
 token, which is also the context of a first word, and NULL is an empty text. Words that
-were never learnt share one small probability. Repeated rows get equal scores, and an
-empty table gives an empty result.
+were never learnt share one small probability. Chance depends on the words alone, so
+repeated rows get equal scores. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,9 +42,16 @@ from unitledger.llm.rows import settled
 END = b""
 #: Words of text in one block; a longer text has a block of its own.
 BLOCK = 8_000_000
-#: Word pairs that are worked on, or sent on, at once.
-PIECE = 500_000
+#: Words of text for each part into which the exchanged numbers are cut.
+PIECE = 2_000_000
 DISCOUNT, STRENGTH = 0.8, 1.0
+#: Customers of one word in one restaurant that are seated by their exact distribution.
+EXACT = 40
+#: Arrays of equal length on their way to a part of all keys, or to a block.
+NOTE = "of_block long, turn int, part int, size long, data array<binary>, totals array<long>"
+NOTES = pa.schema([("of_block", pa.int64()), ("turn", pa.int32()), ("part", pa.int32()), ("size", pa.int64()), ("data", pa.list_(pa.binary())), ("totals", pa.list_(pa.int64()))])
+#: Parts of notes that concern a block alone: its repeated word pairs, its words, the tables of its pairs.
+PAIRS, WORDS, TABLES = -1, -2, -3
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -110,217 +119,288 @@ def contexts(tokens: np.ndarray) -> np.ndarray:
     return np.roll(tokens, 1)  # every text, so also the last one, ends with the end token
 
 
-def word_pairs(blocks: DataFrame) -> DataFrame:
-    """(of_block, pair, word, context, n) of the distinct word pairs of each block; ``n`` counts them in the texts to learn from."""
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Numbers of 64 bits that look random, equal ones for equal keys."""
+    keys = keys.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        keys = (keys ^ keys >> np.uint64(shift)) * np.uint64(factor)
+    return keys ^ keys >> np.uint64(31)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-            sizes, words = (row[name].flatten().to_numpy() for name in ("sizes", "words"))
-            tokens = unpacked(row["tokens"][0].as_py(), sizes.sum(), "<u4").astype(np.int64)
-            found = tokens << 32 | contexts(tokens) << 1
-            found |= np.repeat(row["learn"].flatten().to_numpy(zero_copy_only=False), sizes)
-            del tokens
-            found.sort()
-            start = np.flatnonzero(np.append(True, found[1:] >> 1 != found[:-1] >> 1))
-            n = np.add.reduceat(found & 1, start)
-            found = found[start]
-            for i in range(0, len(found), PIECE):
-                word, context = found[i : i + PIECE] >> 32, (found[i : i + PIECE] & 0xFFFFFFFF) >> 1
-                columns = (np.full(len(word), row["block"][0].as_py()), word << 32 | context, words[word], words[context], n[i : i + PIECE])
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["of_block", "pair", "word", "context", "n"])
-
-    return blocks.select("block", "learn", "sizes", "tokens", "words").mapInArrow(count, "of_block long, pair long, word long, context long, n long")
-
-
-def seated(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that equal customers take, one after the other.
-
-    With j of them at t tables, the next opens one with odds of ``new_table`` to
-    ``j - discount * t``. In large groups, parties of up to a twentieth of those
-    seated choose at the same time.
+
+def luck(keys: np.ndarray, turn: int) -> np.ndarray:
+    """A number from 0 to 1 for each key, another one in each turn."""
+    return (mixed(keys + np.uint64(turn + 1)) >> np.uint64(11)) / 2.0**53
+
+
+@dataclass
+class Block:
+    """Texts as word numbers, and their distinct word pairs in the order of their keys."""
+
+    sizes: np.ndarray
+    tokens: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    keys: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def read(cls, row: pa.Table | pa.RecordBatch) -> Block:
+        sizes, words, learn = (pa.array(row[name][0].values).to_numpy(zero_copy_only=False) for name in ("sizes", "words", "learn"))
+        tokens = unpacked(row["tokens"][0].as_py(), int(sizes.sum()), "<u4").astype(np.int64)
+        found = tokens << 32 | contexts(tokens) << 1 | np.repeat(learn, sizes)
+        found.sort()
+        start = np.flatnonzero(np.append(True, found[1:] >> 1 != found[:-1] >> 1))
+        n = np.add.reduceat(found & 1, start)
+        pairs = found[start] >> 1
+        pairs = pairs >> 31 << 32 | pairs & 0x7FFFFFFF
+        words = words.view(np.uint64)
+        keys = mixed(words[pairs >> 32] + mixed(words[pairs & 0xFFFFFFFF]))
+        order = np.argsort(keys)
+        return cls(sizes, tokens, words, pairs[order], keys[order], n[order])
+
+
+def note(block: int, turn: int, part: int, arrays: Iterable[np.ndarray], totals: Iterable[int] = ()) -> dict:
+    """A row that holds arrays of equal length."""
+    arrays = [np.asarray(a).astype(np.int64, copy=False) for a in arrays]
+    return {"of_block": block, "turn": turn, "part": part, "size": len(arrays[0]), "data": [*map(packed, arrays)], "totals": [*map(int, totals)]}
+
+
+def arrays_of(row: dict) -> list[np.ndarray]:
+    return [unpacked(data, row["size"], "<i8") for data in row["data"]]
+
+
+def notes_table(rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, NOTES)
+
+
+def dealt(block: int, turn: int, parts: int, keys: np.ndarray, values: Iterable[np.ndarray]) -> Iterator[dict]:
+    """Sorted keys with their values, cut into parts by key."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    for i in np.flatnonzero(np.diff(cuts)):
+        here = slice(cuts[i], cuts[i + 1])
+        yield note(block, turn, int(i), [keys[here].view(np.int64), *(v[here] for v in values)])
+
+
+def joined(rows: Iterable[dict]) -> list[np.ndarray]:
+    """The arrays of successive parts."""
+    return [np.concatenate(arrays) for arrays in zip(*map(arrays_of, sorted(rows, key=lambda row: row["part"])), strict=True)]
+
+
+def ways_to_sit(most: int) -> np.ndarray:
+    """Logarithm of the weight of all ways in which n customers sit at t tables, at [n, t]."""
+    ways = np.full((most + 1, most + 1), -np.inf)
+    ways[1, 1] = 0
+    for n in range(2, most + 1):
+        t = np.arange(1, n + 1)
+        with np.errstate(divide="ignore"):
+            ways[n, 1 : n + 1] = np.logaddexp(ways[n - 1, :n], np.log(np.maximum(n - 1 - DISCOUNT * t, 0)) + ways[n - 1, 1 : n + 1])
+    return ways
+
+
+def seated(customers: np.ndarray, to_above: np.ndarray, above: np.ndarray, luck: np.ndarray) -> np.ndarray:
+    """Tables that the customers of a word take in a restaurant, given everybody else.
+
+    ``to_above`` is the weight of the restaurant above before they come in, ``above`` the
+    word's probability there. The first ``EXACT`` customers are seated by their exact
+    joint distribution. The others of a large group come in parties, each of which opens
+    the expected number of tables, given those still to come; the sum is rounded by luck.
     """
-    tables = np.minimum(customers, 1)
-    sitting = tables.copy()
-    waiting = np.flatnonzero(customers > 1)
-    while len(waiting):
-        party = np.minimum(customers[waiting] - sitting[waiting], np.maximum(1, sitting[waiting] // 20))
-        open_new = new_table[waiting]
-        tables[waiting] += rng.binomial(party, open_new / (open_new + sitting[waiting] - discount * tables[waiting]))
-        sitting[waiting] += party
-        waiting = waiting[sitting[waiting] < customers[waiting]]
+    tables = np.ones(len(customers), np.int64)
+    first = np.minimum(customers, EXACT)
+    order = np.argsort(first, kind="stable")
+    cuts = np.searchsorted(first[order], np.arange(EXACT + 2))
+    for n in range(2, EXACT + 1):
+        t = np.arange(1, n + 1)
+        for i in range(cuts[n], cuts[n + 1], 1_000_000 // n):
+            at = order[i : min(cuts[n + 1], i + 1_000_000 // n)]
+            chance = above[at] * (n / customers[at]) ** DISCOUNT
+            weights = np.cumsum(np.log((to_above[at, None] + DISCOUNT * (t - 1)) * chance[:, None]), axis=1) + WAYS[n, 1 : n + 1]
+            weights = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+            tables[at] += (weights < luck[at, None] * weights[:, -1:]).sum(axis=1)
+    at = np.flatnonzero(customers > EXACT)
+    size, sitting, taken = customers[at].astype(float), np.full(len(at), float(EXACT)), tables[at].astype(float)
+    while (sitting < size).any():
+        party = np.minimum(size - sitting, sitting // 10)
+        opening = (to_above[at] + DISCOUNT * taken) * above[at] * ((sitting + party / 2) / size) ** DISCOUNT
+        taken += party * opening / (opening + sitting + party / 2 - DISCOUNT * taken)
+        sitting += party
+    tables[at] = np.floor(taken + luck[at] * 2.0**20 % 1)  # further digits of the same luck
     return tables
 
 
+WAYS = ways_to_sit(EXACT)
+
+
 @dataclass
 class Shared:
-    """What all words share: customers and tables of all contexts together, tables of the restaurant above, and the guess."""
+    """What all words share: occurrences, tables of all contexts, tables of the restaurant above, and distinct words."""
 
     customers: int
     tables: int
     top_tables: int
     vocabulary: int
 
+    @property
+    def top_to_guess(self) -> float:
+        return STRENGTH + DISCOUNT * self.top_tables
+
     @property
     def guess(self) -> float:
         return 1 / (self.vocabulary + 1)
 
-    def anywhere(self, customers: np.ndarray | int, tables: np.ndarray | int) -> np.ndarray:
-        """Probability of words with so many customers and tables in the restaurant above."""
-        return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * self.top_tables) * self.guess) / (STRENGTH + self.tables)
-
-
-def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by word, many at a time, with all rows of a word together."""
-    held, size, enough = [], 0, PIECE
-    for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= enough:
-            table = pa.Table.from_batches(held)
-            word = table["word"].to_numpy()
-            cut = int(np.searchsorted(word, word[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held, size = table.slice(cut).to_batches(), size - cut
-            enough = max(PIECE, 2 * size)
-    if size:
-        yield pa.Table.from_batches(held)
-
-
-def sampled(pairs: pa.Table, shared: Shared, sweeps: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Seat the words of some pairs again and again: tables of each pair, tables above of each word, and both probabilities."""
-    word, customers, all_customers, all_tables = (pairs[name].to_numpy() for name in ("word", "n", "customers", "tables"))
-    row = np.cumsum(np.append(False, word[1:] != word[:-1]))
-    size = int(row[-1]) + 1
-    rng = np.random.default_rng(int(word[0]) & 0xFFFFFFFF)
-    tables, top_tables = np.ones_like(customers), np.ones(size, np.int64)
-    to_above = STRENGTH + DISCOUNT * all_tables
-    for _ in range(sweeps):
-        anywhere = shared.anywhere(np.bincount(row, tables, size), top_tables)
-        tables = seated(customers, to_above * anywhere[row], DISCOUNT, rng)
-        above = np.bincount(row, tables, size).astype(np.int64)
-        top_tables = seated(above, np.full(size, (STRENGTH + DISCOUNT * shared.top_tables) * shared.guess), DISCOUNT, rng)
-        anywhere = shared.anywhere(above, top_tables)
-        here = (customers - DISCOUNT * tables + to_above * anywhere[row]) / (STRENGTH + all_customers)
-        yield tables, top_tables, anywhere, here
-
-
-def trained(counts: DataFrame, rounds: int, sweeps: int) -> tuple[DataFrame, DataFrame, Shared]:
-    """Probabilities (word, context, value), without a context for the word anywhere; (context, customers, tables, top_tables); and what all share."""
-    vocabulary = counts.select("word").distinct().count()
-
-    def totals(seats: DataFrame) -> tuple[DataFrame, Shared]:
-        names = ("customers", "tables", "top_tables")
-        restaurants = settled(seats.groupBy("context").agg(*(F.sum(name).alias(name) for name in names)))
-        return restaurants, Shared(*(n or 0 for n in restaurants.agg(*map(F.sum, names)).first()), vocabulary)
-
-    def by_word(restaurants: DataFrame) -> DataFrame:
-        return counts.join(restaurants.drop("top_tables"), "context").select("word", "context", "n", "customers", "tables").repartition("word").sortWithinPartitions("word", "context")
-
-    restaurants, shared = totals(counts.select("context", F.col("n").alias("customers"), F.lit(1).alias("tables"), F.lit(0).alias("top_tables")))
-    shared.top_tables = vocabulary
-    for _ in range(rounds):
-
-        def seat(batches: Iterator[pa.RecordBatch], shared: Shared = shared) -> Iterator[pa.RecordBatch]:
-            for pairs in whole_words(batches):
-                *_, (tables, top_tables, _, _) = sampled(pairs, shared, sweeps)
-                above = np.zeros_like(tables)
-                above[0] = top_tables.sum()  # only their total is needed
-                yield from pa.table({"context": pairs["context"], "customers": pairs["n"], "tables": tables, "top_tables": above}).combine_chunks().to_batches()
-
-        restaurants, shared = totals(by_word(restaurants).mapInArrow(seat, "context long, customers long, tables long, top_tables long"))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in whole_words(batches):
-            anywhere, here = 0, 0
-            for turn, (_, _, a, h) in enumerate(sampled(pairs, shared, sweeps)):
-                if turn >= sweeps // 2:
-                    anywhere, here = anywhere + a, here + h
-            word, kept = pairs["word"].to_numpy(), sweeps - sweeps // 2
-            yield from pa.table({"word": word, "context": pairs["context"], "value": rounded(here / kept)}).combine_chunks().to_batches()
-            first = word[np.append(True, word[1:] != word[:-1])]
-            yield pa.RecordBatch.from_arrays([pa.array(first), pa.nulls(len(first), pa.int64()), pa.array(rounded(anywhere / kept))], names=["word", "context", "value"])
-
-    return settled(by_word(restaurants).mapInArrow(predict, "word long, context long, value double")), restaurants, shared
-
-
-def rounded(probabilities: np.ndarray) -> np.ndarray:
-    """Probabilities rounded to 11 binary digits so that they pack well."""
-    return ((probabilities.astype("<f4").view("<u4") + 0x800) & 0xFFFFF000).astype("<u4").view("<f4").astype(float)
-
-
-def answers(found: DataFrame) -> DataFrame:
-    """Rows (of_block, key, value) packed by block, many to a row."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            block, key, value = (table.sort_by([("of_block", "ascending"), ("key", "ascending")])[name].to_numpy() for name in ("of_block", "key", "value"))
-            cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                yield pa.RecordBatch.from_pydict({"of_block": block[a : a + 1], "size": [b - a], "keys": [packed(key[a:b])], "values": [packed(value[a:b])]})
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= PIECE:
-                yield from rows(pa.Table.from_batches(held))
-                held = []
-        if sum(map(len, held)):
-            yield from rows(pa.Table.from_batches(held))
+    def anywhere(self, tables: np.ndarray, top_tables: np.ndarray) -> np.ndarray:
+        """Probability above of words with so many tables in all contexts and above."""
+        return (np.maximum(tables - DISCOUNT * top_tables, 0) + self.top_to_guess * self.guess) / (STRENGTH + self.tables)
 
-    return found.mapInArrow(pack, "of_block long, size long, keys binary, values binary")
 
+def pair_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """Notes to each block: how often its word pairs occur in all texts to learn from, and which of them it counts for all."""
 
-def scores(docs: DataFrame, learn: Column, rounds: int = 3, sweeps: int = 6) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            block = Block.read(row)
+            for found in dealt(row["block"][0].as_py(), 0, parts, block.keys, [block.n]):
+                yield from notes_table([found]).to_batches()
+
+    def add(notes: pa.Table) -> pa.Table:
+        rows, (keys, n), cuts = entries(notes)
+        order, start, group = groups(keys)
+        counted = np.zeros(len(keys), np.int64)
+        counted[order[start]] = 1
+        total = np.add.reduceat(n[order], start)[group]
+        return notes_table([note(row["of_block"], 0, row["part"], [total[a:b], counted[a:b]]) for row, a, b in zip(rows, cuts, cuts[1:], strict=False)])
+
+    return settled(blocks.select("block", "learn", "sizes", "tokens", "words").mapInArrow(count, NOTE).groupBy("part").applyInArrow(add, NOTE))
+
+
+def entries(notes: pa.Table) -> tuple[list[dict], list[np.ndarray], np.ndarray]:
+    """The notes of one part in the order of their blocks, their arrays joined, and where each note begins."""
+    rows = sorted(notes.to_pylist(), key=lambda row: row["of_block"])
+    arrays = [np.concatenate(a) for a in zip(*map(arrays_of, rows), strict=True)]
+    return rows, arrays, np.cumsum([0, *(row["size"] for row in rows)])
+
+
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by key, where each key starts in it, and each entry's place among the distinct keys."""
+    order = np.argsort(keys, kind="stable")
+    new = np.append(True, keys[order[1:]] != keys[order[:-1]])
+    group = np.empty(len(keys), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return order, np.flatnonzero(new), group
+
+
+def word_totals(sent: DataFrame, turn: int, shared: Shared | None) -> tuple[DataFrame, Shared]:
+    """Notes to each block on its words (occurrences, tables as a context, tables in all contexts, tables above), and what all share."""
+
+    def add(notes: pa.Table) -> pa.Table:
+        rows, (keys, *values), cuts = entries(notes)
+        order, start, group = groups(keys)
+        n, tables, in_contexts = (np.add.reduceat(v[order], start) for v in values)
+        top = np.minimum(in_contexts, 1)
+        if shared:
+            at = np.flatnonzero(in_contexts > 1)
+            weight = np.full(len(at), shared.top_to_guess)
+            top[at] = seated(in_contexts[at], weight, np.full(len(at), shared.guess), luck(keys[order[start[at]]].view(np.uint64), turn))
+        totals = [(n.sum(), tables.sum(), top.sum(), (n > 0).sum())] + [()] * (len(rows) - 1)
+        return notes_table([note(row["of_block"], turn, row["part"], [v[group[a:b]] for v in (n, tables, in_contexts, top)], t) for row, a, b, t in zip(rows, cuts, cuts[1:], totals, strict=False)])
+
+    told = settled(sent.where("part >= 0").groupBy("part").applyInArrow(add, NOTE))
+    sums = told.where("size(totals) > 0").agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()
+    return told, Shared(*(n or 0 for n in sums))
+
+
+def first_seats(blocks: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """Each block's repeated word pairs and its words, and the words' totals with one table for each pair."""
+
+    def seat(row: pa.Table, counts: pa.Table) -> pa.Table:
+        block, name = Block.read(row), row["block"][0].as_py()
+        n, counted = joined(counts.to_pylist())
+        word, context = block.pairs >> 32, block.pairs & 0xFFFFFFFF
+        size, own, many = len(block.words), (counted == 1) & (n > 0), n > 1
+        occurrences = np.bincount(context, block.n, size)  # every word is followed by another or the end
+        of_once = [np.bincount(side[own & ~many], minlength=size) for side in (context, word)]
+        of_all = [np.bincount(side[own], minlength=size) for side in (context, word)]
+        order = np.argsort(block.words)
+        rank = np.empty(size, np.int64)
+        rank[order] = np.arange(size)
+        by_word = [v[order] for v in (occurrences, *of_all)]
+        many = np.flatnonzero(many)
+        many = many[np.argsort(rank[word[many]] << 32 | rank[context[many]])]  # this order packs well
+        held = [note(name, 0, PAIRS, [rank[word[many]], rank[context[many]], n[many], own[many]])]
+        held.append(note(name, 0, WORDS, [block.words[order].view(np.int64), occurrences[order], *(v[order] for v in of_once)]))
+        return notes_table([*held, *dealt(name, 0, parts, block.words[order], by_word)])
+
+    return settled(blocks.select("block", "learn", "sizes", "tokens", "words").groupBy("block").cogroup(counts.groupBy("of_block")).applyInArrow(seat, NOTE))
+
+
+def next_seats(notes: DataFrame, turn: int, shared: Shared, parts: int) -> DataFrame:
+    """Seat the customers of all repeated word pairs again: the tables of each pair, and the new totals of the words."""
+
+    def seat(notes: pa.Table) -> pa.Table:
+        rows = notes.to_pylist()
+        (word, context, n, own), (keys, occurrences, *of_once) = (arrays_of(next(row for row in rows if row["part"] == part)) for part in (PAIRS, WORDS))
+        _, tables, in_contexts, top = joined(row for row in rows if row["part"] >= 0)
+        before = next((arrays_of(row)[0] for row in rows if row["part"] == TABLES), np.ones_like(n))
+        keys = keys.view(np.uint64)
+        others = in_contexts[word] - before
+        above = shared.anywhere(others, np.where(others > 0, top[word], 0))
+        now = seated(n, STRENGTH + DISCOUNT * (tables[context] - before), above, luck(keys[word] + mixed(keys[context]), turn))
+        size = len(keys)
+        new = [once + np.bincount(side, now * own, size).astype(np.int64) for once, side in zip(of_once, (context, word), strict=True)]
+        return notes_table([note(notes["of_block"][0].as_py(), turn, TABLES, [now]), *dealt(notes["of_block"][0].as_py(), turn, parts, keys, [occurrences, *new])])
+
+    return settled(notes.groupBy("of_block").applyInArrow(seat, NOTE))
+
+
+def scores(docs: DataFrame, learn: Column, turns: int = 4, kept: int = 2) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
     ``learn`` says which texts the model learns from. ``score`` is the model's log10
-    probability of the text, ``base_score`` that of smoothed word frequencies.
+    probability of the text, averaged over the last ``kept`` of ``turns`` turns of
+    sampling; ``base_score`` is that of smoothed word frequencies.
     """
     blocks = blocks_of(docs, learn)
-    pairs = word_pairs(blocks)
-    counts = settled(pairs.where("n > 0").groupBy("word", "context").agg(F.sum("n").alias("n")))
-    model, restaurants, shared = trained(counts, rounds, sweeps)
-
-    # Every word is followed by another or the end, so it has as many customers as a context as it has occurrences.
-    to_above = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers"))
-    words = model.where("context is null").select("word", F.col("value").alias("anywhere")).join(restaurants.select(F.col("context").alias("word"), F.col("customers").cast("double").alias("n"), to_above.alias("to_above")), "word")
-    asked = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("number", "word"))
-    of_words = asked.join(words, "word").select("of_block", "number", F.posexplode(F.array("n", "anywhere", "to_above")).alias("kind", "value"))
-    of_pairs = pairs.drop("n").join(model.where("context is not null"), ["word", "context"]).select("of_block", F.col("pair").alias("key"), "value")
-    known = answers(of_pairs.unionByName(of_words.select("of_block", (-1 - 3 * F.col("number").cast("long") - F.col("kind")).alias("key"), "value")))
+    parts = 1 + (blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // PIECE
+    counts = pair_counts(blocks, parts)
+    start = first_seats(blocks, counts, parts)
+    state = start.where(F.col("part").isin(PAIRS, WORDS))
+    told, shared = word_totals(start, 0, None)
+    seats, known, all_shared = None, counts, {}
+    for turn in range(1, turns + 1):
+        notes = state.unionByName(told)
+        seats = next_seats(notes.unionByName(seats.where(F.col("part") == TABLES)) if seats else notes, turn, shared, parts)
+        told, shared = word_totals(seats, turn, shared)
+        if turn > turns - kept:
+            all_shared[turn] = shared
+            known = known.unionByName(told).unionByName(seats.where(F.col("part") == TABLES))
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], *[StructField(n, DoubleType()) for n in ("base_score", "score")]])
 
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        sizes = block["sizes"].combine_chunks().flatten().to_numpy()
-        tokens = unpacked(block["tokens"][0].as_py(), sizes.sum(), "<u4").astype(np.int64)
-        of_words = np.tile([0.0, float(shared.anywhere(0, 0)), 1.0], int(tokens.max()) + 1)
-        pairs, probabilities = [np.array([-1])], [np.array([0.0])]
-        for row in known.to_pylist():
-            key, value = unpacked(row["keys"], row["size"], "<i8"), unpacked(row["values"], row["size"], "<f8")
-            of_pairs = int(np.searchsorted(key, 0))
-            of_words[-1 - key[:of_pairs]] = value[:of_pairs]
-            pairs.append(key[of_pairs:])
-            probabilities.append(value[of_pairs:])
-        n, anywhere, to_above = of_words.reshape(-1, 3).T
-        pairs, probabilities = np.concatenate(pairs), np.concatenate(probabilities)
-        order = np.argsort(pairs)
-        pairs, probabilities = pairs[order], probabilities[order]
-        base = np.log10((n + 0.5) / (shared.customers + 0.5 * (shared.vocabulary + 1)))
-
-        def likely(tokens: np.ndarray, context: np.ndarray) -> np.ndarray:
-            pair = tokens << 32 | context
-            at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-            return np.where(pairs[at] == pair, probabilities[at], to_above[context] * anywhere[tokens])
-
-        context = contexts(tokens)
-        pieces = range(0, len(tokens), 1_000_000)
-        score = np.concatenate([np.log10(likely(tokens[i : i + 1_000_000], context[i : i + 1_000_000])) for i in pieces])
-        starts = np.cumsum(sizes) - sizes
-        sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64)[tokens], base[tokens], score)]
-        columns = [sizes.astype(np.int64), sums[0], np.full(len(sizes), shared.customers), *sums[1:]]
-        return pa.Table.from_arrays([block["doc_ids"].combine_chunks().flatten(), *map(pa.array, columns)], names=schema.names)
-
-    texts = blocks.select("block", "doc_ids", "sizes", "tokens")
-    return texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, schema)
+    def score(row: pa.Table, known: pa.Table) -> pa.Table:
+        block = Block.read(row)
+        rows = known.to_pylist()
+        n, _ = joined(r for r in rows if r["turn"] == 0)
+        order = np.argsort(block.words)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        by_pair = np.argsort(block.pairs)
+        pairs, n = block.pairs[by_pair], n[by_pair]
+        word, context = rank[pairs >> 32], rank[pairs & 0xFFFFFFFF]
+        many = np.flatnonzero(n > 1)
+        many = many[np.argsort(word[many] << 32 | context[many])]
+        chance = np.zeros(len(pairs))
+        for turn, shared in all_shared.items():
+            occurrences, tables, in_contexts, top = joined(r for r in rows if r["turn"] == turn and r["part"] >= 0)
+            taken = np.minimum(n, 1)
+            taken[many] = next(arrays_of(r)[0] for r in rows if r["turn"] == turn and r["part"] == TABLES)
+            chance += (n - DISCOUNT * taken + (STRENGTH + DISCOUNT * tables[context]) * shared.anywhere(in_contexts, top)[word]) / (STRENGTH + occurrences[context])
+        logs = np.log10(chance / len(all_shared))
+        base = np.log10((occurrences + 0.5) / (shared.customers + 0.5 * (shared.vocabulary + 1)))[rank]
+        pair = block.tokens << 32 | contexts(block.tokens)
+        score = np.concatenate([logs[np.searchsorted(pairs, pair[i : i + 1_000_000])] for i in range(0, len(pair), 1_000_000)])
+        starts = np.cumsum(block.sizes) - block.sizes
+        sums = [np.add.reduceat(x, starts) for x in ((occurrences > 0).astype(np.int64)[rank][block.tokens], base[block.tokens], score)]
+        columns = [block.sizes.astype(np.int64), sums[0], np.full(len(starts), shared.customers), *sums[1:]]
+        return pa.Table.from_arrays([row["doc_ids"].combine_chunks().flatten(), *map(pa.array, columns)], names=schema.names)
+
+    return blocks.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, schema)
