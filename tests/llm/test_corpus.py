@@ -256,14 +256,31 @@ def test_repeated_windows_equal_brute_force():
 
 
 def test_customers_are_seated_by_their_exact_distribution():
-    ways, most = language_model.ways_to_sit(60), 60
-    for customers in (2, 7, language_model.EXACT, most):
+    more = language_model.one_more_table(60)
+    for customers in (2, 7, language_model.EXACT, 60):
         for to_above, above in ((1.0, 0.001), (50.0, 0.01), (1000.0, 0.01)):
-            t = np.arange(1, customers + 1)
-            weights = np.exp(ways[customers, 1 : customers + 1] + np.cumsum(np.log((to_above + language_model.DISCOUNT * (t - 1)) * above)))
+            t = np.arange(1, customers)
+            weights = np.append(1, np.cumprod((to_above + language_model.DISCOUNT * t) * above * more[customers, 1:customers]))
+            want = weights @ np.arange(1, customers + 1) / weights.sum()
             luck = (np.arange(4000) * 0.6180339887498949) % 1
             got = language_model.seated(np.full(4000, customers), np.full(4000, to_above), np.full(4000, above), luck)
-            assert abs(got.mean() - weights @ t / weights.sum()) < 0.03 * weights @ t / weights.sum()
+            assert abs(got.mean() - want) < 0.03 * want
+
+
+def test_ways_to_sit_equal_all_seatings():
+    def seatings(sizes, left):  # total weight by number of tables, one customer after the other
+        if not left:
+            return Counter({len(sizes): 1.0})
+        found = seatings([*sizes, 1], left - 1)
+        for i, size in enumerate(sizes):
+            for t, weight in seatings([*sizes[:i], size + 1, *sizes[i + 1 :]], left - 1).items():
+                found[t] += weight * (size - language_model.DISCOUNT)
+        return found
+
+    more = language_model.one_more_table(6)
+    for n in range(2, 7):
+        ways = seatings([1], n - 1)
+        assert all(more[n, t] == pytest.approx(ways[t + 1] / ways[t]) for t in range(1, n))
 
 
 def test_equal_texts_get_equal_scores_in_all_blocks(spark):

@@ -32,7 +32,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -46,7 +46,7 @@ BLOCK = 8_000_000
 PIECE = 2_000_000
 DISCOUNT, STRENGTH = 0.8, 1.0
 #: Customers of one word in one restaurant that are seated by their exact distribution.
-EXACT = 40
+EXACT = 24
 #: Arrays of equal length on their way to a part of all keys, or to a block.
 NOTE = "of_block long, turn int, part int, size long, data array<binary>, totals array<long>"
 NOTES = pa.schema([("of_block", pa.int64()), ("turn", pa.int32()), ("part", pa.int32()), ("size", pa.int64()), ("data", pa.list_(pa.binary())), ("totals", pa.list_(pa.int64()))])
@@ -146,12 +146,14 @@ class Block:
     @classmethod
     def read(cls, row: pa.Table | pa.RecordBatch) -> Block:
         sizes, words, learn = (pa.array(row[name][0].values).to_numpy(zero_copy_only=False) for name in ("sizes", "words", "learn"))
-        tokens = unpacked(row["tokens"][0].as_py(), int(sizes.sum()), "<u4").astype(np.int64)
-        found = tokens << 32 | contexts(tokens) << 1 | np.repeat(learn, sizes)
+        tokens = unpacked(row["tokens"][0].as_py(), int(sizes.sum()), "<u4")
+        found = tokens.astype(np.int64) << 32
+        found |= contexts(tokens).astype(np.int64) << 1
+        found |= np.repeat(learn, sizes)
         found.sort()
         start = np.flatnonzero(np.append(True, found[1:] >> 1 != found[:-1] >> 1))
-        n = np.add.reduceat(found & 1, start)
-        pairs = found[start] >> 1
+        found, n = found[start], np.add.reduceat(found & 1, start)
+        pairs = found >> 1
         pairs = pairs >> 31 << 32 | pairs & 0x7FFFFFFF
         words = words.view(np.uint64)
         keys = mixed(words[pairs >> 32] + mixed(words[pairs & 0xFFFFFFFF]))
@@ -173,13 +175,13 @@ def notes_table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, NOTES)
 
 
-def dealt(block: int, turn: int, parts: int, keys: np.ndarray, values: Iterable[np.ndarray]) -> Iterator[dict]:
-    """Sorted keys with their values, cut into parts by key."""
+def dealt(block: int, turn: int, parts: int, keys: np.ndarray, arrays: Iterable[np.ndarray]) -> Iterator[dict]:
+    """Arrays in the order of sorted keys, cut into parts by key."""
     part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     for i in np.flatnonzero(np.diff(cuts)):
         here = slice(cuts[i], cuts[i + 1])
-        yield note(block, turn, int(i), [keys[here].view(np.int64), *(v[here] for v in values)])
+        yield note(block, turn, int(i), [a[here] for a in arrays])
 
 
 def joined(rows: Iterable[dict]) -> list[np.ndarray]:
@@ -187,15 +189,14 @@ def joined(rows: Iterable[dict]) -> list[np.ndarray]:
     return [np.concatenate(arrays) for arrays in zip(*map(arrays_of, sorted(rows, key=lambda row: row["part"])), strict=True)]
 
 
-def ways_to_sit(most: int) -> np.ndarray:
-    """Logarithm of the weight of all ways in which n customers sit at t tables, at [n, t]."""
-    ways = np.full((most + 1, most + 1), -np.inf)
-    ways[1, 1] = 0
+def one_more_table(most: int) -> np.ndarray:
+    """At [n, t], how much more all ways weigh in which n customers sit at t + 1 tables than those at t."""
+    ways, more = np.array([0.0, 1.0]), np.zeros((most + 1, most + 1))
     for n in range(2, most + 1):
-        t = np.arange(1, n + 1)
-        with np.errstate(divide="ignore"):
-            ways[n, 1 : n + 1] = np.logaddexp(ways[n - 1, :n], np.log(np.maximum(n - 1 - DISCOUNT * t, 0)) + ways[n - 1, 1 : n + 1])
-    return ways
+        t = np.arange(n + 1)
+        ways = np.append(0, ways) + np.maximum(n - 1 - DISCOUNT * t, 0) * np.append(ways, 0)
+        more[n, 1:n] = ways[2:] / ways[1:-1]
+    return more
 
 
 def seated(customers: np.ndarray, to_above: np.ndarray, above: np.ndarray, luck: np.ndarray) -> np.ndarray:
@@ -208,16 +209,19 @@ def seated(customers: np.ndarray, to_above: np.ndarray, above: np.ndarray, luck:
     """
     tables = np.ones(len(customers), np.int64)
     first = np.minimum(customers, EXACT)
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first.astype(np.uint8), kind="stable")
     cuts = np.searchsorted(first[order], np.arange(EXACT + 2))
     for n in range(2, EXACT + 1):
-        t = np.arange(1, n + 1)
-        for i in range(cuts[n], cuts[n + 1], 1_000_000 // n):
-            at = order[i : min(cuts[n + 1], i + 1_000_000 // n)]
-            chance = above[at] * (n / customers[at]) ** DISCOUNT
-            weights = np.cumsum(np.log((to_above[at, None] + DISCOUNT * (t - 1)) * chance[:, None]), axis=1) + WAYS[n, 1 : n + 1]
-            weights = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
-            tables[at] += (weights < luck[at, None] * weights[:, -1:]).sum(axis=1)
+        step = 1_000_000 // n
+        for i in range(cuts[n], cuts[n + 1], step):
+            at = order[i : min(cuts[n + 1], i + step)]
+            weight, open_new = to_above[at], above[at] * (n / customers[at]) ** DISCOUNT
+            up_to = np.ones((n, len(at)))
+            last = up_to[0]
+            for t in range(1, n):
+                last = last * (weight + DISCOUNT * t) * open_new * ONE_MORE[n, t]
+                np.add(up_to[t - 1], last, out=up_to[t])
+            tables[at] += (up_to[:-1] < luck[at] * up_to[-1]).sum(axis=0)
     at = np.flatnonzero(customers > EXACT)
     size, sitting, taken = customers[at].astype(float), np.full(len(at), float(EXACT)), tables[at].astype(float)
     while (sitting < size).any():
@@ -229,7 +233,7 @@ def seated(customers: np.ndarray, to_above: np.ndarray, above: np.ndarray, luck:
     return tables
 
 
-WAYS = ways_to_sit(EXACT)
+ONE_MORE = one_more_table(EXACT)
 
 
 @dataclass
@@ -260,7 +264,7 @@ def pair_counts(blocks: DataFrame, parts: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
             block = Block.read(row)
-            for found in dealt(row["block"][0].as_py(), 0, parts, block.keys, [block.n]):
+            for found in dealt(row["block"][0].as_py(), 0, parts, block.keys, [block.keys.view(np.int64), block.n]):
                 yield from notes_table([found]).to_batches()
 
     def add(notes: pa.Table) -> pa.Table:
@@ -290,13 +294,13 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new), group
 
 
-def word_totals(sent: DataFrame, turn: int, shared: Shared | None) -> tuple[DataFrame, Shared]:
+def word_totals(words: DataFrame, sent: DataFrame, turn: int, shared: Shared | None) -> tuple[DataFrame, Shared]:
     """Notes to each block on its words (occurrences, tables as a context, tables in all contexts, tables above), and what all share."""
 
-    def add(notes: pa.Table) -> pa.Table:
-        rows, (keys, *values), cuts = entries(notes)
+    def add(words: pa.Table, sent: pa.Table) -> pa.Table:
+        rows, (keys, n), cuts = entries(words)
         order, start, group = groups(keys)
-        n, tables, in_contexts = (np.add.reduceat(v[order], start) for v in values)
+        n, tables, in_contexts = (np.add.reduceat(v[order], start) for v in (n, *entries(sent)[1]))
         top = np.minimum(in_contexts, 1)
         if shared:
             at = np.flatnonzero(in_contexts > 1)
@@ -305,13 +309,13 @@ def word_totals(sent: DataFrame, turn: int, shared: Shared | None) -> tuple[Data
         totals = [(n.sum(), tables.sum(), top.sum(), (n > 0).sum())] + [()] * (len(rows) - 1)
         return notes_table([note(row["of_block"], turn, row["part"], [v[group[a:b]] for v in (n, tables, in_contexts, top)], t) for row, a, b, t in zip(rows, cuts, cuts[1:], totals, strict=False)])
 
-    told = settled(sent.where("part >= 0").groupBy("part").applyInArrow(add, NOTE))
+    told = settled(words.groupBy("part").cogroup(sent.where("part >= 0").groupBy("part")).applyInArrow(add, NOTE))
     sums = told.where("size(totals) > 0").agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()
     return told, Shared(*(n or 0 for n in sums))
 
 
 def first_seats(blocks: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
-    """Each block's repeated word pairs and its words, and the words' totals with one table for each pair."""
+    """Each block's repeated word pairs and words; for all parts, its words (turn -1) and their tables, one for each pair (turn 0)."""
 
     def seat(row: pa.Table, counts: pa.Table) -> pa.Table:
         block, name = Block.read(row), row["block"][0].as_py()
@@ -324,22 +328,23 @@ def first_seats(blocks: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
         order = np.argsort(block.words)
         rank = np.empty(size, np.int64)
         rank[order] = np.arange(size)
-        by_word = [v[order] for v in (occurrences, *of_all)]
+        keys = block.words[order]
         many = np.flatnonzero(many)
         many = many[np.argsort(rank[word[many]] << 32 | rank[context[many]])]  # this order packs well
         held = [note(name, 0, PAIRS, [rank[word[many]], rank[context[many]], n[many], own[many]])]
-        held.append(note(name, 0, WORDS, [block.words[order].view(np.int64), occurrences[order], *(v[order] for v in of_once)]))
-        return notes_table([*held, *dealt(name, 0, parts, block.words[order], by_word)])
+        held.append(note(name, 0, WORDS, [keys.view(np.int64), *(v[order] for v in of_once)]))
+        told = dealt(name, -1, parts, keys, [keys.view(np.int64), occurrences[order]])
+        return notes_table([*held, *told, *dealt(name, 0, parts, keys, [v[order] for v in of_all])])
 
     return settled(blocks.select("block", "learn", "sizes", "tokens", "words").groupBy("block").cogroup(counts.groupBy("of_block")).applyInArrow(seat, NOTE))
 
 
-def next_seats(notes: DataFrame, turn: int, shared: Shared, parts: int) -> DataFrame:
+def next_seats(held: DataFrame, told: DataFrame, turn: int, shared: Shared, parts: int) -> DataFrame:
     """Seat the customers of all repeated word pairs again: the tables of each pair, and the new totals of the words."""
 
-    def seat(notes: pa.Table) -> pa.Table:
-        rows = notes.to_pylist()
-        (word, context, n, own), (keys, occurrences, *of_once) = (arrays_of(next(row for row in rows if row["part"] == part)) for part in (PAIRS, WORDS))
+    def seat(held: pa.Table, told: pa.Table) -> pa.Table:
+        name, rows = held["of_block"][0].as_py(), told.to_pylist()
+        (keys, *of_once), (word, context, n, own) = map(arrays_of, sorted(held.to_pylist(), key=lambda row: row["part"]))
         _, tables, in_contexts, top = joined(row for row in rows if row["part"] >= 0)
         before = next((arrays_of(row)[0] for row in rows if row["part"] == TABLES), np.ones_like(n))
         keys = keys.view(np.uint64)
@@ -348,9 +353,14 @@ def next_seats(notes: DataFrame, turn: int, shared: Shared, parts: int) -> DataF
         now = seated(n, STRENGTH + DISCOUNT * (tables[context] - before), above, luck(keys[word] + mixed(keys[context]), turn))
         size = len(keys)
         new = [once + np.bincount(side, now * own, size).astype(np.int64) for once, side in zip(of_once, (context, word), strict=True)]
-        return notes_table([note(notes["of_block"][0].as_py(), turn, TABLES, [now]), *dealt(notes["of_block"][0].as_py(), turn, parts, keys, [occurrences, *new])])
+        return notes_table([note(name, turn, TABLES, [now]), *dealt(name, turn, parts, keys, new)])
+
+    return settled(held.groupBy("of_block").cogroup(told.groupBy("of_block")).applyInArrow(seat, NOTE))
+
 
-    return settled(notes.groupBy("of_block").applyInArrow(seat, NOTE))
+def in_place(notes: DataFrame, key: str) -> DataFrame:
+    """Notes that stay where they are grouped by ``key``, so that they move once and not in each turn."""
+    return notes.repartition(int(notes.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).persist(StorageLevel.DISK_ONLY)
 
 
 def scores(docs: DataFrame, learn: Column, turns: int = 4, kept: int = 2) -> DataFrame:
@@ -364,16 +374,18 @@ def scores(docs: DataFrame, learn: Column, turns: int = 4, kept: int = 2) -> Dat
     parts = 1 + (blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // PIECE
     counts = pair_counts(blocks, parts)
     start = first_seats(blocks, counts, parts)
-    state = start.where(F.col("part").isin(PAIRS, WORDS))
-    told, shared = word_totals(start, 0, None)
-    seats, known, all_shared = None, counts, {}
+    held, words = in_place(start.where("part < 0"), "of_block"), in_place(start.where("turn < 0"), "part")
+    told, shared = word_totals(words, start.where("turn = 0"), 0, None)
+    known, all_shared, tables = counts, {}, start.limit(0)
     for turn in range(1, turns + 1):
-        notes = state.unionByName(told)
-        seats = next_seats(notes.unionByName(seats.where(F.col("part") == TABLES)) if seats else notes, turn, shared, parts)
-        told, shared = word_totals(seats, turn, shared)
+        seats = next_seats(held, told.unionByName(tables), turn, shared, parts)
+        tables = seats.where(F.col("part") == TABLES)
+        told, shared = word_totals(words, seats, turn, shared)
         if turn > turns - kept:
             all_shared[turn] = shared
-            known = known.unionByName(told).unionByName(seats.where(F.col("part") == TABLES))
+            known = known.unionByName(told).unionByName(tables)
+    held.unpersist()
+    words.unpersist()
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], *[StructField(n, DoubleType()) for n in ("base_score", "score")]])
 
     def score(row: pa.Table, known: pa.Table) -> pa.Table:
@@ -396,8 +408,12 @@ def scores(docs: DataFrame, learn: Column, turns: int = 4, kept: int = 2) -> Dat
             chance += (n - DISCOUNT * taken + (STRENGTH + DISCOUNT * tables[context]) * shared.anywhere(in_contexts, top)[word]) / (STRENGTH + occurrences[context])
         logs = np.log10(chance / len(all_shared))
         base = np.log10((occurrences + 0.5) / (shared.customers + 0.5 * (shared.vocabulary + 1)))[rank]
-        pair = block.tokens << 32 | contexts(block.tokens)
-        score = np.concatenate([logs[np.searchsorted(pairs, pair[i : i + 1_000_000])] for i in range(0, len(pair), 1_000_000)])
+        pair = block.tokens.astype(np.int64) << 32 | contexts(block.tokens)
+        order = np.argsort(pair)
+        pair = pair[order]
+        score = np.empty(len(pair))
+        score[order] = np.repeat(logs, np.diff(np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1], [True]]))))
+        del pair, order
         starts = np.cumsum(block.sizes) - block.sizes
         sums = [np.add.reduceat(x, starts) for x in ((occurrences > 0).astype(np.int64)[rank][block.tokens], base[block.tokens], score)]
         columns = [block.sizes.astype(np.int64), sums[0], np.full(len(starts), shared.customers), *sums[1:]]
