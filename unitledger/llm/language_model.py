@@ -41,9 +41,11 @@ from unitledger.llm.rows import settled
 
 END = b""
 #: Words of text in one block; a longer text has a block of its own.
-BLOCK = 8_000_000
+BLOCK = 5_000_000
 #: Words of text for each part into which the exchanged numbers are cut.
 PIECE = 2_000_000
+#: Words or pairs that are scored at once.
+AT_ONCE = 500_000
 DISCOUNT, STRENGTH = 0.8, 1.0
 #: Customers of one word in one restaurant that are seated by their exact distribution.
 EXACT = 24
@@ -152,8 +154,9 @@ class Block:
         found |= np.repeat(learn, sizes)
         found.sort()
         start = np.flatnonzero(np.append(True, found[1:] >> 1 != found[:-1] >> 1))
-        found, n = found[start], np.add.reduceat(found & 1, start)
-        pairs = found >> 1
+        n = np.add.reduceat(found & 1, start)
+        pairs = found[start] >> 1
+        del found, start
         pairs = pairs >> 31 << 32 | pairs & 0x7FFFFFFF
         words = words.view(np.uint64)
         keys = mixed(words[pairs >> 32] + mixed(words[pairs & 0xFFFFFFFF]))
@@ -389,34 +392,34 @@ def scores(docs: DataFrame, learn: Column, turns: int = 4, kept: int = 2) -> Dat
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *[StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")], *[StructField(n, DoubleType()) for n in ("base_score", "score")]])
 
     def score(row: pa.Table, known: pa.Table) -> pa.Table:
-        block = Block.read(row)
-        rows = known.to_pylist()
-        n, _ = joined(r for r in rows if r["turn"] == 0)
+        block, rows = Block.read(row), known.to_pylist()
+        sizes, tokens, by_pair = block.sizes, block.tokens, np.argsort(block.pairs)
+        pairs, n = block.pairs[by_pair], joined(r for r in rows if r["turn"] == 0)[0][by_pair]
         order = np.argsort(block.words)
+        del block, by_pair
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        by_pair = np.argsort(block.pairs)
-        pairs, n = block.pairs[by_pair], n[by_pair]
-        word, context = rank[pairs >> 32], rank[pairs & 0xFFFFFFFF]
         many = np.flatnonzero(n > 1)
-        many = many[np.argsort(word[many] << 32 | context[many])]
-        chance = np.zeros(len(pairs))
+        many = many[np.argsort(rank[pairs[many] >> 32] << 32 | rank[pairs[many] & 0xFFFFFFFF])]
+        chance, taken = np.zeros(len(pairs)), np.minimum(n, 1)
         for turn, shared in all_shared.items():
-            occurrences, tables, in_contexts, top = joined(r for r in rows if r["turn"] == turn and r["part"] >= 0)
-            taken = np.minimum(n, 1)
+            occurrences, tables, in_contexts, top = (v[rank] for v in joined(r for r in rows if r["turn"] == turn and r["part"] >= 0))
             taken[many] = next(arrays_of(r)[0] for r in rows if r["turn"] == turn and r["part"] == TABLES)
-            chance += (n - DISCOUNT * taken + (STRENGTH + DISCOUNT * tables[context]) * shared.anywhere(in_contexts, top)[word]) / (STRENGTH + occurrences[context])
-        logs = np.log10(chance / len(all_shared))
-        base = np.log10((occurrences + 0.5) / (shared.customers + 0.5 * (shared.vocabulary + 1)))[rank]
-        pair = block.tokens.astype(np.int64) << 32 | contexts(block.tokens)
-        order = np.argsort(pair)
-        pair = pair[order]
-        score = np.empty(len(pair))
-        score[order] = np.repeat(logs, np.diff(np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1], [True]]))))
-        del pair, order
-        starts = np.cumsum(block.sizes) - block.sizes
-        sums = [np.add.reduceat(x, starts) for x in ((occurrences > 0).astype(np.int64)[rank][block.tokens], base[block.tokens], score)]
-        columns = [block.sizes.astype(np.int64), sums[0], np.full(len(starts), shared.customers), *sums[1:]]
+            to_above, above = STRENGTH + DISCOUNT * tables, shared.anywhere(in_contexts, top)
+            for at in (slice(i, i + AT_ONCE) for i in range(0, len(pairs), AT_ONCE)):
+                word, context = pairs[at] >> 32, pairs[at] & 0xFFFFFFFF
+                chance[at] += (n[at] - DISCOUNT * taken[at] + to_above[context] * above[word]) / (STRENGTH + occurrences[context])
+        del n, many, taken, rows
+        logs = np.log10(chance / len(all_shared), out=chance)
+        base = np.log10((occurrences + 0.5) / (shared.customers + 0.5 * (shared.vocabulary + 1)))
+        before, score = contexts(tokens), np.empty(len(tokens))
+        for at in (slice(i, i + AT_ONCE) for i in range(0, len(tokens), AT_ONCE)):
+            pair = tokens[at].astype(np.int64) << 32 | before[at]
+            order = np.argsort(pair)
+            score[at][order] = logs[np.searchsorted(pairs, pair[order])]  # sorted, they are found much faster
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(of_word[tokens], starts) for of_word in ((occurrences > 0).astype(np.int64), base)]
+        columns = [sizes.astype(np.int64), sums[0], np.full(len(starts), shared.customers), sums[1], np.add.reduceat(score, starts)]
         return pa.Table.from_arrays([row["doc_ids"].combine_chunks().flatten(), *map(pa.array, columns)], names=schema.names)
 
     return blocks.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, schema)
