@@ -34,3 +34,21 @@ def rows(df, *cols):
     """Sorted tuples of the chosen columns, for order-insensitive comparison."""
     cols = cols or tuple(df.columns)
     return sorted([tuple(r[c] for c in cols) for r in df.collect()], key=repr)
+
+
+def most_rows(df) -> int:
+    """The most rows that any step of a query gave out while it ran."""
+    df.collect()
+
+    def steps(plan):
+        yield plan
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from steps(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from steps(plan.plan())
+        for i in range(plan.children().size()):
+            yield from steps(plan.children().apply(i))
+
+    counts = [step.metrics().get("numOutputRows") for step in steps(df._jdf.queryExecution().executedPlan())]
+    return max(c.get().value() for c in counts if c.isDefined())

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tests.conftest import rows
+from tests.conftest import most_rows, rows
 from tests.helpers import ledger, promo, receipt, sale
 from unitledger import jobs
 
@@ -40,6 +40,28 @@ def test_protection_covers_units_in_stock_when_it_begins(spark, tmp_path):
     assert rows(jobs.protected_stock(spark, base)) == [("P1", "GRP-ALPHA", dt.date(2026, 6, 10), 3, 3, 1, 0)]
 
 
+def test_many_protections_of_one_code_do_not_multiply_its_stock(spark, tmp_path):
+    n, begin = 100, dt.date(2026, 1, 10)
+
+    def day(i):
+        return begin + dt.timedelta(days=i)
+
+    came = [(f"S{i}", "VX-A1", day(i)) for i in range(n)] + [(f"S{i}", "VX-A2", day(i - 5 if i % 2 else i + 5)) for i in range(0, n, 3)]
+    left = {f"S{i}": day(i + 7 if i % 4 else i - 2) for i in range(0, n, 2)}
+    asked = [(f"P{i}", "GRP-ALPHA" if i % 2 else "VX-A2", day(i)) for i in range(n)]
+    base, _ = ledger(
+        spark, tmp_path, promotions=[promo(i, p, code, str(d), None, "3", promo_type="P") for i, (p, code, d) in enumerate(asked)],
+        receipts=[receipt(s, sku, "W", date=str(d)) for s, sku, d in came], unit_sales=[sale(s, "VX-A1", "W", date=str(d)) for s, d in left.items()],
+    )
+
+    def in_stock(code, start):
+        return len({s for s, sku, d in came if code in (sku, "GRP-ALPHA") and d < start and left.get(s, start) >= start})
+
+    stock = jobs.protected_stock(spark, base)
+    assert {r.promo_no: r.in_stock for r in stock.collect()} == {p: in_stock(code, d) for p, code, d in asked}
+    assert most_rows(stock) < 5 * n
+
+
 def test_sell_through_counts_weeks_over_the_year_end(spark, tmp_path):
     receipts = [receipt(s, sku, w) for s, sku, w in [
         ("S1", "VX-A1", "Y2026W52"), ("S1", "VX-A1", "Y2027W02"), ("S2", "VX-A1", "Y2026W52"), ("S3", "VX-A1", "Y2026W52"), ("S4", "VX-A1", "Y2026W52"),

@@ -1,8 +1,9 @@
 """Promotion claims checked against the units behind them.
 
 Sales and receipts are first reduced to how many units share the same codes and days.
-Those counts, not the units, meet the promotions: by code, and for sales periods also by
-week, so that a code that runs in many promotions is compared only with those of the week.
+Those counts, not the units, meet the promotions. Sales periods meet them by code and week, so
+that a code that runs in many promotions is compared only with those of the week. Stock is
+added up by code and day, and each price protection looks up one day.
 """
 
 from __future__ import annotations
@@ -80,36 +81,53 @@ def promo_claims(promotions: DataFrame, unit_sales: DataFrame, models: DataFrame
     )
 
 
-def stock_periods(receipts: DataFrame, unit_sales: DataFrame, codes: DataFrame) -> DataFrame:
-    """(got, sold_on, is_sold, units): units by the codes and days of their receipts and their first day of sale.
+def stock_changes(receipts: DataFrame, unit_sales: DataFrame, codes: DataFrame) -> DataFrame:
+    """(covered, earlier, day, in_stock, undated): how the stock received under each covered code changes by day.
 
-    Only receipts of the given ``covered`` codes count.
+    A unit comes in on its first day under a code and leaves on its first day of sale. One that
+    was sold on no known day counts as undated instead. ``earlier`` names the other covered
+    codes under which the same units had come in before.
     """
     received_on = normalized_date("purchase_date")[1]
     rows = receipts.select("serial", code_key("sku").alias("covered"), "purchase_date").join(codes.select("covered").distinct(), "covered", "left_semi")
     first = rows.groupBy("serial", "covered").agg(F.min(received_on).alias("day")).where("day is not null")
-    got = first.groupBy("serial").agg(F.sort_array(F.collect_list(F.struct("covered", "day"))).alias("got"))
+    got = first.groupBy("serial").agg(F.sort_array(F.collect_list(F.struct("day", "covered"))).alias("got"))
     sold = unit_sales.where(is_sale()).groupBy("serial").agg(F.min(sale_day()).alias("sold_on"), F.lit(True).alias("is_sold"))
-    return got.join(sold, "serial", "left").groupBy("got", "sold_on", "is_sold").agg(F.count("*").alias("units"))
+    units = got.join(sold, "serial", "left").select("got", "sold_on", F.coalesce("is_sold", F.lit(False)).alias("is_sold"), F.posexplode("got").alias("place", "own"))
+
+    def change(day: Column, in_stock: Column, undated: Column) -> Column:
+        return F.struct(day.alias("day"), in_stock.cast("bigint").alias("in_stock"), undated.cast("bigint").alias("undated"))
+
+    undated = F.col("is_sold") & F.col("sold_on").isNull()
+    comes = change(F.col("own.day"), ~undated, undated)
+    leaves = change(F.greatest("own.day", "sold_on"), F.lit(-1), F.lit(0))
+    changes = F.when(F.col("sold_on").isNull(), F.array(comes)).otherwise(F.array(comes, leaves))
+    earlier = F.sort_array(F.transform(F.slice("got", 1, F.col("place")), lambda g: g.covered))
+    return units.select("own.covered", earlier.alias("earlier"), F.inline(changes)).groupBy("covered", "earlier", "day").agg(F.sum("in_stock").alias("in_stock"), F.sum("undated").alias("undated"))
 
 
 def protected_stock(promotions: DataFrame, receipts: DataFrame, unit_sales: DataFrame, models: DataFrame) -> DataFrame:
-    """Units in stock when each price protection began, beside the quantity that may be claimed."""
+    """Units in stock when each price protection began, beside the quantity that may be claimed.
+
+    The stock of a code is added up day by day once, however many protections ask for it.
+    """
     keys = ["promo_no", "code"]
     rows = parsed_promotions(promotions).where("is_pp").select(*keys, "row_no", "start_date", "qty")
     protected = newest_rows(rows, keys, ["start_date", "qty"])
     covered = covered_codes(protected, models)
-    units = stock_periods(receipts, unit_sales, covered).withColumn("kind", F.monotonically_increasing_id())
-    by_code = units.select("kind", "sold_on", "is_sold", "units", F.explode("got").alias("g")).select("kind", "sold_on", "is_sold", "units", "g.*")
-    met = protected.join(covered, "code").join(by_code, "covered").where("day < start_date")
-    once = met.groupBy(*keys, "start_date", "kind").agg(*[F.first(c).alias(c) for c in ("units", "sold_on", "is_sold")])
-    undated = F.col("is_sold").isNotNull() & F.col("sold_on").isNull()
-    held = F.col("is_sold").isNull() | (F.col("sold_on") >= F.col("start_date"))
-    counts = once.groupBy(*keys).agg(F.sum(F.when(held, F.col("units"))).alias("in_stock"), F.sum(F.when(undated, F.col("units"))).alias("undated"))
-    in_stock = F.coalesce("in_stock", F.lit(0))
-    return protected.join(counts, keys, "left").select(
-        *keys, "start_date", F.col("qty").alias("claimable_qty"), in_stock.alias("in_stock"),
-        F.coalesce("undated", F.lit(0)).alias("undated"), (F.col("qty") - in_stock).alias("excess_qty"),
+    changes = stock_changes(receipts, unit_sales, covered).join(covered, "covered")
+
+    # A unit received under several members of a family comes in once, with the first of them.
+    others = covered.select(F.col("code").alias("family"), F.col("covered").alias("member"))
+    came_before = (F.when(F.size("earlier") > 0, F.col("code")) == F.col("family")) & F.array_contains("earlier", F.col("member"))
+    once = changes.join(others, came_before, "left_anti").select("code", "day", "in_stock", "undated")
+
+    asked = protected.select("code", F.col("start_date").alias("day"), F.lit(0).alias("in_stock"), F.lit(0).alias("undated")).distinct()
+    days = once.unionByName(asked).groupBy("code", "day").agg(F.sum("in_stock").alias("in_stock"), F.sum("undated").alias("undated"))
+    before = Window.partitionBy("code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    stock = days.select("code", F.col("day").alias("start_date"), *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("in_stock", "undated")])
+    return protected.join(stock, ["code", "start_date"]).select(
+        *keys, "start_date", F.col("qty").alias("claimable_qty"), "in_stock", "undated", (F.col("qty") - F.col("in_stock")).alias("excess_qty"),
     )
 
 
