@@ -46,6 +46,13 @@ def test_searches_leave_the_ledger_where_it_is(spark, data_root, job):
             assert "LeftSemi" in nearest
 
 
+@pytest.mark.parametrize("job", [jobs.orphans_by_sku, jobs.orphan_serials])
+def test_orphans_are_found_by_one_grouping_of_serials(spark, data_root, job):
+    """Sales and known serials move once, already reduced; joined, whole sales rows would move as they are."""
+    plan = plan_of(job(spark, os.path.join(data_root, "sf0.01")))
+    assert "Join" not in plan and plan.count("hashpartitioning(serial") == 1
+
+
 def test_nested_loop_joins_only_attach_single_rows(spark, data_root):
     plan = plan_of(jobs.weekly_summary(spark, os.path.join(data_root, "sf0.01")))
     for line in plan.splitlines():

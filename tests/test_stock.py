@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tests.conftest import rows
 from tests.helpers import AT, ledger, receipt, sale
 from unitledger import jobs
 from unitledger.operators import stock
@@ -97,3 +98,14 @@ def test_fused_summary_agrees_with_single_measures(spark, data_root):
             adj[m].reported_on_hand, adj[m].adjusted, adj[m].adjusted_check)
         assert s.imei_count == imei.get(m, 0)
         assert s.sale_check == flags.get(m, "")
+
+
+def test_orphans_take_the_sku_of_their_first_sale(spark, tmp_path):
+    sales = [
+        sale("S1", "VX-A1", "W1", feed="actual_sales", date="2026-01-01"), sale("S1", "VX-A2", "W2", date=None), sale("S1", "VX-B1", "W3", date="2026-06-10", invoice=None),
+        sale("S1", "VX-T1", "W4", date="2026-06-10", invoice="I2"), sale("S2", "VX-T1", "W1"), sale("S3", "VX-T1", "W1"), sale("S4", "N/A", "W1"),
+        sale(None, "VX-T1", "W1"), sale(None, "VX-T1", "W1"), sale("s2", "VX-T1", "W1"),
+    ]
+    base, _ = ledger(spark, tmp_path, unit_sales=sales, receipts=[receipt("S2", "E", "W"), receipt(None, "E", "W")], registry=[("S3", "P", "E", "W", "2026-01-01"), (None, "P", "E", "W", "2026-01-01")])
+    assert rows(jobs.orphan_serials(spark, base)) == sorted([("S1", "sales", "VX-T1", "W4"), (None, "sales", "VX-T1", "W1"), ("s2", "sales", "VX-T1", "W1")], key=repr)
+    assert rows(jobs.orphans_by_sku(spark, base)) == [("VX-T1", 3, 1)]

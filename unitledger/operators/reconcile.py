@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import contains_ci, is_blank
-from .sales import is_sale, sold_serials, sold_units
+from .sales import FULL_ORDER, SHORT_ORDER, is_sale, sold_serials, sold_units, survivor_order
 
 BLANK_PO = "(blank)"
 
@@ -57,11 +57,22 @@ def duplicate_serials(receipts: DataFrame) -> DataFrame:
     )
 
 
+def orphan_sales(receipts: DataFrame, registry: DataFrame, unit_sales: DataFrame, order: list[str]) -> DataFrame:
+    """Sold serials in neither receipts nor registry, with the feed and the ``order`` columns of their first sale.
+
+    Sales and known serials are grouped together, not joined: both are reduced before they
+    move, so that neither the NULL serial nor any other frequent one meets in one task.
+    """
+    sales = unit_sales.where(is_sale()).select("serial", "feed", *order, F.lit(False).alias("known"))
+    known = receipts.select("serial").unionByName(registry.select("serial")).where("serial is not null")
+    seen = sales.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+    first = F.min(F.when(~F.col("known"), survivor_order(order))).alias("first")
+    return seen.groupBy("serial").agg(first, F.bool_or("known").alias("known")).where("not known").select("serial", *[F.col(f"first.{c}") for c in ("feed", *order)])
+
+
 def orphan_serials(receipts: DataFrame, registry: DataFrame, unit_sales: DataFrame, q: str = "") -> DataFrame:
     """Sold serials in neither receipts nor registry, with their surviving sale's feed, SKU and week."""
-    sold = sold_units(unit_sales).select("serial", "feed", "sku", "week_no")
-    known = receipts.select("serial").unionByName(registry.select("serial"))
-    orphans = sold.join(known, "serial", "left_anti")
+    orphans = orphan_sales(receipts, registry, unit_sales, FULL_ORDER).select("serial", "feed", "sku", "week_no")
     q = (q or "").strip()
     if q:
         orphans = orphans.where(contains_ci("sku", q))
@@ -74,7 +85,7 @@ def orphans_by_sku(receipts: DataFrame, registry: DataFrame, unit_sales: DataFra
     The rank window runs over the per-SKU aggregate, whose size is bounded by
     the number of SKUs, not by the facts.
     """
-    counts = orphan_serials(receipts, registry, unit_sales).groupBy("sku").agg(F.count(F.lit(1)).alias("orphans"))
+    counts = orphan_sales(receipts, registry, unit_sales, SHORT_ORDER).groupBy("sku").agg(F.count(F.lit(1)).alias("orphans"))
     w = Window.orderBy(F.desc("orphans"), F.asc("sku"))
     return counts.select("sku", "orphans", F.row_number().over(w).cast("int").alias("rank"))
 
